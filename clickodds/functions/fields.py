@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 NULL_FIELD = "NULL"
 
-# Casts alone are too forgiving: they accept "+7", "1d", "NaN" and surrounding control characters.
-INTEGER_PATTERN = r"\A-?[0-9]+\z"
-DECIMAL_PATTERN = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
+# Spark's own parsing is too forgiving: it accepts "+7", "1d", "NaN" and digits of other scripts.
+INTEGER_PATTERN = r"-?[0-9]+"
+DECIMAL_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+
+_OVERFLOW = "_overflow"
 
 
 def split_fields(line: Column | str) -> Column:
@@ -18,14 +20,31 @@ def split_fields(line: Column | str) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """The field as `data_type`, or null if it is `NULL`, malformed or out of the type's range.
+def parse_string(field: Column) -> Column:
+    return F.when(field != NULL_FIELD, field)
+
+
+def parse_numbers(fields: Column, schema: StructType) -> Column:
+    """An array of fields as a struct of the numeric `schema`. Check it with `numbers_fit`.
 
-    Integers never pass through a double, so 18-digit ids keep every digit.
+    All fields share one pattern match and one parser call, which is several times faster than a
+    match and a cast for each. Integers never pass through a double, so ids keep every digit.
     """
-    value = text.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(INTEGER_PATTERN), value)
-    if isinstance(data_type, DoubleType | FloatType):
-        return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
-    return F.when(text != NULL_FIELD, value)
+    patterns = (
+        INTEGER_PATTERN if isinstance(field.dataType, IntegralType) else DECIMAL_PATTERN
+        for field in schema
+    )
+    well_formed = " ".join(f"(?:{NULL_FIELD}|{pattern})" for pattern in patterns)
+    record = F.array_join(fields, " ", NULL_FIELD)
+    options = {"sep": " ", "nullValue": NULL_FIELD, "columnNameOfCorruptRecord": _OVERFLOW}
+    numbers = F.from_csv(record, f"{schema.toDDL()}, {_OVERFLOW} string", options)
+    return F.when(record.rlike(rf"\A{well_formed}\z"), numbers)
+
+
+def numbers_fit(numbers: Column, schema: StructType) -> Column:
+    """True if every field given to `parse_numbers` was well formed and within its type's range."""
+    fit = F.isnotnull(numbers) & F.isnull(numbers[_OVERFLOW])
+    for field in schema:
+        if not isinstance(field.dataType, IntegralType):
+            fit &= ~F.abs(numbers[field.name]).eqNullSafe(float("inf"))
+    return fit

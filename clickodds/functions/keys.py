@@ -12,7 +12,7 @@ from clickodds.schema import KeySet
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, columns), F.lit(True))
+    return reduce(operator.and_, [F.isnotnull(name) for name in columns] or [F.lit(True)])
 
 
 def hash_bucket(columns: Iterable[str], buckets: int) -> Column:

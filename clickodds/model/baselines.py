@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.functions.outcomes import converted, log_loss
-from clickodds.operators.joins import lookup
+from clickodds.operators.joins import lookup_each
 from clickodds.schema import ENTITY_COLUMNS, ITEM, SCORE, KeySet
 from clickodds.sources.literals import small_table
 
@@ -17,7 +17,7 @@ PRIOR_CLICKS = 20
 def score_by_past_rate(rows: DataFrame, history: DataFrame, keys: KeySet = (ITEM,)) -> DataFrame:
     """Score each row with the share of its key's `history` clicks that converted, or null."""
     rates = history.groupBy(*keys).agg(F.avg(converted().cast("double")).alias(SCORE))
-    return lookup(rows, rates, keys)
+    return lookup_each(rows, {keys: rates})
 
 
 def compare_rate_predictors(

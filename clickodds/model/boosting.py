@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickodds.functions.outcomes import PROBABILITY_MARGIN, clip_probability, converted
 from clickodds.model.matrix import input_array, input_columns
-from clickodds.operators.skew import find_heavy_groups
+from clickodds.operators.skew import find_heavy_keys
 from clickodds.schema import LABEL, SCORE, SchemaError
 from clickodds.sources.files import Folder
 from clickodds.sources.scratch import shared_folder
@@ -259,8 +259,8 @@ def _spread_evenly(rows: DataFrame) -> DataFrame:
         math.ceil(count / MAX_PARTITION_ROWS), min(cores, math.ceil(count / MIN_PARTITION_ROWS))
     )
     content = F.xxhash64(*rows.columns)
-    copies = find_heavy_groups(rows, [tuple(rows.columns)], at_most_rows=count)
-    salts = [F.when(is_copy, F.spark_partition_id()) for is_copy in copies.values()]
+    copies = find_heavy_keys(rows, [tuple(rows.columns)], at_most_rows=count)
+    salts = [F.when(heavy.contains, F.spark_partition_id()) for heavy in copies.values()]
     return rows.repartition(partitions, content, *salts).sortWithinPartitions(content)
 
 

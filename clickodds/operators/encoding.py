@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickodds.operators.joins import lookup
+from clickodds.operators.joins import lookup, lookup_each
 from clickodds.operators.ordering import with_position
 from clickodds.schema import BRAND, ID_COLUMNS, UNKNOWN
 
@@ -95,12 +95,11 @@ def _translate(
     source: str,
     target: str,
 ) -> DataFrame:
+    tables, replacements = {}, {}
     for name in columns:
-        entries = dictionaries.where(F.col(COLUMN_NAME) == name).select(
-            F.col(source).alias(name), F.col(target).alias("_translated")
-        )
-        value = F.col("_translated")
+        entries = dictionaries.where(F.col(COLUMN_NAME) == name)
+        tables[name,] = entries.select(source, target).toDF(name, f"_new_{name}")
+        replacements[name] = F.col(f"_new_{name}")
         if name in keep_unknown:
-            value = F.when(F.col(name) == UNKNOWN, UNKNOWN).otherwise(value)
-        rows = lookup(rows, entries, [name]).withColumn(name, value).drop("_translated")
-    return rows
+            replacements[name] = F.when(F.col(name) == UNKNOWN, UNKNOWN).otherwise(replacements[name])
+    return lookup_each(rows, tables).withColumns(replacements).select(*rows.columns)

@@ -12,7 +12,7 @@ from clickodds.functions.keys import all_present, by_leading_column, feature_pre
 from clickodds.functions.local_time import HOUR_SECONDS
 from clickodds.functions.outcomes import converted
 from clickodds.operators.joins import lookup
-from clickodds.operators.skew import find_heavy_groups
+from clickodds.operators.skew import find_heavy_keys
 from clickodds.presets import STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, TIME, KeySet
 
@@ -58,21 +58,22 @@ def add_history_counts(
     log = log.where(F.col(day_column).isin(needed_days))
 
     families = by_leading_column(spec.history_keys)
-    # A key set on its own has one cell per key and day, so only shared shuffles can be skewed.
-    heavy = find_heavy_groups(log, [(lead,) for lead, sets in families.items() if len(sets) > 1])
+    cell_keys = {lead: key_columns(key_sets) for lead, key_sets in families.items()}
+    heavy = find_heavy_keys(log, [*((lead,) for lead in families), *cell_keys.values()])
 
     result = rows
     for lead, key_sets in families.items():
-        cell = [*key_columns(key_sets), day_column]
+        cell = [*cell_keys[lead], day_column]
         cells = log.where(F.isnotnull(lead)).groupBy(*cell).agg(*_tallies())
-        is_heavy = heavy.get((lead,))
-        if is_heavy is None:
-            counts = _sum_in_one_shuffle(cells, key_sets, spec, day_column)
-        else:
+        # A key set on its own has one cell per key and day, however many clicks the key has.
+        if len(key_sets) > 1 and (lead,) in heavy:
+            is_heavy = heavy[lead,].contains
             ordinary = _sum_in_one_shuffle(cells.where(~is_heavy), key_sets, spec, day_column)
             split = _sum_key_by_key(cells.where(is_heavy), key_sets, spec, day_column)
             counts = ordinary.unionByName(split)
-        result = lookup(result, counts, cell, match_nulls=True)
+        else:
+            counts = _sum_in_one_shuffle(cells, key_sets, spec, day_column)
+        result = lookup(result, counts, cell, match_nulls=True, heavy=heavy.get(cell_keys[lead]))
     return result.select(*rows.columns, *history_columns(spec))
 
 
@@ -80,18 +81,16 @@ def _sum_in_one_shuffle(
     cells: DataFrame, key_sets: Sequence[KeySet], spec: FeatureSpec, day_column: str
 ) -> DataFrame:
     """The target days' cells with their history, partitioned by the columns all key sets share."""
-    sums = []
+    sums = {}
     for keys in key_sets:
         by_day = Window.partitionBy(*keys).orderBy(day_column)
         has_key = all_present(keys)
         for days in spec.lookbacks:
             frame = by_day.rangeBetween(-days, -1)
-            sums += [
-                F.when(has_key, F.sum(tally).over(frame)).alias(history_column(keys, days, tally))
-                for tally in TALLIES
-            ]
+            for tally in TALLIES:
+                sums[history_column(keys, days, tally)] = F.when(has_key, F.sum(tally).over(frame))
     shared = [name for name in key_sets[0] if all(name in keys for keys in key_sets)]
-    summed = cells.repartition(*shared).select(*key_columns(key_sets), day_column, *sums)
+    summed = cells.repartition(*shared).withColumns(sums).drop(*TALLIES)
     return summed.where(F.col(day_column).isin(*spec.target_days))
 
 

@@ -1,33 +1,56 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import all_present
-from clickodds.schema import ID, SCORE
+from clickodds.operators.skew import HeavyKeys, find_heavy_keys
+from clickodds.schema import ID, SCORE, KeySet
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SALT = "_salt"
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    match_nulls: bool = False,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Append the other columns of `table`, which has one row per key, to `rows`.
 
     Rows without a match get nulls. A null in a key matches nothing unless `match_nulls` is set.
+    The rows of `heavy` keys are salted over several tasks, each with a copy of the table's row.
 
-    The condition is always null-safe, because that shuffles `table` afresh even when it is an
-    aggregate over the same keys. Adaptive execution splits a hot key across tasks only if both
-    sides come straight from a shuffle; it also broadcasts `table` if that turns out to be small.
+    Adaptive execution broadcasts `table` if it turns out to be small, and splits what skew is left.
+    It can split only when both sides come straight from a shuffle; the null-safe condition ensures
+    that even for a table that was just aggregated by the same keys.
     """
     if not match_nulls:
         table = table.where(all_present(keys))
+    # Equal values of different types hash differently, so the sides would disagree on what is heavy.
+    if heavy and all(rows.schema[k].dataType == table.schema[k].dataType for k in heavy.keys):
+        origin = F.xxhash64(F.spark_partition_id(), *([ID] if ID in rows.columns else []))
+        rows = rows.withColumn(_SALT, F.pmod(origin, heavy.pieces))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), heavy.pieces - 1)))
+        keys = [*keys, _SALT]
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), condition, "left").drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), condition, "left")
+    return joined.drop(_SALT, *aliases.values())
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[KeySet, DataFrame]) -> DataFrame:
+    """`lookup` in one table per key set, after one pass over `rows` that finds their heavy keys."""
+    heavy = find_heavy_keys(rows, list(tables))
+    for keys, table in tables.items():
+        rows = lookup(rows, table, keys, heavy=heavy.get(keys))
+    return rows
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -21,7 +21,7 @@ from clickodds.operators.history import (
     history_column,
     history_columns,
 )
-from clickodds.operators.joins import lookup
+from clickodds.operators.joins import lookup_each
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
 from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, LOCAL_DATE, TIME, KeySet
@@ -116,16 +116,16 @@ def attach_totals(
     rows: DataFrame, totals: DataFrame, spec: FeatureSpec = STANDARD_FEATURES
 ) -> DataFrame:
     """Append the history features to any clicks, whatever their day, from a totals table."""
-    result = rows
+    tables = {}
     for keys in spec.history_keys:
-        features = [
-            F.col(f"{tally}_{days}").alias(history_column(keys, days, tally))
+        names = {
+            f"{tally}_{days}": history_column(keys, days, tally)
             for days in spec.lookbacks
             for tally in TALLIES
-        ]
+        }
         of_key_set = totals.where(F.col(KEY_SET) == key_set_name(keys))
-        result = lookup(result, of_key_set.select(*keys, *features), keys)
-    return result.select(*rows.columns, *history_columns(spec))
+        tables[keys] = of_key_set.select(*keys, *names).withColumnsRenamed(names)
+    return lookup_each(rows, tables).select(*rows.columns, *history_columns(spec))
 
 
 def _identity(spec: FeatureSpec) -> list[str]:

@@ -20,7 +20,7 @@ from clickodds.functions.keys import (
     key_set_name,
 )
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
-from clickodds.operators.skew import find_heavy_groups
+from clickodds.operators.skew import find_heavy_keys, shuffle_partitions
 from clickodds.schema import ID, TIME, KeySet
 from clickodds.sources.scratch import checkpoint
 
@@ -77,7 +77,7 @@ def add_sequence_features(
     """
     order = list(dict.fromkeys([TIME, ID, *tie_breakers, *key_columns(key_sets)]))
     families = {(lead, *within): sets for lead, sets in by_leading_column(key_sets).items()}
-    heavy = find_heavy_groups(rows, list(families))
+    heavy = find_heavy_keys(rows, list(families))
 
     result = rows.withColumns(
         {_SOURCE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
@@ -87,18 +87,18 @@ def add_sequence_features(
         if sliced:
             # Slicing reads its input more than once, which must not repeat the earlier passes.
             result = checkpoint(result) if passes_done else result
-            result = _slice_heavy_groups(result, heavy[group], group, families[group], order)
+            result = _slice(result, heavy[group].contains, group, families[group], order)
         result = result.repartition(*group, *([_SLICE] if sliced else []))
         for keys in families[group]:
             result = _add_measures(result, keys, within, order, measures, sliced)
     return result.select(*rows.columns, *sequence_columns(key_sets, measures))
 
 
-def _slice_heavy_groups(
+def _slice(
     rows: DataFrame, is_heavy: Column, group: KeySet, key_sets: Sequence[KeySet], order: list[str]
 ) -> DataFrame:
     """Give every row a slice number, and add the carry rows of the groups that span slices."""
-    slice_count = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slice_count = max(MIN_SLICES, shuffle_partitions(rows.sparkSession))
     # Range boundaries come from a sample, so they are fixed before anything is derived from them.
     # Exact copies are told apart by source partition, which unlike the serial survives a retry.
     slices = checkpoint(
@@ -166,5 +166,5 @@ def _add_measures(
         Measure.SIZE: size,
     }
     in_sequence = all_present([*keys, TIME])
-    result = rows.select("*", *(F.when(in_sequence, values[m]).alias(m.column(keys)) for m in measures))
+    result = rows.withColumns({m.column(keys): F.when(in_sequence, values[m]) for m in measures})
     return result.where(~is_carry) if sliced else result

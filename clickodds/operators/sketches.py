@@ -17,10 +17,11 @@ ID_SKETCH_BITS = 14
 AUDIENCE_SKETCH_BITS = 13
 
 # A bin edge's rank is off by at most one value in this many.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 
 # A frequent value's count is off by less than four rows in this many.
 FREQUENT_VALUES_TRACKED = 10_000
+MERGE_GROUPS = 512
 
 
 def estimate_id_growth(log: DataFrame, columns: Sequence[str] = ID_COLUMNS) -> DataFrame:
@@ -100,9 +101,15 @@ def estimate_hot_keys(
     # No more values than this can pass the threshold, even if all of them are overestimated.
     room = F.lit(min(FREQUENT_VALUES_TRACKED, int(4 / threshold)))
     tracked = F.lit(FREQUENT_VALUES_TRACKED)
-    frequent = log.agg(
+    # Sketches are merged in two steps, so that no task receives one from every input partition.
+    partly_merged = log.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         F.count("*").alias("log_rows"),
-        *(F.call_function("approx_top_k", F.col(c), room, tracked).alias(c) for c in columns),
+        *(F.call_function("approx_top_k_accumulate", F.col(c), tracked).alias(c) for c in columns),
+    )
+    merged = {c: F.call_function("approx_top_k_combine", F.col(c), tracked) for c in columns}
+    frequent = partly_merged.groupBy(F.lit(True)).agg(
+        F.sum("log_rows").alias("log_rows"),
+        *(F.call_function("approx_top_k_estimate", merged[c], room).alias(c) for c in columns),
     )
     return (
         frequent.unpivot("log_rows", list(columns), KEY_COLUMN, "top")

@@ -1,47 +1,84 @@
-"""Finding the groups that are too large for one task.
+"""Finding the keys that hold too many rows for one task.
 
-Spark never splits a window partition, so one crawler or one unknown-brand marker can leave a single
-task with a third of the log. Window operators ask here first and give such groups a split path.
+One crawler or one unknown-brand marker can leave a single task with a third of the log. Windows and
+joins ask here first and split such keys. The answer only picks a path: results are the same on both.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickodds.functions.keys import hash_bucket
 from clickodds.schema import KeySet
 
-MAX_GROUP_ROWS_SETTING = "spark.clickodds.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+# A key with no more rows than this is never worth splitting.
+MIN_HEAVY_ROWS_SETTING = "spark.clickodds.minHeavyRows"
+DEFAULT_MIN_HEAVY_ROWS = 25_000
 
-# Bounds the list that travels in the plan. A group beyond it has at most one row in this many per
-# grouping, and takes the ordinary path, which gives the same result.
-MAX_HEAVY_GROUPS = 10_000
+# Rows are counted per hash bucket rather than per key. That bounds what each task shuffles and what
+# is collected, however many keys there are. A light key in a heavy bucket is merely split as well.
+HASH_BUCKETS = 65_536
 
+# Pieces are hashed to partitions, so they must be small enough for a few to land together.
+PIECES_PER_PARTITION = 16
 
-def find_heavy_groups(
-    rows: DataFrame, groupings: Sequence[KeySet], at_most_rows: float = math.inf
-) -> dict[KeySet, Column]:
-    """For each grouping that has oversized groups, a never-null test for the rows in them.
 
-    Null counts as a value. Costs one pre-aggregated pass over the grouping columns, unless the
-    caller knows that there are `at_most_rows` and those fit in one task.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The heavy hash buckets of a key set, each with the number of pieces to split it into."""
+
+    keys: KeySet
+    pieces_by_bucket: Mapping[int, int]
+
+    @property
+    def contains(self) -> Column:
+        """True for a row whose key is heavy; never null."""
+        return hash_bucket(self.keys, HASH_BUCKETS).isin(*self.pieces_by_bucket)
+
+    @property
+    def pieces(self) -> Column:
+        """The number of pieces for a row's key, which is 1 unless it is heavy."""
+        entries = ", ".join(f"{bucket}, {count}" for bucket, count in self.pieces_by_bucket.items())
+        of_bucket = F.expr(f"map({entries})")[hash_bucket(self.keys, HASH_BUCKETS)]
+        return F.when(self.contains, of_bucket).otherwise(1)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_heavy_keys(
+    rows: DataFrame, key_sets: Sequence[KeySet], at_most_rows: float = math.inf
+) -> dict[KeySet, HeavyKeys]:
+    """The key sets in which some key, null included, fills half of an average shuffle partition.
+
+    Costs one pass over the key columns, unless the caller knows that `at_most_rows` are too few.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if not groupings or at_most_rows <= limit:
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+    key_sets = list(dict.fromkeys(key_sets))
+    if not key_sets or at_most_rows <= min_rows:
         return {}
-    hashes = [F.xxhash64(*keys) for keys in groupings]
-    largest = (
-        rows.select(F.posexplode(F.array(*hashes)).alias("grouping", "hash"))
-        .groupBy("grouping", "hash")
+    buckets = F.array(*(hash_bucket(keys, HASH_BUCKETS) for keys in key_sets))
+    large_bucket = F.when(F.col("count") > min_rows, F.struct("count", "bucket"))
+    profiles = (
+        rows.select(F.posexplode(buckets).alias("index", "bucket"))
+        .groupBy("index", "bucket")
         .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_GROUPS)
+        .groupBy("index")
+        .agg(F.sum("count"), F.collect_list(large_bucket))
+        .collect()
     )
-    found = defaultdict(list)
-    for group in largest:
-        found[group["grouping"]].append(group["hash"])
-    return {groupings[index]: hashes[index].isin(values) for index, values in found.items()}
+    heavy = {}
+    for index, total, large in profiles:
+        mean_partition, mean_bucket = total / shuffle_partitions(spark), total / HASH_BUCKETS
+        # The last term keeps an even spread of keys from counting as heavy on a very wide shuffle.
+        limit = max(min_rows, mean_partition / 2, 4 * mean_bucket)
+        piece = max(mean_partition / PIECES_PER_PARTITION, mean_bucket)
+        pieces = {b: math.ceil(n / piece) for n, b in sorted(large, reverse=True) if n > limit}
+        if pieces:
+            heavy[key_sets[index]] = HeavyKeys(key_sets[index], pieces)
+    return heavy

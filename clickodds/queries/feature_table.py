@@ -16,7 +16,7 @@ from clickodds.presets import LOOKBACK_DAYS, SEQUENCE_KEYS, TARGET_DAY
 from clickodds.queries.inputs import read_keyed_log, read_target_day
 from clickodds.queries.preparation import new_snapshot
 from clickodds.schema import DAY, ID, LOCAL_DATE, TIME
-from clickodds.sources.scratch import new_folder
+from clickodds.sources.scratch import checkpoint, new_folder
 
 
 def build_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def build_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def add_history_stats_block(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table with the 41 optional weekly means, variances and distinct counts."""
     log = number_days(Snapshot(spark, new_snapshot(spark, sf_dir)).read())
-    return add_history_stats(add_features(log), log, TARGET_DAY, max(LOOKBACK_DAYS))
+    return add_history_stats(checkpoint(add_features(log)), log, TARGET_DAY, max(LOOKBACK_DAYS))
 
 
 def backfill_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,4 +32,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once. Every later read sees the same partitions in the same order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint inherits the optimizer's facts about its input. Spark can fail to update those
+    # when the bare checkpoint is one side of a union; renaming puts a projection in between.
+    return rows.toDF(*(f"{name}_" for name in rows.columns)).checkpoint().toDF(*rows.columns)

@@ -14,6 +14,7 @@ deleted; `superseded` lists what a retention policy may remove. One job writes a
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,19 @@ class StoredOutput:
 
     def superseded(self) -> list[str]:
         """Folders of earlier or unfinished writes that the current content does not use."""
-        used = {name.split("/")[0] for name in self._manifest["folders"]}
-        return [f"{self.path}/data/{name}" for name in self._root.names("data") if name not in used]
+        live = set(self._manifest["folders"])
+        above_live = {str(parent) for name in live for parent in PurePosixPath(name).parents}
+        unused, pending = [], self._root.names("data")
+        while pending:
+            name = pending.pop()
+            if name in above_live:
+                pending += self._partition_folders(name)
+            elif name not in live:
+                unused.append(f"{self.path}/data/{name}")
+        return sorted(unused)
+
+    def _partition_folders(self, parent: str) -> list[str]:
+        return [f"{parent}/{name}" for name in self._root.names(f"data/{parent}") if "=" in name]
 
     def _require_content(self) -> None:
         if not self.exists:
@@ -159,13 +171,8 @@ class StoredTable(StoredOutput):
         """Write `rows` into a new folder, and name the partition folders that this made."""
         written = [self._new_folder_name()]
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{written[0]}")
-        for column in self.partition_by:
-            written = [
-                f"{parent}/{name}"
-                for parent in written
-                for name in self._root.names(f"data/{parent}")
-                if name.startswith(f"{column}=")
-            ]
+        for _ in self.partition_by:
+            written = [name for parent in written for name in self._partition_folders(parent)]
         return written
 
     def _publish(self, folders: list[str], schema: StructType, marks: Marks) -> DataFrame:

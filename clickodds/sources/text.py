@@ -12,9 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import NumericType, StructType
 
-from clickodds.functions.fields import NULL_FIELD, parse_field, split_fields
+from clickodds.functions.fields import numbers_fit, parse_numbers, parse_string, split_fields
 from clickodds.functions.keys import all_present
 from clickodds.operators.joins import broadcast_if_small, lookup
 from clickodds.schema import CLICK_SCHEMA, ID, TIME
@@ -165,21 +165,19 @@ def _parse(
     lines: DataFrame, carried: Sequence[str], schema: StructType, required: Sequence[str]
 ) -> DataFrame:
     """Type the ``_fields`` of lines that have been joined to their file's layout."""
-    texts = {
+    fields = {
         name: F.get("_fields", F.get("_places", index)) for index, name in enumerate(schema.names)
     }
-    typed = lines.select(
-        "*", *(parse_field(texts[f.name], f.dataType).alias(f.name) for f in schema)
-    )
-    rejected = [
-        F.isnull(f.name) & (texts[f.name] != NULL_FIELD)
-        for f in schema
-        if not isinstance(f.dataType, StringType)
-    ]
+    numeric = StructType([field for field in schema if isinstance(field.dataType, NumericType)])
+    numbers = parse_numbers(F.array(*(fields[name] for name in numeric.names)), numeric)
+    strings = {name: parse_string(fields[name]) for name in fields if name not in numeric.names}
+    # Exploding a one-element array stops a later filter from repeating the parse for each use.
+    parsed_once = lines.withColumn("_numbers", F.explode_outer(F.array(numbers)))
+    typed = parsed_once.withColumns(strings).select("*", "_numbers.*")
     status = (
         F.when(F.size("_fields") == 0, BLANK)
         .when(~F.size("_fields").eqNullSafe(F.col("_width")), "field_count")
-        .when(F.array_contains(F.array(F.lit(False), *rejected), True), "bad_value")
+        .when(~numbers_fit(F.col("_numbers"), numeric), "bad_value")
         .when(~all_present(required), "missing_key")
         .otherwise(GOOD)
     )
