@@ -101,6 +101,13 @@ class HistoryTotals:
             )
         return changed_totals(old, new, max(self.spec.lookbacks), self.spec)
 
+    def catch_up(self, log: TrainingLog, target_day: int) -> DataFrame:
+        """The daily routine: take in the log's merges, then advance. The first call counts afresh."""
+        if not self.table.exists:
+            return self.follow(log, target_day)
+        self.refresh(log)
+        return self.advance(number_days(log.read()), target_day)
+
     def _count(self, log: DataFrame, target_day: int, log_version: int | None) -> DataFrame:
         marks = {"target_day": target_day, "log_version": log_version}
         return self.table.replace(window_totals(log, target_day, self.spec), marks)

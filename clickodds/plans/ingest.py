@@ -32,7 +32,8 @@ def ingest_text(spark: SparkSession, source_folder: str, output_path: str) -> Da
     """Replace ``clicks`` and ``quarantine`` under `output_path`; return the clicks as stored."""
     parsed = read_text_files(spark, source_folder)
     StoredTable(spark, f"{output_path}/quarantine").replace(bad_lines(parsed))
-    return StoredTable(spark, f"{output_path}/clicks").replace(good_lines(parsed))
+    clicks = good_lines(parsed).drop(FILE_NAME, LINE_NO)
+    return StoredTable(spark, f"{output_path}/clicks").replace(clicks)
 
 
 def prepare_text(

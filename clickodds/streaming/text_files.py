@@ -17,6 +17,7 @@ from clickodds.sources.text import (
     BLANK,
     FILE,
     GOOD,
+    LINE_NO,
     STATUS,
     bad_lines,
     describe_paths,
@@ -67,7 +68,7 @@ def start_text_ingest(
             if not is_applied(table, marks):
                 table.append(rows, marks)
 
-        outputs = {"clicks": good_lines(parsed), "quarantine": bad_lines(parsed)}
+        outputs = {"clicks": good_lines(parsed).drop(LINE_NO), "quarantine": bad_lines(parsed)}
         run_together(session, [partial(append_once, *output) for output in outputs.items()])
         ledger.append(_ledger_lines(small_table(session, files, unseen.schema), parsed), marks)
 

@@ -1,20 +1,25 @@
 """Building small click logs and comparing results. All clicks here are made up for the tests."""
 
+import itertools
 import math
 import os
 import random
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickodds.schema import CLICK_SCHEMA, DELIVERY_SCHEMA, UNLABELLED_SCHEMA
+from clickodds.sources.files import Folder
+from clickodds.sources.stored import StoredOutput
 
 # Local midnight at the start of 31 January 2024, which is day 0.
 DAY_ZERO = 1706630400
@@ -91,6 +96,50 @@ def write_parquet(path: Path, rows: Iterable[Mapping], schema: StructType = CLIC
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def write_text(path: Path, lines: Iterable[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def score_file_lines(spark: SparkSession, path: Path | str) -> list[str]:
+    """The lines of a score file in order, after checking and dropping each part's header."""
+    [folder] = StoredOutput(spark, str(path)).folders()
+    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+    assert parts and all(part[0] == "instance_id predicted_score" for part in parts)
+    return [line for part in parts for line in part[1:]]
+
+
+def stop_before_commit(path_ending: str, after: int = 0) -> AbstractContextManager[None]:
+    """Expect a job to die with an output's files written but not its manifest.
+
+    The first `after` commits of that output go through.
+    """
+    return _stop_at_commit(path_ending, after, finish_it=False)
+
+
+def stop_after_commit(path_ending: str) -> AbstractContextManager[None]:
+    """Expect a job to die right after it has committed an output."""
+    return _stop_at_commit(path_ending, after=0, finish_it=True)
+
+
+@contextmanager
+def _stop_at_commit(path_ending: str, after: int, finish_it: bool) -> Iterator[None]:
+    create_json, attempts = Folder.create_json, itertools.count()
+
+    def create_or_stop(folder: Folder, name: str, content: object) -> None:
+        stopping = folder.path.endswith(path_ending) and next(attempts) >= after
+        if finish_it or not stopping:
+            create_json(folder, name, content)
+        if stopping:
+            raise OSError("stopped for the test")
+
+    with (
+        patch.object(Folder, "create_json", create_or_stop),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
+        yield
+
+
 def as_deliveries(clicks: Iterable[dict]) -> list[dict]:
     return [{**row, "delivery_id": 3 * n, "delivered_at": n // 4} for n, row in enumerate(clicks)]
 
@@ -186,3 +235,15 @@ def executed_plan(result: DataFrame) -> str:
     """Run `result` and return the physical plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def loss_by_rows(outcomes_and_scores: Iterable[tuple[int, float]]) -> float:
+    losses = [-math.log(score if outcome else 1 - score) for outcome, score in outcomes_and_scores]
+    return sum(losses) / len(losses)
+
+
+def auc_by_pairs(outcomes_and_scores: list[tuple[int, float]]) -> float:
+    wins = [score for outcome, score in outcomes_and_scores if outcome]
+    misses = [score for outcome, score in outcomes_and_scores if not outcome]
+    ahead = sum((win > miss) + (win == miss) / 2 for win in wins for miss in misses)
+    return ahead / (len(wins) * len(misses))
