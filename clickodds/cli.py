@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "--utc-offset": {"type": float, "default": UTC_OFFSET_HOURS, "metavar": "HOURS"},
     "--rounds": {"type": int, "default": STANDARD_SETTINGS.rounds, "help": "boosting rounds"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates to build again"},
-    "--buckets": {"type": int, "default": clicks.DEFAULT_BUCKETS, "help": "for a new table"},
+    "--buckets": {"type": int, "help": "hash buckets of a new table"},
     "--every": {"help": 'keep running at this interval, such as "10 minutes"'},
 }
 
@@ -192,16 +192,15 @@ def stream_prepare(spark: SparkSession, args: Arguments) -> None:
 def stream_counts(spark: SparkSession, args: Arguments) -> None:
     """Keep daily clicks and conversions per user, item, shop and brand."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
-    job = clicks.start_daily_counts(arriving, args.output, buckets=args.buckets, every=args.every)
-    job.awaitTermination()
+    clicks.start_daily_counts(arriving, args.output, args.buckets, args.every).awaitTermination()
 
 
 @_command("source", "output", "--buckets", "--every")
 def stream_sequences(spark: SparkSession, args: Arguments) -> None:
     """Keep each click's previous gap and position."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
-    start = clicks.start_sequence_features
-    start(arriving, args.output, buckets=args.buckets, every=args.every).awaitTermination()
+    job = clicks.start_sequence_features(arriving, args.output, args.buckets, args.every)
+    job.awaitTermination()
 
 
 @_command("source", "output", "--buckets", "--every")

@@ -28,6 +28,7 @@ from clickodds.sources.scratch import shared_folder
 from clickodds.sources.stored import StoredOutput
 
 PATIENCE = 50
+ROUNDS_GROWTH = 4
 
 # Every tree level is one task per partition: small partitions waste time, large ones memory.
 MIN_PARTITION_ROWS = 4_000
@@ -224,16 +225,22 @@ def fit_with_early_stopping(
 ) -> StoppedFit:
     """Fit on `labelled` and keep the best round on `monitored`, by default those same rows.
 
-    MLlib cannot pause a fit, so all rounds are grown first: stopping picks a model but saves no time.
+    MLlib cannot continue a fit, but a longer fit repeats a shorter one tree for tree. So ever longer
+    fits are tried until one reaches its stop. The loss on the training rows hardly ever stops
+    falling, so when they are monitored, all rounds are grown at once.
     """
     if patience < 1:
         raise ValueError("patience must be at least one round")
-    model = ConversionModel.fit(labelled, settings)
-    losses = model.loss_curve(labelled if monitored is None else monitored)
-    if not losses:
-        raise ValueError("there are no rows to monitor")
-    best, stop = apply_patience(losses, patience)
-    return StoppedFit(model.at_round(best), tuple(losses[:stop]))
+    rounds = settings.rounds if monitored is None else patience
+    while True:
+        rounds = min(ROUNDS_GROWTH * rounds, settings.rounds)
+        model = ConversionModel.fit(labelled, replace(settings, rounds=rounds))
+        losses = model.loss_curve(labelled if monitored is None else monitored)
+        if not losses:
+            raise ValueError("there are no rows to monitor")
+        best, stop = apply_patience(losses, patience)
+        if stop - best == patience or rounds == settings.rounds:
+            return StoppedFit(model.at_round(best), tuple(losses[:stop]))
 
 
 def _add_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

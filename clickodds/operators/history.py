@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickodds.functions.keys import all_present, by_leading_column, feature_prefix, key_columns
 from clickodds.functions.local_time import HOUR_SECONDS
 from clickodds.functions.outcomes import converted
-from clickodds.operators.joins import lookup
+from clickodds.operators.joins import lookup, lookup_each
 from clickodds.operators.skew import find_heavy_keys
 from clickodds.presets import STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, TIME, KeySet
@@ -117,7 +117,7 @@ def add_trailing_counts(
     """
     span = hours * HOUR_SECONDS
     own_block = F.floor(F.col(TIME) / span)
-    result = log.where(is_target)
+    tables = {}
     for keys in key_sets:
         seconds = (
             log.where(all_present(keys))
@@ -129,11 +129,11 @@ def add_trailing_counts(
         # The difference of two running sums is linear in the rows; a sliding frame is quadratic.
         earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
         expired = by_time.rangeBetween(Window.unboundedPreceding, -span - 1)
-        in_window = seconds.withColumns(
-            {t: F.sum(t).over(earlier) - F.coalesce(F.sum(t).over(expired), F.lit(0)) for t in TALLIES}
+        sums = {t: F.sum(t).over(earlier) - F.zeroifnull(F.sum(t).over(expired)) for t in TALLIES}
+        tables[*keys, TIME] = (
+            seconds.withColumns(sums)
+            .where(F.col("wanted") & (F.col("block") == own_block) & (F.col(CLICKS) > 0))
+            .select(*keys, TIME, *TALLIES)
+            .withColumnsRenamed({t: history_column(keys, f"{hours}h", t) for t in TALLIES})
         )
-        counts = in_window.where(
-            F.col("wanted") & (F.col("block") == own_block) & (F.col(CLICKS) > 0)
-        ).select(*keys, TIME, *(F.col(t).alias(history_column(keys, f"{hours}h", t)) for t in TALLIES))
-        result = lookup(result, counts, [*keys, TIME])
-    return result
+    return lookup_each(log.where(is_target), tables)

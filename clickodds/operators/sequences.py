@@ -141,7 +141,8 @@ def _add_measures(
     sliced: bool,
 ) -> DataFrame:
     """Append one key set's features, and drop the carry rows that were meant for it."""
-    partition = [*keys, *within, *([_SLICE] if sliced else [])]
+    # The shared columns come first, so that each key set's sort finds its input nearly in order.
+    partition = [keys[0], *within, *([_SLICE] if sliced else []), *keys[1:]]
     in_order = Window.partitionBy(*partition).orderBy(
         *(name for name in order if name not in partition), _SERIAL
     )

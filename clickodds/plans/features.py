@@ -1,18 +1,21 @@
 """Building feature tables: for the snapshot's target day, or for every date of a longer log."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickodds.concurrency import run_together
 from clickodds.operators.days import number_days
+from clickodds.operators.encoding import build_dictionaries, encode_ids
 from clickodds.operators.features import add_features
-from clickodds.operators.prepare import add_local_date
+from clickodds.operators.prepare import add_local_date, clean_clicks
 from clickodds.plans.snapshot import Snapshot
 from clickodds.presets import STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
 from clickodds.schema import LOCAL_DATE
+from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredTable
 
 # Each pass also reads the look-back days before its first date, so longer passes read less twice;
@@ -29,6 +32,21 @@ def snapshot_features(
     return add_features(number_days(Snapshot(spark, snapshot_path).read()), spec)
 
 
+def raw_log_features(
+    raw_log: DataFrame, build: Callable[[DataFrame], DataFrame] = add_features
+) -> DataFrame:
+    """What `build` would make of the log's snapshot, without storing one.
+
+    Codes stand for ids one to one, so features come out the same from raw ids. For a one-off table
+    this is cheaper: only its own rows are encoded, and the dictionaries are built meanwhile.
+    """
+    log = number_days(clean_clicks(raw_log))
+    features, dictionaries = run_together(
+        log.sparkSession, [lambda: checkpoint(build(log)), lambda: build_dictionaries(raw_log)]
+    )
+    return encode_ids(features, dictionaries)
+
+
 def write_features(
     spark: SparkSession,
     snapshot_path: str,

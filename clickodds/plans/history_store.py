@@ -4,7 +4,6 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickodds.functions.local_time import local_date
 from clickodds.operators.days import number_days

@@ -17,7 +17,7 @@ from clickodds.queries.inputs import (
 from clickodds.schema import LABEL
 from clickodds.sources.scratch import new_folder
 from clickodds.sources.stored import StoredTable
-from clickodds.sources.text import FILE_KIND, bad_lines, parse_line_table
+from clickodds.sources.text import FILE_KIND, bad_lines, parse_line_table, profile_line_table
 
 
 def text_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def text_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return StoredTable(spark, new_folder(spark, "quarantine")).replace(rejected).drop(FILE_KIND)
 
 
+def text_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the fields under each header name look like: shows new columns and dirty ones."""
+    return profile_line_table(read_input(spark, sf_dir, TEXT_LINES))
+
+
 def log_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, unknown markers and distinct values of the numeric columns that each log really has."""
     tables = {name: spark.read.parquet(table_path(sf_dir, name)) for name in LOG_TABLES}

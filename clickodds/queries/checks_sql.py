@@ -13,6 +13,8 @@ from clickodds.queries.inputs_sql import (
 from clickodds.schema import CLICK_SCHEMA
 
 _TYPES = {field.name: field.dataType.simpleString() for field in CLICK_SCHEMA}
+_INTEGER = "-?[0-9]+"
+_DECIMAL = "-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?"
 
 
 def _field(name: str) -> str:
@@ -23,17 +25,20 @@ def _typed(name: str) -> str:
     text, kind = _field(name), _TYPES[name]
     if kind == "string":
         return text
-    pattern = "-?[0-9]+" + ("([.][0-9]+)?([eE][-+]?[0-9]+)?" if kind == "double" else "")
+    pattern = _DECIMAL if kind == "double" else _INTEGER
     value = f"TRY_CAST({text} AS {kind})"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
 
 
-CLASSIFIED_LINES = f"""(
+_LINES_WITH_HEADERS = """(
 WITH split AS (
     SELECT *, regexp_extract_all(line_text, '[^ \\t\\r]+') AS fields FROM ad_text_lines),
-typed AS (
-    SELECT *, {listed(f"{_typed(name)} AS {name}" for name in _TYPES)}
-    FROM split JOIN (SELECT file_name, fields AS names FROM split WHERE line_no = 1) USING (file_name))
+headers AS (SELECT file_name, fields AS names FROM split WHERE line_no = 1)
+FROM split JOIN headers USING (file_name))"""
+
+CLASSIFIED_LINES = f"""(
+WITH typed AS (
+    SELECT *, {listed(f"{_typed(name)} AS {name}" for name in _TYPES)} FROM {_LINES_WITH_HEADERS})
 SELECT * EXCLUDE (fields, names), CASE
     WHEN line_no = 1 THEN 'header'
     WHEN len(fields) = 0 THEN 'blank'
@@ -48,6 +53,28 @@ QUARANTINED_LINES = f"""
 SELECT file_name, line_no, status AS reason, line_text
 FROM {CLASSIFIED_LINES} WHERE status NOT IN ('header', 'blank', 'good')"""
 
+TEXT_COLUMN_TYPES = f"""
+WITH cells AS (
+    SELECT unnest(names) AS column_name, unnest(fields) AS field, fields = names AS is_header
+    FROM {_LINES_WITH_HEADERS} WHERE len(fields) = len(names)),
+kinds AS (
+    SELECT column_name, CASE
+        WHEN is_header THEN NULL
+        WHEN field = 'NULL' THEN 'null'
+        WHEN regexp_full_match(field, '{_INTEGER}')
+            THEN if(TRY_CAST(field AS BIGINT) IS NULL, 'text', 'integer')
+        WHEN regexp_full_match(field, '{_DECIMAL}') AND isfinite(TRY_CAST(field AS DOUBLE))
+            THEN 'decimal'
+        ELSE 'text' END AS kind
+    FROM cells)
+SELECT column_name,
+       count(*) FILTER (kind = 'null') AS null_fields,
+       count(*) FILTER (kind = 'integer') AS integer_fields,
+       count(*) FILTER (kind = 'decimal') AS decimal_fields,
+       count(*) FILTER (kind = 'text') AS text_fields,
+       if(text_fields > 0, 'string', if(decimal_fields > 0, 'double', 'bigint')) AS inferred_type
+FROM kinds GROUP BY column_name"""
+
 COLUMN_PROFILE = stacked(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
                count(*) - count({name}) AS null_count, count(*) FILTER ({name} = -1) AS unknown_count,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.model.boosting import STANDARD_SETTINGS
-from clickodds.model.matrix import input_columns, split_by_label
+from clickodds.model.matrix import input_columns
 from clickodds.operators import sketches
 from clickodds.plans.history_store import write_audience_summaries
 from clickodds.presets import TARGET_DAY
-from clickodds.queries.feature_table import build_features
+from clickodds.queries.feature_table import labelled_features
 from clickodds.queries.inputs import read_keyed_log, read_log
 from clickodds.sources.scratch import new_folder
 
@@ -25,7 +25,7 @@ def approx_history_nunique(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_feature_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edges of 255 equally filled bins for every model input, over the labelled clicks."""
-    labelled, _ = split_by_label(build_features(spark, sf_dir))
+    labelled = labelled_features(spark, sf_dir)
     return sketches.estimate_bin_edges(labelled, input_columns(labelled), STANDARD_SETTINGS.bins)
 
 

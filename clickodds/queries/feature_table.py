@@ -1,33 +1,43 @@
 """The full feature table, and what is exported from it or reported about it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickodds.model.matrix import SPLIT, add_split, input_columns
-from clickodds.operators.days import number_days
+from clickodds.model.matrix import SPLIT, add_split, input_columns, split_by_label
 from clickodds.operators.features import add_features, feature_columns
 from clickodds.operators.group_stats import add_history_stats
 from clickodds.operators.narrowing import column_maxima
 from clickodds.operators.reports import profile_features
 from clickodds.operators.sequences import add_sequence_features
 from clickodds.plans.exports import export_matrix, export_narrowed
-from clickodds.plans.features import backfill, snapshot_features
-from clickodds.plans.snapshot import Snapshot
+from clickodds.plans.features import backfill, raw_log_features
 from clickodds.presets import LOOKBACK_DAYS, SEQUENCE_KEYS, TARGET_DAY
-from clickodds.queries.inputs import read_keyed_log, read_target_day
-from clickodds.queries.preparation import new_snapshot
+from clickodds.queries.inputs import read_keyed_log, read_log, read_target_day
 from clickodds.schema import DAY, ID, LOCAL_DATE, TIME
 from clickodds.sources.scratch import checkpoint, new_folder
 
 
+def with_history_stats(log: DataFrame) -> DataFrame:
+    """The standard features of a prepared log, followed by the optional weekly statistics."""
+    return add_history_stats(checkpoint(add_features(log)), log, TARGET_DAY, max(LOOKBACK_DAYS))
+
+
+def labelled_features(
+    spark: SparkSession, sf_dir: str, build: Callable[[DataFrame], DataFrame] = add_features
+) -> DataFrame:
+    """The labelled rows of a feature table. Unlabelled clicks still count towards their features."""
+    return raw_log_features(read_log(spark, sf_dir), lambda log: split_by_label(build(log))[0])
+
+
 def build_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The target day's prepared clicks with their 20 same-day and 36 history features."""
-    return snapshot_features(spark, new_snapshot(spark, sf_dir))
+    return raw_log_features(read_log(spark, sf_dir))
 
 
 def add_history_stats_block(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table with the 41 optional weekly means, variances and distinct counts."""
-    log = number_days(Snapshot(spark, new_snapshot(spark, sf_dir)).read())
-    return add_history_stats(checkpoint(add_features(log)), log, TARGET_DAY, max(LOOKBACK_DAYS))
+    return raw_log_features(read_log(spark, sf_dir), with_history_stats)
 
 
 def backfill_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Features from earlier clicks, and the stored history behind them."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.operators.days import in_lookback, on_day
 from clickodds.operators.group_stats import HISTORY_STATISTICS, Statistic, add_history_stats
 from clickodds.operators.history import add_history_counts, add_trailing_counts
+from clickodds.operators.key_totals import totals_from_daily_counts
 from clickodds.operators.prepare import decode_levels
 from clickodds.operators.reports import measure_history_coverage
 from clickodds.plans.history_store import HistoryTotals, write_daily_counts
@@ -20,7 +23,7 @@ from clickodds.queries.inputs import (
     read_log,
     with_day_numbers,
 )
-from clickodds.schema import DAY, ENTITY_COLUMNS
+from clickodds.schema import DAY, ENTITY_COLUMNS, LOCAL_DATE
 from clickodds.sources.scratch import new_folder
 
 WEEK = 7
@@ -73,6 +76,13 @@ def daily_key_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_daily_counts(read_log(spark, sf_dir), new_folder(spark, "daily-counts"))
 
 
+def history_from_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each key's totals for the date after the log's last, summed from the stored daily counts."""
+    daily = daily_key_counts(spark, sf_dir)
+    last_date = daily.agg(F.max(LOCAL_DATE)).first()[0] or date.today()
+    return totals_from_daily_counts(daily, last_date + timedelta(days=1))
+
+
 def roll_history_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored totals of the target day, after they were advanced to the day after it."""
     log = read_keyed_log(spark, sf_dir)

@@ -148,12 +148,18 @@ DAILY_KEY_COUNTS = _per_key(
     f"local_date, count(*) AS query_count, {CONVERSIONS} AS conver_count", LOG, group=", local_date"
 )
 
+_TOTALS = listed(
+    f"(sum({amount}) FILTER (age <= {days}))::BIGINT AS {tally}_{days}"
+    for days in (2, 7)
+    for tally, amount in _AMOUNTS.items()
+)
+
 TOTALS_OF_THE_NEXT_DAY = _per_key(
-    f"""nullif(count(*) FILTER (day >= 6), 0) AS query_2,
-        (sum(coalesce(is_trade, 0)) FILTER (day >= 6))::BIGINT AS conver_2,
-        count(*) AS query_7, {CONVERSIONS} AS conver_7""",
-    LOG,
-    "day BETWEEN 1 AND 7",
+    _TOTALS, f"(SELECT *, 8 - day AS age FROM {LOG})", "age BETWEEN 1 AND 7"
+)
+
+TOTALS_AFTER_THE_LAST_DATE = _per_key(
+    _TOTALS, f"(SELECT *, max(local_date) OVER () + 1 - local_date AS age FROM {LOG})", "age <= 7"
 )
 
 TOTALS_CHANGED_BY_LATE_ROWS = f"""

@@ -1,6 +1,7 @@
 """Training, validating and scoring, with few enough rounds to answer within seconds."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from clickodds.model.baselines import compare_rate_predictors
 from clickodds.model.boosting import STANDARD_SETTINGS, BoostingSettings, fit_with_early_stopping
 from clickodds.model.holdout import Holdout
 from clickodds.model.matrix import input_columns, split_by_hour, split_by_label
+from clickodds.operators.features import add_features
 from clickodds.operators.group_stats import history_stat_columns
-from clickodds.plans.features import snapshot_features
 from clickodds.plans.scoring import score_snapshot, score_unlabelled, write_fallback_scores
 from clickodds.presets import LOOKBACK_DAYS, TARGET_DAY, FeatureSpec
-from clickodds.queries.feature_table import add_history_stats_block
+from clickodds.queries.feature_table import build_features, labelled_features, with_history_stats
 from clickodds.queries.inputs import (
     TEST_B,
     TRAIN,
@@ -39,13 +40,13 @@ def query_settings(spark: SparkSession) -> BoostingSettings:
     return replace(STANDARD_SETTINGS, rounds=int(spark.conf.get(ROUNDS_SETTING, str(DEFAULT_ROUNDS))))
 
 
-def _features(spark: SparkSession, sf_dir: str, days: tuple[int, ...] = (TARGET_DAY,)) -> DataFrame:
-    spec = FeatureSpec(target_days=days)
-    return checkpoint(snapshot_features(spark, new_snapshot(spark, sf_dir), spec))
+def _labelled(spark: SparkSession, sf_dir: str, days: tuple[int, ...] = (TARGET_DAY,)) -> DataFrame:
+    build = partial(add_features, spec=FeatureSpec(target_days=days))
+    return checkpoint(labelled_features(spark, sf_dir, build))
 
 
 def _scored_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Holdout.by_hour(_features(spark, sf_dir)).fit_and_score(query_settings(spark))
+    return Holdout.by_hour(_labelled(spark, sf_dir)).fit_and_score(query_settings(spark))
 
 
 def snapshot_to_score_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,12 +89,12 @@ def holdout_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_loss_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and holdout loss after every boosting round."""
-    return experiments.loss_curves(Holdout.by_hour(_features(spark, sf_dir)), query_settings(spark))
+    return experiments.loss_curves(Holdout.by_hour(_labelled(spark, sf_dir)), query_settings(spark))
 
 
 def train_class_balanced(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holdout scores of a model that weighs both classes equally: a ranking, not probabilities."""
-    holdout = Holdout.by_hour(_features(spark, sf_dir))
+    holdout = Holdout.by_hour(_labelled(spark, sf_dir))
     weight = holdout.train.balancing_weight
     scored = holdout.fit_and_score(query_settings(spark), weight)
     return scored.select(ID, LABEL, F.lit(weight).alias("positive_weight"), SCORE)
@@ -101,7 +102,7 @@ def train_class_balanced(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_with_extra_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holdout scores of a model that also learns from all labelled clicks of an ordinary day."""
-    features = _features(spark, sf_dir, (EXTRA_DAY, TARGET_DAY))
+    features = _labelled(spark, sf_dir, (EXTRA_DAY, TARGET_DAY))
     holdout = experiments.holdout_with_extra_day(features, TARGET_DAY, EXTRA_DAY)
     train_rows = F.lit(holdout.train.size).cast("long").alias("train_rows")
     return holdout.fit_and_score(query_settings(spark)).select(ID, LABEL, train_rows, SCORE)
@@ -109,12 +110,12 @@ def train_with_extra_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tune_on_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best holdout loss of two learning rates and two tree sizes."""
-    return experiments.tune(Holdout.by_hour(_features(spark, sf_dir)), settings=query_settings(spark))
+    return experiments.tune(Holdout.by_hour(_labelled(spark, sf_dir)), settings=query_settings(spark))
 
 
 def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each family of features adds: the holdout loss with and without it."""
-    features = checkpoint(add_history_stats_block(spark, sf_dir))
+    features = checkpoint(labelled_features(spark, sf_dir, with_history_stats))
     optional = history_stat_columns(max(LOOKBACK_DAYS))
     variants = experiments.family_variants(input_columns(features.drop(*optional)), optional)
     return experiments.compare_inputs(Holdout.by_hour(features), variants, query_settings(spark))
@@ -123,12 +124,12 @@ def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A separate model and holdout for each day up to the target day."""
     days = tuple(range(1, TARGET_DAY + 1))
-    return experiments.backtest(_features(spark, sf_dir, days), days, query_settings(spark))
+    return experiments.backtest(_labelled(spark, sf_dir, days), days, query_settings(spark))
 
 
 def refit_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loss per round of the final fit on all labelled clicks, and the round that it keeps."""
-    labelled, _ = split_by_label(_features(spark, sf_dir))
+    labelled = _labelled(spark, sf_dir)
     fit = fit_with_early_stopping(labelled, query_settings(spark))
     fit.model.save(spark, new_folder(spark, "model"))
     return experiments.stopping_history(spark, fit, labelled.count())
@@ -136,14 +137,14 @@ def refit_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inputs, ranked by how much the final model relies on them."""
-    labelled, _ = split_by_label(_features(spark, sf_dir))
+    labelled = _labelled(spark, sf_dir)
     fit = fit_with_early_stopping(labelled, query_settings(spark))
     return experiments.rank_inputs(spark, fit.model)
 
 
 def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored scores of all unlabelled target-day clicks, from the final model saved and loaded."""
-    features, model_path = _features(spark, sf_dir), new_folder(spark, "model")
+    features, model_path = checkpoint(build_features(spark, sf_dir)), new_folder(spark, "model")
     labelled, _ = split_by_label(features)
     fit_with_early_stopping(labelled, query_settings(spark)).model.save(spark, model_path)
     return score_unlabelled(features, model_path, new_folder(spark, "scores"))

@@ -9,7 +9,7 @@ from clickodds.operators.reports import conversions_by_place
 from clickodds.operators.sequences import ALL_MEASURES, GAPS, Measure, add_sequence_features
 from clickodds.presets import ITEM_SIDE_KEYS, SEQUENCE_KEYS
 from clickodds.queries.inputs import added_columns, read_keyed_log, read_target_day
-from clickodds.schema import BRAND, ID, ITEM, LABEL, SHOP, TIME, USER
+from clickodds.schema import BRAND, ENTITY_COLUMNS, ID, ITEM, LABEL, SHOP, TIME, USER
 
 PRICE = "item_price_level"
 SALES = "item_sales_level"
@@ -67,7 +67,8 @@ def user_gaps_across_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_side_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gaps, position and count among all users' clicks on the item, shop and brand that day."""
-    features = add_sequence_features(read_target_day(spark, sf_dir), ITEM_SIDE_KEYS)
+    clicks = read_target_day(spark, sf_dir)
+    features = add_sequence_features(clicks, ITEM_SIDE_KEYS, tie_breakers=ENTITY_COLUMNS)
     key_by_key = [measure.column(keys) for keys in ITEM_SIDE_KEYS for measure in ALL_MEASURES]
     return features.select(ID, TIME, *key_by_key)
 

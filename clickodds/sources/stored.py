@@ -135,6 +135,11 @@ class StoredTable(StoredOutput):
     def has_partition(self, partition: Partition) -> bool:
         return bool(self._folders_of([partition]))
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Make the table readable, with no rows, before its first write."""
+        if not self.exists:
+            self._publish([], schema, {})
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make `rows` the whole table, forgetting earlier marks. Returns the table as stored."""
         return self._publish(self._write(rows), rows.schema, marks or {})

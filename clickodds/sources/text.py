@@ -12,9 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
-
-from clickodds.functions.fields import numbers_fit, parse_numbers, parse_string, split_fields
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
+
+from clickodds.functions.fields import (
+    FIELD_KINDS,
+    field_kind,
+    numbers_fit,
+    parse_numbers,
+    parse_string,
+    split_fields,
+)
 from clickodds.functions.keys import all_present
 from clickodds.operators.joins import broadcast_if_small, lookup
 from clickodds.schema import CLICK_SCHEMA, ID, TIME
@@ -32,59 +39,45 @@ STATUS = "status"
 GOOD = "good"
 BLANK = "blank"
 
-# Headers and splits carry a path, so fewer of them fit in a broadcast than of bare ids.
-_MAX_BROADCAST_FILES = 500_000
+# A header takes about a kilobyte, so fewer of them fit in a broadcast than of bare ids.
+_MAX_BROADCAST_HEADERS = 250_000
 
 
 def read_text_files(
     spark: SparkSession,
     folder: str,
-    schema: StructType = CLICK_SCHEMA,
+    schema: StructType | None = CLICK_SCHEMA,
     required: Sequence[str] = (ID, TIME),
     only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parse a delivery folder, or `only` some ``<kind>/<name>`` entries of it.
 
     The result is that of `parse_line_table`, checkpointed, so it is cheap to read repeatedly.
+    Without a `schema`, one more pass takes all the headers' columns and infers their types.
     """
     root = Folder(spark, folder)
     paths = [root.path] if only is None else [root.literal_path(entry) for entry in only]
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_serial"),
         F.col("value").alias(LINE_TEXT),
     )
-    file_of_path = describe_paths(root, F.col("path"))
-
-    parts_in_order = Window.partitionBy(*FILE).orderBy("path")
-    headers = (
-        lines.where(F.col("split") == 0)
-        .groupBy("path")
-        .agg(F.min_by(LINE_TEXT, "serial").alias("first_line"))
+    file_of_path = describe_paths(root, F.col("_path"))
+    parts_in_order = Window.partitionBy(*FILE).orderBy("_path")
+    headers = checkpoint(
+        lines.where(F.col("_split") == 0)
+        .groupBy("_path")
+        .agg(F.min_by(LINE_TEXT, "_serial").alias("first_line"))
         .withColumns(file_of_path)
-        .select("path", F.first("first_line").over(parts_in_order).alias(LINE_TEXT))
-    )
-    layouts = checkpoint(_layouts(headers, ["path"], schema))
-    with_layout = lookup(
-        lines.withColumn("_fields", split_fields(LINE_TEXT)),
-        broadcast_if_small(layouts, _MAX_BROADCAST_FILES),
-        ["path"],
+        .select("_path", F.first("first_line").over(parts_in_order).alias(LINE_TEXT))
     )
+    if schema is None:
+        schema = _as_schema(_profile_columns(lines, headers, "_path"))
     # Serials depend on how one scan packs its splits, so lines are numbered from this one scan.
-    parsed = checkpoint(_parse(with_layout, ["path", "split", "serial"], schema, required))
-
-    splits_in_order = Window.partitionBy(*FILE).orderBy("path", "split")
-    shift = F.sum("lines").over(splits_in_order) - F.col("last_serial")
-    splits = checkpoint(
-        parsed.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumns(file_of_path)
-        .select("path", "split", *FILE, shift.alias("shift"))
-    )
-    numbered = lookup(parsed, broadcast_if_small(splits), ["path", "split"])
-    line_no = (F.col("serial") + F.col("shift")).alias(LINE_NO)
-    return numbered.select(*FILE, line_no, STATUS, LINE_TEXT, *schema.names).where(F.col(LINE_NO) > 1)
+    parsed = checkpoint(_parse(lines, headers, "_path", schema, required))
+    numbered = _number_lines(parsed, file_of_path).where(F.col(LINE_NO) > 1)
+    return numbered.select(*FILE, LINE_NO, STATUS, LINE_TEXT, *schema.names)
 
 
 def parse_line_table(
@@ -102,13 +95,17 @@ def parse_line_table(
     - ``missing_key``: a `required` column is null;
     - ``good``.
     """
-    layouts = _layouts(lines.where(F.col(LINE_NO) == 1), [FILE_NAME], schema)
-    with_layout = lookup(
-        lines.where(F.col(LINE_NO) > 1).withColumn("_fields", split_fields(LINE_TEXT)),
-        broadcast_if_small(layouts, _MAX_BROADCAST_FILES),
-        [FILE_NAME],
-    )
-    return _parse(with_layout, [*FILE, LINE_NO], schema, required)
+    data = lines.where(F.col(LINE_NO) > 1).select(*FILE, LINE_NO, LINE_TEXT)
+    return _parse(data, lines.where(F.col(LINE_NO) == 1), FILE_NAME, schema, required)
+
+
+def profile_line_table(lines: DataFrame) -> DataFrame:
+    """Per header name: its null, integer, decimal and text fields, and the type that holds all.
+
+    Repeated headers and lines with the wrong number of fields are left out.
+    """
+    profile = _profile_columns(lines, lines.where(F.col(LINE_NO) == 1), FILE_NAME)
+    return profile.drop("place")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -144,36 +141,51 @@ def describe_paths(root: Folder, uri: Column) -> dict[str, Column]:
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _segment_value(segment: Column) -> Column:
     value = _unescape(F.regexp_replace(segment, r"^\w+=", ""))
-    return F.when(segment.rlike(r"^\w+="), value).otherwise(segment)
+    return F.coalesce(F.when(segment.rlike(r"^\w+="), value), segment)
 
 
-def _layouts(headers: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Per header: its number of fields, and where each column of `schema` stands (-1 if nowhere)."""
-    named = headers.select(*keys, split_fields(LINE_TEXT).alias("names"))
-    places = F.transform(
-        F.lit(schema.names), lambda name: (F.array_position("names", name) - 1).cast("int")
+def _number_lines(scanned: DataFrame, file_of_path: dict[str, Column]) -> DataFrame:
+    """Add each line's file and number: its place in its split plus the lines of earlier splits."""
+    splits_in_order = Window.partitionBy(*FILE).orderBy("_path", "_split")
+    shift = F.sum("lines").over(splits_in_order) - F.col("last_serial")
+    splits = checkpoint(
+        scanned.groupBy("_path", "_split")
+        .agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
+        .withColumns(file_of_path)
+        .select("_path", "_split", *FILE, shift.alias("_shift"))
     )
-    return named.select(*keys, F.size("names").alias("_width"), places.alias("_places"))
+    shifted = lookup(scanned, broadcast_if_small(splits), ["_path", "_split"])
+    return shifted.withColumn(LINE_NO, F.col("_serial") + F.col("_shift"))
+
+
+def _under_headers(lines: DataFrame, headers: DataFrame, key: str, **facts: Column) -> DataFrame:
+    """Split `lines` into ``_fields`` and add `facts`, which are derived from a header's ``names``."""
+    described = headers.withColumn("names", split_fields(LINE_TEXT)).withColumns(facts)
+    table = broadcast_if_small(described.select(key, *facts), _MAX_BROADCAST_HEADERS)
+    return lookup(lines.withColumn("_fields", split_fields(LINE_TEXT)), table, [key])
 
 
 def _parse(
-    lines: DataFrame, carried: Sequence[str], schema: StructType, required: Sequence[str]
+    lines: DataFrame, headers: DataFrame, key: str, schema: StructType, required: Sequence[str]
 ) -> DataFrame:
-    """Type the ``_fields`` of lines that have been joined to their file's layout."""
+    """The columns of `lines` but their text, then the status, the text if bad, and the values."""
+    places = F.transform(
+        F.lit(schema.names), lambda name: (F.array_position("names", name) - 1).cast("int")
+    )
+    placed = _under_headers(lines, headers, key, _width=F.size("names"), _places=places)
     fields = {
         name: F.get("_fields", F.get("_places", index)) for index, name in enumerate(schema.names)
     }
     numeric = StructType([field for field in schema if isinstance(field.dataType, NumericType)])
-    numbers = parse_numbers(F.array(*(fields[name] for name in numeric.names)), numeric)
+    numbers = parse_numbers([fields[name] for name in numeric.names], numeric)
     strings = {name: parse_string(fields[name]) for name in fields if name not in numeric.names}
     # Exploding a one-element array stops a later filter from repeating the parse for each use.
-    parsed_once = lines.withColumn("_numbers", F.explode_outer(F.array(numbers)))
-    typed = parsed_once.withColumns(strings).select("*", "_numbers.*")
+    parsed_once = placed.withColumn("_numbers", F.explode_outer(F.array(numbers)))
     status = (
         F.when(F.size("_fields") == 0, BLANK)
         .when(~F.size("_fields").eqNullSafe(F.col("_width")), "field_count")
@@ -181,5 +193,35 @@ def _parse(
         .when(~all_present(required), "missing_key")
         .otherwise(GOOD)
     )
+    typed = parsed_once.withColumns(strings).select("*", "_numbers.*").withColumn(STATUS, status)
     bad_text = F.when(~F.col(STATUS).isin(GOOD, BLANK), F.col(LINE_TEXT)).alias(LINE_TEXT)
-    return typed.withColumn(STATUS, status).select(*carried, STATUS, bad_text, *schema.names)
+    return typed.select(*lines.drop(LINE_TEXT).columns, STATUS, bad_text, *schema.names)
+
+
+def _profile_columns(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+    """The result of `profile_line_table`, with each column's leftmost ``place`` in a header."""
+    fields, names = F.col("_fields"), F.col("_names")
+    # A line that repeats its header, as the header itself does, adds its columns but no values.
+    kind = F.when(~F.col("is_header"), field_kind(F.get(fields, "place")))
+    counts = (
+        _under_headers(lines, headers, key, _names=F.col("names"))
+        .withColumn("is_header", fields == names)
+        .select(
+            fields,
+            "is_header",
+            F.posexplode(F.when(F.size(fields) == F.size(names), names)).alias("place", "name"),
+        )
+        .select(F.col("name").alias("column_name"), "place", kind.alias("kind"))
+        .groupBy("column_name")
+        .agg(
+            F.min("place").alias("place"),
+            *(F.count_if(F.col("kind") == k).alias(f"{k}_fields") for k in FIELD_KINDS),
+        )
+    )
+    inferred = F.when(F.col("text_fields") > 0, "string").when(F.col("decimal_fields") > 0, "double")
+    return counts.withColumn("inferred_type", inferred.otherwise("bigint"))
+
+
+def _as_schema(profile: DataFrame) -> StructType:
+    columns = sorted(profile.select("place", "column_name", "inferred_type").collect())
+    return StructType([StructField(name, DataType.fromDDL(kind)) for _, name, kind in columns])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickodds.functions.keys import by_leading_column, hash_bucket, key_columns
+from clickodds.functions.keys import by_leading_column, key_columns
 from clickodds.functions.outcomes import converted
 from clickodds.operators.key_sets import KEY_COLUMN, KEY_VALUE, explode_key_columns
 from clickodds.operators.key_totals import CLICK_COUNT, CONVERSION_COUNT
@@ -15,12 +15,7 @@ from clickodds.operators.sequences import BACKWARD_LOOKING, add_sequence_feature
 from clickodds.operators.versions import newest_versions
 from clickodds.presets import SEQUENCE_KEYS
 from clickodds.schema import ENTITY_COLUMNS, ID, LOCAL_DATE, TIME, KeySet
-from clickodds.sources.stored import Marks, StoredTable
-from clickodds.streaming.runtime import BUCKET, merge_partitions, start, start_batches
-
-# Tables are split by a hash of their key, so that a few late rows rewrite only their own buckets.
-# A table keeps the number it was started with; size it so that a bucket is about a gigabyte.
-DEFAULT_BUCKETS = 3
+from clickodds.streaming.runtime import BUCKET, start, start_merging
 
 
 def start_preparing(
@@ -37,11 +32,19 @@ def start_preparing(
 def start_daily_counts(
     clicks: DataFrame,
     table_path: str,
-    columns: Sequence[str] = ENTITY_COLUMNS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     every: str | None = None,
+    columns: Sequence[str] = ENTITY_COLUMNS,
 ) -> StreamingQuery:
     """Keep each key's clicks, conversions and last click time per local date."""
+    of_one_click = {
+        CLICK_COUNT: F.lit(1),
+        CONVERSION_COUNT: converted().cast("int"),
+        "last_timestamp": F.col(TIME),
+    }
+    arrivals = explode_key_columns(
+        add_local_date(clicks).withColumns(of_one_click), columns, [LOCAL_DATE, *of_one_click]
+    )
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(KEY_COLUMN, KEY_VALUE, LOCAL_DATE, BUCKET).agg(
@@ -50,64 +53,38 @@ def start_daily_counts(
             F.max("last_timestamp").alias("last_timestamp"),
         )
 
-    def upsert(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
-        marks = {**marks, "buckets": table.marks.get("buckets", buckets)}
-        of_one_click = {
-            CLICK_COUNT: F.lit(1),
-            CONVERSION_COUNT: converted().cast("int"),
-            "last_timestamp": F.col(TIME),
-        }
-        counts = explode_key_columns(
-            add_local_date(batch).withColumns(of_one_click), columns, [LOCAL_DATE, *of_one_click]
-        )
-        arrivals = counts.withColumn(BUCKET, hash_bucket([KEY_VALUE], marks["buckets"]))
-        merge_partitions(table, arrivals, add_up, marks)
-
-    return start_batches(clicks, table_path, upsert, [LOCAL_DATE, BUCKET], every)
+    return start_merging(arrivals, table_path, KEY_VALUE, add_up, [LOCAL_DATE], buckets, every)
 
 
 def start_sequence_features(
     clicks: DataFrame,
     table_path: str,
-    key_sets: Sequence[KeySet] = SEQUENCE_KEYS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     every: str | None = None,
+    key_sets: Sequence[KeySet] = SEQUENCE_KEYS,
 ) -> StreamingQuery:
     """Keep each click's time since the previous one and its position within its local date.
 
     A late click takes its place by click time, and the clicks after it are corrected.
     """
-    leads = list(by_leading_column(key_sets))
-    if len(leads) != 1:
+    lead, *other_leads = by_leading_column(key_sets)
+    if other_leads:
         raise ValueError("the key sets must start with the same column, to share its buckets")
+    arrivals = add_local_date(clicks.select(ID, TIME, *key_columns(key_sets)))
 
     def sequence(rows: DataFrame) -> DataFrame:
         return add_sequence_features(rows, key_sets, BACKWARD_LOOKING, within=[LOCAL_DATE])
 
-    def upsert(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
-        marks = {**marks, "buckets": table.marks.get("buckets", buckets)}
-        arrivals = add_local_date(batch).withColumn(BUCKET, hash_bucket(leads, marks["buckets"]))
-        merge_partitions(table, arrivals, sequence, marks)
-
-    needed = clicks.select(ID, TIME, *key_columns(key_sets))
-    return start_batches(needed, table_path, upsert, [LOCAL_DATE, BUCKET], every)
+    return start_merging(arrivals, table_path, lead, sequence, [LOCAL_DATE], buckets, every)
 
 
 def start_upserting(
-    deliveries: DataFrame,
-    table_path: str,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    deliveries: DataFrame, table_path: str, buckets: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest delivery of each click, and the number of ``versions`` seen of it."""
+    arrivals = drop_text_columns(stack_logs([deliveries])).withColumn("versions", F.lit(1))
 
     def newest(rows: DataFrame) -> DataFrame:
         return newest_versions(rows, versions=F.sum("versions"))
 
-    def upsert(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
-        marks = {**marks, "buckets": table.marks.get("buckets", buckets)}
-        arrivals = batch.withColumns({"versions": F.lit(1), BUCKET: hash_bucket([ID], marks["buckets"])})
-        merge_partitions(table, arrivals, newest, marks)
-
-    checked = drop_text_columns(stack_logs([deliveries]))
-    return start_batches(checked, table_path, upsert, [BUCKET], every)
+    return start_merging(arrivals, table_path, ID, newest, buckets=buckets, every=every)

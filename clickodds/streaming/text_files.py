@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickodds.concurrency import run_together
 from clickodds.functions.outcomes import converted
@@ -30,6 +31,10 @@ from clickodds.streaming.runtime import ANY_FILE_AGE, is_applied, start_batches
 FILES_PER_BATCH = 1000
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LEDGER_SCHEMA = (
+    "file_kind string, file_name string, good_lines long, bad_lines long, blank_lines long, "
+    "labelled_rows long, conversions long"
+)
 
 
 def start_text_ingest(
@@ -44,7 +49,8 @@ def start_text_ingest(
     Files must arrive whole, by a move into the folder. Only their paths are streamed; the content
     is read in splits like any batch input. The ledger is written last and says what is loaded.
     """
-    root = Folder(spark, source_folder)
+    root, ledger_path = Folder(spark, source_folder), f"{output_path}/ledger"
+    StoredTable(spark, ledger_path).create_if_missing(StructType.fromDDL(_LEDGER_SCHEMA))
     arriving = (
         spark.readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
@@ -57,7 +63,7 @@ def start_text_ingest(
     def load(batch: DataFrame, ledger: StoredTable, marks: Marks) -> None:
         session = batch.sparkSession
         # The parts of one file may be announced in several batches; the first loads all of them.
-        unseen = batch.join(ledger.read(), list(FILE), "left_anti") if ledger.exists else batch
+        unseen = batch.join(ledger.read(), list(FILE), "left_anti")
         files = unseen.distinct().collect()
         if not files:
             return
@@ -72,7 +78,7 @@ def start_text_ingest(
         run_together(session, [partial(append_once, *output) for output in outputs.items()])
         ledger.append(_ledger_lines(small_table(session, files, unseen.schema), parsed), marks)
 
-    return start_batches(arriving, f"{output_path}/ledger", load, every=every)
+    return start_batches(arriving, ledger_path, load, every=every)
 
 
 def _ledger_lines(files: DataFrame, parsed: DataFrame) -> DataFrame:

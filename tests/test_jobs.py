@@ -4,6 +4,7 @@ import pytest
 
 from clickodds.cli import main
 from clickodds.plans.snapshot import Snapshot
+from clickodds.queries.feature_table_sql import FEATURE_TABLE
 from clickodds.queries.lookback_sql import TOTALS_OF_THE_NEXT_DAY
 from clickodds.queries.modelling_sql import FALLBACK_SCORES
 from clickodds.queries.preparation_sql import APPENDED_SNAPSHOT
@@ -69,6 +70,12 @@ def test_prepare_and_append(spark, tmp_path, logs, messy_tables, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_stages_run_one_by_one(spark, tmp_path, logs, messy_tables):
+    run("prepare", *logs, tmp_path / "snapshot")
+    run("build-features", tmp_path / "snapshot", tmp_path / "features")
+    assert_matches_sql(read_table(spark, f"{tmp_path}/features"), FEATURE_TABLE, messy_tables)
+
+
 def test_fallback_scores(spark, tmp_path, logs, messy_tables):
     run("fallback-scores", *logs, logs[2], tmp_path)
     assert_matches_sql(read_score_file(spark, str(tmp_path)), FALLBACK_SCORES, messy_tables)

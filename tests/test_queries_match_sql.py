@@ -24,6 +24,7 @@ from tests.helpers import assert_matches_sql, data_folder
 
 SQL_OF_QUERY = {
     checks.text_line_quarantine: checks_sql.QUARANTINED_LINES,
+    checks.text_column_types: checks_sql.TEXT_COLUMN_TYPES,
     checks.log_column_profile: checks_sql.COLUMN_PROFILE,
     checks.repeated_instance_ids: checks_sql.REPEATED_IDS,
     checks.request_coverage_check: checks_sql.REQUEST_PROBLEMS,
@@ -53,6 +54,7 @@ SQL_OF_QUERY = {
     lookback.trailing_history: lookback_sql.TRAILING_COUNTS,
     lookback.history_coverage: lookback_sql.HISTORY_COVERAGE,
     lookback.daily_key_counts: lookback_sql.DAILY_KEY_COUNTS,
+    lookback.history_from_daily_counts: lookback_sql.TOTALS_AFTER_THE_LAST_DATE,
     lookback.roll_history_forward: lookback_sql.TOTALS_OF_THE_NEXT_DAY,
     lookback.refresh_history_after_late_rows: lookback_sql.TOTALS_CHANGED_BY_LATE_ROWS,
     feature_table.build_features: feature_table_sql.FEATURE_TABLE,

@@ -144,6 +144,24 @@ def test_line_numbers_run_through_splits_parts_and_compressed_files(spark, tmp_p
     )
 
 
+def test_without_a_schema_columns_and_types_come_from_the_files(spark, tmp_path):
+    write_text(tmp_path / "train/a.txt", ["id rate tag", "1 2 3", "id rate tag", "x", "2 0.5 b"])
+    write_text(tmp_path / "train/b.txt", ["id huge", f"NULL {10**19}"])
+    rows = good_lines(read_text_files(spark, str(tmp_path), schema=None, required=()))
+
+    typed = rows.drop("file_kind", "file_name", "line_no")
+    assert typed.schema.toDDL() == "id BIGINT,huge STRING,rate DOUBLE,tag STRING"
+    assert_same_rows(
+        typed, [(1, None, 2.0, "3"), (2, None, 0.5, "b"), (None, str(10**19), None, None)]
+    )
+
+
+def test_files_need_no_numeric_column(spark, tmp_path):
+    write_text(tmp_path / "train/a.txt", ["tag", "a"])
+    rows = good_lines(read_text_files(spark, str(tmp_path), schema=None, required=()))
+    assert_same_rows(rows, [("train", "a.txt", 2, "a")])
+
+
 def test_a_file_outside_any_kind_is_refused(spark, tmp_path):
     write_text(tmp_path / "stray.txt", [HEADER, "1 2 3 4 a"])
     with pytest.raises(Exception, match="not laid out"):
