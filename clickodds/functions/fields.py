@@ -1,7 +1,5 @@
 """Splitting and typing the fields of whitespace-separated text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -40,20 +38,20 @@ def parse_string(field: Column) -> Column:
     return F.when(field != NULL_FIELD, field)
 
 
-def parse_numbers(fields: Sequence[Column], schema: StructType) -> Column:
-    """The fields as a struct of the numeric `schema`. Check it with `numbers_fit`.
+def parse_numbers(fields: Column, schema: StructType) -> Column:
+    """An array of fields as a struct of the numeric `schema`. Check it with `numbers_fit`.
 
     All fields share one pattern match and one parser call, which is several times faster than a
     match and a cast for each. Integers never pass through a double, so ids keep every digit.
     """
-    if not fields:
+    if not schema.fields:
         return F.struct(F.lit(None).alias(_OVERFLOW))
     patterns = (
         INTEGER_PATTERN if isinstance(field.dataType, IntegralType) else DECIMAL_PATTERN
         for field in schema
     )
     well_formed = " ".join(f"(?:{NULL_FIELD}|{pattern})" for pattern in patterns)
-    record = F.array_join(F.array(*fields), " ", NULL_FIELD)
+    record = F.array_join(fields, " ", NULL_FIELD)
     options = {"sep": " ", "nullValue": NULL_FIELD, "columnNameOfCorruptRecord": _OVERFLOW}
     numbers = F.from_csv(record, f"{schema.toDDL()}, {_OVERFLOW} string", options)
     return F.when(record.rlike(rf"\A{well_formed}\z"), numbers)

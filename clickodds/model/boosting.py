@@ -85,11 +85,13 @@ class ConversionModel:
         )
         log_odds = F.aggregate(steps, F.lit(self.intercepts[-1]), lambda total, step: total + step)
         probability = clip_probability(1 / (1 + F.exp(-log_odds)))
-        return self._add_leaves(rows).withColumn(SCORE, probability).drop(_LEAVES)
+        routed = self._add_leaves(_add_input_vector(rows, self.inputs))
+        return routed.withColumn(SCORE, probability).drop(_INPUTS, _LEAVES)
 
     def loss_curve(self, labelled: DataFrame) -> list[float]:
         """The log loss on `labelled` after every round, from one pass; empty if it has no rows."""
-        return [sums["loss"] / sums["weight"] for sums in self._sums_by_round(labelled)]
+        by_round = self._sums_by_round(_as_examples(labelled, self.inputs))
+        return [sums["loss"] / sums["weight"] for sums in by_round]
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the gain made by splits, every tree counting equally."""
@@ -139,13 +141,14 @@ class ConversionModel:
             featureSubsetStrategy=str(float(settings.input_share)),
             seed=settings.seed,
         )
-        rows = _spread_evenly(labelled.select(*inputs, LABEL)).persist()
+        rows = _spread_evenly(labelled.select(*inputs, LABEL))
+        examples = _as_examples(rows, inputs, positive_weight).persist()
         try:
-            trees = learner.fit(_add_targets(_add_input_vector(rows, inputs), positive_weight))
+            trees = learner.fit(examples)
             without_intercepts = cls(inputs, trees, (0.0,) * settings.rounds)
-            by_round = without_intercepts._sums_by_round(rows, positive_weight)
+            by_round = without_intercepts._sums_by_round(examples)
         finally:
-            rows.unpersist()
+            examples.unpersist()
         return cls(inputs, trees, tuple(map(_intercept, by_round)))
 
     @cached_property
@@ -159,12 +162,12 @@ class ConversionModel:
         # MLlib's margin is half the log-odds.
         return 2 * values * np.array(self.trees.treeWeights[: self.rounds])[:, None]
 
-    def _add_leaves(self, rows: DataFrame) -> DataFrame:
-        routed = self.trees.transform(_add_input_vector(rows, self.inputs))
+    def _add_leaves(self, vectors: DataFrame) -> DataFrame:
+        """Append the leaf that each row's input vector reaches in each of the model's trees."""
         leaves = F.slice(vector_to_array(_LEAVES, "float32"), 1, self.rounds)
-        return routed.select(*rows.columns, leaves.alias(_LEAVES))
+        return self.trees.transform(vectors).select(*vectors.columns, leaves.alias(_LEAVES))
 
-    def _sums_by_round(self, labelled: DataFrame, positive_weight: float = 1.0) -> list[Row]:
+    def _sums_by_round(self, examples: DataFrame) -> list[Row]:
         """Per round, the weighted sums of rows, outcomes, predictions and losses."""
         leaf_values, intercepts, margin = self._leaf_values, self.intercepts, PROBABILITY_MARGIN
         names = ["weight", "outcome", "prediction", "loss"]
@@ -182,8 +185,8 @@ class ConversionModel:
                     sums[2:, tree] = (weight * p).sum(), (weight * loss).sum()
                 yield pa.record_batch([np.arange(len(intercepts)), *sums], ["tree", *names])
 
-        examples = _add_targets(self._add_leaves(labelled), positive_weight)
-        partial_sums = examples.select(_LEAVES, _OUTCOME, _WEIGHT).mapInArrow(
+        routed = self._add_leaves(examples).select(_LEAVES, _OUTCOME, _WEIGHT)
+        partial_sums = routed.mapInArrow(
             sum_batches, ", ".join(["tree long", *(f"{name} double" for name in names)])
         )
         totals = partial_sums.groupBy("tree").agg(*(F.sum(name).alias(name) for name in names))
@@ -251,9 +254,14 @@ def _add_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.select("*", vector.alias(_INPUTS, metadata={"ml_attr": {"num_attrs": len(inputs)}}))
 
 
-def _add_targets(labelled: DataFrame, positive_weight: float) -> DataFrame:
-    weight = F.when(converted(), float(positive_weight)).otherwise(1.0)
-    return labelled.withColumns({_OUTCOME: converted().cast("double"), _WEIGHT: weight})
+def _as_examples(
+    labelled: DataFrame, inputs: Sequence[str], positive_weight: float = 1.0
+) -> DataFrame:
+    return _add_input_vector(labelled, inputs).select(
+        _INPUTS,
+        converted().cast("double").alias(_OUTCOME),
+        F.when(converted(), float(positive_weight)).otherwise(1.0).alias(_WEIGHT),
+    )
 
 
 def _spread_evenly(rows: DataFrame) -> DataFrame:
@@ -266,9 +274,9 @@ def _spread_evenly(rows: DataFrame) -> DataFrame:
         math.ceil(count / MAX_PARTITION_ROWS), min(cores, math.ceil(count / MIN_PARTITION_ROWS))
     )
     content = F.xxhash64(*rows.columns)
-    copies = find_heavy_keys(rows, [tuple(rows.columns)], at_most_rows=count)
-    salts = [F.when(heavy.contains, F.spark_partition_id()) for heavy in copies.values()]
-    return rows.repartition(partitions, content, *salts).sortWithinPartitions(content)
+    flooded_with_copies = find_heavy_keys(rows, [tuple(rows.columns)], at_most_rows=count)
+    by = [] if flooded_with_copies else [content]
+    return rows.repartition(partitions, *by).sortWithinPartitions(content)
 
 
 def _intercept(sums: Row) -> float:

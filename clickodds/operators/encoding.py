@@ -98,7 +98,7 @@ def _translate(
     tables, replacements = {}, {}
     for name in columns:
         entries = dictionaries.where(F.col(COLUMN_NAME) == name)
-        tables[name,] = entries.select(source, target).toDF(name, f"_new_{name}")
+        tables[(name,)] = entries.select(source, target).toDF(name, f"_new_{name}")
         replacements[name] = F.col(f"_new_{name}")
         if name in keep_unknown:
             replacements[name] = F.when(F.col(name) == UNKNOWN, UNKNOWN).otherwise(replacements[name])

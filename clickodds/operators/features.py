@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from clickodds.functions.keys import key_columns
 from clickodds.operators.history import add_history_counts, history_columns
 from clickodds.operators.sequences import add_sequence_features, sequence_columns
 from clickodds.presets import STANDARD_FEATURES, FeatureSpec
-from clickodds.schema import DAY, LABEL
+from clickodds.schema import DAY, LABEL, scalar_columns
 
 
 def feature_columns(spec: FeatureSpec = STANDARD_FEATURES) -> list[str]:
@@ -28,7 +27,7 @@ def add_features(
     if spec.sequence_keys:
         # Settling ties by content makes the table independent of row order. The label comes last,
         # where it can only choose between rows that are otherwise the same.
-        content = [f.name for f in log.schema if isinstance(f.dataType, AtomicType) and f.name != LABEL]
+        content = [name for name in scalar_columns(log) if name != LABEL]
         rows = add_sequence_features(
             rows,
             spec.sequence_keys,

@@ -12,7 +12,7 @@ from clickodds.functions.keys import all_present, by_leading_column, feature_pre
 from clickodds.functions.local_time import HOUR_SECONDS
 from clickodds.functions.outcomes import converted
 from clickodds.operators.joins import lookup, lookup_each
-from clickodds.operators.skew import find_heavy_keys
+from clickodds.operators.skew import COPIES, find_heavy_keys
 from clickodds.presets import STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, TIME, KeySet
 
@@ -58,23 +58,23 @@ def add_history_counts(
     log = log.where(F.col(day_column).isin(needed_days))
 
     families = by_leading_column(spec.history_keys)
-    cell_keys = {lead: key_columns(key_sets) for lead, key_sets in families.items()}
-    heavy = find_heavy_keys(log, [*((lead,) for lead in families), *cell_keys.values()])
+    cell_keys = {lead: (*key_columns(sets), day_column) for lead, sets in families.items()}
+    # A key set on its own has one cell per key and day, so only a shared shuffle can be skewed.
+    shared_by = [(lead,) for lead, key_sets in families.items() if len(key_sets) > 1]
+    heavy = find_heavy_keys(log, [*shared_by, *cell_keys.values(), COPIES])
 
-    result = rows
+    tables = {}
     for lead, key_sets in families.items():
-        cell = [*cell_keys[lead], day_column]
-        cells = log.where(F.isnotnull(lead)).groupBy(*cell).agg(*_tallies())
-        # A key set on its own has one cell per key and day, however many clicks the key has.
-        if len(key_sets) > 1 and (lead,) in heavy:
-            is_heavy = heavy[lead,].contains
+        cells = log.where(F.isnotnull(lead)).groupBy(*cell_keys[lead]).agg(*_tallies())
+        if (lead,) in heavy:
+            is_heavy = heavy[(lead,)].contains
             ordinary = _sum_in_one_shuffle(cells.where(~is_heavy), key_sets, spec, day_column)
             split = _sum_key_by_key(cells.where(is_heavy), key_sets, spec, day_column)
-            counts = ordinary.unionByName(split)
+            tables[cell_keys[lead]] = ordinary.unionByName(split)
         else:
-            counts = _sum_in_one_shuffle(cells, key_sets, spec, day_column)
-        result = lookup(result, counts, cell, match_nulls=True, heavy=heavy.get(cell_keys[lead]))
-    return result.select(*rows.columns, *history_columns(spec))
+            tables[cell_keys[lead]] = _sum_in_one_shuffle(cells, key_sets, spec, day_column)
+    counted = lookup_each(rows, tables, match_nulls=True, heavy=heavy)
+    return counted.select(*rows.columns, *history_columns(spec))
 
 
 def _sum_in_one_shuffle(

@@ -7,50 +7,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import all_present
-from clickodds.operators.skew import HeavyKeys, find_heavy_keys
+from clickodds.operators.skew import COPIES, HeavyKeys, add_stable_serial, find_heavy_keys
 from clickodds.schema import ID, SCORE, KeySet
 
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SALT = "_salt"
+_SERIAL = "_salt_serial"
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    match_nulls: bool = False,
-    heavy: HeavyKeys | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False
 ) -> DataFrame:
     """Append the other columns of `table`, which has one row per key, to `rows`.
 
     Rows without a match get nulls. A null in a key matches nothing unless `match_nulls` is set.
-    The rows of `heavy` keys are salted over several tasks, each with a copy of the table's row.
 
-    Adaptive execution broadcasts `table` if it turns out to be small, and splits what skew is left.
-    It can split only when both sides come straight from a shuffle; the null-safe condition ensures
-    that even for a table that was just aggregated by the same keys.
+    Adaptive execution broadcasts `table` if it turns out to be small, and splits very large
+    partitions. It can split only when both sides come straight from a shuffle; the null-safe
+    condition ensures that even for a table that was just aggregated by the same keys.
     """
     if not match_nulls:
         table = table.where(all_present(keys))
-    # Equal values of different types hash differently, so the sides would disagree on what is heavy.
-    if heavy and all(rows.schema[k].dataType == table.schema[k].dataType for k in heavy.keys):
-        origin = F.xxhash64(F.spark_partition_id(), *([ID] if ID in rows.columns else []))
-        rows = rows.withColumn(_SALT, F.pmod(origin, heavy.pieces))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), heavy.pieces - 1)))
-        keys = [*keys, _SALT]
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    joined = rows.join(table.withColumnsRenamed(aliases), condition, "left")
-    return joined.drop(_SALT, *aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), condition, "left").drop(*aliases.values())
+
+
+def lookup_each(
+    rows: DataFrame,
+    tables: Mapping[KeySet, DataFrame],
+    match_nulls: bool = False,
+    heavy: Mapping[KeySet, HeavyKeys] | None = None,
+) -> DataFrame:
+    """`lookup` in one table per key set, for rows whose keys may be skewed.
 
+    The rows of a heavy key are salted over many tasks, each with a copy of the table's row. Unless
+    they are given, the `heavy` keys (`COPIES` among them) are found in one pass over `rows`.
+    """
+    has_ids = ID in rows.columns
+    if heavy is None:
+        heavy = find_heavy_keys(rows, [*tables, COPIES] if has_ids else list(tables))
+    spread_by = ID
+    if heavy.keys() & tables.keys() and (COPIES in heavy or not has_ids):
+        rows, spread_by = add_stable_serial(rows, _SERIAL), _SERIAL
 
-def lookup_each(rows: DataFrame, tables: Mapping[KeySet, DataFrame]) -> DataFrame:
-    """`lookup` in one table per key set, after one pass over `rows` that finds their heavy keys."""
-    heavy = find_heavy_keys(rows, list(tables))
     for keys, table in tables.items():
-        rows = lookup(rows, table, keys, heavy=heavy.get(keys))
-    return rows
+        # Equal values of different types hash differently, so only like types can be salted.
+        if keys in heavy and all(rows.schema[k].dataType == table.schema[k].dataType for k in keys):
+            pieces = heavy[keys].pieces
+            rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), pieces))
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+            rows = lookup(rows, table, [*keys, _SALT], match_nulls)
+        else:
+            rows = lookup(rows, table, keys, match_nulls)
+    return rows.drop(_SALT, _SERIAL)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

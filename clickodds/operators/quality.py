@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from clickodds.functions.levels import decode_level
+from clickodds.operators.joins import broadcast_if_small
 from clickodds.operators.prepare import stack_logs
 from clickodds.schema import ID, LEVEL_COLUMNS, UNKNOWN
 from clickodds.sources.literals import small_table
+from clickodds.sources.scratch import checkpoint
 
 
 def profile_numeric_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,8 +63,8 @@ def find_repeated_ids(logs: Mapping[str, DataFrame]) -> DataFrame:
     Ids are counted on their own first, so that whole rows are compared only where it matters.
     """
     log = stack_logs([rows.withColumn("_log", F.lit(name)) for name, rows in logs.items()])
-    repeated = log.groupBy(ID).count().where(F.col("count") > 1).select(F.col(ID).alias("_repeated"))
-    suspects = log.join(repeated, F.equal_null(ID, "_repeated"), "left_semi")
+    repeated = checkpoint(log.groupBy(ID).count().where(F.col("count") > 1).select(ID))
+    suspects = log.join(broadcast_if_small(repeated), ID, "left_semi")
     versions = suspects.groupBy(*(name for name in log.columns if name != "_log")).agg(
         *(F.count_if(F.col("_log") == name).alias(f"{name}_rows") for name in logs)
     )

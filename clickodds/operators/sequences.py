@@ -9,7 +9,7 @@ windows then give exact results for whole groups and for slices.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import (
@@ -20,13 +20,18 @@ from clickodds.functions.keys import (
     key_set_name,
 )
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
-from clickodds.operators.skew import find_heavy_keys, shuffle_partitions
+from clickodds.operators.skew import (
+    COPIES,
+    HeavyKeys,
+    add_stable_serial,
+    find_heavy_keys,
+    shuffle_partitions,
+)
 from clickodds.schema import ID, TIME, KeySet
 from clickodds.sources.scratch import checkpoint
 
 MIN_SLICES = 32
 
-_SOURCE = "_source"
 _SERIAL = "_serial"
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -77,17 +82,19 @@ def add_sequence_features(
     """
     order = list(dict.fromkeys([TIME, ID, *tie_breakers, *key_columns(key_sets)]))
     families = {(lead, *within): sets for lead, sets in by_leading_column(key_sets).items()}
-    heavy = find_heavy_keys(rows, list(families))
+    heavy = find_heavy_keys(rows, [*families, COPIES])
+    if COPIES in heavy:
+        result, cut_by = add_stable_serial(rows, _SERIAL), [*order, _SERIAL]
+    else:
+        # Tied rows stay in one slice, so it does not matter if a retry numbers them differently.
+        result, cut_by = rows.withColumn(_SERIAL, F.monotonically_increasing_id()), order
 
-    result = rows.withColumns(
-        {_SOURCE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
-    )
     for passes_done, group in enumerate(sorted(families, key=lambda keys: keys not in heavy)):
         sliced = group in heavy
         if sliced:
             # Slicing reads its input more than once, which must not repeat the earlier passes.
             result = checkpoint(result) if passes_done else result
-            result = _slice(result, heavy[group].contains, group, families[group], order)
+            result = _slice(result, heavy[group], families[group], cut_by)
         result = result.repartition(*group, *([_SLICE] if sliced else []))
         for keys in families[group]:
             result = _add_measures(result, keys, within, order, measures, sliced)
@@ -95,19 +102,19 @@ def add_sequence_features(
 
 
 def _slice(
-    rows: DataFrame, is_heavy: Column, group: KeySet, key_sets: Sequence[KeySet], order: list[str]
+    rows: DataFrame, heavy: HeavyKeys, key_sets: Sequence[KeySet], order: list[str]
 ) -> DataFrame:
     """Give every row a slice number, and add the carry rows of the groups that span slices."""
     slice_count = max(MIN_SLICES, shuffle_partitions(rows.sparkSession))
-    # Range boundaries come from a sample, so they are fixed before anything is derived from them.
-    # Exact copies are told apart by source partition, which unlike the serial survives a retry.
+    is_heavy = heavy.contains
+    # Range boundaries are estimated, so they are fixed before anything is derived from them.
     slices = checkpoint(
         rows.where(is_heavy)
-        .repartitionByRange(slice_count, *group, *order, _SOURCE)
+        .repartitionByRange(slice_count, *heavy.keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
     )
     whole_groups = rows.where(~is_heavy).withColumn(_SLICE, F.lit(0))
-    carries = _carry_rows(slices, key_sets, within=group[1:])
+    carries = _carry_rows(slices, key_sets, within=heavy.keys[1:])
     return whole_groups.unionByName(slices).unionByName(carries, allowMissingColumns=True)
 
 

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task.
 
 One crawler or one unknown-brand marker can leave a single task with a third of the log. Windows and
-joins ask here first and split such keys. The answer only picks a path: results are the same on both.
+joins ask here first and split such keys. The answer only picks a path; both give the same result.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import hash_bucket
-from clickodds.schema import KeySet
+from clickodds.schema import ID, KeySet, scalar_columns
 
 # A key with no more rows than this is never worth splitting.
 MIN_HEAVY_ROWS_SETTING = "spark.clickodds.minHeavyRows"
@@ -25,6 +25,10 @@ HASH_BUCKETS = 65_536
 # Pieces are hashed to partitions, so they must be small enough for a few to land together.
 PIECES_PER_PARTITION = 16
 
+# Rows of a heavy key are told apart by their click id, unless that is heavy too, as it is when the
+# log is flooded with copies of one row.
+COPIES = (ID,)
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -50,6 +54,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def add_stable_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows, exact copies included, in a way that may decide where they are shuffled.
+
+    Rows can reach a retried task in another order. Were they then sent elsewhere than the first
+    time, some would be lost and others doubled; sorting each partition by content prevents that.
+    """
+    scalars = scalar_columns(rows)
+    nested = [F.col(column).cast("string") for column in rows.columns if column not in scalars]
+    in_fixed_order = rows.sortWithinPartitions(*scalars, *nested)
+    return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
+
+
 def find_heavy_keys(
     rows: DataFrame, key_sets: Sequence[KeySet], at_most_rows: float = math.inf
 ) -> dict[KeySet, HeavyKeys]:

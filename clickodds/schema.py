@@ -3,7 +3,16 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    AtomicType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 KeySet = tuple[str, ...]
 
@@ -80,6 +89,15 @@ DELIVERY_SCHEMA = StructType(
 )
 
 
+def scalar_columns(table: DataFrame) -> list[str]:
+    """The columns that hold single values, which can always be sorted."""
+    return [
+        field.name
+        for field in table.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+
+
 class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it in another type."""
 

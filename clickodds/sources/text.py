@@ -174,16 +174,19 @@ def _parse(
     lines: DataFrame, headers: DataFrame, key: str, schema: StructType, required: Sequence[str]
 ) -> DataFrame:
     """The columns of `lines` but their text, then the status, the text if bad, and the values."""
+    numeric = StructType([field for field in schema if isinstance(field.dataType, NumericType)])
+    textual = [name for name in schema.names if name not in numeric.names]
     places = F.transform(
-        F.lit(schema.names), lambda name: (F.array_position("names", name) - 1).cast("int")
+        F.lit([*numeric.names, *textual]),
+        lambda name: (F.array_position("names", name) - 1).cast("int"),
     )
     placed = _under_headers(lines, headers, key, _width=F.size("names"), _places=places)
-    fields = {
-        name: F.get("_fields", F.get("_places", index)) for index, name in enumerate(schema.names)
+    placed = placed.withColumn("_ordered", F.transform("_places", lambda at: F.get("_fields", at)))
+    numbers = parse_numbers(F.slice("_ordered", 1, len(numeric)), numeric)
+    strings = {
+        name: parse_string(F.get("_ordered", index))
+        for index, name in enumerate(textual, start=len(numeric))
     }
-    numeric = StructType([field for field in schema if isinstance(field.dataType, NumericType)])
-    numbers = parse_numbers([fields[name] for name in numeric.names], numeric)
-    strings = {name: parse_string(fields[name]) for name in fields if name not in numeric.names}
     # Exploding a one-element array stops a later filter from repeating the parse for each use.
     parsed_once = placed.withColumn("_numbers", F.explode_outer(F.array(numbers)))
     status = (

@@ -9,11 +9,12 @@ from clickodds.operators.history import add_history_counts
 from clickodds.operators.joins import broadcast_if_small, lookup, lookup_each, thin_out
 from clickodds.operators.ordering import with_position
 from clickodds.operators.sequences import add_sequence_features
-from clickodds.operators.skew import find_heavy_keys
+from clickodds.operators.skew import add_stable_serial, find_heavy_keys
 from clickodds.plans.features import snapshot_features
 from clickodds.presets import SEQUENCE_KEYS
 from clickodds.queries.preparation import new_snapshot
 from clickodds.queries.same_day import time_to_next_event
+from clickodds.sources.scratch import checkpoint
 from tests.helpers import assert_same_rows, data_folder, executed_plan, session_settings
 
 ROWS = 90_000
@@ -90,16 +91,25 @@ def test_positions_split_equal_rows(spark, large_tables, hot_third):
     assert numbered.toArrow()["position"].to_pylist() == list(range(ROWS))
 
 
-def test_history_salts_a_hot_brand(spark, large_tables):
-    log = clicks(spark, {"item_brand_id": -1})
+@pytest.mark.parametrize("hot_third", [{"item_brand_id": -1}, HOT_THIRDS["copies of one row"]])
+def test_history_stays_balanced_through_all_its_joins(spark, large_tables, hot_third):
+    log = clicks(spark, hot_third).coalesce(1)
     assert largest_share(add_history_counts(log, log)) < FAIR_SHARE
 
 
+def test_stable_serials_do_not_depend_on_arrival_order(spark):
+    rows = spark.range(50, numPartitions=1).select(
+        (F.col("id") % 3).alias("key"), F.create_map(F.lit("n"), F.col("id") % 2).alias("notes")
+    )
+    reordered = checkpoint(rows.sortWithinPartitions(F.rand(1)))
+    assert_same_rows(add_stable_serial(rows, "serial"), add_stable_serial(reordered, "serial"))
+
+
 def test_only_skewed_key_sets_count_as_heavy(spark):
     rows = clicks(spark, {"user_id": 7})
     heavy = find_heavy_keys(rows, [("user_id",), ("item_id",), ("user_id", "item_id")])
     assert list(heavy) == [("user_id",)]
-    assert rows.where((F.col("user_id") == 7) & ~heavy["user_id",].contains).isEmpty()
+    assert rows.where((F.col("user_id") == 7) & ~heavy[("user_id",)].contains).isEmpty()
 
 
 def test_a_hot_key_of_another_type_still_finds_its_match(spark):
