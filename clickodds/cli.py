@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +42,7 @@ _ARGUMENTS = {
     "--lookbacks": {"type": int, "nargs": "+", "default": LOOKBACK_DAYS, "metavar": "DAYS"},
     "--utc-offset": {"type": float, "default": UTC_OFFSET_HOURS, "metavar": "HOURS"},
     "--rounds": {"type": int, "default": STANDARD_SETTINGS.rounds, "help": "boosting rounds"},
+    "--stop-on-holdout": {"action": "store_true", "help": "keep only the rounds that validate"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates to build again"},
     "--buckets": {"type": int, "help": "hash buckets of a new table"},
     "--every": {"help": 'keep running at this interval, such as "10 minutes"'},
@@ -64,7 +64,7 @@ def _spec(args: Arguments) -> FeatureSpec:
 
 
 def _settings(args: Arguments) -> BoostingSettings:
-    return replace(STANDARD_SETTINGS, rounds=args.rounds)
+    return BoostingSettings(rounds=args.rounds, stop_on_holdout=args.stop_on_holdout)
 
 
 def _raw_log(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -75,7 +75,7 @@ def _log_with_days(spark: SparkSession, args: Arguments) -> DataFrame:
     return number_days(add_day_and_hour(_raw_log(spark, args), args.utc_offset))
 
 
-@_command("source", "output", "--target-day", "--lookbacks", "--rounds")
+@_command("source", "output", "--target-day", "--lookbacks", "--rounds", "--stop-on-holdout")
 def run(spark: SparkSession, args: Arguments) -> None:
     """Everything from text logs to the score file. A restart reuses a finished snapshot."""
     scoring.score_text(spark, args.source, args.output, _settings(args), _spec(args))
@@ -125,7 +125,7 @@ def export_matrix(spark: SparkSession, args: Arguments) -> None:
     exports.export_matrix(read_table(spark, args.features), args.output)
 
 
-@_command("features", "requests", "output", "--rounds")
+@_command("features", "requests", "output", "--rounds", "--stop-on-holdout")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Validate, refit, save the model and write the score file."""
     scoring.train_and_score(spark, args.features, args.requests, args.output, _settings(args))
@@ -172,7 +172,8 @@ def update_totals(spark: SparkSession, args: Arguments) -> None:
 @_command("logs", "scorer", "--target-day", "--rounds")
 def publish_scorer(spark: SparkSession, args: Arguments) -> None:
     """Save a model for streamed requests, with its dictionaries and totals."""
-    requests.publish_scorer(_raw_log(spark, args), args.scorer, _settings(args), args.target_day)
+    settings = BoostingSettings(rounds=args.rounds)
+    requests.publish_scorer(_raw_log(spark, args), args.scorer, settings, args.target_day)
 
 
 @_command("source", "output", "--every")

@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Each model fit caches its own copy of the training rows, which limits how many can share a cluster.
+# Each model fit caches its own copy of the training rows, which limits how many can run at once.
 MAX_CONCURRENT_JOBS = 4
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run `jobs` side by side and return their results in order.
 
-    Boosting is a long chain of short stages; overlapping several chains fills the gaps between them.
+    Boosting is a long chain of short stages; overlapping several chains fills their gaps.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

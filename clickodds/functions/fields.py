@@ -23,7 +23,7 @@ def split_fields(line: Column | str) -> Column:
 
 
 def field_kind(field: Column) -> Column:
-    """The first of `FIELD_KINDS` that can hold the field. Integers too long for 64 bits are text."""
+    """The first of `FIELD_KINDS` that can hold the field. Integers beyond 64 bits are text."""
     is_integer = field.rlike(rf"\A{INTEGER_PATTERN}\z")
     is_decimal = field.rlike(rf"\A{DECIMAL_PATTERN}\z")
     return (

@@ -24,7 +24,7 @@ from clickodds.model.matrix import input_array, input_columns
 from clickodds.operators.skew import find_heavy_keys
 from clickodds.schema import LABEL, SCORE, SchemaError
 from clickodds.sources.files import Folder
-from clickodds.sources.scratch import shared_folder
+from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredOutput
 
 PATIENCE = 50
@@ -42,7 +42,10 @@ _LEAVES = "_leaves"
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. A depth of 5 allows 32 leaves; `input_share` is drawn at each split."""
+    """How trees are grown. A depth of 5 allows 32 leaves; `input_share` is drawn at each split.
+
+    `stop_on_holdout` makes the scoring jobs cut their final model at the holdout's best round.
+    """
 
     rounds: int = 3000
     learning_rate: float = 0.04
@@ -51,6 +54,7 @@ class BoostingSettings:
     bins: int = 255
     input_share: float = 0.3
     seed: int = 42
+    stop_on_holdout: bool = False
 
 
 STANDARD_SETTINGS = BoostingSettings()
@@ -75,7 +79,7 @@ class ConversionModel:
         return replace(self, intercepts=self.intercepts[:round_no])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Append the conversion probability. Inputs are found by name; a missing one is an error."""
+        """Append the conversion probability. Inputs are found by name, and none may be absent."""
         width = self._leaf_values.shape[1]
         # One string becomes one constant array in the plan, however many leaves there are.
         as_text = ",".join(map(repr, self._leaf_values.ravel().tolist()))
@@ -126,8 +130,6 @@ class ConversionModel:
     ) -> "ConversionModel":
         """Fit on `labelled`, which is read a few times. Conversions weigh `positive_weight`."""
         inputs = tuple(input_columns(labelled) if inputs is None else inputs)
-        # MLlib checkpoints there every ten rounds, so a lost executor costs at most ten.
-        shared_folder(labelled.sparkSession)
         learner = GBTClassifier(
             featuresCol=_INPUTS,
             labelCol=_OUTCOME,
@@ -142,13 +144,10 @@ class ConversionModel:
             seed=settings.seed,
         )
         rows = _spread_evenly(labelled.select(*inputs, LABEL))
-        examples = _as_examples(rows, inputs, positive_weight).persist()
-        try:
-            trees = learner.fit(examples)
-            without_intercepts = cls(inputs, trees, (0.0,) * settings.rounds)
-            by_round = without_intercepts._sums_by_round(examples)
-        finally:
-            examples.unpersist()
+        # MLlib adds a checkpoint every ten rounds, so a lost executor costs at most ten of them.
+        examples = checkpoint(_as_examples(rows, inputs, positive_weight))
+        trees = learner.fit(examples)
+        by_round = cls(inputs, trees, intercepts=(0.0,) * settings.rounds)._sums_by_round(examples)
         return cls(inputs, trees, tuple(map(_intercept, by_round)))
 
     @cached_property
@@ -228,8 +227,8 @@ def fit_with_early_stopping(
 ) -> StoppedFit:
     """Fit on `labelled` and keep the best round on `monitored`, by default those same rows.
 
-    MLlib cannot continue a fit, but a longer fit repeats a shorter one tree for tree. So ever longer
-    fits are tried until one reaches its stop. The loss on the training rows hardly ever stops
+    MLlib cannot continue a fit, but a longer fit repeats a shorter one tree for tree. So ever
+    longer fits are tried until one reaches its stop. The loss on the training rows hardly stops
     falling, so when they are monitored, all rounds are grown at once.
     """
     if patience < 1:

@@ -1,4 +1,4 @@
-"""From the feature table to model inputs: which columns, which rows, and what stands in for null."""
+"""From the feature table to model inputs: which columns, which rows, and what replaces null."""
 
 from collections.abc import Collection, Sequence
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from clickodds.presets import HOLDOUT_HOUR
-from clickodds.schema import DAY, HOUR, ID, LABEL, TIME
+from clickodds.schema import DAY, DELIVERED_AT, DELIVERY_ID, HOUR, ID, LABEL, TIME
 
-NON_INPUTS = (ID, TIME, LABEL, DAY, HOUR)
+# The last two come with late rows, and would tell the model which labels were corrected.
+NON_INPUTS = (ID, TIME, LABEL, DAY, HOUR, DELIVERY_ID, DELIVERED_AT)
 
 # Below every real value, the unknown marker included, so that one split can set null apart.
 MISSING_INPUT = -999.0

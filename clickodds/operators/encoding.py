@@ -38,10 +38,11 @@ def new_dictionary_entries(
 ) -> DataFrame:
     """Entries for the ids that `dictionaries` lack, continuing after each column's last code."""
     unseen = _distinct_ids(log, columns).join(dictionaries, [COLUMN_NAME, RAW_ID], "left_anti")
+    # One row per id column, so it is always small enough to broadcast.
     first_free = dictionaries.groupBy(COLUMN_NAME).agg((F.max(CODE) + 1).alias("first_free"))
     numbered = lookup(_number(unseen, keep_unknown), F.broadcast(first_free), [COLUMN_NAME])
-    shift = F.when(F.col(CODE) != UNKNOWN, F.col("first_free"))
-    return numbered.select(COLUMN_NAME, RAW_ID, (F.col(CODE) + F.coalesce(shift, F.lit(0))).alias(CODE))
+    shift = F.zeroifnull(F.when(F.col(CODE) != UNKNOWN, F.col("first_free")))
+    return numbered.select(COLUMN_NAME, RAW_ID, (F.col(CODE) + shift).alias(CODE))
 
 
 def encode_ids(
@@ -99,7 +100,8 @@ def _translate(
     for name in columns:
         entries = dictionaries.where(F.col(COLUMN_NAME) == name)
         tables[(name,)] = entries.select(source, target).toDF(name, f"_new_{name}")
-        replacements[name] = F.col(f"_new_{name}")
+        value = F.col(f"_new_{name}")
         if name in keep_unknown:
-            replacements[name] = F.when(F.col(name) == UNKNOWN, UNKNOWN).otherwise(replacements[name])
+            value = F.when(F.col(name) == UNKNOWN, UNKNOWN).otherwise(value)
+        replacements[name] = value
     return lookup_each(rows, tables).withColumns(replacements).select(*rows.columns)

@@ -120,22 +120,23 @@ def _slice(
 
 def _carry_rows(slices: DataFrame, key_sets: Sequence[KeySet], within: KeySet) -> DataFrame:
     """One row per key and slice, describing the key's clicks in all other slices."""
-    group = [KEY_SET, *key_columns(key_sets), *within]
+    keys = [*key_columns(key_sets), *within]
     timed = slices.where(F.isnotnull(TIME))
     summaries = (
         explode_key_sets(timed, key_sets, [*within, _SLICE, TIME])
-        .groupBy(*group, _SLICE)
+        .groupBy(KEY_SET, *keys, _SLICE)
         .agg(F.count("*").alias("rows"), F.min(TIME).alias("first"), F.max(TIME).alias("last"))
     )
-    in_order = Window.partitionBy(*group).orderBy(_SLICE)
+    in_order = Window.partitionBy(KEY_SET, *keys).orderBy(_SLICE)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = F.struct(
+        KEY_SET,
         F.lead("first").over(in_order).alias("next_time"),
         F.lag("last").over(in_order).alias("previous_time"),
         (F.sum("rows").over(in_order) - F.col("rows")).alias("rows_before"),
         (F.sum("rows").over(everything) - F.col("rows")).alias("rows_elsewhere"),
     )
-    carries = summaries.select(*group, _SLICE, carry.alias(_CARRY))
+    carries = summaries.select(*keys, _SLICE, carry.alias(_CARRY))
     return carries.where(F.col(_CARRY)["rows_elsewhere"] > 0)
 
 
@@ -160,12 +161,12 @@ def _add_measures(
     next_time, previous_time = F.lead(TIME).over(in_order), F.lag(TIME).over(in_order)
     position, size = F.count(TIME).over(so_far) - 1, F.count(TIME).over(everything)
     if sliced:
-        is_carry = F.col(KEY_SET).eqNullSafe(key_set_name(keys))
+        is_carry = F.col(_CARRY)[KEY_SET].eqNullSafe(key_set_name(keys))
         carry = F.first(F.when(is_carry, F.col(_CARRY)), ignorenulls=True).over(so_far)
         next_time = F.coalesce(next_time, carry["next_time"])
         previous_time = F.coalesce(previous_time, carry["previous_time"])
-        position += F.coalesce(carry["rows_before"], F.lit(0))
-        size += F.coalesce(carry["rows_elsewhere"], F.lit(0))
+        position += F.zeroifnull(carry["rows_before"])
+        size += F.zeroifnull(carry["rows_elsewhere"])
 
     values = {
         Measure.NEXT_GAP: next_time - F.col(TIME),

@@ -12,7 +12,7 @@ from clickodds.operators.reports import feature_values
 from clickodds.presets import LOOKBACK_DAYS
 from clickodds.schema import BRAND, DAY, ENTITY_COLUMNS, ID_COLUMNS, ITEM, LOCAL_DATE, SHOP, USER
 
-# Log2 of the HyperLogLog buckets. Standard errors are about 0.8% and 1.1%, at 8 KB and 4 KB at most.
+# Log2 of the HyperLogLog buckets. Standard errors are 0.8% and 1.1%, for at most 8 KB and 4 KB.
 ID_SKETCH_BITS = 14
 AUDIENCE_SKETCH_BITS = 13
 
@@ -85,7 +85,8 @@ def estimate_bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> Da
         )
         .select("feature", "value_count", F.posexplode("edges").alias("index", "edge_value"))
     )
-    return edges.select("feature", (F.col("index") + 1).alias("edge_no"), "value_count", "edge_value")
+    edge_no = (F.col("index") + 1).alias("edge_no")
+    return edges.select("feature", edge_no, "value_count", "edge_value")
 
 
 def estimate_hot_keys(

@@ -25,5 +25,5 @@ def not_yet_applied(versions: DataFrame, stored: DataFrame) -> DataFrame:
     applied = stored.where(F.isnotnull(DELIVERY_ID)).select(
         F.col(ID).alias("stored_id"), F.col(DELIVERY_ID).alias("stored_delivery")
     )
-    up_to_date = (F.col(ID) == F.col("stored_id")) & (F.col(DELIVERY_ID) <= F.col("stored_delivery"))
+    up_to_date = [F.col(ID) == F.col("stored_id"), F.col(DELIVERY_ID) <= F.col("stored_delivery")]
     return versions.join(applied, up_to_date, "left_anti")

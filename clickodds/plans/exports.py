@@ -47,6 +47,6 @@ def export_matrix(features: DataFrame, path: str, holdout_hour: int = HOLDOUT_HO
     The ordered input names and the stand-in for null are saved as the table's marks.
     """
     inputs = input_columns(features)
-    return StoredTable(features.sparkSession, path, [SPLIT]).replace(
-        to_matrix(features, inputs, holdout_hour), {"inputs": inputs, "missing_input": MISSING_INPUT}
-    )
+    marks = {"inputs": inputs, "missing_input": MISSING_INPUT}
+    matrix = to_matrix(features, inputs, holdout_hour)
+    return StoredTable(features.sparkSession, path, [SPLIT]).replace(matrix, marks)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,14 @@ def backfill(
     """
     table = StoredTable(log.sparkSession, features_path, [LOCAL_DATE])
     dated = add_local_date(log, utc_offset_hours).withColumn(_EPOCH_DAY, F.unix_date(LOCAL_DATE))
-    in_log = dated.select(_EPOCH_DAY, F.col(LOCAL_DATE).cast("string")).dropna().distinct().collect()
-    unfinished = {(day, name) for day, name in in_log if not table.has_partition([name])}
+    in_log = dated.select(_EPOCH_DAY, F.col(LOCAL_DATE).cast("string")).dropna().distinct()
+    unfinished = {(day, name) for day, name in in_log.collect() if not table.has_partition([name])}
     pending = sorted(unfinished | {((day - date(1970, 1, 1)).days, str(day)) for day in redo})
 
-    passes = [pending[start : start + dates_per_pass] for start in range(0, len(pending), dates_per_pass)]
+    passes = list(batched(pending, dates_per_pass))
     if not passes and not table.exists:
-        passes = [[]]
+        # An empty log still leaves a table with the right columns.
+        passes = [()]
     for dates in passes:
         of_pass = replace(spec, target_days=tuple(day for day, _ in dates))
         features = add_features(dated, of_pass, _EPOCH_DAY).drop(_EPOCH_DAY)

@@ -40,7 +40,7 @@ def write_daily_counts(
 
 
 def write_audience_summaries(log: DataFrame, path: str) -> DataFrame:
-    """Store a user sketch per key and day, replacing the days in `log`. Returns the stored table."""
+    """Store a user sketch per key and day, replacing the days in `log`; return the table."""
     return StoredTable(log.sparkSession, path, [DAY]).replace_partitions(summarise_audiences(log))
 
 
@@ -101,7 +101,7 @@ class HistoryTotals:
         return changed_totals(old, new, max(self.spec.lookbacks), self.spec)
 
     def catch_up(self, log: TrainingLog, target_day: int) -> DataFrame:
-        """The daily routine: take in the log's merges, then advance. The first call counts afresh."""
+        """The daily routine: take in the log's merges and advance. A first call counts afresh."""
         if not self.table.exists:
             return self.follow(log, target_day)
         self.refresh(log)

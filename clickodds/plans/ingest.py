@@ -53,17 +53,19 @@ def prepare_text(
     quarantine = StoredTable(spark, f"{snapshot_path}/quarantine")
     requests = StoredTable(spark, f"{snapshot_path}/requests")
     origin = [folder_fingerprint(spark, source_folder), utc_offset_hours, request_kind]
-    if reuse and all(t.marks.get("origin") == origin for t in (snapshot.clicks, quarantine, requests)):
+    outputs = (snapshot.clicks, quarantine, requests)
+    if reuse and all(output.marks.get("origin") == origin for output in outputs):
         return snapshot.read()
 
     parsed = read_text_files(spark, source_folder, _SNAPSHOT_FIELDS)
     clicks = good_lines(parsed)
+    log = clicks.select(*_SNAPSHOT_FIELDS.names)
     requested = clicks.where(F.col(FILE_KIND) == request_kind).select(FILE_NAME, LINE_NO, ID)
     marks = {"origin": origin}
     run_together(
         spark,
         [
-            partial(snapshot.replace, [clicks.select(*_SNAPSHOT_FIELDS.names)], utc_offset_hours, marks),
+            partial(snapshot.replace, [log], utc_offset_hours, marks),
             partial(quarantine.replace, bad_lines(parsed), marks),
             partial(requests.replace, requested, marks),
         ],

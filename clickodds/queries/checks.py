@@ -32,7 +32,7 @@ def text_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def log_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nulls, unknown markers and distinct values of the numeric columns that each log really has."""
+    """Nulls, unknown markers and distinct values of the numeric columns found in each log."""
     tables = {name: spark.read.parquet(table_path(sf_dir, name)) for name in LOG_TABLES}
     return quality.profile_numeric_columns(tables)
 

@@ -27,7 +27,7 @@ def _typed(name: str) -> str:
         return text
     pattern = _DECIMAL if kind == "double" else _INTEGER
     value = f"TRY_CAST({text} AS {kind})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 _LINES_WITH_HEADERS = """(
@@ -77,7 +77,8 @@ FROM kinds GROUP BY column_name"""
 
 COLUMN_PROFILE = stacked(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
-               count(*) - count({name}) AS null_count, count(*) FILTER ({name} = -1) AS unknown_count,
+               count(*) - count({name}) AS null_count,
+               count(*) FILTER ({name} = -1) AS unknown_count,
                count(DISTINCT {name}) AS distinct_count
         FROM {table}"""
     for table in ("ad_train", "ad_test_a", "ad_test_b")
@@ -92,12 +93,14 @@ SELECT instance_id,
            for log in ("train", "test_a", "test_b")
        )},
        versions
-FROM (SELECT instance_id, count(*) AS versions FROM (SELECT DISTINCT * FROM {RAW_LOG}) GROUP BY ALL) v
+FROM (SELECT instance_id, count(*) AS versions
+      FROM (SELECT DISTINCT * FROM {RAW_LOG}) GROUP BY ALL) v
 WHERE instance_id IN (SELECT instance_id FROM {RAW_LOG} GROUP BY 1 HAVING count(*) > 1)"""
 
 REQUEST_PROBLEMS = f"""
 WITH requested AS (SELECT instance_id, count(*) AS request_rows FROM ad_test_b GROUP BY ALL),
-scorable AS (SELECT instance_id, count(*) AS n FROM {TARGET_DAY} WHERE is_trade IS NULL GROUP BY ALL)
+scorable AS (
+    SELECT instance_id, count(*) AS n FROM {TARGET_DAY} WHERE is_trade IS NULL GROUP BY ALL)
 SELECT instance_id, request_rows, coalesce(n, 0) AS scorable_rows,
        request_rows * coalesce(n, 1) AS output_rows,
        CASE WHEN n IS NULL THEN 'unscored' ELSE 'multiplied' END AS problem

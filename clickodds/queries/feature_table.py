@@ -26,7 +26,7 @@ def with_history_stats(log: DataFrame) -> DataFrame:
 def labelled_features(
     spark: SparkSession, sf_dir: str, build: Callable[[DataFrame], DataFrame] = add_features
 ) -> DataFrame:
-    """The labelled rows of a feature table. Unlabelled clicks still count towards their features."""
+    """The labelled rows of a feature table. Unlabelled clicks still count in their features."""
     return raw_log_features(read_log(spark, sf_dir), lambda log: split_by_label(build(log))[0])
 
 

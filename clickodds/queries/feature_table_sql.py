@@ -41,10 +41,9 @@ MODEL_INPUTS = _ATTRIBUTES + _ENGINEERED
 
 _SPLIT = "CASE WHEN is_trade IS NULL THEN 'score' WHEN hour < 10 THEN 'train' ELSE 'validation' END"
 
+_TYPE_OF_MEASURE = {NEXT: "FLOAT", PREVIOUS: "FLOAT", POSITION: "SMALLINT", SIZE: "INT"}
 _NARROW_TYPES = {
-    prefix(keys) + measure: kind
-    for measure, kind in {NEXT: "FLOAT", PREVIOUS: "FLOAT", POSITION: "SMALLINT", SIZE: "INT"}.items()
-    for keys in USER_KEYS
+    prefix(keys) + measure: kind for measure, kind in _TYPE_OF_MEASURE.items() for keys in USER_KEYS
 }
 
 
@@ -63,7 +62,7 @@ FEATURE_TABLE_WITH_STATISTICS = _feature_table(
 
 FEATURES_OF_EVERY_DATE = with_history(
     f"(SELECT *, {sequence_features(SAME_DAY_FEATURES, 'local_date')} FROM {in_click_order(LOG)})",
-    f"(SELECT * REPLACE (local_date + age::INTEGER AS local_date) FROM {LOG}, range(1, 8) ages(age))",
+    f"(SELECT * REPLACE (local_date + age::INTEGER AS local_date) FROM {LOG}, range(1, 8) r(age))",
     [(f"{keys}, local_date", name, value) for keys, name, value in count_features()],
     kept=listed(["instance_id", "context_timestamp", "c.local_date", *_SAME_DAY]),
 )
@@ -89,7 +88,8 @@ FROM ({FEATURE_TABLE})"""
 
 INPUT_PROFILE_BY_SPLIT = f"""
 SELECT split, feature, count(*) AS row_count, count(*) - count(x) AS null_count,
-       min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, var_samp(x) AS sample_variance
+       min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
+       var_samp(x) AS sample_variance
 FROM (SELECT {_SPLIT} AS split, unnest({MODEL_INPUTS}) AS feature,
              unnest([{listed(f"{name}::DOUBLE" for name in MODEL_INPUTS)}]) AS x
       FROM ({FEATURE_TABLE}))

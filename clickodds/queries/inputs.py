@@ -1,7 +1,6 @@
 """The input tables of the ready-made queries, each at ``<sf_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from clickodds.operators.days import number_days, on_day
 from clickodds.operators.prepare import add_day_and_hour
@@ -16,6 +15,7 @@ from clickodds.schema import (
     TIME,
     UNLABELLED_SCHEMA,
 )
+from clickodds.sources.text import LINE_SCHEMA
 from clickodds.streaming.runtime import read_parquet_stream
 
 TRAIN = "ad_train"
@@ -27,29 +27,27 @@ TEXT_LINES = "ad_text_lines"
 # Together these are the log. Every row of the last is also a request for a score.
 LOG_TABLES = (TRAIN, TEST_A, TEST_B)
 
+_SCHEMAS = {
+    TRAIN: CLICK_SCHEMA,
+    TEST_A: UNLABELLED_SCHEMA,
+    TEST_B: UNLABELLED_SCHEMA,
+    LATE_ROWS: DELIVERY_SCHEMA,
+    TEXT_LINES: LINE_SCHEMA,
+}
+
 
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir}/{name}.parquet"
 
 
-def _schema(name: str) -> StructType | str:
-    return {
-        TRAIN: CLICK_SCHEMA,
-        TEST_A: UNLABELLED_SCHEMA,
-        TEST_B: UNLABELLED_SCHEMA,
-        LATE_ROWS: DELIVERY_SCHEMA,
-        TEXT_LINES: "file_name string, file_kind string, line_no bigint, line_text string",
-    }[name]
-
-
 def read_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table, under its declared schema."""
-    return spark.read.schema(_schema(name)).parquet(table_path(sf_dir, name))
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(sf_dir, name))
 
 
 def stream_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table as a stream. The braces make the path a pattern, which may match a single file."""
-    return read_parquet_stream(spark, table_path(sf_dir, "{" + name + "}"), _schema(name))
+    return read_parquet_stream(spark, table_path(sf_dir, "{" + name + "}"), _SCHEMAS[name])
 
 
 def read_log(spark: SparkSession, sf_dir: str) -> DataFrame:

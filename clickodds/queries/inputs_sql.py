@@ -61,7 +61,8 @@ def level(code: str) -> str:
 def dated(source: str) -> str:
     """`source` with its day number, hour and local date."""
     return f"""(
-        SELECT *, {DAY_OF_MONTH} % 31 AS day, {HOUR_OF_DAY} AS hour, {LOCAL_TIME}::DATE AS local_date
+        SELECT *, {DAY_OF_MONTH} % 31 AS day, {HOUR_OF_DAY} AS hour,
+               {LOCAL_TIME}::DATE AS local_date
         FROM {source})"""
 
 

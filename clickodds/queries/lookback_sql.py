@@ -91,10 +91,12 @@ def with_history(
         values = listed(f"{value} AS {name}" for owner, name, value in features if owner == keys)
         side = f"by_{prefix(keys)}"
         same_key = " AND ".join(f"{side}.{name} = c.{name}" for name in keys.split(", "))
-        joins.append(f"LEFT JOIN (SELECT {keys}, {values} FROM past GROUP BY {keys}) {side} ON {same_key}")
+        totals = f"(SELECT {keys}, {values} FROM past GROUP BY {keys})"
+        joins.append(f"LEFT JOIN {totals} {side} ON {same_key}")
     return f"""
         WITH past AS MATERIALIZED {past}
-        SELECT {kept}, {listed(name for _, name, _ in features)} FROM {clicks} c {" ".join(joins)}"""
+        SELECT {kept}, {listed(name for _, name, _ in features)}
+        FROM {clicks} c {" ".join(joins)}"""
 
 
 def per_target_click(features: Sequence[Feature]) -> str:

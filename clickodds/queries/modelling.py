@@ -1,6 +1,5 @@
 """Training, validating and scoring, with few enough rounds to answer within seconds."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickodds.model import evaluation, experiments
 from clickodds.model.baselines import compare_rate_predictors
-from clickodds.model.boosting import STANDARD_SETTINGS, BoostingSettings, fit_with_early_stopping
+from clickodds.model.boosting import BoostingSettings, fit_with_early_stopping
 from clickodds.model.holdout import Holdout
 from clickodds.model.matrix import input_columns, split_by_hour, split_by_label
 from clickodds.operators.features import add_features
@@ -37,7 +36,7 @@ EXTRA_DAY = 4
 
 def query_settings(spark: SparkSession) -> BoostingSettings:
     """The standard settings, with the number of rounds that the session asks of these queries."""
-    return replace(STANDARD_SETTINGS, rounds=int(spark.conf.get(ROUNDS_SETTING, str(DEFAULT_ROUNDS))))
+    return BoostingSettings(rounds=int(spark.conf.get(ROUNDS_SETTING, str(DEFAULT_ROUNDS))))
 
 
 def _labelled(spark: SparkSession, sf_dir: str, days: tuple[int, ...] = (TARGET_DAY,)) -> DataFrame:
@@ -79,7 +78,8 @@ def train_holdout_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_loss_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout loss by hour, for new and returning users, and for known and unknown brands."""
-    return evaluation.loss_by_segment(_scored_holdout(spark, sf_dir), evaluation.standard_segments())
+    scored = _scored_holdout(spark, sf_dir)
+    return evaluation.loss_by_segment(scored, evaluation.standard_segments())
 
 
 def holdout_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def train_with_extra_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tune_on_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best holdout loss of two learning rates and two tree sizes."""
-    return experiments.tune(Holdout.by_hour(_labelled(spark, sf_dir)), settings=query_settings(spark))
+    holdout = Holdout.by_hour(_labelled(spark, sf_dir))
+    return experiments.tune(holdout, settings=query_settings(spark))
 
 
 def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:

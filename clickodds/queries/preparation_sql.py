@@ -29,6 +29,10 @@ def _saved_code(name: str) -> str:
     return f"(SELECT code FROM saved WHERE column_name = '{name}' AND raw_id = b.{name})"
 
 
+def _unseen(name: str) -> str:
+    return f"(b.{name} IS NOT NULL AND {_saved_code(name)} IS NULL)::INTEGER"
+
+
 PREPARED_LOG = f"FROM {prepared(RAW_LOG)}"
 
 TARGET_DAY_RAW_IDS = f"SELECT instance_id, context_timestamp, {listed(IDS)} FROM {TARGET_DAY}"
@@ -38,8 +42,7 @@ ID_DICTIONARIES = _dictionaries(RAW_LOG)
 ENCODED_WITH_SAVED_DICTIONARIES = f"""
 WITH saved AS ({_dictionaries(_FIRST_TWO_LOGS)} UNION SELECT 'item_brand_id', -1, -1)
 SELECT instance_id, context_timestamp, {listed(f"{_saved_code(name)} AS {name}" for name in IDS)},
-       {" + ".join(f"(b.{name} IS NOT NULL AND {_saved_code(name)} IS NULL)::INTEGER" for name in IDS)}
-           AS unseen_ids
+       {" + ".join(map(_unseen, IDS))} AS unseen_ids
 FROM ad_test_b b"""
 
 APPENDED_SNAPSHOT = f"""
@@ -54,7 +57,8 @@ SELECT * EXCLUDE (arrival, {listed(f"since_{name}" for name in IDS)})
 FROM first_seen"""
 
 LOG_AFTER_LATE_ROWS = f"""
-SELECT * EXCLUDE ({LIST_COLUMNS}, delivery_id), {DAY_OF_MONTH} AS day, delivery_id FROM {MERGED_LOG}"""
+SELECT * EXCLUDE ({LIST_COLUMNS}, delivery_id), {DAY_OF_MONTH} AS day, delivery_id
+FROM {MERGED_LOG}"""
 
 TARGET_DAY_POSITIONS = f"""
 SELECT row_number() OVER (ORDER BY context_timestamp, instance_id) - 1 AS day_position,

@@ -41,12 +41,12 @@ def _group_stats(spark: SparkSession, sf_dir: str, wanted: Wanted) -> DataFrame:
 
 
 def time_to_next_event(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Seconds until the user's next click of the day: any, or on the same item, shop or brand."""
+    """Seconds until the user's next click that day: any, or on the same item, shop or brand."""
     return _user_sequences(read_target_day(spark, sf_dir), [Measure.NEXT_GAP])
 
 
 def time_since_prev_event(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Seconds since the user's previous click of the day: any, or on the same item, shop or brand."""
+    """Seconds since the user's previous click that day: any, or on the same item, shop or brand."""
     return _user_sequences(read_target_day(spark, sf_dir), [Measure.PREVIOUS_GAP])
 
 
@@ -79,7 +79,7 @@ def conversion_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_nunique(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The day's distinct items, shops and brands of the user, and distinct users of each of those."""
+    """The day's distinct items, shops and brands of the user, and the distinct users of each."""
     return _group_stats(spark, sf_dir, {Statistic.DISTINCT: DISTINCT_COLUMNS})
 
 

@@ -27,7 +27,7 @@ SAME_DAY_FEATURES = GAPS + [(keys, measure) for keys in USER_KEYS for measure in
 
 def in_click_order(source: str, tie_breakers: Iterable[str] = ENTITIES) -> str:
     """`source` with a unique ``serial`` that follows time, click id and then `tie_breakers`."""
-    order = listed(["context_timestamp", "instance_id", *(f"{c} NULLS FIRST" for c in tie_breakers)])
+    order = listed(f"{c} NULLS FIRST" for c in ("context_timestamp", "instance_id", *tie_breakers))
     return f"(SELECT *, row_number() OVER (ORDER BY {order}) AS serial FROM {source})"
 
 

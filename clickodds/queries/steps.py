@@ -12,7 +12,12 @@ from clickodds.operators.encoding import KEEP_UNKNOWN, build_dictionaries, encod
 from clickodds.operators.history import CLICKS, CONVERSIONS, add_history_counts, history_column
 from clickodds.operators.key_totals import attach_totals, window_totals
 from clickodds.operators.ordering import with_position
-from clickodds.operators.prepare import add_day_and_hour, decode_levels, drop_text_columns, stack_logs
+from clickodds.operators.prepare import (
+    add_day_and_hour,
+    decode_levels,
+    drop_text_columns,
+    stack_logs,
+)
 from clickodds.operators.sequences import GAPS, add_sequence_features
 from clickodds.plans.exports import DAY_POSITION
 from clickodds.presets import HISTORY_KEYS, LOOKBACK_DAYS, TARGET_DAY, FeatureSpec

@@ -40,7 +40,8 @@ TARGET_DAY_CLICKS = f"{_KEYED_LOG} WHERE day = 7"
 LOOKBACK_CLICKS = f"{_KEYED_LOG} WHERE day BETWEEN 0 AND 6"
 
 CLICKS_BY_LABEL = f"""
-SELECT {_CLICK}, is_trade, if(is_trade IS NULL, 'unlabelled', 'labelled') AS split FROM {TARGET_DAY}"""
+SELECT {_CLICK}, is_trade, if(is_trade IS NULL, 'unlabelled', 'labelled') AS split
+FROM {TARGET_DAY}"""
 CLICKS_BY_HOUR = f"""
 SELECT {_CLICK}, is_trade, if(hour < 10, 'train', 'validation') AS split
 FROM {TARGET_DAY} WHERE is_trade IS NOT NULL"""

@@ -30,15 +30,17 @@ def _caught_up(spark: SparkSession, job: StreamingQuery, table_path: str) -> Dat
 
 def stream_prepare_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prepared click table that a stream of the three raw logs builds up."""
-    logs, path = [stream_input(spark, sf_dir, name) for name in LOG_TABLES], new_folder(spark, "clicks")
+    logs = [stream_input(spark, sf_dir, name) for name in LOG_TABLES]
+    path = new_folder(spark, "clicks")
     clicks.start_preparing(logs, path).awaitTermination()
     return spark.read.schema(clean_clicks(logs[0]).schema).parquet(path)
 
 
 def stream_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily clicks and conversions per user, item, shop and brand, from the streamed training log."""
+    """Daily clicks and conversions per user, item, shop and brand, from streamed clicks."""
     path = new_folder(spark, "daily-counts")
-    return _caught_up(spark, clicks.start_daily_counts(stream_input(spark, sf_dir, TRAIN), path), path)
+    job = clicks.start_daily_counts(stream_input(spark, sf_dir, TRAIN), path)
+    return _caught_up(spark, job, path)
 
 
 def stream_sequence_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def stream_sequence_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_upsert_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest version of each click in the streamed feed of late rows."""
     path = new_folder(spark, "late-rows")
-    return _caught_up(spark, clicks.start_upserting(stream_input(spark, sf_dir, LATE_ROWS), path), path)
+    job = clicks.start_upserting(stream_input(spark, sf_dir, LATE_ROWS), path)
+    return _caught_up(spark, job, path)
 
 
 def stream_history_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:

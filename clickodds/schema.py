@@ -29,6 +29,7 @@ HOUR = "hour"
 LOCAL_DATE = "local_date"
 SCORE = "predicted_score"
 DELIVERY_ID = "delivery_id"
+DELIVERED_AT = "delivered_at"
 
 # Marks an attribute that the marketplace does not know. Unlike null, it groups like any value.
 UNKNOWN = -1
@@ -85,7 +86,7 @@ CLICK_SCHEMA = StructType(
 UNLABELLED_SCHEMA = StructType([field for field in CLICK_SCHEMA if field.name != LABEL])
 
 DELIVERY_SCHEMA = StructType(
-    [StructField(DELIVERY_ID, LongType()), StructField("delivered_at", LongType()), *CLICK_SCHEMA]
+    [StructField(DELIVERY_ID, LongType()), StructField(DELIVERED_AT, LongType()), *CLICK_SCHEMA]
 )
 
 

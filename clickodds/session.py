@@ -37,6 +37,7 @@ def local_session(
             "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
         ),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("clickodds", {**local, **(settings or {})})

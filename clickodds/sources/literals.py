@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A few rows as a local relation, which Spark plans by its true size and reads without a job."""
+    """A few rows as a local relation, whose true size is known to Spark's planner."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

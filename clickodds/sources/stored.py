@@ -34,7 +34,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredOutput:
-    """An output of any format, as of `version` (the latest by default) plus this object's writes."""
+    """An output of any format, as of `version` (by default the latest) and its own writes."""
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
@@ -119,7 +119,7 @@ class StoredTable(StoredOutput):
         return StructType.fromJson(self._manifest["schema"])
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows, of all partitions or the given ones. Later writes do not affect them."""
+        """The current rows of all partitions, or of some. Later writes do not affect them."""
         schema = self.schema
         names = self._manifest["folders"] if partitions is None else self._folders_of(partitions)
         if not names:

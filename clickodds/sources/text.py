@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, NumericType, StringType, StructField, StructType
 
 from clickodds.functions.fields import (
     FIELD_KINDS,
@@ -34,6 +34,15 @@ LINE_NO = "line_no"
 LINE_TEXT = "line_text"
 FILE = (FILE_KIND, FILE_NAME)
 
+LINE_SCHEMA = StructType(
+    [
+        StructField(FILE_NAME, StringType()),
+        StructField(FILE_KIND, StringType()),
+        StructField(LINE_NO, LongType()),
+        StructField(LINE_TEXT, StringType()),
+    ]
+)
+
 # Every line after the header has one status: these two, or the reason why it cannot be loaded.
 STATUS = "status"
 GOOD = "good"
@@ -83,7 +92,7 @@ def read_text_files(
 def parse_line_table(
     lines: DataFrame, schema: StructType = CLICK_SCHEMA, required: Sequence[str] = (ID, TIME)
 ) -> DataFrame:
-    """Parse files held as a table of ``file_kind, file_name, line_no, line_text``.
+    """Parse files held as a table with `LINE_SCHEMA`.
 
     Returns one row per line after the header: its file, ``line_no``, ``status``, the columns of
     `schema` and, for a line that cannot be loaded, ``line_text``. Header names outside `schema` are
@@ -164,7 +173,7 @@ def _number_lines(scanned: DataFrame, file_of_path: dict[str, Column]) -> DataFr
 
 
 def _under_headers(lines: DataFrame, headers: DataFrame, key: str, **facts: Column) -> DataFrame:
-    """Split `lines` into ``_fields`` and add `facts`, which are derived from a header's ``names``."""
+    """Split `lines` into ``_fields`` and add `facts`, expressions over a header's ``names``."""
     described = headers.withColumn("names", split_fields(LINE_TEXT)).withColumns(facts)
     table = broadcast_if_small(described.select(key, *facts), _MAX_BROADCAST_HEADERS)
     return lookup(lines.withColumn("_fields", split_fields(LINE_TEXT)), table, [key])
@@ -221,8 +230,12 @@ def _profile_columns(lines: DataFrame, headers: DataFrame, key: str) -> DataFram
             *(F.count_if(F.col("kind") == k).alias(f"{k}_fields") for k in FIELD_KINDS),
         )
     )
-    inferred = F.when(F.col("text_fields") > 0, "string").when(F.col("decimal_fields") > 0, "double")
-    return counts.withColumn("inferred_type", inferred.otherwise("bigint"))
+    inferred = (
+        F.when(F.col("text_fields") > 0, "string")
+        .when(F.col("decimal_fields") > 0, "double")
+        .otherwise("bigint")
+    )
+    return counts.withColumn("inferred_type", inferred)
 
 
 def _as_schema(profile: DataFrame) -> StructType:

@@ -38,7 +38,8 @@ def start_history_lookup(
     def enrich(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
         table.append(_add_history(batch, history), {**marks, _SERVED_VERSION: totals.version})
 
-    return start_batches(requests.select(ID, TIME, *ENTITY_COLUMNS), table_path, enrich, every=every)
+    keyed = requests.select(ID, TIME, *ENTITY_COLUMNS)
+    return start_batches(keyed, table_path, enrich, every=every)
 
 
 def publish_scorer(
@@ -69,7 +70,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each raw request's conversion probability to a table. Unseen ids count as missing."""
     spark = requests.sparkSession
-    scorer = StoredOutput(spark, scorer_path, StoredTable(spark, table_path).marks.get(_SERVED_VERSION))
+    served = StoredTable(spark, table_path).marks.get(_SERVED_VERSION)
+    scorer = StoredOutput(spark, scorer_path, version=served)
     [folder] = scorer.folders()
     dictionaries = Snapshot(spark, f"{folder}/snapshot").dictionaries.read()
     history = HistoryTotals(spark, f"{folder}/totals").read()

@@ -92,8 +92,8 @@ def start_merging(
     """Keep a table equal to `combine` of all `arrivals` so far.
 
     `combine` must treat each value of `key` on its own, and accept its own output as input. The
-    table is split by `partition_by` and into `buckets` by a hash of `key`, and a batch rewrites only
-    the partitions that it touches. By default a new table gets a bucket per two cores.
+    table is split by `partition_by` and into `buckets` by a hash of `key`, and a batch rewrites
+    only the partitions that it touches. By default a new table gets a bucket per two cores.
     """
     cores = arrivals.sparkSession.sparkContext.defaultParallelism
     for_new_table = buckets or min(math.ceil(cores / 2), MAX_DEFAULT_BUCKETS)

@@ -91,5 +91,7 @@ def _ledger_lines(files: DataFrame, parsed: DataFrame) -> DataFrame:
         "labelled_rows": is_good & F.isnotnull(LABEL),
         "conversions": is_good & converted(),
     }
-    counts = parsed.groupBy(*FILE).agg(*(F.count_if(c).alias(name) for name, c in conditions.items()))
+    counts = parsed.groupBy(*FILE).agg(
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    )
     return lookup(files.select(*FILE), counts, FILE).fillna(0, list(conditions)).hint("rebalance")

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from clickodds.schema import CLICK_SCHEMA, DELIVERY_SCHEMA, UNLABELLED_SCHEMA
 from clickodds.sources.files import Folder
 from clickodds.sources.stored import StoredOutput
+from clickodds.sources.text import LINE_SCHEMA
 
 # Local midnight at the start of 31 January 2024, which is day 0.
 DAY_ZERO = 1706630400
@@ -161,8 +162,7 @@ def write_tables(folder: Path, train=(), test_a=(), test_b=(), late_rows=(), fil
         for (kind, name), texts in (files or {}).items()
         for number, text in enumerate(texts, start=1)
     ]
-    types = {"file_name": "string", "file_kind": "string", "line_no": "int64", "line_text": "string"}
-    pq.write_table(pa.Table.from_pylist(lines, pa.schema(types)), folder / "ad_text_lines.parquet")
+    write_parquet(folder / "ad_text_lines.parquet", lines, LINE_SCHEMA)
     return str(folder)
 
 

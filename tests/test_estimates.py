@@ -47,7 +47,8 @@ def test_id_counts_are_within_five_percent(spark, folder):
 def test_audiences_count_a_user_once_across_days(spark, folder):
     expected = exact(
         f"""SELECT name, id, days, count(*), count(DISTINCT user_id)
-            FROM {long_form(ENTITIES[1:])} JOIN (VALUES (2), (7)) w(days) ON 7 - day BETWEEN 1 AND days
+            FROM {long_form(ENTITIES[1:])}
+            JOIN (VALUES (2), (7)) w(days) ON 7 - day BETWEEN 1 AND days
             WHERE id IS NOT NULL GROUP BY ALL""",
         folder,
         key_length=3,

@@ -98,7 +98,7 @@ def test_equal_values_have_a_variance_of_exactly_zero(spark):
 
 
 def test_labels_of_the_target_day_affect_no_feature(log):
-    flipped = F.when(F.col("day") == 7, 1 - F.coalesce("is_trade", F.lit(0))).otherwise(log.is_trade)
+    flipped = F.when(F.col("day") == 7, 1 - F.zeroifnull("is_trade")).otherwise(log.is_trade)
     assert_same_rows(
         add_features(log.withColumn("is_trade", flipped)).drop("is_trade"),
         add_features(log).drop("is_trade"),
@@ -118,7 +118,8 @@ def features_by_looping(rows, spec):
             group = [other for other in clicks if all(other[key] == click[key] for key in keys)]
             today = [other for other in group if other["day"] == click["day"]]
             place = next(index for index, other in enumerate(today) if other is click)
-            found[f"{name}_by_context_timestamp_cumcount"], found[f"{name}count"] = place, len(today)
+            found[f"{name}_by_context_timestamp_cumcount"] = place
+            found[f"{name}count"] = len(today)
             if place > 0:
                 found[f"{name}_prevquery"] = click["second"] - today[place - 1]["second"]
             if place + 1 < len(today):

@@ -33,7 +33,8 @@ def test_codes_without_a_level_become_null(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai", "America/Los_Angeles"])
 def test_local_time_ignores_the_session_zone(spark, zone):
-    parts = F.struct(local_timestamp("x"), local_date("x"), day_number(local_day("x")), local_hour("x"))
+    day = day_number(local_day("x"))
+    parts = F.struct(local_timestamp("x"), local_date("x"), day, local_hour("x"))
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         found = evaluate(spark, parts, [1706716799, 1706716800, -28801], "long")
     assert [tuple(row) for row in found] == [
@@ -53,4 +54,4 @@ def test_a_time_without_a_date_does_not_stop_the_job(spark):
 
 def test_log_loss_is_finite_for_certain_but_wrong_predictions(spark):
     losses = evaluate(spark, log_loss(F.lit(True), F.col("x")), [0.8, 0.0, 1.0, None], "double")
-    assert losses == [pytest.approx(0.2231435513), pytest.approx(34.5387764), pytest.approx(0), None]
+    assert losses == pytest.approx([0.2231435513, 34.5387764, 0, None])

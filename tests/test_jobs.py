@@ -4,6 +4,7 @@ import pytest
 
 from clickodds.cli import main
 from clickodds.plans.snapshot import Snapshot
+from clickodds.queries import streams_sql
 from clickodds.queries.feature_table_sql import FEATURE_TABLE
 from clickodds.queries.lookback_sql import TOTALS_OF_THE_NEXT_DAY
 from clickodds.queries.modelling_sql import FALLBACK_SCORES
@@ -17,6 +18,7 @@ from tests.helpers import (
     assert_same_rows,
     click,
     messy_clicks,
+    run_sql,
     score_file_lines,
     stop_before_commit,
     write_text,
@@ -81,8 +83,24 @@ def test_fallback_scores(spark, tmp_path, logs, messy_tables):
     assert_matches_sql(read_score_file(spark, str(tmp_path)), FALLBACK_SCORES, messy_tables)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "sql"),
+    [
+        ("stream-counts", "ad_train", streams_sql.DAILY_COUNTS),
+        ("stream-sequences", "ad_train", streams_sql.BACKWARD_LOOKING_FEATURES),
+        ("stream-late-rows", "ad_late_rows", streams_sql.NEWEST_VERSIONS),
+    ],
+    ids=["counts", "sequences", "late-rows"],
+)
+def test_a_stream_catches_up_and_stops(spark, tmp_path, messy_tables, command, table, sql):
+    run(command, f"{messy_tables}/{table}.*", tmp_path, "--buckets", 2)
+    expected = run_sql(sql, messy_tables)
+    assert_same_rows(read_table(spark, str(tmp_path)).select(expected.column_names), expected)
+
+
 def test_daily_upkeep_of_totals(spark, tmp_path, logs, messy_tables):
     run("start-log", *logs, tmp_path / "log")
     for day in (7, 8):
         run("update-totals", tmp_path / "log", tmp_path / "totals", "--target-day", day)
-    assert_matches_sql(read_table(spark, f"{tmp_path}/totals"), TOTALS_OF_THE_NEXT_DAY, messy_tables)
+    totals = read_table(spark, f"{tmp_path}/totals")
+    assert_matches_sql(totals, TOTALS_OF_THE_NEXT_DAY, messy_tables)

@@ -17,6 +17,7 @@ from clickodds.model.boosting import (
 )
 from clickodds.model.holdout import Holdout
 from clickodds.model.matrix import input_array
+from clickodds.plans.scoring import validate_and_refit
 from clickodds.schema import SchemaError
 from clickodds.sources.literals import small_table
 from tests.helpers import assert_same_rows, auc_by_pairs, loss_by_rows
@@ -78,8 +79,8 @@ def test_the_loss_curve_follows_the_model_round_by_round(holdout, model):
     curve = model.loss_curve(holdout.validation.rows)
     assert len(curve) == SETTINGS.rounds
     for round_no in (1, 4, 6):
-        shorter = model.at_round(round_no).score(holdout.validation.rows)
-        assert curve[round_no - 1] == pytest.approx(loss_by_rows(outcomes_and_scores(shorter)), 1e-10)
+        pairs = outcomes_and_scores(model.at_round(round_no).score(holdout.validation.rows))
+        assert curve[round_no - 1] == pytest.approx(loss_by_rows(pairs), rel=1e-10)
     assert model.loss_curve(holdout.validation.rows.limit(0)) == []
 
 
@@ -96,7 +97,8 @@ def test_a_saved_model_finds_its_inputs_by_name(spark, tmp_path, holdout, model)
     loaded, rows = ConversionModel.load(spark, str(tmp_path)), holdout.validation.rows
     expected = model.at_round(2).score(rows)
 
-    assert_same_rows(loaded.score(rows.select(rows.columns[::-1])).select(expected.columns), expected)
+    reordered = rows.select(rows.columns[::-1])
+    assert_same_rows(loaded.score(reordered).select(expected.columns), expected)
     with pytest.raises(SchemaError, match="lacks model inputs: visits"):
         loaded.score(rows.drop("visits"))
 
@@ -128,9 +130,23 @@ def test_early_stopping_keeps_the_best_round_of_the_monitored_rows(spark, holdou
     assert evaluation.mean_log_loss(fit.model.score(contrary)) == pytest.approx(fit.losses[0])
 
 
+def test_a_fit_that_keeps_improving_is_grown_to_the_round_limit(holdout, model):
+    rows = holdout.validation.rows
+    fit = fit_with_early_stopping(holdout.train.rows, SETTINGS, monitored=rows, patience=1)
+    assert list(fit.losses) == pytest.approx(model.loss_curve(rows), rel=1e-12)
+
+
+def test_the_holdout_can_choose_the_rounds_of_the_final_model(spark, holdout):
+    contrary = small_table(spark, [(1, 7, 11, 0, None, 5, 0), (2, 7, 11, 9, 1, 5, 1)], COLUMNS)
+    settings = replace(SETTINGS, stop_on_holdout=True)
+    training = validate_and_refit(holdout.train.rows.union(contrary), settings)
+    assert training.final.losses[-1] < training.final.losses[0]
+    assert training.final.best_round == 1
+
+
 def test_balanced_classes_raise_the_scores(holdout):
     train = holdout.train
-    assert train.balancing_weight * train.conversions == pytest.approx(train.size - train.conversions)
+    assert train.balancing_weight == pytest.approx(train.size / train.conversions - 1)
     pairs = outcomes_and_scores(holdout.fit_and_score(SETTINGS, train.balancing_weight))
     assert 0.3 < sum(score for _, score in pairs) / len(pairs) < 0.5
 
@@ -202,6 +218,7 @@ def test_the_backtest_skips_days_that_cannot_be_tested(spark):
         *day_of(2, (0, 0), (0, 1), (11, None)),
         *day_of(3, (0, 0), (9, 1), (10, 0)),
     ]
-    [tested] = experiments.backtest(small_table(spark, rows, COLUMNS), range(1, 5), SETTINGS).collect()
+    features = small_table(spark, rows, COLUMNS)
+    [tested] = experiments.backtest(features, range(1, 5), SETTINGS).collect()
     assert tested[:4] == (3, 2, 1, 0) and tested.validation_auc is None
     assert tested.baseline_loss == pytest.approx(math.log(2))

@@ -114,7 +114,7 @@ def test_only_skewed_key_sets_count_as_heavy(spark):
 
 def test_a_hot_key_of_another_type_still_finds_its_match(spark):
     rows = clicks(spark, {"user_id": 7})
-    narrow_ids = spark.range(5003).select(F.col("id").cast("int").alias("user_id"), F.lit(1).alias("x"))
+    narrow_ids = spark.range(5003).selectExpr("int(id) AS user_id", "1 AS x")
     assert lookup_each(rows, {("user_id",): narrow_ids}).where(F.isnull("x")).isEmpty()
 
 

@@ -61,14 +61,14 @@ def test_appending_extends_the_codes_once(spark, tmp_path, snapshot, arrived):
     assert_same_rows(essentials(again), AFTER_APPEND)
 
 
-def test_an_append_that_stopped_after_the_dictionaries_can_be_rerun(spark, tmp_path, snapshot, arrived):
+def test_a_stopped_append_leaves_no_gap_in_the_codes(spark, tmp_path, snapshot, arrived):
     with stop_before_commit("/clicks"):
         snapshot.append(frame(spark, [click(9, user_id=99)]), "abandoned")
     reopened = Snapshot(spark, str(tmp_path))
     assert_same_rows(essentials(reopened.append(arrived, "tuesday")), AFTER_APPEND)
 
 
-def test_a_stopped_rebuild_leaves_clicks_and_dictionaries_matched(spark, tmp_path, snapshot, arrived):
+def test_a_stopped_rebuild_keeps_clicks_and_codes_matched(spark, tmp_path, snapshot, arrived):
     def raw_ids():
         current = Snapshot(spark, str(tmp_path))
         return decode_ids(current.read().select(*ID_COLUMNS), current.dictionaries.read())

@@ -76,7 +76,7 @@ def test_a_late_click_rewrites_one_bucket_of_a_table_that_keeps_its_layout(spark
     def run(name, rows, buckets):
         write_parquet(tmp_path / f"in/{name}.parquet", rows)
         arriving = read_parquet_stream(spark, f"{tmp_path}/in", CLICK_SCHEMA)
-        clicks.start_sequence_features(arriving, f"{tmp_path}/out", buckets=buckets).awaitTermination()
+        clicks.start_sequence_features(arriving, f"{tmp_path}/out", buckets).awaitTermination()
         return StoredTable(spark, f"{tmp_path}/out")
 
     before = run("first", [click(n, n % 2, second=9, user_id=n) for n in range(40)], buckets=4)
@@ -108,7 +108,8 @@ def test_prepared_clicks_are_appended_once(spark, tmp_path):
 
 
 def test_requests_keep_the_history_that_their_stream_started_with(spark, tmp_path):
-    totals, history = HistoryTotals(spark, f"{tmp_path}/totals"), with_day_numbers(frame(spark, CLICKS))
+    history = with_day_numbers(frame(spark, CLICKS))
+    totals = HistoryTotals(spark, f"{tmp_path}/totals")
     totals.replace(history, 7)
     start = partial(requests.start_history_lookup, totals_path=f"{tmp_path}/totals")
     move_on = partial(totals.advance, history, 8)
@@ -131,7 +132,8 @@ def test_a_score_depends_on_neither_batching_nor_a_newer_model(spark, tmp_path):
     republish = partial(publish, REQUESTS)
     scores = run_with_stops(spark, tmp_path, REQUESTS, UNLABELLED_SCHEMA, start, republish)
     assert_same_rows(scores, read_table(spark, f"{tmp_path}/expected"))
-    assert scores.count() == len(REQUESTS) and scores.select("predicted_score").distinct().count() > 3
+    assert scores.count() == len(REQUESTS)
+    assert scores.select("predicted_score").distinct().count() > 3
 
 
 def test_streamed_scores_are_near_the_conversion_rate(spark):

@@ -35,21 +35,21 @@ GOOD_LINES = {
     " \t1  2\t\t-3\r4 b \r": (1, 2, -3, 4.0, "b"),
     "007 -0 NULL NULL NULL": (7, 0, None, None, None),
     '1 2 2147483647 -1.5E+3 "x': (1, 2, 2**31 - 1, -1500.0, '"x'),
-    "-9223372036854775808 2 3 1e-999 #a b　": (-(2**63), 2, 3, 0.0, "#a b　"),
+    "-9223372036854775808 2 3 1e-999 #a\u00a0b\u3000": (-(2**63), 2, 3, 0.0, "#a\u00a0b\u3000"),
     "1 2 3 4 " + "long;" * 20_000: (1, 2, 3, 4.0, "long;" * 20_000),
 }
 BAD_LINES = {
     "1 2 3 4": "field_count",
     "1 2 3 4 a 1 2 3 4 b": "field_count",
-    "1　2 3 4 a": "field_count",
-    " ": "field_count",
+    "1\u30002 3 4 a": "field_count",
+    "\u00a0": "field_count",
     HEADER: "bad_value",
     "1 2 7.5 4 a": "bad_value",
     "1 2 +7 4 a": "bad_value",
     "1 2 2147483648 4 a": "bad_value",
     "9223372036854775808 2 3 4 a": "bad_value",
-    "1 2 １２ 4 a": "bad_value",
-    "1 2 3  4 a": "bad_value",
+    "1 2 \uff11\uff12 4 a": "bad_value",
+    "1 2 3\u2028 4 a": "bad_value",
     "1 2 null 4 a": "bad_value",
     "1 2 3 0,97 a": "bad_value",
     "1 2 3 .5 a": "bad_value",
@@ -121,7 +121,7 @@ def test_each_file_is_read_under_its_own_header(parse):
 
 
 def test_line_numbers_run_through_splits_parts_and_compressed_files(spark, tmp_path):
-    lines = [HEADER] + ["" if n % 7 == 0 else f"{n} 0 0 0 {'x' * (n % 90 + 1)}" for n in range(2, 400)]
+    lines = [HEADER] + [f"{n} 0 0 0 {'x' * (n % 90 + 1)}" if n % 7 else "" for n in range(2, 400)]
     write_text(tmp_path / "train/whole.txt", lines)
     for part in range(4):
         write_text(tmp_path / f"kind=train/name=in%3Aparts/{part}.txt", lines[part * 100 :][:100])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickodds.model.matrix import input_columns
 from clickodds.operators.days import number_days
 from clickodds.operators.key_totals import daily_counts, totals_from_daily_counts, window_totals
 from clickodds.operators.prepare import add_day_and_hour
@@ -66,6 +67,10 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path, log, clicks
     assert piecewise.table.version == version
 
 
+def test_the_bookkeeping_of_merges_never_becomes_a_model_input(log, clicks):
+    assert input_columns(log.read()) == input_columns(clicks)
+
+
 def test_a_stopped_merge_loses_nothing_and_rewrites_only_its_days(spark, tmp_path):
     log = TrainingLog(spark, str(tmp_path))
     before = log.replace(frame(spark, [click(1, day=1), click(1, day=2), click(2, day=3)]))
@@ -180,5 +185,9 @@ def test_the_exported_matrix_names_its_inputs_and_keeps_null_apart_from_unknown(
     assert StoredTable(spark, str(tmp_path)).marks["inputs"] == ["shop_score_service", "user_id"]
     assert_same_rows(
         stored.drop("context_timestamp"),
-        [(1, "train", 0.0, [-1, -999]), (2, "validation", 1.0, [-999, 1]), (3, "score", None, [1, 1])],
+        [
+            (1, "train", 0.0, [-1, -999]),
+            (2, "validation", 1.0, [-999, 1]),
+            (3, "score", None, [1, 1]),
+        ],
     )
