@@ -48,6 +48,8 @@ _ARGUMENTS = {
     "--every": {"help": 'keep running at this interval, such as "10 minutes"'},
 }
 
+_TRAINING = ("--rounds", "--stop-on-holdout")
+
 _COMMANDS: dict[Job, Sequence[str]] = {}
 
 
@@ -75,10 +77,11 @@ def _log_with_days(spark: SparkSession, args: Arguments) -> DataFrame:
     return number_days(add_day_and_hour(_raw_log(spark, args), args.utc_offset))
 
 
-@_command("source", "output", "--target-day", "--lookbacks", "--rounds", "--stop-on-holdout")
+@_command("source", "output", "--target-day", "--lookbacks", "--utc-offset", *_TRAINING)
 def run(spark: SparkSession, args: Arguments) -> None:
     """Everything from text logs to the score file. A restart reuses a finished snapshot."""
-    scoring.score_text(spark, args.source, args.output, _settings(args), _spec(args))
+    settings, spec = _settings(args), _spec(args)
+    scoring.score_text(spark, args.source, args.output, settings, spec, args.utc_offset)
 
 
 @_command("source", "output")
@@ -125,7 +128,7 @@ def export_matrix(spark: SparkSession, args: Arguments) -> None:
     exports.export_matrix(read_table(spark, args.features), args.output)
 
 
-@_command("features", "requests", "output", "--rounds", "--stop-on-holdout")
+@_command("features", "requests", "output", *_TRAINING)
 def train(spark: SparkSession, args: Arguments) -> None:
     """Validate, refit, save the model and write the score file."""
     scoring.train_and_score(spark, args.features, args.requests, args.output, _settings(args))
@@ -144,10 +147,11 @@ def fallback_scores(spark: SparkSession, args: Arguments) -> None:
     scoring.write_fallback_scores(log, asked, args.output, args.target_day)
 
 
-@_command("logs", "output", "--dates")
+@_command("logs", "output", "--dates", "--utc-offset")
 def count_daily(spark: SparkSession, args: Arguments) -> None:
     """Store clicks and conversions per key and date."""
-    history_store.write_daily_counts(_raw_log(spark, args), args.output, args.dates)
+    log = _raw_log(spark, args)
+    history_store.write_daily_counts(log, args.output, args.dates, utc_offset_hours=args.utc_offset)
 
 
 @_command("logs", "training_log", "--utc-offset")
@@ -169,11 +173,11 @@ def update_totals(spark: SparkSession, args: Arguments) -> None:
     totals.catch_up(TrainingLog(spark, args.training_log), args.target_day)
 
 
-@_command("logs", "scorer", "--target-day", "--rounds")
+@_command("logs", "scorer", "--target-day", "--utc-offset", "--rounds")
 def publish_scorer(spark: SparkSession, args: Arguments) -> None:
     """Save a model for streamed requests, with its dictionaries and totals."""
-    settings = BoostingSettings(rounds=args.rounds)
-    requests.publish_scorer(_raw_log(spark, args), args.scorer, settings, args.target_day)
+    log, settings = _raw_log(spark, args), BoostingSettings(rounds=args.rounds)
+    requests.publish_scorer(log, args.scorer, settings, args.target_day, args.utc_offset)
 
 
 @_command("source", "output", "--every")
@@ -182,26 +186,29 @@ def stream_text(spark: SparkSession, args: Arguments) -> None:
     start_text_ingest(spark, args.source, args.output, every=args.every).awaitTermination()
 
 
-@_command("source", "output", "--every")
+@_command("source", "output", "--every", "--utc-offset")
 def stream_prepare(spark: SparkSession, args: Arguments) -> None:
     """Append arriving clicks to a prepared table."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
-    clicks.start_preparing([arriving], args.output, args.every).awaitTermination()
+    clicks.start_preparing([arriving], args.output, args.every, args.utc_offset).awaitTermination()
 
 
-@_command("source", "output", "--buckets", "--every")
+@_command("source", "output", "--buckets", "--every", "--utc-offset")
 def stream_counts(spark: SparkSession, args: Arguments) -> None:
     """Keep daily clicks and conversions per user, item, shop and brand."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
-    clicks.start_daily_counts(arriving, args.output, args.buckets, args.every).awaitTermination()
+    clicks.start_daily_counts(
+        arriving, args.output, args.buckets, args.every, args.utc_offset
+    ).awaitTermination()
 
 
-@_command("source", "output", "--buckets", "--every")
+@_command("source", "output", "--buckets", "--every", "--utc-offset")
 def stream_sequences(spark: SparkSession, args: Arguments) -> None:
     """Keep each click's previous gap and position."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
-    job = clicks.start_sequence_features(arriving, args.output, args.buckets, args.every)
-    job.awaitTermination()
+    clicks.start_sequence_features(
+        arriving, args.output, args.buckets, args.every, args.utc_offset
+    ).awaitTermination()
 
 
 @_command("source", "output", "--buckets", "--every")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import key_columns, key_set_name
-from clickodds.functions.local_time import local_date
 from clickodds.functions.outcomes import converted
 from clickodds.operators.days import in_lookback
 from clickodds.operators.history import (
@@ -24,15 +23,15 @@ from clickodds.operators.history import (
 from clickodds.operators.joins import lookup_each
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
 from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, FeatureSpec
-from clickodds.schema import DAY, LOCAL_DATE, TIME, KeySet
+from clickodds.schema import DAY, LOCAL_DATE, KeySet
 
 CLICK_COUNT = f"{CLICKS}_count"
 CONVERSION_COUNT = f"{CONVERSIONS}_count"
 
 
 def daily_counts(log: DataFrame, key_sets: Sequence[KeySet] = HISTORY_KEYS) -> DataFrame:
-    """Clicks and conversions per key set, key and local date. Keys with a null are left out."""
-    carried = [local_date(TIME).alias(LOCAL_DATE), converted().alias("converted")]
+    """Clicks and conversions per key set, key and `local_date`. Keys with a null are left out."""
+    carried = [LOCAL_DATE, converted().alias("converted")]
     return (
         explode_key_sets(log, key_sets, carried)
         .groupBy(KEY_SET, *key_columns(key_sets), LOCAL_DATE)

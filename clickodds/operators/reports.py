@@ -11,7 +11,7 @@ from clickodds.functions.outcomes import converted
 from clickodds.operators.days import in_lookback
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets, key_is_complete
 from clickodds.operators.sequences import COUNTS, Measure, add_sequence_features
-from clickodds.presets import SEQUENCE_KEYS, STANDARD_FEATURES, FeatureSpec
+from clickodds.presets import SEQUENCE_KEYS, STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
 from clickodds.schema import DAY, HOUR, LABEL, LOCAL_DATE, TIME, USER, KeySet
 from clickodds.sources.literals import small_table
 
@@ -24,9 +24,12 @@ def _with_conversion_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("conversion_rate", F.try_divide("conversions", "labelled_rows"))
 
 
-def traffic_by_hour(log: DataFrame) -> DataFrame:
+def traffic_by_hour(log: DataFrame, utc_offset_hours: float = UTC_OFFSET_HOURS) -> DataFrame:
     """Clicks, labels, conversions and distinct users per local date and hour."""
-    hours = log.groupBy(local_date(TIME).alias(LOCAL_DATE), local_hour(TIME).alias(HOUR))
+    hours = log.groupBy(
+        local_date(TIME, utc_offset_hours).alias(LOCAL_DATE),
+        local_hour(TIME, utc_offset_hours).alias(HOUR),
+    )
     counts = hours.agg(
         F.count("*").alias("row_count"),
         *_outcome_counts(),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickodds.operators.days import before_day
 from clickodds.operators.key_sets import KEY_COLUMN, KEY_VALUE, explode_key_columns
-from clickodds.operators.prepare import add_local_date
 from clickodds.operators.reports import feature_values
 from clickodds.presets import LOOKBACK_DAYS
 from clickodds.schema import BRAND, DAY, ENTITY_COLUMNS, ID_COLUMNS, ITEM, LOCAL_DATE, SHOP, USER
@@ -25,10 +24,9 @@ MERGE_GROUPS = 512
 
 
 def estimate_id_growth(log: DataFrame, columns: Sequence[str] = ID_COLUMNS) -> DataFrame:
-    """Per local date and id column: filled rows, distinct ids that date and distinct ids so far."""
+    """Per `local_date` and id column: filled rows, and distinct ids on that date and so far."""
     daily = (
-        add_local_date(log)
-        .unpivot(LOCAL_DATE, list(columns), "column_name", "id")
+        log.unpivot(LOCAL_DATE, list(columns), "column_name", "id")
         .groupBy(LOCAL_DATE, "column_name")
         .agg(
             F.count("id").alias("filled_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickodds.concurrency import run_together
 from clickodds.operators.days import number_days
 from clickodds.operators.encoding import build_dictionaries, encode_ids
-from clickodds.operators.features import add_features
+from clickodds.operators.features import add_features, feature_columns
 from clickodds.operators.prepare import add_local_date, clean_clicks
 from clickodds.plans.snapshot import Snapshot
 from clickodds.presets import STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
@@ -73,6 +73,9 @@ def backfill(
     look-back windows cross month ends; the target days of `spec` play no part.
     """
     table = StoredTable(log.sparkSession, features_path, [LOCAL_DATE])
+    marks = {"features": feature_columns(spec), "utc_offset_hours": utc_offset_hours}
+    if table.exists and table.marks != marks:
+        raise ValueError(f"{features_path} was built with other features or another UTC offset")
     dated = add_local_date(log, utc_offset_hours).withColumn(_EPOCH_DAY, F.unix_date(LOCAL_DATE))
     in_log = dated.select(_EPOCH_DAY, F.col(LOCAL_DATE).cast("string")).dropna().distinct()
     unfinished = {(day, name) for day, name in in_log.collect() if not table.has_partition([name])}
@@ -85,5 +88,5 @@ def backfill(
     for dates in passes:
         of_pass = replace(spec, target_days=tuple(day for day, _ in dates))
         features = add_features(dated, of_pass, _EPOCH_DAY).drop(_EPOCH_DAY)
-        table.replace_partitions(features, [[name] for _, name in dates])
+        table.replace_partitions(features, [[name] for _, name in dates], marks)
     return table.read()

@@ -1,11 +1,11 @@
 """Stored history, kept current without counting the whole log again."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickodds.functions.local_time import local_date
 from clickodds.operators.days import number_days
 from clickodds.operators.key_sets import KEY_SET
 from clickodds.operators.key_totals import (
@@ -15,10 +15,11 @@ from clickodds.operators.key_totals import (
     daily_counts,
     window_totals,
 )
+from clickodds.operators.prepare import add_local_date
 from clickodds.operators.sketches import summarise_audiences
 from clickodds.plans.late_rows import TrainingLog
-from clickodds.presets import STANDARD_FEATURES, FeatureSpec
-from clickodds.schema import DAY, LOCAL_DATE, TIME
+from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
+from clickodds.schema import DAY, LOCAL_DATE, KeySet
 from clickodds.sources.stored import StoredTable
 
 
@@ -26,17 +27,18 @@ def write_daily_counts(
     log: DataFrame,
     path: str,
     dates: Collection[date] | None = None,
-    spec: FeatureSpec = STANDARD_FEATURES,
+    key_sets: Sequence[KeySet] = HISTORY_KEYS,
+    utc_offset_hours: float = UTC_OFFSET_HOURS,
 ) -> DataFrame:
     """Store counts per key and date, replacing those of `dates` (by default, all in `log`).
 
     Other stored dates stay. Returns the table as stored.
     """
+    dated, partitions = add_local_date(log, utc_offset_hours), None
+    if dates is not None:
+        dated, partitions = dated.where(F.col(LOCAL_DATE).isin(*dates)), [[day] for day in dates]
     table = StoredTable(log.sparkSession, path, [LOCAL_DATE])
-    if dates is None:
-        return table.replace_partitions(daily_counts(log, spec.history_keys))
-    chosen = log.where(local_date(TIME).isin(*dates))
-    return table.replace_partitions(daily_counts(chosen, spec.history_keys), [[d] for d in dates])
+    return table.replace_partitions(daily_counts(dated, key_sets), partitions)
 
 
 def write_audience_summaries(log: DataFrame, path: str) -> DataFrame:
@@ -50,24 +52,34 @@ class HistoryTotals:
     Logs given to it need a `day` column that counts days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: FeatureSpec = STANDARD_FEATURES):
-        self.table = StoredTable(spark, path, [KEY_SET])
-        self.spec = spec
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        self.table = StoredTable(spark, path, [KEY_SET], version)
 
     @property
     def target_day(self) -> int:
         return self.table.marks["target_day"]
 
+    @property
+    def spec(self) -> FeatureSpec:
+        """The keys and windows that were counted."""
+        marks = self.table.marks
+        key_sets = tuple(map(tuple, marks["history_keys"]))
+        return FeatureSpec((self.target_day,), tuple(marks["lookbacks"]), history_keys=key_sets)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def replace(self, log: DataFrame, target_day: int) -> DataFrame:
+    def replace(
+        self, log: DataFrame, target_day: int, spec: FeatureSpec = STANDARD_FEATURES
+    ) -> DataFrame:
         """Count the windows of `target_day` from scratch, and return the totals as stored."""
-        return self._count(log, target_day, log_version=None)
+        return self._count(log, target_day, spec, log_version=None)
 
-    def follow(self, log: TrainingLog, target_day: int) -> DataFrame:
+    def follow(
+        self, log: TrainingLog, target_day: int, spec: FeatureSpec = STANDARD_FEATURES
+    ) -> DataFrame:
         """Like `replace`, but from a stored log whose later merges `refresh` can catch up with."""
-        return self._count(number_days(log.read()), target_day, log.table.version)
+        return self._count(number_days(log.read()), target_day, spec, log.table.version)
 
     def advance(self, log: DataFrame, target_day: int) -> DataFrame:
         """Move on to `target_day`: add the days that enter a window, subtract those that leave.
@@ -107,6 +119,13 @@ class HistoryTotals:
         self.refresh(log)
         return self.advance(number_days(log.read()), target_day)
 
-    def _count(self, log: DataFrame, target_day: int, log_version: int | None) -> DataFrame:
-        marks = {"target_day": target_day, "log_version": log_version}
-        return self.table.replace(window_totals(log, target_day, self.spec), marks)
+    def _count(
+        self, log: DataFrame, target_day: int, spec: FeatureSpec, log_version: int | None
+    ) -> DataFrame:
+        marks = {
+            "target_day": target_day,
+            "lookbacks": spec.lookbacks,
+            "history_keys": spec.history_keys,
+            "log_version": log_version,
+        }
+        return self.table.replace(window_totals(log, target_day, spec), marks)

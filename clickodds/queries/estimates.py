@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickodds.model.boosting import STANDARD_SETTINGS
 from clickodds.model.matrix import input_columns
 from clickodds.operators import sketches
+from clickodds.operators.prepare import add_local_date
 from clickodds.plans.history_store import write_audience_summaries
 from clickodds.presets import TARGET_DAY
 from clickodds.queries.feature_table import labelled_features
@@ -14,7 +15,7 @@ from clickodds.sources.scratch import new_folder
 
 def approx_id_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and daily growth of the id dictionaries, estimated before they are built."""
-    return sketches.estimate_id_growth(read_log(spark, sf_dir))
+    return sketches.estimate_id_growth(add_local_date(read_log(spark, sf_dir)))
 
 
 def approx_history_nunique(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def refresh_history_after_late_rows(spark: SparkSession, sf_dir: str) -> DataFra
     """The keys whose stored weekly totals were changed by late clicks and corrected labels."""
     log = TrainingLog(spark, new_folder(spark, "training-log"))
     log.replace(read_input(spark, sf_dir, TRAIN))
-    totals = HistoryTotals(spark, new_folder(spark, "totals"), FeatureSpec(lookbacks=(WEEK,)))
-    totals.follow(log, TARGET_DAY)
+    totals = HistoryTotals(spark, new_folder(spark, "totals"))
+    totals.follow(log, TARGET_DAY, FeatureSpec(lookbacks=(WEEK,)))
     log.merge(read_input(spark, sf_dir, LATE_ROWS))
     return totals.refresh(log)

@@ -13,19 +13,22 @@ from clickodds.operators.key_totals import CLICK_COUNT, CONVERSION_COUNT
 from clickodds.operators.prepare import add_local_date, clean_clicks, drop_text_columns, stack_logs
 from clickodds.operators.sequences import BACKWARD_LOOKING, add_sequence_features
 from clickodds.operators.versions import newest_versions
-from clickodds.presets import SEQUENCE_KEYS
+from clickodds.presets import SEQUENCE_KEYS, UTC_OFFSET_HOURS
 from clickodds.schema import ENTITY_COLUMNS, ID, LOCAL_DATE, TIME, KeySet
 from clickodds.streaming.runtime import BUCKET, start, start_merging
 
 
 def start_preparing(
-    logs: Sequence[DataFrame], table_path: str, every: str | None = None
+    logs: Sequence[DataFrame],
+    table_path: str,
+    every: str | None = None,
+    utc_offset_hours: float = UTC_OFFSET_HOURS,
 ) -> StreamingQuery:
     """Append cleaned clicks to a Parquet table. Ids stay raw, since ranks need the whole log.
 
     Spark's file sink logs the files of each batch, so `spark.read.parquet` sees each row once.
     """
-    writer = clean_clicks(stack_logs(logs)).writeStream.format("parquet")
+    writer = clean_clicks(stack_logs(logs), utc_offset_hours).writeStream.format("parquet")
     return start(writer.option("path", table_path), table_path, every)
 
 
@@ -34,6 +37,7 @@ def start_daily_counts(
     table_path: str,
     buckets: int | None = None,
     every: str | None = None,
+    utc_offset_hours: float = UTC_OFFSET_HOURS,
     columns: Sequence[str] = ENTITY_COLUMNS,
 ) -> StreamingQuery:
     """Keep each key's clicks, conversions and last click time per local date."""
@@ -42,9 +46,8 @@ def start_daily_counts(
         CONVERSION_COUNT: converted().cast("int"),
         "last_timestamp": F.col(TIME),
     }
-    arrivals = explode_key_columns(
-        add_local_date(clicks).withColumns(of_one_click), columns, [LOCAL_DATE, *of_one_click]
-    )
+    counted = add_local_date(clicks, utc_offset_hours).withColumns(of_one_click)
+    arrivals = explode_key_columns(counted, columns, [LOCAL_DATE, *of_one_click])
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(KEY_COLUMN, KEY_VALUE, LOCAL_DATE, BUCKET).agg(
@@ -61,6 +64,7 @@ def start_sequence_features(
     table_path: str,
     buckets: int | None = None,
     every: str | None = None,
+    utc_offset_hours: float = UTC_OFFSET_HOURS,
     key_sets: Sequence[KeySet] = SEQUENCE_KEYS,
 ) -> StreamingQuery:
     """Keep each click's time since the previous one and its position within its local date.
@@ -70,7 +74,7 @@ def start_sequence_features(
     lead, *other_leads = by_leading_column(key_sets)
     if other_leads:
         raise ValueError("the key sets must start with the same column, to share its buckets")
-    arrivals = add_local_date(clicks.select(ID, TIME, *key_columns(key_sets)))
+    arrivals = add_local_date(clicks.select(ID, TIME, *key_columns(key_sets)), utc_offset_hours)
 
     def sequence(rows: DataFrame) -> DataFrame:
         return add_sequence_features(rows, key_sets, BACKWARD_LOOKING, within=[LOCAL_DATE])

@@ -4,21 +4,24 @@ A stream stays with the version of its inputs that its first batch used, so an a
 on when the job was restarted. To serve a newer version, start a stream into a new table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickodds.functions.keys import key_columns
 from clickodds.model.boosting import STANDARD_SETTINGS, BoostingSettings, ConversionModel
 from clickodds.model.matrix import split_by_label
 from clickodds.operators.days import number_days, on_day
 from clickodds.operators.encoding import RAW_ID, encode_ids
 from clickodds.operators.joins import thin_out
 from clickodds.operators.key_totals import attach_totals
-from clickodds.operators.prepare import clean_clicks, drop_text_columns
+from clickodds.operators.prepare import clean_clicks
 from clickodds.plans.history_store import HistoryTotals
 from clickodds.plans.snapshot import Snapshot
-from clickodds.presets import TARGET_DAY
-from clickodds.schema import ENTITY_COLUMNS, ID, ID_COLUMNS, SCORE, TIME, USER
+from clickodds.presets import TARGET_DAY, UTC_OFFSET_HOURS
+from clickodds.schema import ID, ID_COLUMNS, SCORE, TIME, USER
 from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import Marks, StoredOutput, StoredTable
 from clickodds.streaming.runtime import start_batches
@@ -32,13 +35,13 @@ def start_history_lookup(
     """Append each request, with the history features from stored `HistoryTotals`, to a table."""
     spark = requests.sparkSession
     served = StoredTable(spark, table_path).marks.get(_SERVED_VERSION)
-    totals = StoredTable(spark, totals_path, version=served)
-    history = totals.read()
+    totals = HistoryTotals(spark, totals_path, version=served)
+    add_history = _history_adder(totals)
 
     def enrich(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
-        table.append(_add_history(batch, history), {**marks, _SERVED_VERSION: totals.version})
+        table.append(add_history(batch), {**marks, _SERVED_VERSION: totals.table.version})
 
-    keyed = requests.select(ID, TIME, *ENTITY_COLUMNS)
+    keyed = requests.select(ID, TIME, *key_columns(totals.spec.history_keys))
     return start_batches(keyed, table_path, enrich, every=every)
 
 
@@ -47,6 +50,7 @@ def publish_scorer(
     scorer_path: str,
     settings: BoostingSettings = STANDARD_SETTINGS,
     target_day: int = TARGET_DAY,
+    utc_offset_hours: float = UTC_OFFSET_HOURS,
 ) -> None:
     """Save dictionaries, history totals and a model from a raw log, as one version.
 
@@ -56,7 +60,7 @@ def publish_scorer(
     spark = log.sparkSession
 
     def write(folder: str) -> None:
-        clicks = number_days(Snapshot(spark, f"{folder}/snapshot").replace([log]))
+        clicks = number_days(Snapshot(spark, f"{folder}/snapshot").replace([log], utc_offset_hours))
         totals = HistoryTotals(spark, f"{folder}/totals").replace(clicks, target_day)
         labelled, _ = split_by_label(on_day(clicks, target_day))
         model = ConversionModel.fit(checkpoint(attach_totals(labelled, totals)), settings)
@@ -73,19 +77,27 @@ def start_scoring(
     served = StoredTable(spark, table_path).marks.get(_SERVED_VERSION)
     scorer = StoredOutput(spark, scorer_path, version=served)
     [folder] = scorer.folders()
-    dictionaries = Snapshot(spark, f"{folder}/snapshot").dictionaries.read()
-    history = HistoryTotals(spark, f"{folder}/totals").read()
+    snapshot = Snapshot(spark, f"{folder}/snapshot")
+    dictionaries = snapshot.dictionaries.read()
+    add_history = _history_adder(HistoryTotals(spark, f"{folder}/totals"))
     model = ConversionModel.load(spark, f"{folder}/model")
 
     def score(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
         entries = thin_out(dictionaries, RAW_ID, batch.select(F.explode(F.array(*ID_COLUMNS))))
-        prepared = checkpoint(encode_ids(clean_clicks(batch), entries))
-        scores = model.score(_add_history(prepared, history)).select(ID, TIME, SCORE)
-        table.append(scores, {**marks, _SERVED_VERSION: scorer.version})
+        scores = model.score(add_history(checkpoint(encode_ids(batch, entries))))
+        table.append(scores.select(ID, TIME, SCORE), {**marks, _SERVED_VERSION: scorer.version})
+
+    cleaned = clean_clicks(requests, snapshot.utc_offset_hours)
+    return start_batches(cleaned, table_path, score, every=every)
+
 
-    return start_batches(drop_text_columns(requests), table_path, score, every=every)
+def _history_adder(totals: HistoryTotals) -> Callable[[DataFrame], DataFrame]:
+    """A function that appends the history features to a batch."""
+    table, spec = totals.read(), totals.spec
 
+    def add_history(batch: DataFrame) -> DataFrame:
+        # Nearly all totals belong to some user, and a batch needs those of only a few users.
+        needed = thin_out(table, USER, batch.select(USER)) if USER in table.columns else table
+        return attach_totals(batch, needed, spec)
 
-def _add_history(batch: DataFrame, totals: DataFrame) -> DataFrame:
-    """Nearly all totals belong to some user, and a batch needs those of only a few users."""
-    return attach_totals(batch, thin_out(totals, USER, batch.select(USER)))
+    return add_history

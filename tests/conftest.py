@@ -3,7 +3,14 @@ import pytest
 from clickodds.operators.skew import MIN_HEAVY_ROWS_SETTING
 from clickodds.schema import CLICK_SCHEMA, UNLABELLED_SCHEMA
 from clickodds.session import local_session
-from tests.helpers import as_deliveries, as_lines, messy_clicks, session_settings, write_tables
+from tests.helpers import (
+    as_deliveries,
+    as_lines,
+    data_folder,
+    messy_clicks,
+    session_settings,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +49,11 @@ def messy_tables(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="session")
+def sample_tables() -> str:
+    return data_folder("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -5,9 +5,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from clickodds.operators.sketches import estimate_hot_keys
-from clickodds.queries import estimates
-from clickodds.queries.feature_table_sql import FEATURE_TABLE, MODEL_INPUTS
-from clickodds.queries.inputs_sql import ENTITIES, IDS, LOG, listed
+from clickodds.queries import estimates, estimates_sql
+from clickodds.queries.feature_table_sql import MODEL_INPUTS
 from tests.helpers import data_folder, frame, run_sql
 
 
@@ -21,21 +20,8 @@ def exact(sql, folder, key_length):
     return {row[:key_length]: row[key_length:] for row in rows}
 
 
-def long_form(columns):
-    return f"(FROM {LOG} UNPIVOT INCLUDE NULLS (id FOR name IN ({listed(columns)})))"
-
-
 def test_id_counts_are_within_five_percent(spark, folder):
-    expected = exact(
-        f"""SELECT local_date, name, count(id), count(DISTINCT id),
-                   sum(count(DISTINCT id) FILTER (local_date = first_seen))
-                       OVER (PARTITION BY name ORDER BY local_date)::BIGINT
-            FROM (SELECT *, min(local_date) OVER (PARTITION BY name, id) AS first_seen
-                  FROM {long_form(IDS)})
-            GROUP BY local_date, name""",
-        folder,
-        key_length=2,
-    )
+    expected = exact(estimates_sql.EXACT_ID_GROWTH, folder, key_length=2)
     found = {row[:2]: row[2:] for row in estimates.approx_id_cardinality(spark, folder).collect()}
     assert found.keys() == expected.keys()
     for key, (filled, *distinct) in expected.items():
@@ -45,14 +31,7 @@ def test_id_counts_are_within_five_percent(spark, folder):
 
 
 def test_audiences_count_a_user_once_across_days(spark, folder):
-    expected = exact(
-        f"""SELECT name, id, days, count(*), count(DISTINCT user_id)
-            FROM {long_form(ENTITIES[1:])}
-            JOIN (VALUES (2), (7)) w(days) ON 7 - day BETWEEN 1 AND days
-            WHERE id IS NOT NULL GROUP BY ALL""",
-        folder,
-        key_length=3,
-    )
+    expected = exact(estimates_sql.EXACT_AUDIENCES, folder, key_length=3)
     found = {row[:3]: row[3:] for row in estimates.approx_history_nunique(spark, folder).collect()}
     assert found.keys() == expected.keys()
     for key, (clicks, users) in expected.items():
@@ -60,7 +39,7 @@ def test_audiences_count_a_user_once_across_days(spark, folder):
 
 
 def test_bin_edges_have_nearly_the_right_rank(spark, folder):
-    labelled = run_sql(f"FROM ({FEATURE_TABLE}) WHERE is_trade IS NOT NULL", folder)
+    labelled = run_sql(estimates_sql.LABELLED_FEATURE_ROWS, folder)
     values = {name: sorted(labelled[name].drop_null().to_pylist()) for name in MODEL_INPUTS}
     edges = estimates.approx_feature_bins(spark, folder).collect()
     assert sorted(row[:2] for row in edges) == sorted(
@@ -74,16 +53,16 @@ def test_bin_edges_have_nearly_the_right_rank(spark, folder):
 
 
 def test_every_hot_key_is_found_and_no_rare_one(spark, folder):
-    counts = exact(f"SELECT name, id, count(*) FROM {long_form(ENTITIES)} GROUP BY ALL", folder, 2)
-    total = sum(count for (count,) in counts.values()) // len(ENTITIES)
+    counts = exact(estimates_sql.EXACT_KEY_FREQUENCIES, folder, key_length=2)
     found = {row[:2]: row[2:] for row in estimates.approx_hot_keys(spark, folder).collect()}
 
     def at_least(share):
-        return {key for key, (n,) in counts.items() if key[1] is not None and n >= share * total}
+        return {key for key, (total, rows) in counts.items() if rows >= share * total}
 
     assert at_least(0.01) <= found.keys() <= at_least(0.005)
     for key, reported in found.items():
-        assert reported == (total, pytest.approx(counts[key][0], abs=0.002 * total))
+        total, rows = counts[key]
+        assert reported == (total, pytest.approx(rows, abs=0.002 * total))
 
 
 def test_a_share_below_the_sketchs_error_is_refused(spark):

@@ -1,7 +1,10 @@
 """Every query with an exact result, against the SQL that states that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from clickodds.operators.skew import MIN_HEAVY_ROWS_SETTING
 from clickodds.queries import (
     checks,
     checks_sql,
@@ -20,7 +23,7 @@ from clickodds.queries import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql, data_folder
+from tests.helpers import assert_matches_sql, session_settings
 
 SQL_OF_QUERY = {
     checks.text_line_quarantine: checks_sql.QUARANTINED_LINES,
@@ -91,20 +94,23 @@ SQL_OF_QUERY = {
     steps.align_scores: steps_sql.REQUESTS_WITH_SHOP_RATES,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_on_the_sample_tables(spark, query):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), SQL_OF_QUERY[query], folder)
+@pytest.fixture(scope="module", params=["sample_tables", "messy_tables", "empty_tables"])
+def comparisons(request, spark):
+    """Start the selected comparisons side by side. In the messy tables, hot keys are split."""
+    folder = request.getfixturevalue(request.param)
+    settings = {MIN_HEAVY_ROWS_SETTING: 2} if request.param == "messy_tables" else {}
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, folder), SQL_OF_QUERY[query], folder)
 
-@each_query
-def test_on_messy_rows_with_hot_keys_split(spark, query, messy_tables, split_hot_keys):
-    assert_matches_sql(query(spark, messy_tables), SQL_OF_QUERY[query], messy_tables)
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, query, empty_tables):
-    assert_matches_sql(query(spark, empty_tables), SQL_OF_QUERY[query], empty_tables)
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickodds.model.matrix import input_columns
 from clickodds.operators.days import number_days
 from clickodds.operators.key_totals import daily_counts, totals_from_daily_counts, window_totals
-from clickodds.operators.prepare import add_day_and_hour
+from clickodds.operators.prepare import add_day_and_hour, add_local_date
 from clickodds.plans.exports import export_in_time_order, export_matrix
 from clickodds.plans.features import backfill
 from clickodds.plans.history_store import HistoryTotals, write_daily_counts
@@ -123,14 +123,14 @@ def test_totals_do_not_follow_a_log_that_was_started_afresh(spark, tmp_path, log
 
 
 def test_daily_counts_give_any_window_without_the_log(clicks, numbered):
-    from_counts = totals_from_daily_counts(daily_counts(clicks), date(2024, 2, 7))
+    from_counts = totals_from_daily_counts(daily_counts(add_local_date(clicks)), date(2024, 2, 7))
     assert_same_rows(from_counts, window_totals(numbered, 7))
 
 
 def test_rerunning_a_date_replaces_its_daily_counts(spark, tmp_path):
     def run(days, dates=None):
         log = frame(spark, [click(n, day) for n, day in enumerate(days)])
-        stored = write_daily_counts(log, str(tmp_path), dates, USER_FEATURES)
+        stored = write_daily_counts(log, str(tmp_path), dates, USER_FEATURES.history_keys)
         return stored.select(F.dayofmonth("local_date"), "query_count")
 
     run([1, 2, 3])
@@ -161,6 +161,13 @@ def test_backfill_crosses_month_ends_and_redoes_only_what_it_is_asked_to(spark,
     assert_same_rows(run([29, 29, 30], redo=[march]), [(leap_day, None), (march, 2)])
 
 
+def test_a_backfill_is_not_continued_with_other_features(spark, tmp_path):
+    log = frame(spark, [click(1)])
+    backfill(log, str(tmp_path), USER_FEATURES)
+    with pytest.raises(ValueError, match="other features or another UTC offset"):
+        backfill(log, str(tmp_path))
+
+
 def test_exported_files_hold_whole_clicks_in_time_order(spark, tmp_path, clicks):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         stored = export_in_time_order(clicks, str(tmp_path))
