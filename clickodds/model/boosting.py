@@ -27,12 +27,14 @@ from clickodds.sources.files import Folder
 from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredOutput
 
+# Rounds without improvement before a fit stops, and how much longer each attempt is than the last.
 PATIENCE = 50
 ROUNDS_GROWTH = 4
 
-# Every tree level is one task per partition: small partitions waste time, large ones memory.
+# At every tree level each partition ships its histograms, so there should be just enough of them
+# to occupy the cores, as long as each still fits in an executor's cache.
 MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 250_000
+MAX_PARTITION_ROWS = 2_000_000
 
 _INPUTS = "_inputs"
 _OUTCOME = "_outcome"

@@ -96,7 +96,8 @@ def add_sequence_features(
             result = checkpoint(result) if passes_done else result
             result = _slice(result, heavy[group], families[group], cut_by)
         result = result.repartition(*group, *([_SLICE] if sliced else []))
-        for keys in families[group]:
+        # The longest keys have the most carry rows, which are dropped once they have been used.
+        for keys in sorted(families[group], key=len, reverse=True):
             result = _add_measures(result, keys, within, order, measures, sliced)
     return result.select(*rows.columns, *sequence_columns(key_sets, measures))
 
