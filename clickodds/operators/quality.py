@@ -5,10 +5,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import DoubleType, IntegralType, NumericType, StructType
 
 from clickodds.functions.levels import decode_level
-from clickodds.operators.joins import broadcast_if_small
+from clickodds.operators.joins import thin_out
 from clickodds.operators.prepare import stack_logs
 from clickodds.schema import ID, LEVEL_COLUMNS, UNKNOWN
 from clickodds.sources.literals import small_table
@@ -60,12 +60,13 @@ def _value_frequencies(table_name: str, table: DataFrame) -> DataFrame:
 def find_repeated_ids(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Click ids with several rows: ``<log>_rows`` per log, and how many distinct ``versions``.
 
-    Ids are counted on their own first, so that whole rows are compared only where it matters.
+    Rows are compared by a SHA-256 digest, so the long list columns are never shuffled. Ids are
+    counted first; if few of them repeat, only their rows need a digest.
     """
     log = stack_logs([rows.withColumn("_log", F.lit(name)) for name, rows in logs.items()])
     repeated = checkpoint(log.groupBy(ID).count().where(F.col("count") > 1).select(ID))
-    suspects = log.join(broadcast_if_small(repeated), ID, "left_semi")
-    versions = suspects.groupBy(*(name for name in log.columns if name != "_log")).agg(
+    suspects = thin_out(log, ID, repeated)
+    versions = suspects.groupBy(ID, _digest(log.drop("_log").schema)).agg(
         *(F.count_if(F.col("_log") == name).alias(f"{name}_rows") for name in logs)
     )
     return versions.groupBy(ID).agg(
@@ -74,6 +75,15 @@ def find_repeated_ids(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _digest(schema: StructType) -> Column:
+    """A digest of a whole row. Adding zero turns -0.0 into 0.0, which it equals."""
+    values = [
+        (F.col(f.name) + 0.0).alias(f.name) if isinstance(f.dataType, DoubleType) else f.name
+        for f in schema
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def find_request_problems(requests: DataFrame, scorable: DataFrame) -> DataFrame:
     """Requested ids that would get no score, or more than one line, in the score file."""
     tagged = requests.select(ID, F.lit(True).alias("requested")).unionByName(

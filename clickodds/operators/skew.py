@@ -20,7 +20,8 @@ DEFAULT_MIN_HEAVY_ROWS = 25_000
 
 # Rows are counted per hash bucket rather than per key. That bounds what each task shuffles and what
 # is collected, however many keys there are. A light key in a heavy bucket is merely split as well.
-HASH_BUCKETS = 65_536
+BUCKETS_PER_PARTITION = 256
+MAX_BUCKETS = 65_536
 
 # Pieces are hashed to partitions, so they must be small enough for a few to land together.
 PIECES_PER_PARTITION = 16
@@ -35,18 +36,19 @@ class HeavyKeys:
     """The heavy hash buckets of a key set, each with the number of pieces to split it into."""
 
     keys: KeySet
+    bucket_count: int
     pieces_by_bucket: Mapping[int, int]
 
     @property
     def contains(self) -> Column:
         """True for a row whose key is heavy; never null."""
-        return hash_bucket(self.keys, HASH_BUCKETS).isin(*self.pieces_by_bucket)
+        return hash_bucket(self.keys, self.bucket_count).isin(*self.pieces_by_bucket)
 
     @property
     def pieces(self) -> Column:
         """The number of pieces for a row's key, which is 1 unless it is heavy."""
         entries = ", ".join(f"{bucket}, {count}" for bucket, count in self.pieces_by_bucket.items())
-        of_bucket = F.expr(f"map({entries})")[hash_bucket(self.keys, HASH_BUCKETS)]
+        of_bucket = F.expr(f"map({entries})")[hash_bucket(self.keys, self.bucket_count)]
         return F.when(self.contains, of_bucket).otherwise(1)
 
 
@@ -78,7 +80,9 @@ def find_heavy_keys(
     key_sets = list(dict.fromkeys(key_sets))
     if not key_sets or at_most_rows <= min_rows:
         return {}
-    buckets = F.array(*(hash_bucket(keys, HASH_BUCKETS) for keys in key_sets))
+    partitions = shuffle_partitions(spark)
+    bucket_count = min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS)
+    buckets = F.array(*(hash_bucket(keys, bucket_count) for keys in key_sets))
     large_bucket = F.when(F.col("count") > min_rows, F.struct("count", "bucket"))
     profiles = (
         rows.select(F.posexplode(buckets).alias("index", "bucket"))
@@ -90,11 +94,11 @@ def find_heavy_keys(
     )
     heavy = {}
     for index, total, large in profiles:
-        mean_partition, mean_bucket = total / shuffle_partitions(spark), total / HASH_BUCKETS
+        mean_partition, mean_bucket = total / partitions, total / bucket_count
         # The last term keeps an even spread of keys from counting as heavy on a very wide shuffle.
         limit = max(min_rows, mean_partition / 2, 4 * mean_bucket)
         piece = max(mean_partition / PIECES_PER_PARTITION, mean_bucket)
         pieces = {b: math.ceil(n / piece) for n, b in sorted(large, reverse=True) if n > limit}
         if pieces:
-            heavy[key_sets[index]] = HeavyKeys(key_sets[index], pieces)
+            heavy[key_sets[index]] = HeavyKeys(key_sets[index], bucket_count, pieces)
     return heavy

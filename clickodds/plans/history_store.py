@@ -32,18 +32,21 @@ def write_daily_counts(
 ) -> DataFrame:
     """Store counts per key and date, replacing those of `dates` (by default, all in `log`).
 
-    Other stored dates stay. Returns the table as stored.
+    `log` must hold every click of those dates. Other stored dates stay. Returns the stored table.
     """
     dated, partitions = add_local_date(log, utc_offset_hours), None
     if dates is not None:
         dated, partitions = dated.where(F.col(LOCAL_DATE).isin(*dates)), [[day] for day in dates]
     table = StoredTable(log.sparkSession, path, [LOCAL_DATE])
-    return table.replace_partitions(daily_counts(dated, key_sets), partitions)
+    table.replace_partitions(daily_counts(dated, key_sets), partitions)
+    return table.read()
 
 
 def write_audience_summaries(log: DataFrame, path: str) -> DataFrame:
     """Store a user sketch per key and day, replacing the days in `log`; return the table."""
-    return StoredTable(log.sparkSession, path, [DAY]).replace_partitions(summarise_audiences(log))
+    table = StoredTable(log.sparkSession, path, [DAY])
+    table.replace_partitions(summarise_audiences(log))
+    return table.read()
 
 
 class HistoryTotals:

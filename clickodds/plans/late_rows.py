@@ -44,10 +44,10 @@ class TrainingLog:
 
         outdated = stored.join(changed_ids, ID, "left_semi")
         days = self.table.partitions_of(outdated.unionByName(changes))
-        if not days:
-            return stored
-        kept = self.table.read(days).join(changed_ids, ID, "left_anti")
-        return self.table.replace_partitions(kept.unionByName(changes), days)
+        if days:
+            kept = self.table.read(days).join(changed_ids, ID, "left_anti")
+            self.table.replace_partitions(kept.unionByName(changes), days)
+        return self.read()
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows that merges have removed from the log since `version`, and those they added."""

@@ -20,6 +20,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine the JVM both plans and runs, so it needs room for much generated code.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and its sizing come from `settings` or from spark-submit."""
@@ -34,10 +40,7 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
-            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-        ),
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",

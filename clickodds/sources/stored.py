@@ -69,7 +69,7 @@ class StoredOutput:
         return self.folders()[0]
 
     def superseded(self) -> list[str]:
-        """Folders of earlier or unfinished writes that the current content does not use."""
+        """Folders that the current content does not use, those of a running write included."""
         live = set(self._manifest["folders"])
         above_live = {str(parent) for name in live for parent in PurePosixPath(name).parents}
         unused, pending = [], self._root.names("data")
@@ -138,26 +138,26 @@ class StoredTable(StoredOutput):
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, with no rows, before its first write."""
         if not self.exists:
-            self._publish([], schema, {})
+            self._commit_table([], schema, {})
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make `rows` the whole table, forgetting earlier marks. Returns the table as stored."""
-        return self._publish(self._write(rows), rows.schema, marks or {})
+        self._commit_table(self._write(rows), rows.schema, marks or {})
+        return self.read()
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add `rows`. Returns the whole table as stored."""
-        return self.replace_partitions(rows, [], marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add `rows`, at a cost that does not depend on how many are stored."""
+        self.replace_partitions(rows, [], marks)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partitions: Iterable[Partition] | None = None,
         marks: Marks | None = None,
-    ) -> DataFrame:
+    ) -> None:
         """Drop `partitions` (by default, those that `rows` fall into) and add `rows`, in one step.
 
-        Columns that only the old or only the new rows have are null in the others. Returns the
-        whole table as stored.
+        Columns that only the old or only the new rows have are null in the others.
         """
         known = self.schema if self.exists else StructType()
         check_columns(rows, known, optional=known.names)
@@ -166,7 +166,7 @@ class StoredTable(StoredOutput):
         outdated = written if partitions is None else self._folders_of(partitions)
         dropped = set(map(_partition_path, outdated))
         kept = [name for name in self._manifest["folders"] if _partition_path(name) not in dropped]
-        return self._publish(kept + written, schema, {**self.marks, **(marks or {})})
+        self._commit_table(kept + written, schema, {**self.marks, **(marks or {})})
 
     def compact(self) -> DataFrame:
         """Rewrite the many small files that appends leave behind into few large ones."""
@@ -180,14 +180,13 @@ class StoredTable(StoredOutput):
             written = [name for parent in written for name in self._partition_folders(parent)]
         return written
 
-    def _publish(self, folders: list[str], schema: StructType, marks: Marks) -> DataFrame:
+    def _commit_table(self, folders: list[str], schema: StructType, marks: Marks) -> None:
         self._commit(
             folders=folders,
             marks=dict(marks),
             partition_by=self.partition_by,
             schema=schema.jsonValue(),
         )
-        return self.read()
 
     def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = {

@@ -57,8 +57,8 @@ def test_only_the_named_partitions_are_replaced_and_may_end_up_empty(table, rows
 def test_by_default_the_partitions_of_the_new_rows_are_replaced(table, rows):
     table.append(rows((TUESDAY, 4)))
     assert_same_rows(table.read([[TUESDAY]]), [(TUESDAY, 2), (TUESDAY, 4)])
-    stored = table.replace_partitions(rows((TUESDAY, 5)))
-    assert_same_rows(stored, [(MONDAY, 1), (TUESDAY, 5), (None, 3)])
+    table.replace_partitions(rows((TUESDAY, 5)))
+    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 5), (None, 3)])
 
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
@@ -79,14 +79,15 @@ def test_a_second_writer_is_refused(table, rows):
 
 
 def test_appends_may_add_columns_but_not_change_types(table, rows):
-    wider = table.append(rows((MONDAY, 4)).withColumn("note", F.lit("new")))
-    assert_same_rows(wider.where(F.col("date") == MONDAY), [(MONDAY, 1, None), (MONDAY, 4, "new")])
+    table.append(rows((MONDAY, 4)).withColumn("note", F.lit("new")))
+    assert_same_rows(table.read([[MONDAY]]), [(MONDAY, 1, None), (MONDAY, 4, "new")])
     with pytest.raises(SchemaError, match="n is string"):
         table.append(rows((MONDAY, 5)).withColumn("n", F.lit("five")))
 
 
 def test_compaction_keeps_rows_and_marks(table, rows):
-    before = table.append(rows((MONDAY, 4)))
+    table.append(rows((MONDAY, 4)))
+    before = table.read()
     assert_same_rows(table.compact(), before)
     assert (len(table.folders()), table.marks) == (3, {"step": 1})
 
