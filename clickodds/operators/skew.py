@@ -64,7 +64,9 @@ def add_stable_serial(rows: DataFrame, name: str) -> DataFrame:
     """
     scalars = scalar_columns(rows)
     nested = [F.col(column).cast("string") for column in rows.columns if column not in scalars]
-    in_fixed_order = rows.sortWithinPartitions(*scalars, *nested)
+    # The hash skips nulls, so it is also told where they are.
+    nulls = F.array(*map(F.isnull, rows.columns))
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*scalars, *nested, nulls))
     return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
 
 
