@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickodds.operators.history import add_history_counts
-from clickodds.operators.joins import broadcast_if_small, lookup, lookup_each, thin_out
+from clickodds.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    lookup,
+    lookup_each,
+    thin_out,
+)
 from clickodds.operators.ordering import with_position
 from clickodds.operators.sequences import add_sequence_features
 from clickodds.operators.skew import add_stable_serial, find_heavy_keys
@@ -144,6 +150,11 @@ def test_a_table_is_thinned_out_without_a_shuffle(spark, large_tables):
     assert_same_rows(thinned, [(None,), (0,), (1,)])
 
 
+def test_a_table_is_left_whole_when_too_many_values_are_needed(spark):
+    table = spark.range(10).toDF("key")
+    assert thin_out(table, "key", spark.range(MAX_BROADCAST_ROWS + 1)) is table
+
+
 def test_all_sequence_features_share_one_shuffle_of_a_narrow_scan(spark):
     plan = executed_plan(time_to_next_event(spark, data_folder("sf0.001")))
     assert plan.count("Exchange ") == 1

@@ -86,6 +86,26 @@ def test_a_late_click_rewrites_one_bucket_of_a_table_that_keeps_its_layout(spark
     assert_same_rows(corrected, [(99, None), (3, 7)])
 
 
+def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    arriving = read_parquet_stream(spark, f"{tmp_path}/in", DELIVERY_SCHEMA)
+    job = clicks.start_upserting(arriving, f"{tmp_path}/out", every="100 milliseconds")
+    try:
+        for number, row in enumerate(as_deliveries([click(1), click(1, is_trade=1)])):
+            write_parquet(tmp_path / "unfinished.parquet", [row], DELIVERY_SCHEMA)
+            (tmp_path / "unfinished.parquet").rename(tmp_path / f"in/{number}.parquet")
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_same_rows(read_table(spark, f"{tmp_path}/out").select("is_trade", "versions"), [(1, 2)])
+
+
+def test_batches_too_large_to_broadcast_give_the_same_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickodds.streaming.runtime.MAX_BROADCAST_ROWS", 0)
+    counts = run_with_stops(spark, tmp_path, CLICKS, CLICK_SCHEMA, clicks.start_daily_counts)
+    assert_matches_sql(counts, streams_sql.DAILY_COUNTS, write_tables(tmp_path, train=CLICKS))
+
+
 def test_a_table_without_its_checkpoint_is_not_fed_again(spark, tmp_path):
     write_parquet(tmp_path / "in/0.parquet", CLICKS)
     StoredTable(spark, f"{tmp_path}/out").replace(spark.range(1), {"stream_batch": 0})
