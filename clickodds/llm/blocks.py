@@ -3,7 +3,7 @@
 Lists of lists are held flat, with `offsets` that give each list's start and, last, the total.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,8 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterable[pa.RecordBatch]
 
 
 class Words(NamedTuple):
@@ -22,12 +28,32 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with about `BLOCK_BYTES` in their `text` column. A longer text stays whole."""
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python one block at a time, which bounds the memory on both sides."""
+    spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, **arguments
+) -> DataFrame:
+    """``mapInArrow`` of ``function(batches, **arguments)``, in little memory."""
+
+    def run(batches: Batches) -> Batches:
+        # Arrow's own allocator holds on to what it has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
+        return function(batches, **arguments)
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def text_blocks(batches: Batches, column: str = "text") -> Batches:
+    """Slices with about `BLOCK_BYTES` in their `column`. A longer text stays whole."""
     for batch in batches:
         if len(batch):
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            cuts = np.flatnonzero(run_starts(np.cumsum(sizes) // BLOCK_BYTES))
+            offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
+            count = round(offsets[-1] / BLOCK_BYTES)
+            cuts = np.flatnonzero(run_starts(offsets[:-1] * count // (offsets[-1] + 1)))
             for start, end in pairwise([*cuts, len(batch)]):
                 yield batch.slice(start, end - start)
 
@@ -93,15 +119,22 @@ def split_words(texts: pa.Array) -> Words:
     return Words(values.filter(real), offsets_of(real)[lists.offsets.to_numpy()])
 
 
-def cut_words(texts: pa.Array, cut_before: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Cut texts before the bytes that `cut_before` marks. No byte is lost."""
+def cut_words(texts: pa.Array, cut_before: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Words:
+    """Cut texts without losing a byte. `cut_before` gets the bytes and a mask of the texts' starts,
+    to which it adds its own cuts."""
     data, offsets = text_bytes(texts)
-    cuts = np.append(cut_before(data), True)
+    cuts = np.zeros(len(data) + 1, bool)
     cuts[offsets] = True
+    cuts[:-1] = cut_before(data, cuts[:-1])
     bounds = np.flatnonzero(cuts)
     return Words(as_strings(data, bounds, pa.string()), np.searchsorted(bounds, offsets))
 
 
+def look_up_pairs(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[previous byte, byte]`` for every byte, with the last one before the first."""
+    return table.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
+
+
 def hash_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word, a number that only equal words of this array share, and a 64-bit hash."""
     encoded = words.dictionary_encode()
@@ -117,3 +150,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress small numbers. Their bytes are regrouped by position, so the high zeros vanish."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.frombuffer(planes.reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)

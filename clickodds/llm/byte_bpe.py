@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickodds.llm.blocks import as_lists, cut_words, flat, offsets_of
+from clickodds.llm.blocks import as_lists, cut_words, flat, look_up_pairs, offsets_of
 from clickodds.llm.corpus import WHITE_SPACE
 
 # The words met first are mostly the common ones, so the cache simply stops growing at this size.
@@ -65,9 +65,8 @@ class ByteBpe:
         ids, offsets = flat(self._ids_of(encoded.dictionary).take(encoded.indices))
         return ids.astype("<u4", copy=False), offsets[words.offsets]
 
-    def _cut_before(self, data: np.ndarray) -> np.ndarray:
-        cuts = np.zeros(len(data), bool)
-        cuts[1:] = self._ends_word.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    def _cut_before(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        cuts = starts | look_up_pairs(data, self._ends_word)
         cuts[:-1] |= (data[:-1] == ord(" ")) & ~self._may_be_space[data[1:]]
         return cuts
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
 
+IDENTITY_FIELD = "identity struct<doc_id: long, text_hash: long>"
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -7,13 +7,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.llm.exact_dedup import exact_duplicates
+from clickodds.llm.jaccard_join import near_duplicate_groups
 from clickodds.llm.packing import pack_documents
+from clickodds.llm.piece_model import read_piece_model
+from clickodds.llm.pii import replace_personal_data
+from clickodds.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from clickodds.llm.secret_scan import KINDS, scan_secrets
+from clickodds.llm.sentence_pieces import decode, encode_documents
+from clickodds.llm.substring_dedup import remove_repeated_passages
+from clickodds.llm.top_k import quantize, top_k
 from clickodds.llm.url_filter import filter_urls, rule_table
 from clickodds.llm.url_rules import ALLOW, BLOCK, PATTERN, SITE, UNWANTED_RULES, site_rule
 from clickodds.queries.inputs import table_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+# Spark hides settings with "secret" in their name from its logs. The default is public, so anyone
+# could test guesses against its surrogates: set your own for real data.
+SURROGATE_KEY_SETTING = "spark.clickodds.surrogateSecret"
+TRIAL_KEY = "for trying things out"
 
 SITE_RULES = (
     site_rule(ALLOW, "com/"),
@@ -35,6 +48,22 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    model = read_piece_model(tokenizer_file(PIECE_MODEL_FILE))
+    docs = read_table(spark, sf_dir, "documents").fillna("", "text")
+    round_trip = F.xxhash64(decode("ids", model)) == F.col("text_hash")
+    return encode_documents(docs, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", round_trip.alias("round_trip")
+    )
+
+
+def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 5 highest integer inner products, among all vectors, of every 50th by id."""
+    vectors = quantize(read_table(spark, sf_dir, "embeddings"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of those equal to it but for white space."""
     return exact_duplicates(read_table(spark, sf_dir, "documents")).drop("text_hash")
@@ -74,6 +103,37 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier ones."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data, and their spans."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
+    replaced = replace_personal_data(read_table(spark, sf_dir, "documents"), key)
+    return replaced.withColumn("n_replaced", F.size("spans").cast("long"))
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that never saw the labels of a third of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.85 or more on 4-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=4, threshold=0.85)
+
+
 def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as sequences of up to 2048 tokens, with a checksum for each piece's ids."""
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_BPE_FILE))
