@@ -72,8 +72,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     added_bytes = np.bincount(spaced, minlength=len(surfaces)) * model.adds_space
 
     def decode_one(numbers: np.ndarray) -> str:
-        data, _ = blocks.text_bytes(surfaces.take(numbers))
-        return data[added_bytes[numbers[:1]].sum() :].tobytes().decode(errors="replace")
+        data, bounds = blocks.text_bytes(surfaces.take(numbers))
+        opening = numbers[: np.searchsorted(bounds, 1)]
+        return data[added_bytes[opening].sum() :].tobytes().decode(errors="replace")
 
     @F.arrow_udf("string")
     def decode_batch(lists: pa.Array) -> pa.Array:
