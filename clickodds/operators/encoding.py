@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickodds.operators.joins import lookup, lookup_each
+from clickodds.operators.joins import Lookup, lookup, lookup_each
 from clickodds.operators.ordering import with_position
 from clickodds.schema import BRAND, ID_COLUMNS, UNKNOWN
 
@@ -50,9 +50,10 @@ def encode_ids(
     dictionaries: DataFrame,
     columns: Sequence[str] = ID_COLUMNS,
     keep_unknown: Collection[str] = KEEP_UNKNOWN,
+    join: Lookup = lookup_each,
 ) -> DataFrame:
     """Replace ids by their codes. Null ids stay null, and ids without an entry become null."""
-    return _translate(rows, dictionaries, columns, keep_unknown, RAW_ID, CODE)
+    return _translate(rows, dictionaries, columns, keep_unknown, RAW_ID, CODE, join)
 
 
 def decode_ids(
@@ -95,6 +96,7 @@ def _translate(
     keep_unknown: Collection[str],
     source: str,
     target: str,
+    join: Lookup = lookup_each,
 ) -> DataFrame:
     tables, replacements = {}, {}
     for name in columns:
@@ -104,4 +106,4 @@ def _translate(
         if name in keep_unknown:
             value = F.when(F.col(name) == UNKNOWN, UNKNOWN).otherwise(value)
         replacements[name] = value
-    return lookup_each(rows, tables).withColumns(replacements).select(*rows.columns)
+    return join(rows, tables).withColumns(replacements).select(*rows.columns)

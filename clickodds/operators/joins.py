@@ -1,16 +1,25 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import all_present
-from clickodds.operators.skew import COPIES, HeavyKeys, add_stable_serial, find_heavy_keys
+from clickodds.operators.skew import (
+    COPIES,
+    HeavyKeys,
+    add_stable_serial,
+    find_heavy_keys,
+    shuffle_partitions,
+)
 from clickodds.schema import ID, SCORE, KeySet
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS_SETTING = "spark.clickodds.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+Lookup = Callable[[DataFrame, Mapping[KeySet, DataFrame]], DataFrame]
 
 _SALT = "_salt"
 _SERIAL = "_salt_serial"
@@ -64,26 +73,58 @@ def lookup_each(
     return rows.drop(_SALT, _SERIAL)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of narrow rows and mark it for broadcast if it has at most `max_rows`.
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """How many narrow rows may be broadcast. The limit picks a join strategy, never a result."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
+def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
+    """Count a table and mark it for broadcast if it is within `max_broadcast_rows`.
 
     Deciding up front spares the other side its shuffle, which adaptive execution may already have
-    started by the time it learns the size. `table` should be cheap to read twice.
+    started by the time it learns the size. `table` should be cheap to read twice. Each of its rows
+    counts as `row_weight` narrow ones.
     """
-    return F.broadcast(table) if table.count() <= max_rows else table
+    is_small = table.count() * row_weight <= max_broadcast_rows(table.sparkSession)
+    return F.broadcast(table) if is_small else table
 
 
-def thin_out(table: DataFrame, column: str, needed: DataFrame) -> DataFrame:
-    """Drop rows whose `column` is neither null nor among the values in the one-column `needed`.
+def with_keys(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The `rows` that agree with some row of `keys` in all its columns. Null matches null.
 
-    This lets a small batch look things up in a huge table by scanning it instead of shuffling it.
-    If too many values are needed for a broadcast, the table is returned as it is.
+    A few keys are broadcast, so that even a huge table is only scanned; many go through a salted
+    join. Unless an upper bound is given as `key_count`, they are counted first.
     """
-    if needed.count() > MAX_BROADCAST_ROWS:
-        return table
-    null_row = table.sparkSession.range(1).select(F.lit(None))
-    values = F.broadcast(needed.union(null_row).toDF("_needed"))
-    return table.join(values, F.equal_null(column, "_needed"), "left_semi")
+    return _filter_by_keys(rows, keys, key_count, wanted=True)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return _filter_by_keys(rows, keys, key_count, wanted=False)
+
+
+def _filter_by_keys(
+    rows: DataFrame, keys: DataFrame, key_count: int | None, wanted: bool
+) -> DataFrame:
+    names = tuple(keys.columns)
+    if key_count is None:
+        keys = keys.distinct()
+        key_count = keys.count()
+    if key_count <= max_broadcast_rows(rows.sparkSession):
+        listed = F.broadcast(keys.toDF(*(f"_listed_{name}" for name in names)))
+        agree = [F.equal_null(name, f"_listed_{name}") for name in names]
+        return rows.join(listed, agree, "left_semi" if wanted else "left_anti")
+    listed = keys.distinct().withColumn("_listed", F.lit(True))
+    marked = lookup_each(rows, {names: listed}, match_nulls=True)
+    return marked.where(F.isnotnull("_listed") == wanted).drop("_listed")
+
+
+def lookup_batch(batch: DataFrame, tables: Mapping[KeySet, DataFrame]) -> DataFrame:
+    """`lookup_each` in tables far larger than `batch`, each first cut down to the batch's keys."""
+    size = batch.count()
+    bound = size if size <= max_broadcast_rows(batch.sparkSession) else None
+    needed = {keys: with_keys(table, batch.select(*keys), bound) for keys, table in tables.items()}
+    return lookup_each(batch, needed)
 
 
 def combine_blocks(blocks: Sequence[DataFrame], row_key: Sequence[str]) -> DataFrame:
@@ -97,6 +138,24 @@ def combine_blocks(blocks: Sequence[DataFrame], row_key: Sequence[str]) -> DataF
     return reduce(lambda left, right: left.join(right, list(row_key), "full"), blocks)
 
 
-def align_scores(requests: DataFrame, scores: DataFrame) -> DataFrame:
-    """Pair each request with every score of its click id, or with null if there is none."""
-    return requests.join(scores.select(ID, SCORE), ID, "left").select(*requests.columns, SCORE)
+def align_scores(requests: DataFrame, scores: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Pair each request with every score of its click id, or with null if there is none.
+
+    An id's work is its requests times its scores, which the size of the inputs does not show. The
+    requests of such an id are salted, and its scores, with their `carried` columns, copied.
+    """
+    scores = scores.select(ID, *carried, SCORE)
+    sides = requests.select(ID, F.lit(True).alias("asks")).union(scores.select(ID, F.lit(False)))
+    lines = F.count_if("asks") * F.greatest(F.count_if(~F.col("asks")), F.lit(1))
+    heavy = find_heavy_keys(sides.groupBy(ID).agg(lines.alias("lines")), [COPIES], weight="lines")
+    if heavy:
+        pieces, partitions = heavy[COPIES].pieces, shuffle_partitions(requests.sparkSession)
+        salted = add_stable_serial(requests, _SERIAL).withColumn(
+            _SALT, F.pmod(F.hash(_SERIAL), pieces)
+        )
+        copies = scores.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        # A fixed number of partitions keeps adaptive execution from merging the small inputs again.
+        paired = salted.repartition(partitions, ID, _SALT).join(copies, [ID, _SALT], "left")
+    else:
+        paired = requests.join(scores, ID, "left")
+    return paired.select(*requests.columns, *carried, SCORE)

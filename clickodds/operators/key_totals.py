@@ -20,10 +20,11 @@ from clickodds.operators.history import (
     history_column,
     history_columns,
 )
-from clickodds.operators.joins import lookup_each
+from clickodds.operators.joins import Lookup, lookup_each, with_keys
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
 from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, LOCAL_DATE, KeySet
+from clickodds.sources.scratch import checkpoint
 
 CLICK_COUNT = f"{CLICKS}_count"
 CONVERSION_COUNT = f"{CONVERSIONS}_count"
@@ -50,7 +51,7 @@ def totals_from_daily_counts(
         for tally in TALLIES
     ]
     recent = daily.where(age.between(1, max(spec.lookbacks)))
-    return _sum_per_key(recent.select(*_identity(spec), *amounts), spec)
+    return _sum_per_key(recent.select(*total_key(spec), *amounts), spec)
 
 
 def window_totals(
@@ -85,34 +86,48 @@ def correct_totals(
     target_day: int,
     spec: FeatureSpec = STANDARD_FEATURES,
 ) -> DataFrame:
-    """The totals after `removed` clicks left the log and `added` clicks joined it."""
+    """The keys whose totals change when `removed` clicks leave the log and `added` clicks join it.
+
+    Each has its new totals and, as ``old_query_N`` and ``old_conver_N``, those it had. The changes
+    are summed first, so only the totals of these keys are fetched.
+    """
     signed = removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
     weights = {days: F.col("sign") * one for days, one in _membership(target_day, spec).items()}
     clicks = signed.where(in_lookback(target_day, max(spec.lookbacks)))
-    return _sum_per_key(totals.unionByName(_contributions(clicks, weights, spec)), spec)
+    key, amounts = total_key(spec), [f"{t}_{days}" for days in spec.lookbacks for t in TALLIES]
+    changes = checkpoint(
+        _contributions(clicks, weights, spec)
+        .groupBy(key)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .where(" OR ".join(f"{name} != 0" for name in amounts))
+    )
+    old = with_keys(totals, changes.select(key), changes.count())
+    remembered = old.withColumns({f"old_{name}": F.col(name) for name in amounts})
+    return (
+        remembered.unionByName(changes, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*_sums(spec), *(F.max(f"old_{name}").alias(f"old_{name}") for name in amounts))
+    )
 
 
-def changed_totals(
-    old: DataFrame, new: DataFrame, days: int, spec: FeatureSpec = STANDARD_FEATURES
+def changes_in_window(
+    corrections: DataFrame, days: int, spec: FeatureSpec = STANDARD_FEATURES
 ) -> DataFrame:
-    """The keys whose counts over one window differ between two totals tables, with both counts."""
-    sides = [
-        table.select(*_identity(spec), *(F.col(f"{t}_{days}").alias(f"{age}_{t}") for t in TALLIES))
-        for age, table in (("old", old), ("new", new))
-    ]
-    counts = [f"{age}_{tally}" for age in ("old", "new") for tally in TALLIES]
-    paired = (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy(*_identity(spec))
-        .agg(*(F.max(name).alias(name) for name in counts))
+    """Of `correct_totals`, the keys whose counts over one window differ, with both counts."""
+    counts = corrections.select(
+        *total_key(spec),
+        *(F.col(f"old_{tally}_{days}").alias(f"old_{tally}") for tally in TALLIES),
+        *(F.col(f"{tally}_{days}").alias(f"new_{tally}") for tally in TALLIES),
     )
     same_clicks, same_conversions = (F.equal_null(f"old_{t}", f"new_{t}") for t in TALLIES)
-    return paired.where(~(same_clicks & same_conversions))
+    return counts.where(~(same_clicks & same_conversions))
 
 
 def attach_totals(
-    rows: DataFrame, totals: DataFrame, spec: FeatureSpec = STANDARD_FEATURES
+    rows: DataFrame,
+    totals: DataFrame,
+    spec: FeatureSpec = STANDARD_FEATURES,
+    join: Lookup = lookup_each,
 ) -> DataFrame:
     """Append the history features to any clicks, whatever their day, from a totals table."""
     tables = {}
@@ -124,13 +139,19 @@ def attach_totals(
         }
         of_key_set = totals.where(F.col(KEY_SET) == key_set_name(keys))
         tables[keys] = of_key_set.select(*keys, *names).withColumnsRenamed(names)
-    return lookup_each(rows, tables).select(*rows.columns, *history_columns(spec))
+    return join(rows, tables).select(*rows.columns, *history_columns(spec))
 
 
-def _identity(spec: FeatureSpec) -> list[str]:
+def total_key(spec: FeatureSpec) -> list[str]:
+    """The columns that identify a row of totals."""
     return [KEY_SET, *key_columns(spec.history_keys)]
 
 
+def has_no_clicks(spec: FeatureSpec) -> Column:
+    """True for a key with no click left in any window, which a totals table does not list."""
+    return F.isnull(f"{CLICKS}_{max(spec.lookbacks)}")
+
+
 def _membership(target_day: int, spec: FeatureSpec) -> dict[int, Column]:
     """Per window length: 1 for a click inside the target day's window, otherwise 0."""
     return {days: in_lookback(target_day, days).cast("long") for days in spec.lookbacks}
@@ -147,12 +168,14 @@ def _contributions(
     return explode_key_sets(clicks, spec.history_keys, amounts)
 
 
-def _sum_per_key(contributions: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add up contributions. Empty windows become null, and keys with no clicks left vanish."""
-    sums = [
+def _sums(spec: FeatureSpec) -> list[Column]:
+    """Aggregates that add up contributions. An empty window becomes null."""
+    return [
         F.when(F.sum(f"{CLICKS}_{days}") > 0, F.sum(f"{tally}_{days}")).alias(f"{tally}_{days}")
         for days in spec.lookbacks
         for tally in TALLIES
     ]
-    totals = contributions.groupBy(*_identity(spec)).agg(*sums)
-    return totals.where(F.isnotnull(f"{CLICKS}_{max(spec.lookbacks)}"))
+
+
+def _sum_per_key(contributions: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return contributions.groupBy(total_key(spec)).agg(*_sums(spec)).where(~has_no_clicks(spec))

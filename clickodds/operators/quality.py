@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, NumericType, StructType
 
 from clickodds.functions.levels import decode_level
-from clickodds.operators.joins import thin_out
+from clickodds.operators.joins import with_keys
 from clickodds.operators.prepare import stack_logs
 from clickodds.schema import ID, LEVEL_COLUMNS, UNKNOWN
 from clickodds.sources.literals import small_table
@@ -65,8 +65,9 @@ def find_repeated_ids(logs: Mapping[str, DataFrame]) -> DataFrame:
     """
     log = stack_logs([rows.withColumn("_log", F.lit(name)) for name, rows in logs.items()])
     repeated = checkpoint(log.groupBy(ID).count().where(F.col("count") > 1).select(ID))
-    suspects = thin_out(log, ID, repeated)
-    versions = suspects.groupBy(ID, _digest(log.drop("_log").schema)).agg(
+    digests = log.select(ID, "_log", _digest(log.drop("_log").schema).alias("digest"))
+    suspects = with_keys(digests, repeated, repeated.count())
+    versions = suspects.groupBy(ID, "digest").agg(
         *(F.count_if(F.col("_log") == name).alias(f"{name}_rows") for name in logs)
     )
     return versions.groupBy(ID).agg(

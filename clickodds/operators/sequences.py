@@ -19,6 +19,7 @@ from clickodds.functions.keys import (
     key_columns,
     key_set_name,
 )
+from clickodds.operators.joins import lookup_each
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
 from clickodds.operators.skew import (
     COPIES,
@@ -102,6 +103,25 @@ def add_sequence_features(
     return result.select(*rows.columns, *sequence_columns(key_sets, measures))
 
 
+def continue_sequences(
+    rows: DataFrame, earlier: DataFrame, key_sets: Sequence[KeySet], within: Sequence[str] = ()
+) -> DataFrame:
+    """Append the backward-looking measures to `rows`, which follow `earlier` in every group.
+
+    The earlier clicks are only counted per key, not sorted again.
+    """
+    tables, corrected = {}, {}
+    for keys in key_sets:
+        gap, position = (measure.column(keys) for measure in BACKWARD_LOOKING)
+        tables[*keys, *within] = earlier.groupBy(*keys, *within).agg(
+            F.max(TIME).alias(f"_{gap}"), F.count("*").alias(f"_{position}")
+        )
+        corrected[gap] = F.coalesce(gap, F.col(TIME) - F.col(f"_{gap}"))
+        corrected[position] = F.col(position) + F.zeroifnull(f"_{position}")
+    alone = checkpoint(add_sequence_features(rows, key_sets, BACKWARD_LOOKING, within))
+    return lookup_each(alone, tables).withColumns(corrected).select(alone.columns)
+
+
 def _slice(
     rows: DataFrame, heavy: HeavyKeys, key_sets: Sequence[KeySet], order: list[str]
 ) -> DataFrame:

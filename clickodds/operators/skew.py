@@ -71,25 +71,25 @@ def add_stable_serial(rows: DataFrame, name: str) -> DataFrame:
 
 
 def find_heavy_keys(
-    rows: DataFrame, key_sets: Sequence[KeySet], at_most_rows: float = math.inf
+    rows: DataFrame, key_sets: Sequence[KeySet], weight: str | None = None
 ) -> dict[KeySet, HeavyKeys]:
     """The key sets in which some key, null included, fills half of an average shuffle partition.
 
-    Costs one pass over the key columns, unless the caller knows that `at_most_rows` are too few.
+    Costs one pass over the key columns. A row counts once, or as often as its `weight` column says.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
     key_sets = list(dict.fromkeys(key_sets))
-    if not key_sets or at_most_rows <= min_rows:
+    if not key_sets:
         return {}
     partitions = shuffle_partitions(spark)
     bucket_count = min(BUCKETS_PER_PARTITION * partitions, MAX_BUCKETS)
     buckets = F.array(*(hash_bucket(keys, bucket_count) for keys in key_sets))
     large_bucket = F.when(F.col("count") > min_rows, F.struct("count", "bucket"))
     profiles = (
-        rows.select(F.posexplode(buckets).alias("index", "bucket"))
+        rows.select(F.posexplode(buckets).alias("index", "bucket"), *filter(None, [weight]))
         .groupBy("index", "bucket")
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .groupBy("index")
         .agg(F.sum("count"), F.collect_list(large_bucket))
         .collect()

@@ -10,9 +10,11 @@ from clickodds.operators.days import number_days
 from clickodds.operators.key_sets import KEY_SET
 from clickodds.operators.key_totals import (
     advance_totals,
-    changed_totals,
+    changes_in_window,
     correct_totals,
     daily_counts,
+    has_no_clicks,
+    total_key,
     window_totals,
 )
 from clickodds.operators.prepare import add_local_date
@@ -20,6 +22,7 @@ from clickodds.operators.sketches import summarise_audiences
 from clickodds.plans.late_rows import TrainingLog
 from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
 from clickodds.schema import DAY, LOCAL_DATE, KeySet
+from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredTable
 
 
@@ -101,19 +104,19 @@ class HistoryTotals:
     def refresh(self, log: TrainingLog) -> DataFrame:
         """Apply whatever was merged into the followed log since the last refresh.
 
-        Returns the keys whose counts over the longest window changed, with old and new counts.
+        Only the totals that change are written. Returns the keys whose counts over the longest
+        window changed, with old and new counts.
         """
-        old = new = self.read()
-        counted_version = self.table.marks["log_version"]
+        counted_version, spec = self.table.marks["log_version"], self.spec
         if counted_version is None:
             raise ValueError("these totals do not follow a stored log")
+        removed, added = map(number_days, log.changes_since(counted_version))
+        corrections = checkpoint(correct_totals(self.read(), removed, added, self.target_day, spec))
         if counted_version != log.table.version:
-            removed, added = map(number_days, log.changes_since(counted_version))
-            new = self.table.replace(
-                correct_totals(old, removed, added, self.target_day, self.spec),
-                {**self.table.marks, "log_version": log.table.version},
-            )
-        return changed_totals(old, new, max(self.spec.lookbacks), self.spec)
+            marks = {"log_version": log.table.version}
+            totals = corrections.select(self.table.schema.names)
+            self.table.upsert(totals, total_key(spec), marks, removes=has_no_clicks(spec))
+        return changes_in_window(corrections, max(spec.lookbacks), spec)
 
     def catch_up(self, log: TrainingLog, target_day: int) -> DataFrame:
         """The daily routine: take in the log's merges and advance. A first call counts afresh."""

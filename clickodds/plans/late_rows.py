@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.functions.local_time import local_day
-from clickodds.operators.joins import broadcast_if_small
+from clickodds.operators.joins import with_keys
 from clickodds.operators.prepare import drop_text_columns, stack_logs
 from clickodds.operators.versions import newest_versions, not_yet_applied
 from clickodds.presets import UTC_OFFSET_HOURS
@@ -33,20 +33,15 @@ class TrainingLog:
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Let each id's newest delivery replace all its rows, and return the log as stored.
 
-        Only the days that gain or lose a row are rewritten, all in one step. Rows remember their
-        delivery, so deliveries may come twice, in pieces or in any order.
+        Only the new versions are written, all in one step. Rows remember their delivery, so
+        deliveries may come twice, in pieces or in any order.
         """
         stored = self.read()
         day = local_day(TIME, self.table.marks["utc_offset_hours"])
         newest = newest_versions(deliveries.withColumn(DAY, day).select(*stored.columns))
         changes = checkpoint(not_yet_applied(newest, stored))
-        changed_ids = broadcast_if_small(changes.select(ID))
-
-        outdated = stored.join(changed_ids, ID, "left_semi")
-        days = self.table.partitions_of(outdated.unionByName(changes))
-        if days:
-            kept = self.table.read(days).join(changed_ids, ID, "left_anti")
-            self.table.replace_partitions(kept.unionByName(changes), days)
+        if not changes.isEmpty():
+            self.table.upsert(changes, [ID])
         return self.read()
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
@@ -55,4 +50,4 @@ class TrainingLog:
             raise ValueError(f"{self.table.path} was started afresh after version {version}")
         before = StoredTable(self.table.spark, self.table.path, version=version).read()
         added = checkpoint(not_yet_applied(self.read().where(F.isnotnull(DELIVERY_ID)), before))
-        return before.join(broadcast_if_small(added.select(ID)), ID, "left_semi"), added
+        return with_keys(before, added.select(ID)), added

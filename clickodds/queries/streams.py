@@ -20,12 +20,11 @@ from clickodds.schema import ENTITY_COLUMNS
 from clickodds.sources.scratch import new_folder
 from clickodds.sources.stored import StoredTable
 from clickodds.streaming import clicks, requests
-from clickodds.streaming.runtime import BUCKET
 
 
 def _caught_up(spark: SparkSession, job: StreamingQuery, table_path: str) -> DataFrame:
     job.awaitTermination()
-    return StoredTable(spark, table_path).read().drop(BUCKET)
+    return StoredTable(spark, table_path).read()
 
 
 def stream_prepare_log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,17 +10,21 @@ lists the folders that make up the output::
 A manifest also carries *marks*: facts such as the last stream batch applied, which become visible
 together with the data and let a job recognise work that it has already done. Nothing is ever
 deleted; `superseded` lists what a retention policy may remove. One job writes an output at a time.
+
+An upsert writes only its own rows, as a folder of *changes* that reads apply with an anti-join.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickodds.operators.joins import with_keys, without_keys
 from clickodds.schema import check_columns
 from clickodds.sources.files import Folder
 from clickodds.sources.literals import small_table
@@ -30,7 +34,17 @@ Marks = Mapping[str, Any]
 # One value per partition column: an integer, a date, either of them as text, or None.
 Partition = Sequence[Any]
 
+# This mark names a neighbouring output, and the mark there that says which version it reads.
+PINNED_BY = "pinned_by"
+
+# Changes are folded into the table once they reach this share of its rows, and into one folder
+# once they have this many. Either way the cost is spread over the upserts that led to it.
+MAX_CHANGED_SHARE = 0.5
+MAX_CHANGE_FOLDERS = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSION = "_version"
+_REMOVES = "_removes"
 
 
 class StoredOutput:
@@ -40,8 +54,7 @@ class StoredOutput:
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
-        manifests = [name for name in self._root.names("manifests") if name.endswith(".json")]
-        self._latest = int(manifests[-1].removesuffix(".json")) if manifests else 0
+        self._latest = _latest_version(self._root)
         self.version = self._latest if version is None else version
         self._manifest = {"folders": [], "marks": {}}
         if self.version:
@@ -59,7 +72,7 @@ class StoredOutput:
     def folders(self) -> list[str]:
         """The folders that hold the current content."""
         self._require_content()
-        return [f"{self.path}/data/{name}" for name in self._manifest["folders"]]
+        return [f"{self.path}/data/{name}" for name in self._live_names()]
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, make that the whole content, and return its path."""
@@ -68,9 +81,16 @@ class StoredOutput:
         self._commit(folders=[name], marks={})
         return self.folders()[0]
 
+    def mark(self, marks: Marks) -> None:
+        """Add or change marks, and nothing else."""
+        self._commit(**{**self._manifest, "marks": {**self.marks, **marks}})
+
     def superseded(self) -> list[str]:
-        """Folders that the current content does not use, those of a running write included."""
-        live = set(self._manifest["folders"])
+        """Folders in neither the current nor a pinned version, those of a running write included."""
+        live = set(self._live_names())
+        if PINNED_BY in self.marks:
+            reader, mark = self._pinned_by()
+            live.update(StoredOutput(self.spark, self.path, reader.marks.get(mark, 0))._live_names())
         above_live = {str(parent) for name in live for parent in PurePosixPath(name).parents}
         unused, pending = [], self._root.names("data")
         while pending:
@@ -81,6 +101,13 @@ class StoredOutput:
                 unused.append(f"{self.path}/data/{name}")
         return sorted(unused)
 
+    def _live_names(self) -> list[str]:
+        return self._manifest["folders"] + self._manifest.get("changes", {}).get("folders", [])
+
+    def _pinned_by(self) -> tuple["StoredOutput", str]:
+        neighbour, mark = self.marks[PINNED_BY]
+        return StoredOutput(self.spark, f"{self.path}/../{neighbour}"), mark
+
     def _partition_folders(self, parent: str) -> list[str]:
         return [f"{parent}/{name}" for name in self._root.names(f"data/{parent}") if "=" in name]
 
@@ -118,14 +145,17 @@ class StoredTable(StoredOutput):
         self._require_content()
         return StructType.fromJson(self._manifest["schema"])
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The current rows of all partitions, or of some. Later writes do not affect them."""
-        schema = self.schema
-        names = self._manifest["folders"] if partitions is None else self._folders_of(partitions)
-        if not names:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in names)).select(*schema.names)
+        rows = self._read_folders(partitions)
+        if not (changes := self._manifest.get("changes")):
+            return rows
+        changed = self._read_changes(changes["folders"])
+        current = _newest(changed, changes["key"], changes["rows"]).where(~F.col(_REMOVES))
+        if partitions is not None:
+            current = current.where(self._partition_of_row().isin(self._paths_of(partitions)))
+        unchanged = without_keys(rows, changed.select(changes["key"]), changes["rows"])
+        return unchanged.union(current.select(rows.columns))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into."""
@@ -159,6 +189,8 @@ class StoredTable(StoredOutput):
 
         Columns that only the old or only the new rows have are null in the others.
         """
+        if "changes" in self._manifest:
+            self.compact()
         known = self.schema if self.exists else StructType()
         check_columns(rows, known, optional=known.names)
         schema = StructType([*known, *(f for f in rows.schema if f.name not in known.names)])
@@ -168,9 +200,67 @@ class StoredTable(StoredOutput):
         kept = [name for name in self._manifest["folders"] if _partition_path(name) not in dropped]
         self._commit_table(kept + written, schema, {**self.marks, **(marks or {})})
 
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        marks: Marks | None = None,
+        removes: Column | None = None,
+    ) -> None:
+        """Let the `rows` of each `key` value replace its stored rows, which are not rewritten.
+
+        A row for which `removes` is true only deletes. All upserts must use the same key.
+        """
+        marks = {**self.marks, **(marks or {})}
+        removes = F.lit(False) if removes is None else removes
+        if not self._live_names():
+            self.replace(rows.where(~removes).hint("rebalance", *self.partition_by), marks)
+            return
+        changes = dict(self._manifest.get("changes") or self._no_changes(key))
+        if changes["key"] != list(key):
+            raise ValueError(f"{self.path} is upserted by {changes['key']}, not {list(key)}")
+        versioned = rows.select(
+            *self.schema.names, F.lit(self._latest + 1).alias(_VERSION), removes.alias(_REMOVES)
+        )
+        if len(changes["folders"]) >= MAX_CHANGE_FOLDERS:
+            earlier = _newest(self._read_changes(changes["folders"]), key, changes["rows"])
+            versioned = versioned.union(earlier)
+            changes.update(folders=[], rows=0)
+        name = self._new_folder_name()
+        versioned.hint("rebalance").write.parquet(f"{self.path}/data/{name}")
+        changes["folders"] = [*changes["folders"], name]
+        changes["rows"] += self._read_changes([name]).count()
+        self._commit(**{**self._manifest, "marks": marks, "changes": changes})
+        if changes["rows"] > MAX_CHANGED_SHARE * changes["table_rows"]:
+            self.compact()
+
     def compact(self) -> DataFrame:
-        """Rewrite the many small files that appends leave behind into few large ones."""
-        return self.replace(self.read().hint("rebalance", *self.partition_by), self.marks)
+        """Fold in the changes, and rewrite the small files that appends leave into few large ones.
+
+        Of a pinned table, the pinned version is rewritten, and the pin then moves on to the result.
+        """
+        if PINNED_BY not in self.marks:
+            return self.replace(self.read().hint("rebalance", *self.partition_by), self.marks)
+        reader, mark = self._pinned_by()
+        pinned = StoredTable(self.spark, self.path, version=reader.marks.get(mark, 0))
+        rows = self.replace(pinned.read().hint("rebalance", *self.partition_by), pinned.marks)
+        reader.mark({mark: self.version})
+        return rows
+
+    def _read_folders(self, partitions: Sequence[Partition] | None) -> DataFrame:
+        schema = self.schema
+        names = self._manifest["folders"] if partitions is None else self._folders_of(partitions)
+        if not names:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in names)).select(*schema.names)
+
+    def _no_changes(self, key: Sequence[str]) -> dict[str, Any]:
+        return {"key": list(key), "folders": [], "rows": 0, "table_rows": self.read().count()}
+
+    def _read_changes(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema.add(_VERSION, "integer").add(_REMOVES, "boolean"))
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in names))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write `rows` into a new folder, and name the partition folders that this made."""
@@ -189,14 +279,24 @@ class StoredTable(StoredOutput):
         )
 
     def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
-        wanted = {
+        wanted = self._paths_of(partitions)
+        return [name for name in self._manifest["folders"] if _partition_path(name) in wanted]
+
+    def _partition_of_row(self) -> Column:
+        segments = (
+            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.partition_by
+        )
+        return F.concat_ws("/", *segments)
+
+    def _paths_of(self, partitions: Iterable[Partition]) -> set[str]:
+        return {
             "/".join(
                 f"{column}={_NULL_PARTITION if value is None else value}"
                 for column, value in zip(self.partition_by, partition, strict=True)
             )
             for partition in partitions
         }
-        return [name for name in self._manifest["folders"] if _partition_path(name) in wanted]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -207,6 +307,23 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _newest(changes: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Each key's rows from the last upsert that had any."""
+    return with_keys(changes, changes.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION)), count)
+
+
+def _latest_version(root: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+    def is_free(version: int) -> bool:
+        return not root.exists(_manifest_name(version))
+
+    bound = 1
+    while not is_free(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
+
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:08d}.json"
 

@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickodds.functions.keys import by_leading_column, key_columns
+from clickodds.functions.keys import all_present, by_leading_column, key_columns
 from clickodds.functions.outcomes import converted
+from clickodds.operators.joins import lookup_each, with_keys
 from clickodds.operators.key_sets import KEY_COLUMN, KEY_VALUE, explode_key_columns
 from clickodds.operators.key_totals import CLICK_COUNT, CONVERSION_COUNT
 from clickodds.operators.prepare import add_local_date, clean_clicks, drop_text_columns, stack_logs
-from clickodds.operators.sequences import BACKWARD_LOOKING, add_sequence_features
+from clickodds.operators.sequences import (
+    BACKWARD_LOOKING,
+    add_sequence_features,
+    continue_sequences,
+)
 from clickodds.operators.versions import newest_versions
 from clickodds.presets import SEQUENCE_KEYS, UTC_OFFSET_HOURS
 from clickodds.schema import ENTITY_COLUMNS, ID, LOCAL_DATE, TIME, KeySet
-from clickodds.streaming.runtime import BUCKET, start, start_merging
+from clickodds.sources.scratch import checkpoint
+from clickodds.sources.stored import Marks, StoredTable
+from clickodds.streaming.runtime import start, start_batches, start_merging
 
 
 def start_preparing(
@@ -35,7 +42,6 @@ def start_preparing(
 def start_daily_counts(
     clicks: DataFrame,
     table_path: str,
-    buckets: int | None = None,
     every: str | None = None,
     utc_offset_hours: float = UTC_OFFSET_HOURS,
     columns: Sequence[str] = ENTITY_COLUMNS,
@@ -48,21 +54,21 @@ def start_daily_counts(
     }
     counted = add_local_date(clicks, utc_offset_hours).withColumns(of_one_click)
     arrivals = explode_key_columns(counted, columns, [LOCAL_DATE, *of_one_click])
+    key = [KEY_COLUMN, KEY_VALUE, LOCAL_DATE]
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(KEY_COLUMN, KEY_VALUE, LOCAL_DATE, BUCKET).agg(
+        return counts.groupBy(key).agg(
             F.sum(CLICK_COUNT).alias(CLICK_COUNT),
             F.sum(CONVERSION_COUNT).alias(CONVERSION_COUNT),
             F.max("last_timestamp").alias("last_timestamp"),
         )
 
-    return start_merging(arrivals, table_path, KEY_VALUE, add_up, [LOCAL_DATE], buckets, every)
+    return start_merging(arrivals, table_path, key, add_up, [LOCAL_DATE], every)
 
 
 def start_sequence_features(
     clicks: DataFrame,
     table_path: str,
-    buckets: int | None = None,
     every: str | None = None,
     utc_offset_hours: float = UTC_OFFSET_HOURS,
     key_sets: Sequence[KeySet] = SEQUENCE_KEYS,
@@ -73,17 +79,42 @@ def start_sequence_features(
     """
     lead, *other_leads = by_leading_column(key_sets)
     if other_leads:
-        raise ValueError("the key sets must start with the same column, to share its buckets")
+        raise ValueError("the key sets must start with the same column")
     arrivals = add_local_date(clicks.select(ID, TIME, *key_columns(key_sets)), utc_offset_hours)
+    group = [lead, LOCAL_DATE]
 
-    def sequence(rows: DataFrame) -> DataFrame:
-        return add_sequence_features(rows, key_sets, BACKWARD_LOOKING, within=[LOCAL_DATE])
+    def sequence(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
+        if table.exists:
+            stored = table.read(table.partitions_of(batch)).select(batch.columns)
+            settled, unsettled = _split_at_arrivals(stored, batch, group)
+            rows = continue_sequences(unsettled.union(batch), settled, key_sets, [LOCAL_DATE])
+        else:
+            rows = add_sequence_features(batch, key_sets, BACKWARD_LOOKING, within=[LOCAL_DATE])
+        table.upsert(rows, [*group, TIME], marks)
 
-    return start_merging(arrivals, table_path, lead, sequence, [LOCAL_DATE], buckets, every)
+    return start_batches(arrivals, table_path, sequence, [LOCAL_DATE], every)
+
+
+def _split_at_arrivals(
+    stored: DataFrame, batch: DataFrame, group: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored clicks of the batch's groups: before each one's earliest arrival, and from it on.
+
+    Clicks with a null key are in no sequence; they count only if an arrival shares their second.
+    """
+    keyed = all_present(group)
+    earliest = batch.where(keyed).groupBy(*group).agg(F.min(TIME).alias("earliest"))
+    touched = with_keys(
+        stored.withColumn("second", F.when(~keyed, F.col(TIME))),
+        batch.select(*group, F.when(~keyed, F.col(TIME)).alias("second")),
+    )
+    touched = checkpoint(lookup_each(touched, {tuple(group): earliest}))
+    is_settled = F.nvl(F.col(TIME) < F.col("earliest"), F.lit(False))
+    return tuple(touched.where(side).select(batch.columns) for side in (is_settled, ~is_settled))
 
 
 def start_upserting(
-    deliveries: DataFrame, table_path: str, buckets: int | None = None, every: str | None = None
+    deliveries: DataFrame, table_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest delivery of each click, and the number of ``versions`` seen of it."""
     arrivals = drop_text_columns(stack_logs([deliveries])).withColumn("versions", F.lit(1))
@@ -91,4 +122,4 @@ def start_upserting(
     def newest(rows: DataFrame) -> DataFrame:
         return newest_versions(rows, versions=F.sum("versions"))
 
-    return start_merging(arrivals, table_path, ID, newest, buckets=buckets, every=every)
+    return start_merging(arrivals, table_path, [ID], newest, every=every)

@@ -5,23 +5,23 @@ on when the job was restarted. To serve a newer version, start a stream into a n
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickodds.functions.keys import key_columns
 from clickodds.model.boosting import STANDARD_SETTINGS, BoostingSettings, ConversionModel
 from clickodds.model.matrix import split_by_label
 from clickodds.operators.days import number_days, on_day
-from clickodds.operators.encoding import RAW_ID, encode_ids
-from clickodds.operators.joins import thin_out
+from clickodds.operators.encoding import encode_ids
+from clickodds.operators.joins import lookup_batch
 from clickodds.operators.key_totals import attach_totals
 from clickodds.operators.prepare import clean_clicks
 from clickodds.plans.history_store import HistoryTotals
 from clickodds.plans.snapshot import Snapshot
 from clickodds.presets import TARGET_DAY, UTC_OFFSET_HOURS
-from clickodds.schema import ID, ID_COLUMNS, SCORE, TIME, USER
+from clickodds.schema import ID, SCORE, TIME
 from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import Marks, StoredOutput, StoredTable
 from clickodds.streaming.runtime import start_batches
@@ -83,8 +83,8 @@ def start_scoring(
     model = ConversionModel.load(spark, f"{folder}/model")
 
     def score(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
-        entries = thin_out(dictionaries, RAW_ID, batch.select(F.explode(F.array(*ID_COLUMNS))))
-        scores = model.score(add_history(checkpoint(encode_ids(batch, entries))))
+        encoded = checkpoint(encode_ids(batch, dictionaries, join=lookup_batch))
+        scores = model.score(add_history(encoded))
         table.append(scores.select(ID, TIME, SCORE), {**marks, _SERVED_VERSION: scorer.version})
 
     cleaned = clean_clicks(requests, snapshot.utc_offset_hours)
@@ -93,11 +93,4 @@ def start_scoring(
 
 def _history_adder(totals: HistoryTotals) -> Callable[[DataFrame], DataFrame]:
     """A function that appends the history features to a batch."""
-    table, spec = totals.read(), totals.spec
-
-    def add_history(batch: DataFrame) -> DataFrame:
-        # Nearly all totals belong to some user, and a batch needs those of only a few users.
-        needed = thin_out(table, USER, batch.select(USER)) if USER in table.columns else table
-        return attach_totals(batch, needed, spec)
-
-    return add_history
+    return partial(attach_totals, totals=totals.read(), spec=totals.spec, join=lookup_batch)

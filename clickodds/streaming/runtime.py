@@ -5,16 +5,13 @@ state store, where it could never expire. The stored table is the state: each ba
 it, and the batch's number is committed together with the rows.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickodds.functions.keys import hash_bucket
-from clickodds.operators.joins import MAX_BROADCAST_ROWS
+from clickodds.operators.joins import with_keys
 from clickodds.sources.files import Folder
 from clickodds.sources.stored import Marks, StoredTable
 
@@ -24,9 +21,6 @@ MAX_BATCH_BYTES = 256 * 2**30
 # By default the file source skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-BUCKET = "bucket"
-MAX_DEFAULT_BUCKETS = 256
-
 _BATCH_MARK = "stream_batch"
 
 
@@ -83,42 +77,21 @@ def is_applied(table: StoredTable, marks: Marks) -> bool:
 def start_merging(
     arrivals: DataFrame,
     table_path: str,
-    key: str,
+    key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
-    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table equal to `combine` of all `arrivals` so far.
 
-    `combine` must treat each value of `key` on its own, and accept its own output as input. The
-    table is split by `partition_by` and into `buckets` by a hash of `key`, and a batch rewrites
-    only the partitions that it touches. By default a new table gets a bucket per two cores.
+    `combine` must give one row per value of `key`, and accept its own output as input. A batch
+    scans the partitions that it touches, but shuffles and writes the rows of its own keys only.
     """
-    cores = arrivals.sparkSession.sparkContext.defaultParallelism
-    for_new_table = buckets or min(math.ceil(cores / 2), MAX_DEFAULT_BUCKETS)
 
     def merge(batch: DataFrame, table: StoredTable, marks: Marks) -> None:
-        marks = {**marks, "buckets": table.marks.get("buckets", for_new_table)}
-        rows = batch.withColumn(BUCKET, hash_bucket([key], marks["buckets"]))
-        unaffected = None
         if table.exists:
-            stored = table.read(table.partitions_of(rows))
-            affected, unaffected = _divide(stored, rows.select(key).distinct())
-            rows = rows.unionByName(affected.select(*rows.columns))
-        merged = combine(rows).hint("rebalance", *table.partition_by)
-        if unaffected is not None:
-            merged = merged.unionByName(unaffected)
-        table.replace_partitions(merged, marks=marks)
-
-    return start_batches(arrivals, table_path, merge, [*partition_by, BUCKET], every)
-
-
-def _divide(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The stored rows to combine again, and those that can be copied over without a shuffle."""
-    if keys.count() > MAX_BROADCAST_ROWS:
-        return stored, None
-    affected, unaffected = (
-        stored.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")
-    )
-    return affected, unaffected
+            stored = table.read(table.partitions_of(batch))
+            batch = batch.unionByName(with_keys(stored, batch.select(*key)))
+        table.upsert(combine(batch), key, marks)
+
+    return start_batches(arrivals, table_path, merge, partition_by, every)

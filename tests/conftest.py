@@ -1,5 +1,6 @@
 import pytest
 
+from clickodds.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from clickodds.operators.skew import MIN_HEAVY_ROWS_SETTING
 from clickodds.schema import CLICK_SCHEMA, UNLABELLED_SCHEMA
 from clickodds.session import local_session
@@ -28,6 +29,13 @@ def split_hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Take the paths that tables beyond the broadcast limit take."""
+    with session_settings(spark, {MAX_BROADCAST_ROWS_SETTING: 0}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def messy_tables(tmp_path_factory) -> str:
     """Input tables full of nulls, ties, repeats and ids that recur from table to table."""

@@ -31,6 +31,8 @@ TABLES = ("ad_train", "ad_test_a", "ad_test_b", "ad_late_rows", "ad_text_lines")
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -110,6 +112,11 @@ def score_file_lines(spark: SparkSession, path: Path | str) -> list[str]:
     return [line for part in parts for line in part[1:]]
 
 
+def rows_on_disk(path: Path | str) -> int:
+    """All rows ever written under `path`, whether or not they are still current."""
+    return sum(pq.read_metadata(part).num_rows for part in Path(path).rglob("part-*.parquet"))
+
+
 def stop_before_commit(path_ending: str, after: int = 0) -> AbstractContextManager[None]:
     """Expect a job to die with an output's files written but not its manifest.
 

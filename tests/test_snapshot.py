@@ -6,6 +6,7 @@ from clickodds.operators.prepare import stack_logs
 from clickodds.plans.snapshot import Snapshot
 from clickodds.schema import ID_COLUMNS, UNLABELLED_SCHEMA, SchemaError
 from clickodds.sources.literals import small_table
+from clickodds.sources.stored import StoredTable
 from tests.helpers import assert_same_rows, click, frame, stop_before_commit
 
 
@@ -82,3 +83,22 @@ def test_a_stopped_rebuild_keeps_clicks_and_codes_matched(spark, tmp_path, snaps
     assert_same_rows(raw_ids(), arrived.select(*ID_COLUMNS))
     assert rebuilt.columns[0] == "instance_id"
     assert rebuilt.columns[-4:] == ["is_trade", "campaign", "day", "hour"]
+
+
+@pytest.mark.parametrize("rebuild_stopped", [False, True])
+def test_upkeep_spares_the_dictionaries_in_use(spark, tmp_path, snapshot, arrived, rebuild_stopped):
+    def newest():
+        return StoredTable(spark, f"{tmp_path}/dictionaries")
+
+    def in_use_but_listed():
+        in_use = Snapshot(spark, str(tmp_path)).dictionaries.folders()
+        return [folder for folder in in_use if folder.startswith(tuple(newest().superseded()))]
+
+    if rebuild_stopped:
+        with stop_before_commit("/clicks"):
+            Snapshot(spark, str(tmp_path)).replace([arrived])
+    assert not in_use_but_listed()
+    newest().compact()
+    assert not in_use_but_listed() and len(newest().superseded()) == 1 + rebuild_stopped
+    compacted = Snapshot(spark, str(tmp_path))
+    assert_same_rows(essentials(compacted.append(arrived, "tuesday")), AFTER_APPEND)

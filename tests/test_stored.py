@@ -92,6 +92,22 @@ def test_compaction_keeps_rows_and_marks(table, rows):
     assert (len(table.folders()), table.marks) == (3, {"step": 1})
 
 
+def test_upserts_move_and_remove_rows_and_are_folded_in_over_time(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("clickodds.sources.stored.MAX_CHANGE_FOLDERS", 2)
+    expected = dict.fromkeys(range(12), MONDAY)
+    table.replace(rows(*((day, n) for n, day in expected.items())))
+    folders = []
+    for day, numbers in [(TUESDAY, [1, 20]), (None, [1, 2]), (TUESDAY, [2]), (TUESDAY, [3, 4, 5])]:
+        table.upsert(rows(*((day, n) for n in numbers)), ["n"], removes=F.isnull("date"))
+        expected |= dict.fromkeys(numbers, day)
+        current = [(day, n) for n, day in expected.items() if day]
+        assert_same_rows(reopened(table).read(), current)
+        assert_same_rows(table.read([[TUESDAY]]), [row for row in current if row[0] == TUESDAY])
+        assert not set(table.folders()) & set(table.superseded())
+        folders.append(len(table.folders()))
+    assert folders == [2, 3, 2, 2] and all("date=" in folder for folder in table.folders())
+
+
 def test_an_unfinished_table_is_not_mistaken_for_plain_parquet(spark, tmp_path, rows):
     rows((MONDAY, 1)).write.parquet(f"{tmp_path}/data/write=v1-unfinished")
     with pytest.raises(FileNotFoundError):

@@ -24,6 +24,7 @@ from tests.helpers import (
     data_folder,
     frame,
     messy_clicks,
+    rows_on_disk,
     run_sql,
     stop_after_commit,
     stop_before_commit,
@@ -52,7 +53,7 @@ def run_with_stops(spark, tmp_path, rows, schema, start, between_runs=lambda: No
     with stop_before_commit("/out", after=1):
         run()
     run()
-    return read_table(spark, f"{tmp_path}/out").drop("bucket")
+    return read_table(spark, f"{tmp_path}/out")
 
 
 def test_daily_counts_take_in_late_clicks(spark, tmp_path):
@@ -72,18 +73,43 @@ def test_an_older_delivery_never_overwrites_a_newer_one(spark, tmp_path):
     assert_matches_sql(newest, streams_sql.NEWEST_VERSIONS, write_tables(tmp_path, late_rows=feed))
 
 
-def test_a_late_click_rewrites_one_bucket_of_a_table_that_keeps_its_layout(spark, tmp_path):
-    def run(name, rows, buckets):
+def test_a_late_click_rewrites_only_the_clicks_from_its_second_on(spark, tmp_path):
+    def run(name, rows):
         write_parquet(tmp_path / f"in/{name}.parquet", rows)
         arriving = read_parquet_stream(spark, f"{tmp_path}/in", CLICK_SCHEMA)
-        clicks.start_sequence_features(arriving, f"{tmp_path}/out", buckets).awaitTermination()
-        return StoredTable(spark, f"{tmp_path}/out")
+        clicks.start_sequence_features(arriving, f"{tmp_path}/out").awaitTermination()
 
-    before = run("first", [click(n, n % 2, second=9, user_id=n) for n in range(40)], buckets=4)
-    after = run("late", [click(99, day=1, second=2, user_id=3)], buckets=7)
-    assert len(set(after.folders()) - set(before.folders())) == 1
-    corrected = after.read().where("user_id = 3").select("instance_id", "user_id_prevquery")
-    assert_same_rows(corrected, [(99, None), (3, 7)])
+    run("first", [click(n, second=10 * n) for n in range(40)])
+    run("late", [click(99, second=383)])
+    assert rows_on_disk(tmp_path / "out") == 40 + 2
+    last = read_table(spark, f"{tmp_path}/out").where("instance_id >= 38")
+    assert_same_rows(
+        last.select("instance_id", "user_id_prevquery", "user_id_by_context_timestamp_cumcount"),
+        [(38, 10, 38), (99, 3, 39), (39, 7, 40)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("start", "most_rows"),
+    [
+        (clicks.start_upserting, 100),
+        (clicks.start_daily_counts, 4 * 100),
+        (clicks.start_sequence_features, 3 * 100),
+    ],
+)
+def test_a_scattered_batch_writes_only_what_it_changes(spark, tmp_path, start, most_rows):
+    def run(numbers):
+        n, template = F.col("id"), as_deliveries([click(0)])[0]
+        columns = {field.name: F.lit(template[field.name]) for field in DELIVERY_SCHEMA}
+        columns |= {"instance_id": n, "user_id": n % 50_000, "item_id": n}
+        rows = numbers.withColumns(columns).to(DELIVERY_SCHEMA)
+        rows.write.mode("append").parquet(f"{tmp_path}/in")
+        arriving = read_parquet_stream(spark, f"{tmp_path}/in", DELIVERY_SCHEMA)
+        start(arriving, f"{tmp_path}/out").awaitTermination()
+        return rows_on_disk(tmp_path / "out")
+
+    stored = run(spark.range(100_000))
+    assert 100_000 <= stored < run(spark.range(0, 100_000, 1001)) <= stored + most_rows
 
 
 def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
@@ -100,8 +126,7 @@ def test_a_job_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/out").select("is_trade", "versions"), [(1, 2)])
 
 
-def test_batches_too_large_to_broadcast_give_the_same_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("clickodds.streaming.runtime.MAX_BROADCAST_ROWS", 0)
+def test_batches_too_large_to_broadcast_give_the_same_table(spark, tmp_path, no_broadcasts):
     counts = run_with_stops(spark, tmp_path, CLICKS, CLICK_SCHEMA, clicks.start_daily_counts)
     assert_matches_sql(counts, streams_sql.DAILY_COUNTS, write_tables(tmp_path, train=CLICKS))
 
