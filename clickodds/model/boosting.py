@@ -2,26 +2,24 @@
 
 MLlib starts boosting at log-odds no lower than -2, a probability of 12%, and spends its first
 hundred rounds walking down to a conversion rate of a few percent. The model here therefore adds an
-intercept that moves the mean prediction on the training rows to their conversion rate. There is one
-per round, so the model can be cut at any round; it fades as boosting converges.
+intercept that moves the mean prediction on the training rows to their conversion rate. It is close
+to zero once boosting has converged.
 """
 
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickodds.functions.outcomes import PROBABILITY_MARGIN, clip_probability, converted
+from clickodds.functions.outcomes import clip_probability, converted
 from clickodds.model.matrix import input_array, input_columns
-from clickodds.operators.skew import find_heavy_keys
 from clickodds.schema import LABEL, SCORE, SchemaError
 from clickodds.sources.files import Folder
 from clickodds.sources.scratch import checkpoint
@@ -36,10 +34,13 @@ ROUNDS_GROWTH = 4
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# Copies of one row are dealt out to the partitions in bundles of this size.
+COPIES_PER_BUNDLE = 1_000
+
 _INPUTS = "_inputs"
 _OUTCOME = "_outcome"
 _WEIGHT = "_weight"
-_LEAVES = "_leaves"
+_MARGINS = "_margins"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,8 @@ class BoostingSettings:
     """How trees are grown. A depth of 5 allows 32 leaves; `input_share` is drawn at each split.
 
     `stop_on_holdout` makes the scoring jobs cut their final model at the holdout's best round.
+    `parallelism` is the number of tasks to train in, unless the rows are too few or too many for it.
+    MLlib samples its bin edges per task, so this setting shapes the model; the cluster does not.
     """
 
     rounds: int = 3000
@@ -57,6 +60,7 @@ class BoostingSettings:
     input_share: float = 0.3
     seed: int = 42
     stop_on_holdout: bool = False
+    parallelism: int = 8
 
 
 STANDARD_SETTINGS = BoostingSettings()
@@ -64,45 +68,46 @@ STANDARD_SETTINGS = BoostingSettings()
 
 @dataclass(frozen=True)
 class ConversionModel:
-    """Fitted trees with the ordered names of their inputs. It uses one tree per intercept."""
+    """Fitted trees, the ordered names of their inputs, and a constant added to the log-odds."""
 
     inputs: tuple[str, ...]
     trees: GBTClassificationModel
-    intercepts: tuple[float, ...]
+    intercept: float = 0.0
 
     @property
     def rounds(self) -> int:
-        return len(self.intercepts)
+        return self.trees.getNumTrees
 
     def at_round(self, round_no: int) -> "ConversionModel":
-        """The model as it was after `round_no` rounds."""
+        """The model without the trees that came after `round_no`."""
         if not 1 <= round_no <= self.rounds:
             raise ValueError(f"round {round_no} is not between 1 and {self.rounds}")
-        return replace(self, intercepts=self.intercepts[:round_no])
+        if round_no == self.rounds:
+            return self
+        trees, weights = self.trees.trees[:round_no], self.trees.treeWeights[:round_no]
+        return replace(self, trees=_ensemble(self.trees.uid, trees, weights))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append the conversion probability. Inputs are found by name, and none may be absent."""
-        width = self._leaf_values.shape[1]
-        # One string becomes one constant array in the plan, however many leaves there are.
-        as_text = ",".join(map(repr, self._leaf_values.ravel().tolist()))
-        leaf_values = F.split(F.lit(as_text), ",").cast("array<double>")
-        steps = F.transform(
-            _LEAVES, lambda leaf, tree: F.get(leaf_values, tree * width + leaf.cast("int"))
-        )
-        log_odds = F.aggregate(steps, F.lit(self.intercepts[-1]), lambda total, step: total + step)
-        probability = clip_probability(1 / (1 + F.exp(-log_odds)))
-        routed = self._add_leaves(_add_input_vector(rows, self.inputs))
-        return routed.withColumn(SCORE, probability).drop(_INPUTS, _LEAVES)
+        return self._score_vectors(_add_input_vector(rows, self.inputs)).drop(_INPUTS)
 
-    def loss_curve(self, labelled: DataFrame) -> list[float]:
+    def loss_curve(self, labelled: DataFrame, positive_weight: float | None = None) -> list[float]:
         """The log loss on `labelled` after every round, from one pass; empty if it has no rows."""
-        by_round = self._sums_by_round(_as_examples(labelled, self.inputs))
-        return [sums["loss"] / sums["weight"] for sums in by_round]
+        if labelled.isEmpty():
+            return []
+        # The intercept goes first, as one more tree. MLlib halves log-odds and doubles losses.
+        whole = _ensemble(
+            self.trees.uid,
+            [_tree_of_one(labelled.sparkSession), *self.trees.trees],
+            [self.intercept / 2, *self.trees.treeWeights],
+        )
+        examples = _as_examples(labelled, self.inputs, positive_weight)
+        return [loss / 2 for loss in whole.evaluateEachIteration(examples)[1:]]
 
     def importances(self) -> dict[str, float]:
-        """Each input's share of the gain made by splits, every tree counting equally."""
-        gains = sum(tree.featureImportances.toArray() for tree in self.trees.trees[: self.rounds])
-        shares = gains / gains.sum() if gains.any() else gains
+        """Each input's share of the gain made by all splits, so that late trees count for little."""
+        shares = self.trees.featureImportances.toArray()
+        shares = np.pad(shares, (0, len(self.inputs) - len(shares)))
         return dict(zip(self.inputs, shares.tolist(), strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -110,7 +115,7 @@ class ConversionModel:
 
         def write(folder: str) -> None:
             self.trees.write().session(spark).save(f"{folder}/trees")
-            description = {"inputs": self.inputs, "intercepts": self.intercepts}
+            description = {"inputs": self.inputs, "intercept": self.intercept}
             Folder(spark, folder).create_json("model.json", description)
 
         StoredOutput(spark, path).publish(write)
@@ -120,7 +125,7 @@ class ConversionModel:
         [folder] = StoredOutput(spark, path).folders()
         description = Folder(spark, folder).read_json("model.json")
         trees = GBTClassificationModel.read().session(spark).load(f"{folder}/trees")
-        return cls(tuple(description["inputs"]), trees, tuple(description["intercepts"]))
+        return cls(tuple(description["inputs"]), trees, description["intercept"])
 
     @classmethod
     def fit(
@@ -128,15 +133,18 @@ class ConversionModel:
         labelled: DataFrame,
         settings: BoostingSettings = STANDARD_SETTINGS,
         inputs: Sequence[str] | None = None,
-        positive_weight: float = 1.0,
+        positive_weight: float | None = None,
     ) -> "ConversionModel":
-        """Fit on `labelled`, which is read a few times. Conversions weigh `positive_weight`."""
+        """Fit on `labelled`, which is read twice.
+
+        With a `positive_weight` for conversions there is no intercept: the scores are the weighted
+        trees' own probabilities.
+        """
         inputs = tuple(input_columns(labelled) if inputs is None else inputs)
         learner = GBTClassifier(
             featuresCol=_INPUTS,
             labelCol=_OUTCOME,
             weightCol=_WEIGHT,
-            leafCol=_LEAVES,
             maxIter=settings.rounds,
             stepSize=settings.learning_rate,
             maxDepth=settings.depth,
@@ -145,53 +153,20 @@ class ConversionModel:
             featureSubsetStrategy=str(float(settings.input_share)),
             seed=settings.seed,
         )
-        rows = _spread_evenly(labelled.select(*inputs, LABEL))
+        rows = spread_evenly(labelled.select(*inputs, LABEL), settings.parallelism)
         # MLlib adds a checkpoint every ten rounds, so a lost executor costs at most ten of them.
         examples = checkpoint(_as_examples(rows, inputs, positive_weight))
-        trees = learner.fit(examples)
-        by_round = cls(inputs, trees, intercepts=(0.0,) * settings.rounds)._sums_by_round(examples)
-        return cls(inputs, trees, tuple(map(_intercept, by_round)))
-
-    @cached_property
-    def _leaf_values(self) -> np.ndarray:
-        """What each leaf adds to the log-odds: a row per round, leaves from left to right."""
-        listings = re.split(r"Tree \d+ \(weight", self.trees.toDebugString)[1 : self.rounds + 1]
-        leaves = [re.findall(r"Predict: (\S+)", listing) for listing in listings]
-        values = np.zeros((self.rounds, max(map(len, leaves))))
-        for tree, predictions in enumerate(leaves):
-            values[tree, : len(predictions)] = [float(text) for text in predictions]
-        # MLlib's margin is half the log-odds.
-        return 2 * values * np.array(self.trees.treeWeights[: self.rounds])[:, None]
-
-    def _add_leaves(self, vectors: DataFrame) -> DataFrame:
-        """Append the leaf that each row's input vector reaches in each of the model's trees."""
-        leaves = F.slice(vector_to_array(_LEAVES, "float32"), 1, self.rounds)
-        return self.trees.transform(vectors).select(*vectors.columns, leaves.alias(_LEAVES))
-
-    def _sums_by_round(self, examples: DataFrame) -> list[Row]:
-        """Per round, the weighted sums of rows, outcomes, predictions and losses."""
-        leaf_values, intercepts, margin = self._leaf_values, self.intercepts, PROBABILITY_MARGIN
-        names = ["weight", "outcome", "prediction", "loss"]
-
-        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                leaves = batch[0].flatten().to_numpy().reshape(-1, len(intercepts))
-                outcome, weight = batch[1].to_numpy(), batch[2].to_numpy()
-                log_odds, sums = np.zeros(len(batch)), np.zeros((len(names), len(intercepts)))
-                sums[0], sums[1] = weight.sum(), (weight * outcome).sum()
-                for tree, intercept in enumerate(intercepts):
-                    log_odds += leaf_values[tree, leaves[:, tree].astype(int)]
-                    p = np.clip(1 / (1 + np.exp(-log_odds - intercept)), margin, 1 - margin)
-                    loss = -np.log(np.where(outcome == 1, p, 1 - p))
-                    sums[2:, tree] = (weight * p).sum(), (weight * loss).sum()
-                yield pa.record_batch([np.arange(len(intercepts)), *sums], ["tree", *names])
-
-        routed = self._add_leaves(examples).select(_LEAVES, _OUTCOME, _WEIGHT)
-        partial_sums = routed.mapInArrow(
-            sum_batches, ", ".join(["tree long", *(f"{name} double" for name in names)])
-        )
-        totals = partial_sums.groupBy("tree").agg(*(F.sum(name).alias(name) for name in names))
-        return sorted(totals.collect())
+        model = cls(inputs, learner.fit(examples))
+        if positive_weight is not None:
+            return model
+        return replace(model, intercept=_intercept(model._score_vectors(examples)))
+
+    def _score_vectors(self, vectors: DataFrame) -> DataFrame:
+        columns = {self.trees.featuresCol: _INPUTS, self.trees.rawPredictionCol: _MARGINS}
+        columns |= {self.trees.probabilityCol: "", self.trees.predictionCol: ""}
+        log_odds = 2 * vector_to_array(_MARGINS)[1] + self.intercept
+        probability = clip_probability(1 / (1 + F.exp(-log_odds)))
+        return self.trees.transform(vectors, columns).withColumn(SCORE, probability).drop(_MARGINS)
 
 
 @dataclass(frozen=True)
@@ -226,20 +201,23 @@ def fit_with_early_stopping(
     settings: BoostingSettings = STANDARD_SETTINGS,
     monitored: DataFrame | None = None,
     patience: int = PATIENCE,
+    positive_weight: float | None = None,
 ) -> StoppedFit:
     """Fit on `labelled` and keep the best round on `monitored`, by default those same rows.
 
     MLlib cannot continue a fit, but a longer fit repeats a shorter one tree for tree. So ever
     longer fits are tried until one reaches its stop. The loss on the training rows hardly stops
-    falling, so when they are monitored, all rounds are grown at once.
+    falling, so when they are monitored, all rounds are grown at once. A `positive_weight` applies
+    to the monitored loss as well.
     """
     if patience < 1:
         raise ValueError("patience must be at least one round")
     rounds = settings.rounds if monitored is None else patience
     while True:
         rounds = min(ROUNDS_GROWTH * rounds, settings.rounds)
-        model = ConversionModel.fit(labelled, replace(settings, rounds=rounds))
-        losses = model.loss_curve(labelled if monitored is None else monitored)
+        attempt = replace(settings, rounds=rounds)
+        model = ConversionModel.fit(labelled, attempt, positive_weight=positive_weight)
+        losses = model.loss_curve(labelled if monitored is None else monitored, positive_weight)
         if not losses:
             raise ValueError("there are no rows to monitor")
         best, stop = apply_patience(losses, patience)
@@ -256,37 +234,64 @@ def _add_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def _as_examples(
-    labelled: DataFrame, inputs: Sequence[str], positive_weight: float = 1.0
+    labelled: DataFrame, inputs: Sequence[str], positive_weight: float | None
 ) -> DataFrame:
     return _add_input_vector(labelled, inputs).select(
         _INPUTS,
         converted().cast("double").alias(_OUTCOME),
-        F.when(converted(), float(positive_weight)).otherwise(1.0).alias(_WEIGHT),
+        F.when(converted(), float(positive_weight or 1)).otherwise(1.0).alias(_WEIGHT),
     )
 
 
-def _spread_evenly(rows: DataFrame) -> DataFrame:
-    """Partition and sort training rows by content, so that a fit does not depend on their order."""
+def spread_evenly(rows: DataFrame, parallelism: int) -> DataFrame:
+    """Partition and sort rows in a way that depends on their content and `parallelism` alone."""
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        math.ceil(count / MAX_PARTITION_ROWS), min(cores, math.ceil(count / MIN_PARTITION_ROWS))
-    )
+    fewest, most = math.ceil(count / MAX_PARTITION_ROWS), math.ceil(count / MIN_PARTITION_ROWS)
     content = F.xxhash64(*rows.columns)
-    flooded_with_copies = find_heavy_keys(rows, [tuple(rows.columns)], at_most_rows=count)
-    by = [] if flooded_with_copies else [content]
-    return rows.repartition(partitions, *by).sortWithinPartitions(content)
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_left", F.expr(f"explode(sequence(_copies, 1L, -{COPIES_PER_BUNDLE}L))"))
+        .repartition(max(fewest, min(parallelism, most)), content, "_left")
+        .sortWithinPartitions(content, *rows.columns)
+        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(_left, {COPIES_PER_BUNDLE}L)))"))
+        .select(rows.columns)
+    )
 
 
-def _intercept(sums: Row) -> float:
-    """The step in log-odds from the mean prediction to the observed rate.
+def _intercept(scored: DataFrame) -> float:
+    """The step in log-odds from the mean score to the observed rate.
 
     Half a row is added to each class, which keeps the step finite when one of them is absent.
     """
+    size, observed, predicted = scored.agg(F.count("*"), F.sum(_OUTCOME), F.sum(SCORE)).first()
 
     def log_odds(positive: float) -> float:
-        return math.log((positive + 0.5) / (sums["weight"] - positive + 0.5))
-
-    return log_odds(sums["outcome"]) - log_odds(sums["prediction"])
+        return math.log((positive + 0.5) / (size - positive + 0.5))
+
+    return log_odds(observed) - log_odds(predicted)
+
+
+def _ensemble(
+    uid: str, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTClassificationModel:
+    """MLlib's public constructor for a model of given trees, which PySpark does not wrap."""
+    gateway = SparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    java_trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        java_trees[place], java_weights[place] = tree._java_obj, weight
+    model = ml.classification.GBTClassificationModel(uid, java_trees, java_weights)
+    for param, column in {"featuresCol": _INPUTS, "labelCol": _OUTCOME, "weightCol": _WEIGHT}.items():
+        model.set(model.getParam(param), column)
+    return GBTClassificationModel(model)
+
+
+def _tree_of_one(spark: SparkSession) -> DecisionTreeRegressionModel:
+    """A tree that always predicts 1."""
+    one = F.lit(1.0)
+    row = spark.range(0, 1, 1, 1).select(array_to_vector(F.array(one)), one)
+    return DecisionTreeRegressor(maxDepth=0).fit(row.toDF("features", "label"))

@@ -1,13 +1,18 @@
 """The feature table: the target days' clicks with their sequence and history features."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.functions.keys import key_columns
+from clickodds.operators.days import on_day
+from clickodds.operators.group_stats import add_history_stats
 from clickodds.operators.history import add_history_counts, history_columns
 from clickodds.operators.sequences import add_sequence_features, sequence_columns
 from clickodds.presets import STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, LABEL, scalar_columns
+from clickodds.sources.scratch import checkpoint
 
 
 def feature_columns(spec: FeatureSpec = STANDARD_FEATURES) -> list[str]:
@@ -35,3 +40,10 @@ def add_features(
             tie_breakers=[*key_columns(spec.sequence_keys), *content, LABEL],
         )
     return add_history_counts(rows, log, spec, day_column)
+
+
+def add_features_and_statistics(log: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
+    """`add_features`, followed by the optional statistics over each day's longest look-back."""
+    features, days = checkpoint(add_features(log, spec)), max(spec.lookbacks)
+    by_day = (add_history_stats(on_day(features, day), log, day, days) for day in spec.target_days)
+    return reduce(lambda top, bottom: top.union(bottom), by_day)

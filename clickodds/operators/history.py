@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from clickodds.functions.keys import all_present, by_leading_column, feature_prefix, key_columns
 from clickodds.functions.local_time import HOUR_SECONDS
 from clickodds.functions.outcomes import converted
-from clickodds.operators.joins import lookup, lookup_each
+from clickodds.operators.joins import lookup_each
 from clickodds.operators.skew import COPIES, find_heavy_keys
 from clickodds.presets import STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, TIME, KeySet
+from clickodds.sources.scratch import checkpoint
 
 # The two counts, as they are spelled in column names: clicks and conversions.
 CLICKS = "query"
@@ -49,27 +50,32 @@ def add_history_counts(
     `rows` must be clicks of `log` on the target days; `day_column` is an integer that counts days.
     For clicks that are not in the log, use `key_totals.attach_totals`.
 
-    The log is first reduced to *cells*, one per day and combination of key values. All key sets
-    that start with the same column are summed over one shuffle of those narrow cells, so the wide
-    rows go through one join per family instead of one per key set and window.
+    The log is read once, into *cells*: one per day and combination of key values. All key sets that
+    start with the same column are summed over one shuffle of those narrow cells, so the wide rows
+    go through one join per family instead of one per key set and window.
     """
     reach = range(max(spec.lookbacks) + 1)
     needed_days = sorted({day - back for day in spec.target_days for back in reach})
     log = log.where(F.col(day_column).isin(needed_days))
+    finest_keys = (*key_columns(spec.history_keys), day_column)
+    finest = checkpoint(log.groupBy(*finest_keys).agg(*_tallies()))
 
     families = by_leading_column(spec.history_keys)
     cell_keys = {lead: (*key_columns(sets), day_column) for lead, sets in families.items()}
     # A key set on its own has one cell per key and day, so only a shared shuffle can be skewed.
     shared_by = [(lead,) for lead, key_sets in families.items() if len(key_sets) > 1]
-    heavy = find_heavy_keys(log, [*shared_by, *cell_keys.values(), COPIES])
+    heavy = find_heavy_keys(finest, [*shared_by, *cell_keys.values(), finest_keys], weight=CLICKS)
+    if finest_keys in heavy:
+        # The clicks of such a cell may be copies of one row, which their id cannot tell apart.
+        heavy[COPIES] = heavy[finest_keys]
 
     tables = {}
     for lead, key_sets in families.items():
-        cells = log.where(F.isnotnull(lead)).groupBy(*cell_keys[lead]).agg(*_tallies())
+        cells = _roll_up(finest.where(F.isnotnull(lead)), cell_keys[lead])
         if (lead,) in heavy:
             is_heavy = heavy[(lead,)].contains
             ordinary = _sum_in_one_shuffle(cells.where(~is_heavy), key_sets, spec, day_column)
-            split = _sum_key_by_key(cells.where(is_heavy), key_sets, spec, day_column)
+            split = _sum_key_by_key(checkpoint(cells.where(is_heavy)), key_sets, spec, day_column)
             tables[cell_keys[lead]] = ordinary.unionByName(split)
         else:
             tables[cell_keys[lead]] = _sum_in_one_shuffle(cells, key_sets, spec, day_column)
@@ -98,12 +104,18 @@ def _sum_key_by_key(
     cells: DataFrame, key_sets: Sequence[KeySet], spec: FeatureSpec, day_column: str
 ) -> DataFrame:
     """The same result from one aggregate per key set, which never gathers a key's cells."""
-    result = cells.where(F.col(day_column).isin(*spec.target_days)).drop(*TALLIES)
+    tables = {}
     for keys in key_sets:
-        daily = cells.groupBy(*keys, day_column).agg(*(F.sum(t).alias(t) for t in TALLIES))
-        counts = _sum_in_one_shuffle(daily, [keys], spec, day_column)
-        result = lookup(result, counts, [*keys, day_column], match_nulls=True)
-    return result
+        daily = _roll_up(cells, (*keys, day_column))
+        tables[*keys, day_column] = _sum_in_one_shuffle(daily, [keys], spec, day_column)
+    targets = cells.where(F.col(day_column).isin(*spec.target_days)).drop(*TALLIES)
+    return lookup_each(targets, tables, match_nulls=True)
+
+
+def _roll_up(cells: DataFrame, keys: KeySet) -> DataFrame:
+    if set(cells.columns) == {*keys, *TALLIES}:
+        return cells
+    return cells.groupBy(*keys).agg(*(F.sum(tally).alias(tally) for tally in TALLIES))
 
 
 def add_trailing_counts(

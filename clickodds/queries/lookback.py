@@ -9,7 +9,7 @@ from clickodds.operators.days import in_lookback, on_day
 from clickodds.operators.group_stats import HISTORY_STATISTICS, Statistic, add_history_stats
 from clickodds.operators.history import add_history_counts, add_trailing_counts
 from clickodds.operators.key_totals import totals_from_daily_counts
-from clickodds.operators.prepare import decode_levels
+from clickodds.operators.prepare import add_local_date, decode_levels
 from clickodds.operators.reports import measure_history_coverage
 from clickodds.plans.history_store import HistoryTotals, write_daily_counts
 from clickodds.plans.late_rows import TrainingLog
@@ -29,6 +29,8 @@ from clickodds.sources.scratch import new_folder
 WEEK = 7
 TRAILING_DAYS = 2
 
+TARGET_DATE_SETTING = "spark.clickodds.queryDate"
+
 
 def _weekly_statistic(spark: SparkSession, sf_dir: str, statistic: Statistic) -> DataFrame:
     log = decode_levels(with_day_numbers(read_log(spark, sf_dir)))
@@ -77,10 +79,16 @@ def daily_key_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def history_from_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each key's totals for the date after the log's last, summed from the stored daily counts."""
-    daily = daily_key_counts(spark, sf_dir)
-    last_date = daily.agg(F.max(LOCAL_DATE)).first()[0] or date.today()
-    return totals_from_daily_counts(daily, last_date + timedelta(days=1))
+    """Each key's totals for one date, summed from the stored daily counts.
+
+    Unless `TARGET_DATE_SETTING` names the date, it is the one after the log's busiest.
+    """
+    if chosen := spark.conf.get(TARGET_DATE_SETTING, None):
+        target_date = date.fromisoformat(chosen)
+    else:
+        busiest = add_local_date(read_log(spark, sf_dir)).agg(F.mode(LOCAL_DATE, True)).first()[0]
+        target_date = (busiest or date.today()) + timedelta(days=1)
+    return totals_from_daily_counts(daily_key_counts(spark, sf_dir), target_date)
 
 
 def roll_history_forward(spark: SparkSession, sf_dir: str) -> DataFrame:

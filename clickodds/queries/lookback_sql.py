@@ -160,8 +160,12 @@ TOTALS_OF_THE_NEXT_DAY = _per_key(
     _TOTALS, f"(SELECT *, 8 - day AS age FROM {LOG})", "age BETWEEN 1 AND 7"
 )
 
-TOTALS_AFTER_THE_LAST_DATE = _per_key(
-    _TOTALS, f"(SELECT *, max(local_date) OVER () + 1 - local_date AS age FROM {LOG})", "age <= 7"
+_BUSIEST_DATE = f"(SELECT local_date FROM {LOG} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+
+TOTALS_AFTER_THE_BUSIEST_DATE = _per_key(
+    _TOTALS,
+    f"(SELECT *, {_BUSIEST_DATE} + 1 - local_date AS age FROM {LOG})",
+    "age BETWEEN 1 AND 7",
 )
 
 TOTALS_CHANGED_BY_LATE_ROWS = f"""

@@ -14,13 +14,15 @@ from clickodds.model.boosting import (
     ConversionModel,
     apply_patience,
     fit_with_early_stopping,
+    spread_evenly,
 )
 from clickodds.model.holdout import Holdout
 from clickodds.model.matrix import input_array
 from clickodds.plans.scoring import validate_and_refit
 from clickodds.schema import SchemaError
 from clickodds.sources.literals import small_table
-from tests.helpers import assert_same_rows, auc_by_pairs, loss_by_rows
+from clickodds.sources.stored import read_table
+from tests.helpers import assert_same_rows, auc_by_pairs, loss_by_rows, session_settings
 
 SETTINGS = BoostingSettings(rounds=6, learning_rate=0.2, depth=3, bins=32, input_share=1)
 COLUMNS = "instance_id long, day int, hour int, price int, visits long, constant int, is_trade int"
@@ -67,14 +69,60 @@ def test_null_is_a_different_input_from_the_unknown_marker(spark, model):
     assert null > 1.5 * unknown
 
 
-def test_without_intercepts_scores_are_those_of_mllib(holdout, model):
-    plain = replace(model, intercepts=(0.0,) * model.rounds).score(holdout.validation.rows)
+def assert_scores_are_mllibs_own(model, rows):
     vector = array_to_vector(input_array(model.inputs))
-    both = model.trees.transform(plain.withColumn(model.trees.getFeaturesCol(), vector))
+    both = model.trees.transform(model.score(rows).withColumn(model.trees.getFeaturesCol(), vector))
     difference = F.abs(vector_to_array("probability")[1] - F.col("predicted_score"))
     assert both.agg(F.max(difference)).first()[0] < 1e-12
 
 
+def test_without_its_intercept_scores_are_those_of_mllib(holdout, model):
+    assert_scores_are_mllibs_own(replace(model, intercept=0.0), holdout.validation.rows)
+
+
+def test_a_weighted_model_is_not_corrected_and_monitors_the_weighted_loss(holdout):
+    fit = fit_with_early_stopping(holdout.train.rows, SETTINGS, positive_weight=9.0)
+    assert_scores_are_mllibs_own(fit.model, holdout.validation.rows)
+    pairs = outcomes_and_scores(fit.model.score(holdout.train.rows))
+    assert fit.losses[-1] == pytest.approx(loss_by_rows(pairs + 8 * [p for p in pairs if p[0]]))
+
+
+def test_a_fit_on_sampled_bins_does_not_depend_on_the_cores(spark, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(70_000, numPartitions=cores).selectExpr(
+            "if(id % 3 = 0, 0, sin(id)) AS x", "int(sin(id) + cos(7 * id) > 1) AS is_trade"
+        )
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            fitted = ConversionModel.fit(rows, BoostingSettings(rounds=2, depth=3))
+        return fitted.score(spark.range(-999, 999).selectExpr("id / 1000 AS x"))
+
+    assert_same_rows(scores(2), scores(5))
+
+
+def test_copies_of_one_row_are_spread_over_the_training_tasks(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS x")
+    spread = spread_evenly(rows, parallelism=8)
+    sizes = [row[1] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert spread.exceptAll(rows).isEmpty() and sum(sizes) == 90_000 > 4 * max(sizes)
+
+
+def test_the_default_patience_stops_a_fit_that_learns_noise(spark):
+    train, monitored = (
+        spark.range(start, start + 300, 1, 1).selectExpr("sin(id) x", "int(hash(id) > 0) is_trade")
+        for start in (0, 300)
+    )
+    settings = BoostingSettings(learning_rate=0.3, depth=1, min_leaf_rows=1)
+    fit = fit_with_early_stopping(train, settings, monitored)
+    assert len(fit.losses) == fit.best_round + 50 < settings.rounds
+
+
+def test_the_holdout_report_is_stored(spark, tmp_path, holdout):
+    pairs = outcomes_and_scores(holdout.fit_and_score(SETTINGS, report_path=str(tmp_path)))
+    expected = (3, 6000 - len(pairs), len(pairs), holdout.baseline_loss, loss_by_rows(pairs))
+    assert_same_rows(read_table(spark, str(tmp_path)), [expected])
+
+
 def test_the_loss_curve_follows_the_model_round_by_round(holdout, model):
     curve = model.loss_curve(holdout.validation.rows)
     assert len(curve) == SETTINGS.rounds
@@ -84,11 +132,12 @@ def test_the_loss_curve_follows_the_model_round_by_round(holdout, model):
     assert model.loss_curve(holdout.validation.rows.limit(0)) == []
 
 
-def test_a_cut_model_equals_a_shorter_fit_on_shuffled_rows(holdout, model):
+def test_a_cut_model_has_the_trees_of_a_shorter_fit_on_shuffled_rows(holdout, model):
     shuffled = holdout.train.rows.repartition(5).sortWithinPartitions(F.desc("instance_id"))
     shorter = ConversionModel.fit(shuffled, replace(SETTINGS, rounds=3))
     rows = holdout.validation.rows
-    assert_same_rows(model.at_round(3).score(rows), shorter.score(rows))
+    cut = replace(model.at_round(3), intercept=shorter.intercept)
+    assert_same_rows(cut.score(rows), shorter.score(rows))
 
 
 def test_a_saved_model_finds_its_inputs_by_name(spark, tmp_path, holdout, model):

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from clickodds.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from clickodds.operators.skew import MIN_HEAVY_ROWS_SETTING
 from clickodds.queries import (
     checks,
@@ -57,7 +58,7 @@ SQL_OF_QUERY = {
     lookback.trailing_history: lookback_sql.TRAILING_COUNTS,
     lookback.history_coverage: lookback_sql.HISTORY_COVERAGE,
     lookback.daily_key_counts: lookback_sql.DAILY_KEY_COUNTS,
-    lookback.history_from_daily_counts: lookback_sql.TOTALS_AFTER_THE_LAST_DATE,
+    lookback.history_from_daily_counts: lookback_sql.TOTALS_AFTER_THE_BUSIEST_DATE,
     lookback.roll_history_forward: lookback_sql.TOTALS_OF_THE_NEXT_DAY,
     lookback.refresh_history_after_late_rows: lookback_sql.TOTALS_CHANGED_BY_LATE_ROWS,
     feature_table.build_features: feature_table_sql.FEATURE_TABLE,
@@ -94,12 +95,18 @@ SQL_OF_QUERY = {
     steps.align_scores: steps_sql.REQUESTS_WITH_SHOP_RATES,
 }
 
+AS_IF_HUGE = {
+    MIN_HEAVY_ROWS_SETTING: 2,
+    MAX_BROADCAST_ROWS_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="module", params=["sample_tables", "messy_tables", "empty_tables"])
 def comparisons(request, spark):
-    """Start the selected comparisons side by side. In the messy tables, hot keys are split."""
+    """Start the selected comparisons side by side. The messy tables count as huge."""
     folder = request.getfixturevalue(request.param)
-    settings = {MIN_HEAVY_ROWS_SETTING: 2} if request.param == "messy_tables" else {}
+    settings = AS_IF_HUGE if request.param == "messy_tables" else {}
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [test.callspec.params for test in tests]
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]

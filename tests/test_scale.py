@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 
 from clickodds.operators.history import add_history_counts
 from clickodds.operators.joins import (
-    MAX_BROADCAST_ROWS,
+    MAX_BROADCAST_ROWS_SETTING,
+    align_scores,
     broadcast_if_small,
     lookup,
+    lookup_batch,
     lookup_each,
-    thin_out,
+    with_keys,
+    without_keys,
 )
 from clickodds.operators.ordering import with_position
+from clickodds.operators.quality import find_repeated_ids
 from clickodds.operators.sequences import add_sequence_features
 from clickodds.operators.skew import add_stable_serial, find_heavy_keys
 from clickodds.plans.features import snapshot_features
 from clickodds.presets import SEQUENCE_KEYS
+from clickodds.queries.lookback import history_counts
 from clickodds.queries.preparation import new_snapshot
-from clickodds.queries.same_day import time_to_next_event
+from clickodds.queries.same_day import group_nunique, time_to_next_event
 from clickodds.sources.scratch import checkpoint
-from tests.helpers import assert_same_rows, data_folder, executed_plan, session_settings
+from tests.helpers import (
+    assert_same_rows,
+    click,
+    data_folder,
+    executed_plan,
+    frame,
+    session_settings,
+)
 
 ROWS = 90_000
 
@@ -137,22 +149,35 @@ def test_adaptive_execution_can_split_an_unsalted_lookup_into_an_aggregate(spark
         assert "skew=true" in executed_plan(joined)
 
 
-def test_broadcasts_depend_on_a_checked_size(spark, large_tables):
-    rows, table = spark.range(100), spark.range(10)
-    assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_small(table, 10), "id"))
-    assert "Broadcast" not in executed_plan(rows.join(broadcast_if_small(table, 9), "id"))
+@pytest.mark.parametrize("limit", [2, 3])
+def test_the_broadcast_limit_picks_the_plan_but_never_the_rows(spark, large_tables, limit):
+    table = spark.range(6).select(F.nullif("id", F.lit(0)).alias("key"))
+    keys = table.where("key IS NULL OR key < 3")
+    log = frame(spark, [click(n) for n in (1, 1, 2, 2, 3, 3, 4, 5)])
+    with session_settings(spark, {MAX_BROADCAST_ROWS_SETTING: limit}):
+        for joined in (table.join(broadcast_if_small(keys), "key"), with_keys(table, keys)):
+            assert ("Broadcast" in executed_plan(joined)) == (limit == 3)
+        assert_same_rows(with_keys(table, keys.union(keys)), [(None,), (1,), (2,)])
+        assert_same_rows(without_keys(table, keys), [(3,), (4,), (5,)])
+        assert_same_rows(find_repeated_ids({"train": log}), [(n, 2, 1) for n in (1, 2, 3)])
+
 
+def test_filtering_by_many_keys_salts_a_flooded_id(spark, large_tables, no_broadcasts):
+    rows = clicks(spark, HOT_THIRDS["copies of one row"])
+    assert largest_share(without_keys(rows, spark.range(-9, 0).toDF("instance_id"))) < FAIR_SHARE
 
-def test_a_table_is_thinned_out_without_a_shuffle(spark, large_tables):
-    table = spark.range(1000).select(F.nullif("id", F.lit(999)).alias("key"))
-    thinned = thin_out(table, "key", spark.range(2))
-    assert "Exchange hashpartitioning" not in executed_plan(thinned)
-    assert_same_rows(thinned, [(None,), (0,), (1,)])
 
+def test_a_large_batch_with_few_distinct_keys_still_thins_its_tables(spark, large_tables):
+    tables = {(name,): spark.range(9999).toDF(name) for name in ("shop_id", "item_brand_id")}
+    tables = {keys: table.withColumn(f"of_{keys[0]}", F.lit(1)) for keys, table in tables.items()}
+    with session_settings(spark, {MAX_BROADCAST_ROWS_SETTING: 300}):
+        plan = executed_plan(lookup_batch(clicks(spark).limit(2000), tables))
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == 2
 
-def test_a_table_is_left_whole_when_too_many_values_are_needed(spark):
-    table = spark.range(10).toDF("key")
-    assert thin_out(table, "key", spark.range(MAX_BROADCAST_ROWS + 1)) is table
+
+def test_an_id_with_few_rows_but_many_pairs_is_split(spark):
+    copies = spark.range(300, numPartitions=1).selectExpr("7L AS instance_id", "id AS predicted_score")
+    assert largest_share(align_scores(copies.select("instance_id"), copies)) < FAIR_SHARE
 
 
 def test_all_sequence_features_share_one_shuffle_of_a_narrow_scan(spark):
@@ -162,6 +187,23 @@ def test_all_sequence_features_share_one_shuffle_of_a_narrow_scan(spark):
     assert len(scanned.split(",")) == 6
 
 
+@pytest.mark.parametrize(("query", "scans"), [(history_counts, 2), (group_nunique, 1)])
+def test_hot_keys_cost_no_extra_scan_of_the_log(spark, monkeypatch, split_hot_keys, query, scans):
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "count", "checkpoint"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    query(spark, data_folder("sf0.001")).collect()
+    assert "".join(plans).count("FileScan") == scans
+
+
 def test_the_feature_plan_prunes_days_and_joins_once_per_family(spark, large_tables):
     plan = executed_plan(snapshot_features(spark, new_snapshot(spark, data_folder("sf0.001"))))
     assert plan.count("Join ") == 4

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from clickodds.model.matrix import input_columns
 from clickodds.operators.days import number_days
-from clickodds.operators.key_totals import daily_counts, totals_from_daily_counts, window_totals
+from clickodds.operators.key_totals import (
+    correct_totals,
+    daily_counts,
+    totals_from_daily_counts,
+    window_totals,
+)
 from clickodds.operators.prepare import add_day_and_hour, add_local_date
 from clickodds.plans.exports import export_in_time_order, export_matrix
 from clickodds.plans.features import backfill
@@ -24,8 +29,10 @@ from tests.helpers import (
     as_deliveries,
     assert_same_rows,
     click,
+    executed_plan,
     frame,
     messy_clicks,
+    rows_on_disk,
     session_settings,
     stop_before_commit,
 )
@@ -71,7 +78,7 @@ def test_the_bookkeeping_of_merges_never_becomes_a_model_input(log, clicks):
     assert input_columns(log.read()) == input_columns(clicks)
 
 
-def test_a_stopped_merge_loses_nothing_and_rewrites_only_its_days(spark, tmp_path):
+def test_a_stopped_merge_loses_nothing_and_writes_only_the_new_version(spark, tmp_path):
     log = TrainingLog(spark, str(tmp_path))
     before = log.replace(frame(spark, [click(1, day=1), click(1, day=2), click(2, day=3)]))
     [untouched] = [folder for folder in log.table.folders() if folder.endswith("day=3")]
@@ -84,7 +91,23 @@ def test_a_stopped_merge_loses_nothing_and_rewrites_only_its_days(spark, tmp_pat
 
     after = log.merge(moved).select("instance_id", "day", "user_id", "delivery_id")
     assert_same_rows(after, [(1, 5, None, 0), (2, 3, 1, None)])
-    assert untouched in log.table.folders()
+    # Each of the two attempts wrote one row.
+    assert untouched in log.table.folders() and rows_on_disk(tmp_path) == 3 + 2
+
+
+def test_a_refresh_neither_shuffles_nor_rewrites_unchanged_totals(spark, tmp_path):
+    log, totals = TrainingLog(spark, f"{tmp_path}/log"), HistoryTotals(spark, f"{tmp_path}/totals")
+    log.replace(frame(spark, [click(n, day=6, user_id=n) for n in range(50)]))
+    old = totals.follow(log, 7, USER_FEATURES)
+    late = [click(1, day=6, user_id=2), click(3, day=6, user_id=3)]
+    log.merge(frame(spark, as_deliveries(late), DELIVERY_SCHEMA))
+
+    plan = executed_plan(correct_totals(old, *log.changes_since(1), 7, USER_FEATURES))
+    assert "LeftSemi" in plan[: plan.index("FileScan")].rpartition("Exchange hashpartitioning")[2]
+    changed = [("user_id", 1, 1, 0, None, None), ("user_id", 2, 1, 0, 2, 0)]
+    assert_same_rows(totals.refresh(log), changed)
+    assert rows_on_disk(tmp_path / "totals") == 50 + 2
+    assert_same_rows(totals.read(), window_totals(log.read(), 7, USER_FEATURES))
 
 
 def test_advanced_totals_equal_a_fresh_count(spark, tmp_path, numbered):
@@ -142,9 +165,9 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_dates(spark, tmp_path, c
     in_one_go = backfill(clicks, f"{tmp_path}/whole", USER_FEATURES)
     path = f"{tmp_path}/resumed"
     with stop_before_commit("/resumed", after=1):
-        backfill(clicks, path, USER_FEATURES, dates_per_pass=3)
+        backfill(clicks, path, USER_FEATURES)
     finished = StoredTable(spark, path).folders()
-    assert len(finished) == 3
+    assert len(finished) == 7
 
     assert_same_rows(backfill(clicks, path, USER_FEATURES), in_one_go)
     assert set(finished) < set(StoredTable(spark, path).folders())
@@ -161,6 +184,13 @@ def test_backfill_crosses_month_ends_and_redoes_only_what_it_is_asked_to(spark,
     assert_same_rows(run([29, 29, 30], redo=[march]), [(leap_day, None), (march, 2)])
 
 
+def test_backfill_sets_clicks_without_a_date_aside(spark, tmp_path, caplog):
+    log = frame(spark, [click(1), click(2, context_timestamp=2**62)])
+    assert backfill(log, str(tmp_path), USER_FEATURES).count() == 1
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/undated").read(), log.where("instance_id = 2"))
+    assert "1 clicks have no calendar date" in caplog.text
+
+
 def test_a_backfill_is_not_continued_with_other_features(spark, tmp_path):
     log = frame(spark, [click(1)])
     backfill(log, str(tmp_path), USER_FEATURES)
