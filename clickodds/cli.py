@@ -2,20 +2,39 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickodds.model.boosting import STANDARD_SETTINGS, BoostingSettings
+from clickodds.model.boosting import BoostingSettings
+from clickodds.model.setups import STANDARD_SETUPS, Setup
 from clickodds.operators.days import number_days
 from clickodds.operators.prepare import add_day_and_hour, drop_text_columns, stack_logs
-from clickodds.plans import exports, features, history_store, ingest, scoring
+from clickodds.plans import (
+    deliveries,
+    exports,
+    features,
+    history_store,
+    ingest,
+    publishing,
+    scoring,
+)
 from clickodds.plans.late_rows import TrainingLog
 from clickodds.plans.snapshot import Snapshot, prepare_tables
-from clickodds.presets import LOOKBACK_DAYS, TARGET_DAY, UTC_OFFSET_HOURS, FeatureSpec
+from clickodds.presets import (
+    EXTRA_DAY,
+    HOLDOUT_HOUR,
+    LOOKBACK_DAYS,
+    TARGET_DAY,
+    UTC_OFFSET_HOURS,
+    FeatureSpec,
+)
 from clickodds.schema import CLICK_SCHEMA, DELIVERY_SCHEMA, UNLABELLED_SCHEMA
 from clickodds.session import build_session
+from clickodds.sources.delivery import TextSource
 from clickodds.sources.stored import StoredOutput, StoredTable, read_table
 from clickodds.streaming import clicks, requests
 from clickodds.streaming.runtime import read_parquet_stream
@@ -24,8 +43,14 @@ from clickodds.streaming.text_files import start_text_ingest
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], None]
 
+_SETUP_HELP = "base, or any of history_stats, extra_day and class_balanced joined by +"
+
 _ARGUMENTS = {
-    "source": {"help": "folder that the input files are in or arrive in"},
+    "texts": {"nargs": "+", "help": "a delivery folder, or files as KIND=PATH"},
+    "request_files": {"nargs": "+", "help": "text logs whose every line asks for a score"},
+    "scores": {"help": "a score file, a folder of its parts or its stored output"},
+    "outcomes": {"help": "a log with labels, such as the stored training log"},
+    "source": {"help": "folder that the input files arrive in"},
     "logs": {"nargs": "+", "help": "raw click logs, as Parquet or stored tables"},
     "snapshot": {"help": "location of the snapshot"},
     "features": {"help": "location of the feature table"},
@@ -41,14 +66,38 @@ _ARGUMENTS = {
     "--target-day": {"type": int, "default": TARGET_DAY},
     "--lookbacks": {"type": int, "nargs": "+", "default": LOOKBACK_DAYS, "metavar": "DAYS"},
     "--utc-offset": {"type": float, "default": UTC_OFFSET_HOURS, "metavar": "HOURS"},
-    "--rounds": {"type": int, "default": STANDARD_SETTINGS.rounds, "help": "boosting rounds"},
+    "--rounds": {"type": int, "help": "boosting rounds"},
+    "--learning-rate": {"type": float},
+    "--depth": {"type": int, "help": "levels per tree; 5 allows 32 leaves"},
+    "--min-leaf-rows": {"type": int},
+    "--bins": {"type": int, "help": "candidate splits per input"},
+    "--input-share": {"type": float, "help": "share of the inputs drawn at each split"},
+    "--seed": {"type": int},
+    "--parallelism": {"type": int, "help": "tasks to train in"},
     "--stop-on-holdout": {"action": "store_true", "help": "keep only the rounds that validate"},
+    "--holdout-hour": {"type": int, "default": HOLDOUT_HOUR, "help": "first hour that validates"},
+    "--setup": {"default": "base", "help": _SETUP_HELP},
+    "--setups": {"nargs": "+", "default": list(STANDARD_SETUPS), "help": _SETUP_HELP},
+    "--extra-day": {"type": int, "default": EXTRA_DAY, "help": "the day that extra_day adds"},
+    "--text-requests": {"action": "store_true", "help": "the requests are a text log"},
+    "--dates-per-pass": {"type": int, "default": features.DATES_PER_PASS},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates to build again"},
-    "--buckets": {"type": int, "help": "hash buckets of a new table"},
     "--every": {"help": 'keep running at this interval, such as "10 minutes"'},
 }
 
-_TRAINING = ("--rounds", "--stop-on-holdout")
+_SPEC = ("--target-day", "--lookbacks")
+_HOLDOUT = ("--holdout-hour", "--stop-on-holdout")
+_SETUP = ("--setup", "--extra-day")
+_LEARNER = (
+    "--rounds",
+    "--learning-rate",
+    "--depth",
+    "--min-leaf-rows",
+    "--bins",
+    "--input-share",
+    "--seed",
+    "--parallelism",
+)
 
 _COMMANDS: dict[Job, Sequence[str]] = {}
 
@@ -66,7 +115,21 @@ def _spec(args: Arguments) -> FeatureSpec:
 
 
 def _settings(args: Arguments) -> BoostingSettings:
-    return BoostingSettings(rounds=args.rounds, stop_on_holdout=args.stop_on_holdout)
+    given = {field.name: getattr(args, field.name, None) for field in fields(BoostingSettings)}
+    return BoostingSettings(**{name: value for name, value in given.items() if value is not None})
+
+
+def _setup(args: Arguments) -> Setup:
+    return Setup.named(args.setup, args.extra_day)
+
+
+def _text_source(args: Arguments) -> TextSource:
+    named = [re.fullmatch(r"(\w+)=(.+)", word) for word in args.texts]
+    if named == [None]:
+        return args.texts[0]
+    if not all(named):
+        raise SystemExit("give either one delivery folder or every file as KIND=PATH")
+    return {kind: [file[2] for file in named if file[1] == kind] for kind in {f[1] for f in named}}
 
 
 def _raw_log(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -77,23 +140,36 @@ def _log_with_days(spark: SparkSession, args: Arguments) -> DataFrame:
     return number_days(add_day_and_hour(_raw_log(spark, args), args.utc_offset))
 
 
-@_command("source", "output", "--target-day", "--lookbacks", "--utc-offset", *_TRAINING)
+@_command("texts", "output", "--utc-offset", *_SPEC, *_LEARNER, *_HOLDOUT, *_SETUP)
 def run(spark: SparkSession, args: Arguments) -> None:
     """Everything from text logs to the score file. A restart reuses a finished snapshot."""
-    settings, spec = _settings(args), _spec(args)
-    scoring.score_text(spark, args.source, args.output, settings, spec, args.utc_offset)
+    options = (_settings(args), _spec(args), args.holdout_hour, _setup(args), args.utc_offset)
+    scoring.score_text(spark, _text_source(args), args.output, *options)
+
+
+@_command("texts", "output", "--utc-offset", *_SPEC, *_LEARNER)
+def train_text(spark: SparkSession, args: Arguments) -> None:
+    """Save a snapshot and a model of text logs, for requests that arrive later."""
+    options = (_settings(args), _spec(args), args.utc_offset)
+    deliveries.train_from_text(spark, _text_source(args), args.output, *options)
+
+
+@_command("request_files", "output", *_SPEC)
+def score_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Add request files to the output of train-text, and score them without refitting."""
+    deliveries.score_delivery(spark, args.request_files, args.output, _spec(args))
 
 
-@_command("source", "output")
+@_command("texts", "output")
 def ingest_text(spark: SparkSession, args: Arguments) -> None:
     """Load text logs into a typed table and a quarantine."""
-    ingest.ingest_text(spark, args.source, args.output)
+    ingest.ingest_text(spark, _text_source(args), args.output)
 
 
-@_command("source", "snapshot", "--utc-offset")
+@_command("texts", "snapshot", "--utc-offset")
 def prepare_text(spark: SparkSession, args: Arguments) -> None:
     """Prepare text logs into a snapshot."""
-    ingest.prepare_text(spark, args.source, args.snapshot, args.utc_offset)
+    ingest.prepare_text(spark, _text_source(args), args.snapshot, args.utc_offset)
 
 
 @_command("logs", "snapshot", "--utc-offset")
@@ -108,18 +184,18 @@ def append(spark: SparkSession, args: Arguments) -> None:
     Snapshot(spark, args.snapshot).append(_raw_log(spark, args), args.delivery)
 
 
-@_command("snapshot", "features", "--target-day", "--lookbacks")
+@_command("snapshot", "features", *_SPEC, *_SETUP)
 def build_features(spark: SparkSession, args: Arguments) -> None:
     """Build the feature table of the target day."""
-    features.write_features(spark, args.snapshot, args.features, _spec(args))
+    features.write_features(spark, args.snapshot, args.features, _spec(args), _setup(args))
 
 
-@_command("logs", "features", "--dates", "--lookbacks", "--utc-offset")
+@_command("logs", "features", "--dates", "--dates-per-pass", "--lookbacks", "--utc-offset")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Build the features of every date that is not stored yet."""
     spec = FeatureSpec(lookbacks=tuple(args.lookbacks))
     log, redo = _raw_log(spark, args), args.dates or ()
-    features.backfill(log, args.features, spec, redo, utc_offset_hours=args.utc_offset)
+    features.backfill(log, args.features, spec, redo, args.dates_per_pass, args.utc_offset)
 
 
 @_command("features", "output")
@@ -128,10 +204,31 @@ def export_matrix(spark: SparkSession, args: Arguments) -> None:
     exports.export_matrix(read_table(spark, args.features), args.output)
 
 
-@_command("features", "requests", "output", *_TRAINING)
+@_command("features", "requests", "output", "--text-requests", *_LEARNER, *_HOLDOUT, *_SETUP)
 def train(spark: SparkSession, args: Arguments) -> None:
-    """Validate, refit, save the model and write the score file."""
-    scoring.train_and_score(spark, args.features, args.requests, args.output, _settings(args))
+    """Validate, refit, save the model and write the score file. Give the features' own setup."""
+    if args.text_requests:
+        asked = ingest.read_requests(spark, [args.requests], f"{args.output}/quarantine")
+    else:
+        asked = read_table(spark, args.requests)
+    options = (_settings(args), args.holdout_hour, _setup(args))
+    scoring.train_and_score(read_table(spark, args.features), asked, args.output, *options)
+
+
+@_command("snapshot", "requests", "output", "--setups", "--extra-day", *_SPEC, *_LEARNER, *_HOLDOUT)
+def publish_best(spark: SparkSession, args: Arguments) -> None:
+    """Write a score file per setup, and publish the one with the lowest holdout loss."""
+    setups = {name: Setup.named(name, args.extra_day) for name in args.setups}
+    options = (_settings(args), _spec(args), args.holdout_hour, setups)
+    publishing.publish_best(spark, args.snapshot, args.requests, args.output, *options)
+
+
+@_command("scores", "outcomes", "output", "--target-day", "--utc-offset")
+def grade(spark: SparkSession, args: Arguments) -> None:
+    """Grade a score file against the outcomes that are known by now."""
+    locations = (args.scores, args.outcomes, args.output)
+    report = scoring.grade_score_file(spark, *locations, args.target_day, args.utc_offset)
+    report.orderBy(report.segment.try_cast("int")).show(25)
 
 
 @_command("features", "model", "output")
@@ -173,10 +270,10 @@ def update_totals(spark: SparkSession, args: Arguments) -> None:
     totals.catch_up(TrainingLog(spark, args.training_log), args.target_day)
 
 
-@_command("logs", "scorer", "--target-day", "--utc-offset", "--rounds")
+@_command("logs", "scorer", "--target-day", "--utc-offset", *_LEARNER)
 def publish_scorer(spark: SparkSession, args: Arguments) -> None:
     """Save a model for streamed requests, with its dictionaries and totals."""
-    log, settings = _raw_log(spark, args), BoostingSettings(rounds=args.rounds)
+    log, settings = _raw_log(spark, args), _settings(args)
     requests.publish_scorer(log, args.scorer, settings, args.target_day, args.utc_offset)
 
 
@@ -193,29 +290,27 @@ def stream_prepare(spark: SparkSession, args: Arguments) -> None:
     clicks.start_preparing([arriving], args.output, args.every, args.utc_offset).awaitTermination()
 
 
-@_command("source", "output", "--buckets", "--every", "--utc-offset")
+@_command("source", "output", "--every", "--utc-offset")
 def stream_counts(spark: SparkSession, args: Arguments) -> None:
     """Keep daily clicks and conversions per user, item, shop and brand."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
-    clicks.start_daily_counts(
-        arriving, args.output, args.buckets, args.every, args.utc_offset
-    ).awaitTermination()
+    clicks.start_daily_counts(arriving, args.output, args.every, args.utc_offset).awaitTermination()
 
 
-@_command("source", "output", "--buckets", "--every", "--utc-offset")
+@_command("source", "output", "--every", "--utc-offset")
 def stream_sequences(spark: SparkSession, args: Arguments) -> None:
     """Keep each click's previous gap and position."""
     arriving = read_parquet_stream(spark, args.source, CLICK_SCHEMA)
     clicks.start_sequence_features(
-        arriving, args.output, args.buckets, args.every, args.utc_offset
+        arriving, args.output, args.every, args.utc_offset
     ).awaitTermination()
 
 
-@_command("source", "output", "--buckets", "--every")
+@_command("source", "output", "--every")
 def stream_late_rows(spark: SparkSession, args: Arguments) -> None:
     """Keep the newest version of each delivered click."""
     arriving = read_parquet_stream(spark, args.source, DELIVERY_SCHEMA)
-    clicks.start_upserting(arriving, args.output, args.buckets, args.every).awaitTermination()
+    clicks.start_upserting(arriving, args.output, args.every).awaitTermination()
 
 
 @_command("source", "totals", "output", "--every")

@@ -13,11 +13,13 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 4
 
 
-def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run `jobs` side by side and return their results in order.
 
     Boosting is a long chain of short stages; overlapping several chains fills their gaps.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -1,5 +1,6 @@
 """Building feature tables: for the snapshot's target day, or for every date of a longer log."""
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.concurrency import run_together
+from clickodds.model.setups import BASE_SETUP, Setup
 from clickodds.operators.days import number_days
 from clickodds.operators.encoding import build_dictionaries, encode_ids
-from clickodds.operators.features import add_features, feature_columns
+from clickodds.operators.features import add_features, add_features_and_statistics, feature_columns
 from clickodds.operators.prepare import add_local_date, clean_clicks
 from clickodds.plans.snapshot import Snapshot
 from clickodds.presets import STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
@@ -19,18 +21,31 @@ from clickodds.schema import LOCAL_DATE
 from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 # Each pass also reads the look-back days before its first date, so longer passes read less twice;
 # shorter ones lose less work to a stop.
-DATES_PER_PASS = 14
+DATES_PER_PASS = 7
 
 _EPOCH_DAY = "_epoch_day"
 
 
 def snapshot_features(
-    spark: SparkSession, snapshot_path: str, spec: FeatureSpec = STANDARD_FEATURES
+    spark: SparkSession,
+    snapshot_path: str,
+    spec: FeatureSpec = STANDARD_FEATURES,
+    setup: Setup = BASE_SETUP,
 ) -> DataFrame:
-    """The feature table of a stored snapshot. Only the days that `spec` needs are read."""
-    return add_features(number_days(Snapshot(spark, snapshot_path).read()), spec)
+    """The feature table of a stored snapshot, with the rows and columns that `setup` adds.
+
+    Only the days that it needs are read.
+    """
+    if setup.extra_day is not None:
+        if setup.extra_day >= min(spec.target_days):
+            raise ValueError("the extra day must come before the target day")
+        spec = replace(spec, target_days=(setup.extra_day, *spec.target_days))
+    log = number_days(Snapshot(spark, snapshot_path).read())
+    return (add_features_and_statistics if setup.history_stats else add_features)(log, spec)
 
 
 def raw_log_features(
@@ -53,9 +68,11 @@ def write_features(
     snapshot_path: str,
     features_path: str,
     spec: FeatureSpec = STANDARD_FEATURES,
+    setup: Setup = BASE_SETUP,
 ) -> DataFrame:
     """Replace the feature table at `features_path`, and return it as stored."""
-    return StoredTable(spark, features_path).replace(snapshot_features(spark, snapshot_path, spec))
+    features = snapshot_features(spark, snapshot_path, spec, setup)
+    return StoredTable(spark, features_path).replace(features)
 
 
 def backfill(
@@ -70,15 +87,20 @@ def backfill(
 
     Dates that are already stored are skipped, so a rerun resumes where a stopped run left off.
     Dates in `redo` are built again and replace their rows. Days are counted on the calendar, so
-    look-back windows cross month ends; the target days of `spec` play no part.
+    look-back windows cross month ends; the target days of `spec` play no part. Clicks whose time
+    is too far off to have a date are set aside in the table ``undated``, with a warning.
     """
     table = StoredTable(log.sparkSession, features_path, [LOCAL_DATE])
     marks = {"features": feature_columns(spec), "utc_offset_hours": utc_offset_hours}
     if table.exists and table.marks != marks:
         raise ValueError(f"{features_path} was built with other features or another UTC offset")
     dated = add_local_date(log, utc_offset_hours).withColumn(_EPOCH_DAY, F.unix_date(LOCAL_DATE))
-    in_log = dated.select(_EPOCH_DAY, F.col(LOCAL_DATE).cast("string")).dropna().distinct()
-    unfinished = {(day, name) for day, name in in_log.collect() if not table.has_partition([name])}
+    in_log = dated.select(_EPOCH_DAY, F.col(LOCAL_DATE).cast("string")).distinct().collect()
+    if (None, None) in in_log:
+        undated = StoredTable(log.sparkSession, f"{features_path}/undated")
+        count = undated.replace(dated.where(F.isnull(LOCAL_DATE)).select(log.columns)).count()
+        logger.warning("%d clicks have no calendar date; they are in %s", count, undated.path)
+    unfinished = {(day, name) for day, name in in_log if name and not table.has_partition([name])}
     pending = sorted(unfinished | {((day - date(1970, 1, 1)).days, str(day)) for day in redo})
 
     passes = list(batched(pending, dates_per_pass))

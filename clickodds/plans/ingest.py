@@ -1,5 +1,6 @@
-"""Loading delivery folders of text logs. Lines that cannot be loaded go to a quarantine table."""
+"""Loading text logs. Lines that cannot be loaded go to a quarantine table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,13 @@ from clickodds.concurrency import run_together
 from clickodds.plans.snapshot import Snapshot
 from clickodds.presets import UTC_OFFSET_HOURS
 from clickodds.schema import CLICK_SCHEMA, ID, TEXT_COLUMNS
+from clickodds.sources.delivery import TextSource, fingerprint
 from clickodds.sources.stored import StoredTable
 from clickodds.sources.text import (
     FILE_KIND,
     FILE_NAME,
     LINE_NO,
     bad_lines,
-    folder_fingerprint,
     good_lines,
     read_text_files,
 )
@@ -25,20 +26,27 @@ from clickodds.sources.text import (
 REQUEST_KIND = "test_b"
 
 # The snapshot drops the list columns, so they are not even extracted from the lines.
-_SNAPSHOT_FIELDS = StructType([field for field in CLICK_SCHEMA if field.name not in TEXT_COLUMNS])
+SNAPSHOT_FIELDS = StructType([field for field in CLICK_SCHEMA if field.name not in TEXT_COLUMNS])
 
 
-def ingest_text(spark: SparkSession, source_folder: str, output_path: str) -> DataFrame:
+def ingest_text(spark: SparkSession, source: TextSource, output_path: str) -> DataFrame:
     """Replace ``clicks`` and ``quarantine`` under `output_path`; return the clicks as stored."""
-    parsed = read_text_files(spark, source_folder)
+    parsed = read_text_files(spark, source)
     StoredTable(spark, f"{output_path}/quarantine").replace(bad_lines(parsed))
     clicks = good_lines(parsed).drop(FILE_NAME, LINE_NO)
     return StoredTable(spark, f"{output_path}/clicks").replace(clicks)
 
 
+def read_requests(spark: SparkSession, paths: Sequence[str], quarantine_path: str) -> DataFrame:
+    """The good lines of request files, each with its file and line number."""
+    parsed = read_text_files(spark, {REQUEST_KIND: paths}, SNAPSHOT_FIELDS)
+    StoredTable(spark, quarantine_path).replace(bad_lines(parsed))
+    return good_lines(parsed)
+
+
 def prepare_text(
     spark: SparkSession,
-    source_folder: str,
+    source: TextSource,
     snapshot_path: str,
     utc_offset_hours: float = UTC_OFFSET_HOURS,
     request_kind: str = REQUEST_KIND,
@@ -52,14 +60,14 @@ def prepare_text(
     snapshot = Snapshot(spark, snapshot_path)
     quarantine = StoredTable(spark, f"{snapshot_path}/quarantine")
     requests = StoredTable(spark, f"{snapshot_path}/requests")
-    origin = [folder_fingerprint(spark, source_folder), utc_offset_hours, request_kind]
+    origin = [fingerprint(spark, source), utc_offset_hours, request_kind]
     outputs = (snapshot.clicks, quarantine, requests)
     if reuse and all(output.marks.get("origin") == origin for output in outputs):
         return snapshot.read()
 
-    parsed = read_text_files(spark, source_folder, _SNAPSHOT_FIELDS)
+    parsed = read_text_files(spark, source, SNAPSHOT_FIELDS)
     clicks = good_lines(parsed)
-    log = clicks.select(*_SNAPSHOT_FIELDS.names)
+    log = clicks.select(*SNAPSHOT_FIELDS.names)
     requested = clicks.where(F.col(FILE_KIND) == request_kind).select(FILE_NAME, LINE_NO, ID)
     marks = {"origin": origin}
     run_together(

@@ -11,6 +11,9 @@ LOOKBACK_DAYS = (2, 7)
 # Labelled clicks before this local hour train the model; the later ones validate it.
 HOLDOUT_HOUR = 10
 
+# An ordinary day, as opposed to the sale on the target day, that training may add.
+EXTRA_DAY = 4
+
 # Keys whose clicks of one day form a sequence.
 SEQUENCE_KEYS = (
     (USER,),

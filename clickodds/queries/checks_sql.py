@@ -58,7 +58,7 @@ WITH cells AS (
     SELECT unnest(names) AS column_name, unnest(fields) AS field, fields = names AS is_header
     FROM {_LINES_WITH_HEADERS} WHERE len(fields) = len(names)),
 kinds AS (
-    SELECT column_name, CASE
+    SELECT column_name, field, CASE
         WHEN is_header THEN NULL
         WHEN field = 'NULL' THEN 'null'
         WHEN regexp_full_match(field, '{_INTEGER}')
@@ -72,7 +72,10 @@ SELECT column_name,
        count(*) FILTER (kind = 'integer') AS integer_fields,
        count(*) FILTER (kind = 'decimal') AS decimal_fields,
        count(*) FILTER (kind = 'text') AS text_fields,
-       if(text_fields > 0, 'string', if(decimal_fields > 0, 'double', 'bigint')) AS inferred_type
+       CASE WHEN text_fields > 0 THEN 'string'
+            WHEN bool_or(kind = 'integer' AND abs(TRY_CAST(field AS HUGEINT)) > {2**53})
+                THEN 'bigint'
+            WHEN decimal_fields > 0 THEN 'double' ELSE 'bigint' END AS inferred_type
 FROM kinds GROUP BY column_name"""
 
 COLUMN_PROFILE = stacked(

@@ -5,22 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.model.matrix import SPLIT, add_split, input_columns, split_by_label
-from clickodds.operators.features import add_features, feature_columns
-from clickodds.operators.group_stats import add_history_stats
+from clickodds.operators.features import add_features, add_features_and_statistics, feature_columns
 from clickodds.operators.narrowing import column_maxima
 from clickodds.operators.reports import profile_features
 from clickodds.operators.sequences import add_sequence_features
 from clickodds.plans.exports import export_matrix, export_narrowed
 from clickodds.plans.features import backfill, raw_log_features
-from clickodds.presets import LOOKBACK_DAYS, SEQUENCE_KEYS, TARGET_DAY
+from clickodds.presets import SEQUENCE_KEYS
 from clickodds.queries.inputs import read_keyed_log, read_log, read_target_day
 from clickodds.schema import DAY, ID, LOCAL_DATE, TIME
-from clickodds.sources.scratch import checkpoint, new_folder
-
-
-def with_history_stats(log: DataFrame) -> DataFrame:
-    """The standard features of a prepared log, followed by the optional weekly statistics."""
-    return add_history_stats(checkpoint(add_features(log)), log, TARGET_DAY, max(LOOKBACK_DAYS))
+from clickodds.sources.scratch import new_folder
 
 
 def labelled_features(
@@ -37,7 +31,7 @@ def build_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def add_history_stats_block(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table with the 41 optional weekly means, variances and distinct counts."""
-    return raw_log_features(read_log(spark, sf_dir), with_history_stats)
+    return raw_log_features(read_log(spark, sf_dir), add_features_and_statistics)
 
 
 def backfill_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Training, validating and scoring, with few enough rounds to answer within seconds."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from clickodds.model.baselines import compare_rate_predictors
 from clickodds.model.boosting import BoostingSettings, fit_with_early_stopping
 from clickodds.model.holdout import Holdout
 from clickodds.model.matrix import input_columns, split_by_hour, split_by_label
-from clickodds.operators.features import add_features
+from clickodds.operators.features import add_features, add_features_and_statistics
 from clickodds.operators.group_stats import history_stat_columns
+from clickodds.plans.publishing import publish_best
 from clickodds.plans.scoring import score_snapshot, score_unlabelled, write_fallback_scores
-from clickodds.presets import LOOKBACK_DAYS, TARGET_DAY, FeatureSpec
-from clickodds.queries.feature_table import build_features, labelled_features, with_history_stats
+from clickodds.presets import EXTRA_DAY, LOOKBACK_DAYS, TARGET_DAY, FeatureSpec
+from clickodds.queries.feature_table import build_features, labelled_features
 from clickodds.queries.inputs import (
     TEST_B,
     TRAIN,
@@ -30,9 +32,6 @@ from clickodds.sources.scratch import checkpoint, new_folder
 ROUNDS_SETTING = "spark.clickodds.queryRounds"
 DEFAULT_ROUNDS = 20
 
-# An ordinary day, as opposed to the sale on the target day.
-EXTRA_DAY = 4
-
 
 def query_settings(spark: SparkSession) -> BoostingSettings:
     """The standard settings, with the number of rounds that the session asks of these queries."""
@@ -45,7 +44,8 @@ def _labelled(spark: SparkSession, sf_dir: str, days: tuple[int, ...] = (TARGET_
 
 
 def _scored_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Holdout.by_hour(_labelled(spark, sf_dir)).fit_and_score(query_settings(spark))
+    holdout = Holdout.by_hour(_labelled(spark, sf_dir))
+    return holdout.fit_and_score(query_settings(spark), report_path=new_folder(spark, "holdout"))
 
 
 def snapshot_to_score_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,6 +59,18 @@ def snapshot_to_score_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def publish_best_score_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The score files of the four standard setups, with their holdout results and the winner."""
+    return publish_best(
+        spark,
+        new_snapshot(spark, sf_dir),
+        table_path(sf_dir, TEST_B),
+        new_folder(spark, "setups"),
+        replace(query_settings(spark), learning_rate=0.1, depth=4),
+        holdout_hour=9,
+    )
+
+
 def baseline_score_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of a fallback score file: each request gets its item's rate of the week before."""
     log, requests = read_keyed_log(spark, sf_dir), read_input(spark, sf_dir, TEST_B)
@@ -116,7 +128,7 @@ def tune_on_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each family of features adds: the holdout loss with and without it."""
-    features = checkpoint(labelled_features(spark, sf_dir, with_history_stats))
+    features = checkpoint(labelled_features(spark, sf_dir, add_features_and_statistics))
     optional = history_stat_columns(max(LOOKBACK_DAYS))
     variants = experiments.family_variants(input_columns(features.drop(*optional)), optional)
     return experiments.compare_inputs(Holdout.by_hour(features), variants, query_settings(spark))

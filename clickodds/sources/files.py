@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN_NAME = re.compile(r"\.|_[^=]*$|.*\._COPYING_$")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -25,9 +27,33 @@ class Folder:
         """The number of segments in the folder's absolute path."""
         return self._fs.makeQualified(self._resolve("")).depth()
 
-    def literal_path(self, name: str) -> str:
+    @property
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without a scheme."""
+        return self._fs.makeQualified(self._resolve("")).toUri().getPath()
+
+    def literal_path(self, name: str = "") -> str:
         """An entry's path, escaped so that Spark's readers do not take its name for a pattern."""
-        return self.path + "/" + re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{self.path}/{name}".rstrip("/"))
+
+    def hidden_entry(self) -> str | None:
+        """A file with content, here or below, that Spark's readers would pass over in silence.
+
+        Files are only looked at one by one if those that Spark sees lack some of the bytes.
+        """
+        if not self.exists():
+            return None
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        seen = reader.load(self.literal_path()).selectExpr("sum(length)").first()[0] or 0
+        if seen == self._fs.getContentSummary(self._resolve("")).getLength():
+            return None
+        files, depth = self._fs.listFiles(self._resolve(""), True), self.depth
+        while files.hasNext():
+            file = files.next()
+            path = file.getPath().toUri().getPath()
+            if file.getLen() and any(map(_HIDDEN_NAME.match, path.split("/")[depth:])):
+                return path
+        return None
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))

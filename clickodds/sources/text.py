@@ -1,8 +1,7 @@
 """Whitespace-separated text logs, each file under its own header.
 
-A delivery folder holds ``<kind>/<name>``, such as ``train/monday.txt``. A name may also be a folder
-of parts, which count as one file in path order, with the header in the first part only. A path
-segment written as ``key=value``, the way Spark names partitions, stands for its value.
+A file may be a folder of parts, which count as one in path order, with the header in the first part
+only. `delivery` tells how files are found.
 
 Large files are read in splits like any other text. Headers and line numbers reach the splits
 through small side tables, so no file passes through one task and no line is shuffled.
@@ -25,11 +24,9 @@ from clickodds.functions.fields import (
 from clickodds.functions.keys import all_present
 from clickodds.operators.joins import broadcast_if_small, lookup
 from clickodds.schema import CLICK_SCHEMA, ID, TIME
-from clickodds.sources.files import Folder
+from clickodds.sources.delivery import FILE_KIND, FILE_NAME, TextSource, locate_files
 from clickodds.sources.scratch import checkpoint
 
-FILE_KIND = "file_kind"
-FILE_NAME = "file_name"
 LINE_NO = "line_no"
 LINE_TEXT = "line_text"
 FILE = (FILE_KIND, FILE_NAME)
@@ -48,31 +45,32 @@ STATUS = "status"
 GOOD = "good"
 BLANK = "blank"
 
-# A header takes about a kilobyte, so fewer of them fit in a broadcast than of bare ids.
-_MAX_BROADCAST_HEADERS = 250_000
+# A header takes about a kilobyte, as much as this many narrow rows.
+_HEADER_WEIGHT = 32
+
+_MAX_EXACT_DOUBLE = 2**53
 
 
 def read_text_files(
     spark: SparkSession,
-    folder: str,
+    source: TextSource,
     schema: StructType | None = CLICK_SCHEMA,
     required: Sequence[str] = (ID, TIME),
     only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Parse a delivery folder, or `only` some ``<kind>/<name>`` entries of it.
+    """Parse named files, a delivery folder, or `only` some ``<kind>/<name>`` entries of that.
 
     The result is that of `parse_line_table`, checkpointed, so it is cheap to read repeatedly.
     Without a `schema`, one more pass takes all the headers' columns and infers their types.
     """
-    root = Folder(spark, folder)
-    paths = [root.path] if only is None else [root.literal_path(entry) for entry in only]
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    files = locate_files(spark, source, only)
+    lines = spark.read.text(files.paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_serial"),
         F.col("value").alias(LINE_TEXT),
     )
-    file_of_path = describe_paths(root, F.col("_path"))
+    file_of_path = files.describe(F.col("_path"))
     parts_in_order = Window.partitionBy(*FILE).orderBy("_path")
     headers = checkpoint(
         lines.where(F.col("_split") == 0)
@@ -109,8 +107,10 @@ def parse_line_table(
 
 
 def profile_line_table(lines: DataFrame) -> DataFrame:
-    """Per header name: its null, integer, decimal and text fields, and the type that holds all.
+    """Per header name: its null, integer, decimal and text fields, and its inferred type.
 
+    That is the type that holds all fields, except that a column with integers too long for a double
+    stays ``bigint``: its few decimals are then bad values, instead of all its ids being rounded.
     Repeated headers and lines with the wrong number of fields are left out.
     """
     profile = _profile_columns(lines, lines.where(F.col(LINE_NO) == 1), FILE_NAME)
@@ -129,35 +129,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def folder_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest of the files' paths, sizes and modification times. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
-
-
-def describe_paths(root: Folder, uri: Column) -> dict[str, Column]:
-    """For the URI of a file or part under `root`: its kind, its name and its ``entry`` there."""
-    segments = F.split(F.regexp_replace(uri, r"^[^/]*(//[^/]*)?/", ""), "/")
-    kind, name = (_unescape(F.get(segments, root.depth + level)) for level in (0, 1))
-    misplaced = F.raise_error(F.concat(F.lit("not laid out as <kind>/<name>: "), uri))
-    name = F.coalesce(name, misplaced)
-    return {
-        FILE_KIND: _segment_value(kind),
-        FILE_NAME: _segment_value(name),
-        "entry": F.concat_ws("/", kind, name),
-    }
-
-
-def _unescape(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _segment_value(segment: Column) -> Column:
-    value = _unescape(F.regexp_replace(segment, r"^\w+=", ""))
-    return F.coalesce(F.when(segment.rlike(r"^\w+="), value), segment)
-
-
 def _number_lines(scanned: DataFrame, file_of_path: dict[str, Column]) -> DataFrame:
     """Add each line's file and number: its place in its split plus the lines of earlier splits."""
     splits_in_order = Window.partitionBy(*FILE).orderBy("_path", "_split")
@@ -175,7 +146,7 @@ def _number_lines(scanned: DataFrame, file_of_path: dict[str, Column]) -> DataFr
 def _under_headers(lines: DataFrame, headers: DataFrame, key: str, **facts: Column) -> DataFrame:
     """Split `lines` into ``_fields`` and add `facts`, expressions over a header's ``names``."""
     described = headers.withColumn("names", split_fields(LINE_TEXT)).withColumns(facts)
-    table = broadcast_if_small(described.select(key, *facts), _MAX_BROADCAST_HEADERS)
+    table = broadcast_if_small(described.select(key, *facts), _HEADER_WEIGHT)
     return lookup(lines.withColumn("_fields", split_fields(LINE_TEXT)), table, [key])
 
 
@@ -214,7 +185,10 @@ def _profile_columns(lines: DataFrame, headers: DataFrame, key: str) -> DataFram
     """The result of `profile_line_table`, with each column's leftmost ``place`` in a header."""
     fields, names = F.col("_fields"), F.col("_names")
     # A line that repeats its header, as the header itself does, adds its columns but no values.
-    kind = F.when(~F.col("is_header"), field_kind(F.get(fields, "place")))
+    field = F.when(~F.col("is_header"), F.get(fields, "place"))
+    is_long = (F.col("kind") == "integer") & ~F.col("field").try_cast("long").between(
+        -_MAX_EXACT_DOUBLE, _MAX_EXACT_DOUBLE
+    )
     counts = (
         _under_headers(lines, headers, key, _names=F.col("names"))
         .withColumn("is_header", fields == names)
@@ -223,19 +197,21 @@ def _profile_columns(lines: DataFrame, headers: DataFrame, key: str) -> DataFram
             "is_header",
             F.posexplode(F.when(F.size(fields) == F.size(names), names)).alias("place", "name"),
         )
-        .select(F.col("name").alias("column_name"), "place", kind.alias("kind"))
+        .select(F.col("name").alias("column_name"), "place", field.alias("field"))
+        .withColumn("kind", F.when(F.isnotnull("field"), field_kind(F.col("field"))))
         .groupBy("column_name")
         .agg(
             F.min("place").alias("place"),
             *(F.count_if(F.col("kind") == k).alias(f"{k}_fields") for k in FIELD_KINDS),
+            F.count_if(is_long).alias("long_fields"),
         )
     )
     inferred = (
         F.when(F.col("text_fields") > 0, "string")
-        .when(F.col("decimal_fields") > 0, "double")
+        .when((F.col("decimal_fields") > 0) & (F.col("long_fields") == 0), "double")
         .otherwise("bigint")
     )
-    return counts.withColumn("inferred_type", inferred)
+    return counts.withColumn("inferred_type", inferred).drop("long_fields")
 
 
 def _as_schema(profile: DataFrame) -> StructType:

@@ -11,7 +11,7 @@ from clickodds.concurrency import run_together
 from clickodds.functions.outcomes import converted
 from clickodds.operators.joins import lookup
 from clickodds.schema import LABEL
-from clickodds.sources.files import Folder
+from clickodds.sources.delivery import DeliveryFolder
 from clickodds.sources.literals import small_table
 from clickodds.sources.stored import Marks, StoredTable
 from clickodds.sources.text import (
@@ -21,7 +21,6 @@ from clickodds.sources.text import (
     LINE_NO,
     STATUS,
     bad_lines,
-    describe_paths,
     good_lines,
     read_text_files,
 )
@@ -46,17 +45,18 @@ def start_text_ingest(
 ) -> StreamingQuery:
     """Keep ``clicks``, ``quarantine`` and a per-file ``ledger`` under `output_path` current.
 
-    Files must arrive whole, by a move into the folder. Only their paths are streamed; the content
-    is read in splits like any batch input. The ledger is written last and says what is loaded.
+    Files must arrive whole, by a move into the folder; a name that starts with _ or a dot counts as
+    still arriving. Only paths are streamed, and the content is read in splits like any batch input.
+    The ledger is written last and says what is loaded.
     """
-    root, ledger_path = Folder(spark, source_folder), f"{output_path}/ledger"
+    folder, ledger_path = DeliveryFolder(spark, source_folder), f"{output_path}/ledger"
     StoredTable(spark, ledger_path).create_if_missing(StructType.fromDDL(_LEDGER_SCHEMA))
     arriving = (
         spark.readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         .load(source_folder)
-        .withColumns(describe_paths(root, F.col("_metadata.file_path")))
+        .withColumns(folder.describe(F.col("_metadata.file_path")))
         .select(*FILE, "entry")
     )
 

@@ -3,24 +3,30 @@
 import pytest
 
 from clickodds.cli import main
+from clickodds.model.boosting import ConversionModel
+from clickodds.plans.deliveries import score_delivery
 from clickodds.plans.snapshot import Snapshot
 from clickodds.queries import streams_sql
 from clickodds.queries.feature_table_sql import FEATURE_TABLE
+from clickodds.queries.inputs_sql import LOG
 from clickodds.queries.lookback_sql import TOTALS_OF_THE_NEXT_DAY
 from clickodds.queries.modelling_sql import FALLBACK_SCORES
 from clickodds.queries.preparation_sql import APPENDED_SNAPSHOT
 from clickodds.schema import CLICK_SCHEMA, UNLABELLED_SCHEMA
 from clickodds.sources.score_file import read_score_file
-from clickodds.sources.stored import read_table
+from clickodds.sources.stored import StoredOutput, read_table
 from tests.helpers import (
+    HOUR,
     as_lines,
     assert_matches_sql,
     assert_same_rows,
     click,
+    loss_by_rows,
     messy_clicks,
     run_sql,
     score_file_lines,
     stop_before_commit,
+    write_parquet,
     write_text,
 )
 
@@ -62,6 +68,80 @@ def test_text_to_scores_in_request_order_with_a_restart(spark, tmp_path, caplog)
     assert again.first().predicted_score == float(lines[0][1])
 
 
+def test_later_requests_are_scored_by_the_saved_model_and_added_once(spark, tmp_path):
+    train, asked, out = tmp_path / "log.txt", tmp_path / "asked.txt", tmp_path / "out"
+    known = [*messy_clicks(150, seed=3), click(30, user_id=5, is_trade=None)]
+    write_text(train, as_lines(known, CLICK_SCHEMA.names))
+    requested = [click(90, user_id=5), click(30, user_id=-9), click(10, day=8)]
+    # The last line is made up to be broken.
+    write_text(asked, [*as_lines(requested, UNLABELLED_SCHEMA.names), "cut short"])
+
+    run("train-text", f"train={train}", out, "--rounds", 2, "--depth", 2)
+    run("score-delivery", asked, out)
+    lines = score_file_lines(spark, out / "scores")
+    assert [line.split(" ")[0] for line in lines] == ["90", "30", "30", "10"] and lines[3] == "10 "
+
+    asked.touch()
+    again = score_delivery(spark, [str(asked)], str(out), carried=["user_id", "user_idcount"])
+    new_code = len({row["user_id"] for row in known} - {None})
+    assert_same_rows(
+        again.select("line_no", "instance_id", "user_id", "user_idcount"),
+        [(2, 90, 1, 2), (3, 30, 1, 2), (3, 30, new_code, 1), (4, 10, None, None)],
+    )
+    assert Snapshot(spark, f"{out}/snapshot").read().count() == len(known) + len(requested)
+    assert StoredOutput(spark, f"{out}/model").version == 1
+    assert read_table(spark, f"{out}/quarantine").first().line_text == "cut short"
+
+    run("train", out / "features", asked, tmp_path / "refit", "--text-requests", "--rounds", 1)
+    assert len(score_file_lines(spark, tmp_path / "refit/scores")) == len(lines)
+
+
+def test_every_option_reaches_a_score_file_and_the_best_is_published(
+    spark, tmp_path, logs, messy_tables
+):
+    everything = "history_stats+extra_day+class_balanced"
+    options = "--rounds 2 --depth 2 --learning-rate 0.3 --min-leaf-rows 3 --holdout-hour 9".split()
+    run("prepare", *logs, tmp_path / "in")
+    run("publish-best", tmp_path / "in", logs[2], tmp_path, *options, "--setups", everything, "base")
+
+    log = run_sql(f"FROM {LOG} WHERE is_trade IS NOT NULL", messy_tables).to_pandas()
+    early, late, extra = (
+        len(log.query(rows)) for rows in ("day == 7 and hour < 9", "day == 7 and hour >= 9", "day == 4")
+    )
+    weight = 1 / log.query("day in (4, 7)").is_trade.mean() - 1
+    comparison = read_table(spark, f"{tmp_path}/comparison")
+    assert_same_rows(
+        comparison.drop("settings", "validation_loss", "best_round", "is_best"),
+        [
+            ("base", 77, early, late, early + late, 1.0),
+            (everything, 118, early + extra, late, early + extra + late, weight),
+        ],
+    )
+    best, other = comparison.orderBy("validation_loss").collect()
+    published, best_lines, other_lines = (
+        sorted(score_file_lines(spark, tmp_path / folder / "scores"))
+        for folder in ("", f"setups/{best.setup}", f"setups/{other.setup}")
+    )
+    assert best.is_best and not other.is_best and published == best_lines != other_lines
+    assert len(best_lines) == len(other_lines) == len(run_sql(FALLBACK_SCORES, messy_tables))
+    trees = ConversionModel.load(spark, f"{tmp_path}/setups/base/model").trees
+    assert (trees.treeWeights, trees.trees[0].depth, best.settings["depth"]) == ([1, 0.3], 2, "2")
+
+
+def test_grading_a_plain_score_file(spark, tmp_path):
+    lines = ["1 0.8", "1 0.8", "1 ", "2 0.2", "3 0.8", "4 0.1", "4 0.2", "5 ", "99 0.5"]
+    write_text(tmp_path / "scores.txt", ["instance_id predicted_score", *lines])
+    outcomes = [click(1, is_trade=1), click(2), click(3), click(2, is_trade=None), click(2, day=6)]
+    write_parquet(tmp_path / "log", [*outcomes, *(click(n, second=HOUR) for n in (4, 5, 6))])
+    run("grade", tmp_path / "scores.txt", tmp_path / "log", tmp_path / "report")
+
+    measures = (1, 0.6, loss_by_rows([(1, 0.8), (0, 0.2), (0, 0.8)]), 0.75)
+    assert_same_rows(
+        read_table(spark, f"{tmp_path}/report"),
+        [("all", 3, 2, 1, *measures), ("0", 3, 0, 0, *measures), ("1", 0, 2, 1, 0, None, None, None)],
+    )
+
+
 def test_prepare_and_append(spark, tmp_path, logs, messy_tables, capsys):
     run("prepare", *logs[:2], tmp_path)
     run("append", logs[2], tmp_path, "--delivery", "b")
@@ -93,7 +173,7 @@ def test_fallback_scores(spark, tmp_path, logs, messy_tables):
     ids=["counts", "sequences", "late-rows"],
 )
 def test_a_stream_catches_up_and_stops(spark, tmp_path, messy_tables, command, table, sql):
-    run(command, f"{messy_tables}/{table}.*", tmp_path, "--buckets", 2)
+    run(command, f"{messy_tables}/{table}.*", tmp_path)
     expected = run_sql(sql, messy_tables)
     assert_same_rows(read_table(spark, str(tmp_path)).select(expected.column_names), expected)
 

@@ -156,6 +156,48 @@ def test_without_a_schema_columns_and_types_come_from_the_files(spark, tmp_path)
     )
 
 
+def test_one_decimal_field_does_not_round_a_column_of_ids(spark, tmp_path):
+    write_text(tmp_path / "train/a.txt", ["id", "123456789012345677", "123456789012345678", "7.5"])
+    parsed = read_text_files(spark, str(tmp_path), schema=None, required=())
+    assert_same_rows(
+        parsed.select("status", "id"),
+        [("good", 123456789012345677), ("good", 123456789012345678), ("bad_value", None)],
+    )
+
+
+def test_files_can_be_named_one_by_one_wherever_they_lie(spark, tmp_path):
+    names = ["a b+[1]%.txt", "x/same.txt", "y/z/same.txt", "parts/0"]
+    for number, name in enumerate([*names, "not named.txt"]):
+        write_text(tmp_path / name, [HEADER, f"{number} 2 3 4 a"])
+    write_text(tmp_path / "parts/1", ["9 2 3 4 a"])
+    paths = [f"{tmp_path}/{name}" for name in names]
+    parsed = read_text_files(spark, {"train": paths[:3], "b": [f"{tmp_path}/parts"]}, SCHEMA)
+    assert_same_rows(
+        parsed.select("file_kind", "file_name", "line_no", "instance_id"),
+        [
+            ("train", names[0], 2, 0),
+            ("train", paths[1], 2, 1),
+            ("train", paths[2], 2, 2),
+            ("b", "parts", 2, 3),
+            ("b", "parts", 3, 9),
+        ],
+    )
+    assert read_text_files(spark, {"train": []}, SCHEMA).isEmpty()
+    with pytest.raises(ValueError, match="named twice"):
+        read_text_files(spark, {"train": paths[:1], "b": paths[:1]})
+    with pytest.raises(FileNotFoundError):
+        read_text_files(spark, {"train": [f"{tmp_path}/absent.txt"]})
+
+
+@pytest.mark.parametrize("name", ["_b.txt", ".b.txt"])
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    write_text(tmp_path / "train/a.txt", [HEADER])
+    write_text(tmp_path / "train" / name, [HEADER, "1 2 3 4 a"])
+    for source in (str(tmp_path), {"train": [f"{tmp_path}/train/{name}"]}):
+        with pytest.raises(ValueError, match=f"rename .*{name}"):
+            read_text_files(spark, source, SCHEMA)
+
+
 def test_files_need_no_numeric_column(spark, tmp_path):
     write_text(tmp_path / "train/a.txt", ["tag", "a"])
     rows = good_lines(read_text_files(spark, str(tmp_path), schema=None, required=()))
