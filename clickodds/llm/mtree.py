@@ -20,7 +20,7 @@ NO_SCORE = -(2**63) + 1
 
 # Relative to the longest distance: a margin for rounding, and the width within which the queries
 # of a block count as equally near a page and visit it together.
-ROUNDING_MARGIN = 1e-6
+ROUNDING_MARGIN = 1e-5
 QUEUE_STEP = 0.1
 
 
@@ -47,11 +47,41 @@ class MTree(NamedTuple):
     child: np.ndarray
 
 
+class Ruler(NamedTuple):
+    """Turns the scores of a block of queries into distances. `reach` is |q|^2 + R^2."""
+
+    reach: np.ndarray
+
+    @classmethod
+    def of(cls, queries: np.ndarray, top_squared_norm: float) -> "Ruler":
+        return cls(_squared_norms(queries) + top_squared_norm)
+
+    def longest(self) -> np.ndarray:
+        return np.sqrt(2 * self.reach) + 1
+
+    def distance(self, scores: np.ndarray) -> np.ndarray:
+        return _root(self.reach - 2.0 * scores)
+
+    def radius(self, scores: np.ndarray) -> np.ndarray:
+        """A distance within which, despite rounding, lies everything that scores as much."""
+        return self.distance(scores) + ROUNDING_MARGIN * self.longest()
+
+
+def products(left: np.ndarray, right: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """All inner products of two matrices' rows, of which the narrower count as padded."""
+    width = min(left.shape[1], right.shape[1])
+    return left[:, :width].astype(dtype) @ right[:, :width].astype(dtype).T
+
+
+def distances(left: np.ndarray, right: np.ndarray, top_squared_norm: float) -> np.ndarray:
+    """All distances between indexed vectors, each with its added coordinate."""
+    added = np.outer(*(_root(top_squared_norm - _squared_norms(side)) for side in (left, right)))
+    return _root(2 * (top_squared_norm - products(left, right) - added))
+
+
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_entries: int = PAGE_ENTRIES) -> MTree:
     """Build top down: draw routing objects, and hand every vector to the nearest one."""
-    squares = _squared_norms(vectors)
-    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
-    random = np.random.default_rng(0)
+    top, random = _squared_norms(vectors).max(), np.random.default_rng(0)
     pages, waiting = [], deque([(np.arange(len(ids)), np.zeros(len(ids)))])
     while waiting:
         rows, to_parent = waiting.popleft()
@@ -60,13 +90,13 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_entries: int = PAGE_ENT
             continue
         count = min(FANOUT, page_entries, 2 * len(rows) // page_entries)
         routing = random.choice(len(rows), count, replace=False)
-        distances = _root(2 * squares.max() - 2 * points[rows] @ points[rows[routing]].T)
-        nearest = distances.argmin(axis=1)
+        apart = distances(vectors[rows], vectors[rows[routing]], top)
+        nearest = apart.argmin(axis=1)
         if np.bincount(nearest).max() > 0.9 * len(rows):
             # Copies of one vector are equally near everything, so they are dealt out evenly.
-            nearest[np.argsort(distances[:, 0])] = np.arange(len(rows)) * count // len(rows)
+            nearest[np.argsort(apart[:, 0])] = np.arange(len(rows)) * count // len(rows)
         used = np.unique(nearest)
-        below = [(rows[nearest == entry], distances[nearest == entry, entry]) for entry in used]
+        below = [(rows[nearest == entry], apart[nearest == entry, entry]) for entry in used]
         children = len(pages) + len(waiting) + 1 + np.arange(len(used))
         radii = np.array([to_entry.max() for _, to_entry in below])
         pages.append((rows[routing[used]], radii, to_parent[routing[used]], children))
@@ -76,23 +106,30 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_entries: int = PAGE_ENT
     return MTree(page, ids[rows], vectors[rows], radius, parent_distance, child)
 
 
-def search(tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Neighbours:
-    """Best-first search for a block of queries. A query never finds the vector with its own id."""
-    reach = _squared_norms(queries) + _squared_norms(tree.vectors).max()
-    longest = np.sqrt(2 * reach) + 1
+def search(
+    tree: MTree,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    floors: np.ndarray | int = NO_SCORE,
+) -> Neighbours:
+    """Best-first search for a block of queries, which need no score below their `floors`.
+
+    A query never finds the vector with its own id.
+    """
+    reach, count = Ruler.of(queries, _squared_norms(tree.vectors).max()).reach, len(queries)
     # Doubles multiply faster, and are exact as long as no sum can pass 2^53.
     exact = np.float64 if reach.max() < 2**53 else np.int64
-    queries, vectors = queries.astype(exact), tree.vectors.astype(exact)
     page_starts = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
-    best = Neighbours(np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE), 0)
+    best = Neighbours(np.zeros((count, k), np.int64), np.full((count, k), NO_SCORE), 0)
+    floors = np.broadcast_to(floors, count)
 
-    serial, zeros, computed = itertools.count(), np.zeros(len(queries)), 0
-    queue = [(0.0, next(serial), 0, np.arange(len(queries)), zeros, zeros)]
+    serial, computed = itertools.count(), 0
+    queue = [(0.0, next(serial), 0, np.arange(count), np.zeros(count), np.zeros(count))]
     while queue:
         _, _, page, active, to_parent, bound = heapq.heappop(queue)
         entries = np.arange(page_starts[page], page_starts[page + 1])
-        limit = _root(reach[active] - 2.0 * best.scores[active, -1])
-        limit += ROUNDING_MARGIN * longest[active]
+        limit = Ruler(reach[active]).radius(np.maximum(best.scores[active, -1], floors[active]))
         # The triangle inequality rules entries out by stored distances alone.
         gaps = np.abs(to_parent[:, None] - tree.parent_distance[entries]) - tree.radius[entries]
         possible = np.maximum(gaps, bound[:, None]) <= limit[:, None]
@@ -100,15 +137,16 @@ def search(tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> N
         if not len(entries):
             continue
         active, limit = active[asking], limit[asking]
-        scores = (queries[active] @ vectors[entries].T).astype(np.int64)
+        scores = products(queries[active], tree.vectors[entries], exact).astype(np.int64)
         computed += scores.size
         if tree.child[entries[0]] == NO_CHILD:
             scores[query_ids[active, None] == tree.ids[entries]] = NO_SCORE
             _offer(best, active, tree.ids[entries], scores)
             continue
-        for entry, distance in zip(entries, _root(reach[active] - 2.0 * scores.T), strict=True):
+        ruler = Ruler(reach[active])
+        for entry, distance in zip(entries, ruler.distance(scores.T), strict=True):
             bound = np.maximum(distance - tree.radius[entry], 0)
-            steps = np.where(bound <= limit, np.ceil(bound / (QUEUE_STEP * longest[active])), -1)
+            steps = np.where(bound <= limit, np.ceil(bound / (QUEUE_STEP * ruler.longest())), -1)
             for step in np.unique(steps[steps >= 0]):
                 visit = (active[steps == step], distance[steps == step], bound[steps == step])
                 heapq.heappush(queue, (step, next(serial), tree.child[entry], *visit))

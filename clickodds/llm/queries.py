@@ -15,7 +15,7 @@ from clickodds.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from clickodds.llm.secret_scan import KINDS, scan_secrets
 from clickodds.llm.sentence_pieces import decode, encode_documents
 from clickodds.llm.substring_dedup import remove_repeated_passages
-from clickodds.llm.top_k import quantize, top_k
+from clickodds.llm.top_k import build_index, quantize
 from clickodds.llm.url_filter import filter_urls, rule_table
 from clickodds.llm.url_rules import ALLOW, BLOCK, PATTERN, SITE, UNWANTED_RULES, site_rule
 from clickodds.queries.inputs import table_path
@@ -61,7 +61,7 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 highest integer inner products, among all vectors, of every 50th by id."""
     vectors = quantize(read_table(spark, sf_dir, "embeddings"))
-    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return build_index(vectors).top_k(vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Exact top-k search by inner product over a forest of M-trees.
+"""Exact top-k search by inner product over an M-tree that is spread across the cluster.
 
-The vectors are hashed into shards of bounded size, and each shard's tree is written to the shared
-folder page by page. Every block of queries searches every tree, and Spark merges the trees' answers.
+The root page has a bounded number of routing objects and is broadcast. The vectors nearest to each
+form its *region*, which is stored in the shared folder as one or more subtrees of bounded size.
+A query first searches one subtree of its nearest region. Its k-th score there gives it a radius,
+and it then visits only the regions whose covering radius reaches into that.
 """
 
 import math
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +18,88 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickodds.llm import blocks, mtree
-from clickodds.llm.tables import materialize
+from clickodds.llm.blocks import Batches, map_batches
+from clickodds.llm.tables import attach, materialize
+from clickodds.sources.literals import small_table
 
 SCALE = 256
 
 # Below this squared norm, no inner product overflows a 64-bit integer.
 MAX_SQUARED_NORM = 2.0**62
 
-# The size of a tree and of a block of queries, in vector components.
-SHARD_VALUES = 1 << 20
-BLOCK_VALUES = 1 << 19
+# The most vector components in the root page, in a subtree and in a block of queries.
+ROOT_VALUES = 1 << 20
+SUBTREE_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 20
 ROW_OVERHEAD_VALUES = 16
 
-TREE_SCHEMA = (
-    "shard long, page long, vec_id long, vector array<long>, "
+ROWS_ROUTED_AT_ONCE = 128
+
+PAGE_SCHEMA = (
+    "subtree long, page long, vec_id long, vector array<long>, "
     "radius double, parent_distance double, child long"
 )
+FOUND_SCHEMA = "query_id long, vec_id long, score long"
+
+
+class RootPage(NamedTuple):
+    """Per region: its routing object, its covering radius and the offset of its subtrees."""
+
+    vectors: np.ndarray
+    radius: np.ndarray
+    subtree_offsets: np.ndarray
+    top_squared_norm: float
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The root page, and the entries of all other `pages` by `subtree`."""
+
+    root: RootPage
+    pages: DataFrame
+
+    def top_k(self, queries: DataFrame, k: int, block_values: int = BLOCK_VALUES) -> DataFrame:
+        """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id`, `score`.
+
+        `queries` are as `quantize` returns them. A query does not find its own id, ties go to the
+        smaller id, and with fewer than `k` candidates all are returned. Queries that share an id
+        count once, with the greatest vector. Without queries or vectors there are no rows.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries = materialize(_one_per_id(queries), "queries")
+        unbounded = queries.withColumn("floor", F.lit(mtree.NO_SCORE))
+        near = self._search(self.visits(unbounded, at_home=True), k, block_values)
+        near = materialize(near, "first-neighbours")
+        floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
+        )
+        bounded = queries.join(floors, "vec_id", "left")
+        bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(mtree.NO_SCORE)))
+        found = near.union(self._search(self.visits(bounded, at_home=False), k, block_values))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    def visits(self, queries: DataFrame, at_home: bool) -> DataFrame:
+        """Each query with its home `subtree`, or with every other that may reach its `floor`."""
+        schema = "vec_id long, vector array<long>, floor long, subtree long"
+        return map_batches(queries, _route, schema, root=self.root, at_home=at_home)
+
+    def _search(self, visits: DataFrame, k: int, block_values: int) -> DataFrame:
+        """The `k` best of every visit. A busy subtree is copied to each block of its visitors."""
+        demand = visits.groupBy("subtree").agg(
+            F.count("*").alias("visitors"), F.ceil(F.sum(_values()) / block_values).alias("blocks")
+        )
+        demand = materialize(demand, "subtree-visitors")
+        own_block = F.pmod(F.hash("vec_id"), F.col("blocks"))
+        asking = attach(visits, demand, "subtree", "visitors").withColumn("block", own_block)
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        pages = self.pages.join(demand, "subtree").withColumn("block", every_block)
+        asking, pages = (
+            side.drop("visitors", "blocks").groupBy("subtree", "block") for side in (asking, pages)
+        )
+        return asking.cogroup(pages).applyInArrow(partial(_search_subtree, k=k), FOUND_SCHEMA)
 
 
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -48,67 +118,100 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def top_k(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int,
-    shard_values: int = SHARD_VALUES,
-    block_values: int = BLOCK_VALUES,
-) -> DataFrame:
-    """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
+def build_index(vectors: DataFrame, subtree_values: int = SUBTREE_VALUES) -> VectorIndex:
+    """Index all vectors that `quantize` returned. Only the root's routing objects are a sample.
 
-    Both inputs are as `quantize` returns them. A query does not find its own id, ties go to the
-    smaller id, and with fewer than `k` candidates all are returned. A shorter vector counts as
-    padded with zeros. Rows that share an id count once, with the greatest vector. If either input
-    is empty there are no rows. The two sizes never change the result.
+    A shorter vector counts as padded with zeros. Rows that share an id count once, with the
+    greatest vector. A region with too many vectors, or copies of one, is hashed over subtrees.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    vectors, shards = _deal(vectors, "shard", shard_values)
-    queries, query_blocks = _deal(queries, "block", block_values)
-    trees = materialize(vectors.groupBy("shard").applyInArrow(_build, TREE_SCHEMA), "m-trees")
-    found = (
-        _to_each(queries, "shard", shards)
-        .cogroup(_to_each(trees, "block", query_blocks))
-        .applyInArrow(partial(_search, k=k), "query_id long, vec_id long, score long")
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(best_first).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    vectors = materialize(_one_per_id(vectors), "vectors")
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
+    sizes = vectors.agg(F.count("*"), F.sum(_values()), F.max(_values()), F.max(squared_norm))
+    rows, total, widest, top = (size or 1 for size in sizes.first())
+    count = min(math.ceil(2 * total / subtree_values), math.ceil(ROOT_VALUES / widest))
+    routing = _sample(vectors, count, out_of=rows)
 
+    schema = "vec_id long, vector array<long>, region long, distance double"
+    placed = materialize(map_batches(vectors, _place, schema, routing=routing, top=top), "regions")
+    subtrees = F.ceil(F.sum(_values()) / subtree_values).alias("subtrees")
+    regions = placed.groupBy("region").agg(F.max("distance"), subtrees).toArrow().sort_by("region")
+    used, radius, subtree_counts = (column.to_numpy() for column in regions.columns)
+    root = RootPage(routing[used], radius, blocks.offsets_of(subtree_counts), top)
 
-def _deal(vectors: DataFrame, name: str, values_per_part: int) -> tuple[DataFrame, int]:
-    values = vectors.agg(F.sum(F.size("vector") + ROW_OVERHEAD_VALUES)).first()[0] or 1
-    parts = math.ceil(values / values_per_part)
-    distinct = vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
+    ranges = zip(used, root.subtree_offsets[:-1], subtree_counts, strict=True)
+    ranges = small_table(vectors.sparkSession, ranges, "region long, first long, subtrees long")
+    subtree = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("subtrees"))
+    members = placed.join(F.broadcast(ranges), "region").withColumn("subtree", subtree)
+    pages = members.groupBy("subtree").applyInArrow(_build_subtree, PAGE_SCHEMA)
+    return VectorIndex(root, materialize(pages, "m-tree"))
 
 
-def _to_each(rows: DataFrame, name: str, parts: int):
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
-    return rows.withColumn(name, every_part).groupBy("shard", "block")
+def _values() -> Column:
+    return F.size("vector") + ROW_OVERHEAD_VALUES
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    values, offsets = blocks.flat(rows["vector"].combine_chunks())
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
-    return matrix
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _width(rows: pa.Table) -> int:
-    return pc.max(pc.list_value_length(rows["vector"])).as_py()
+def _sample(vectors: DataFrame, count: int, out_of: int) -> np.ndarray:
+    """The `count` vectors with the least hashed ids. A generous cut spares most of them the sort."""
+    draw = F.xxhash64("vec_id", F.lit("routing")) / 2.0**64 + 0.5
+    likely = vectors.where(draw <= (2 * count + 100) / out_of)
+    return _matrix(likely.orderBy(draw, "vec_id").limit(count).toArrow()["vector"])
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows, padded with zeros to the longest."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
-def _build(shard: pa.Table) -> pa.Table:
-    shard, width = shard.sort_by("vec_id"), _width(shard)
-    tree = mtree.bulk_load(shard["vec_id"].to_numpy(), _matrix(shard, width))
+def _small_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_ROUTED_AT_ONCE):
+            yield batch.slice(start, ROWS_ROUTED_AT_ONCE)
+
+
+def _place(batches: Batches, routing: np.ndarray, top: float) -> Batches:
+    for batch in _small_batches(batches):
+        distances = mtree.distances(_matrix(batch["vector"]), routing, top)
+        placed = batch.append_column("region", pa.array(distances.argmin(axis=1)))
+        yield placed.append_column("distance", pa.array(distances.min(axis=1)))
+
+
+def _route(batches: Batches, root: RootPage, at_home: bool) -> Batches:
+    first, counts = root.subtree_offsets[:-1], np.diff(root.subtree_offsets)
+    for batch in _small_batches(batches if len(counts) else ()):
+        queries = _matrix(batch["vector"])
+        ruler = mtree.Ruler.of(queries, root.top_squared_norm)
+        distances = ruler.distance(mtree.products(queries, root.vectors).T)
+        nearest = distances.argmin(axis=0)
+        spread = (blocks.mix(batch["vec_id"].to_numpy()) >> 1).view(np.int64)
+        row, subtree = np.arange(len(batch)), first[nearest] + spread % counts[nearest]
+        if not at_home:
+            limit = ruler.radius(batch["floor"].to_numpy())
+            region, row = np.nonzero(distances - root.radius[:, None] <= limit)
+            row, others = np.repeat(row, counts[region]), blocks.ranges(first[region], counts[region])
+            row, subtree = row[others != subtree[row]], others[others != subtree[row]]
+        step = max(BLOCK_VALUES // (queries.shape[1] + ROW_OVERHEAD_VALUES), 1)
+        for start in range(0, len(row), step):
+            part = slice(start, start + step)
+            yield batch.take(row[part]).append_column("subtree", pa.array(subtree[part]))
+
+
+def _build_subtree(members: pa.Table) -> pa.Table:
+    members = members.sort_by("vec_id")
+    tree = mtree.bulk_load(members["vec_id"].to_numpy(), _matrix(members["vector"]))
+    entries, width = tree.vectors.shape
     return pa.table(
         {
-            "shard": pa.repeat(shard["shard"][0], len(tree.ids)),
+            "subtree": pa.repeat(members["subtree"][0], entries),
             "page": tree.page,
             "vec_id": tree.ids,
-            "vector": blocks.as_lists(tree.vectors.ravel(), np.arange(len(tree.ids) + 1) * width),
+            "vector": blocks.as_lists(tree.vectors.ravel(), np.arange(entries + 1) * width),
             "radius": tree.radius,
             "parent_distance": tree.parent_distance,
             "child": tree.child,
@@ -116,14 +219,14 @@ def _build(shard: pa.Table) -> pa.Table:
     )
 
 
-def _search(queries: pa.Table, entries: pa.Table, *, k: int) -> pa.Table:
+def _search_subtree(queries: pa.Table, entries: pa.Table, *, k: int) -> pa.Table:
     names = ["query_id", "vec_id", "score"]
-    if not len(queries) or not len(entries):
+    if not len(queries):
         return pa.table([np.empty(0, np.int64)] * len(names), names)
-    entries, width = entries.sort_by("page"), max(_width(queries), _width(entries))
+    entries = entries.sort_by("page")
     stored = {n: entries[n].to_numpy() for n in ("page", "radius", "parent_distance", "child")}
-    tree = mtree.MTree(ids=entries["vec_id"].to_numpy(), vectors=_matrix(entries, width), **stored)
-    query_ids = queries["vec_id"].to_numpy()
-    best = mtree.search(tree, query_ids, _matrix(queries, width), k)
-    found = best.scores != mtree.NO_SCORE
-    return pa.table([query_ids.repeat(found.sum(axis=1)), best.ids[found], best.scores[found]], names)
+    tree = mtree.MTree(ids=entries["vec_id"].to_numpy(), vectors=_matrix(entries["vector"]), **stored)
+    ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+    best = mtree.search(tree, ids, _matrix(queries["vector"]), k, floors)
+    found = (best.scores != mtree.NO_SCORE) & (best.scores >= floors[:, None])
+    return pa.table([ids.repeat(found.sum(axis=1)), best.ids[found], best.scores[found]], names)

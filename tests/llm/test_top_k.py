@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from clickodds.llm import mtree
-from clickodds.llm.top_k import quantize, top_k
+from clickodds.llm.top_k import build_index, quantize
 from clickodds.sources.literals import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import with_clashing_columns
@@ -48,20 +48,29 @@ def test_stored_distances_spare_most_products_on_clustered_vectors():
     assert best.computed < products.size / 5 and np.bincount(tree.page).max() <= 32
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_values": 3000, "block_values": 200}])
-def test_the_search_matches_brute_force_among_odd_rows(spark, sizes):
+@pytest.mark.parametrize(("subtree_values", "block_values"), [(1 << 20, 1 << 20), (300, 200)])
+def test_the_search_matches_brute_force_among_odd_rows(spark, subtree_values, block_values):
     usable = dict(enumerate(np.random.default_rng(0).normal(size=(500, 6)).round(1).tolist()))
     usable |= {510: [], 520: [1.0], 530: [0.0] * 6, 540: [0.5] * 9, 550: usable[0]}
+    usable |= dict.fromkeys(range(700, 900), usable[1])
     odd = [None, [None] * 6, [math.nan] * 6, [math.inf, -math.inf], [1e30]]
     rows = [*usable.items(), (0, usable[0]), (None, [9.0] * 6), *zip(range(600, 650, 10), odd)]
     vectors = vectors_of(spark, rows)
+    index = build_index(vectors, subtree_values)
     whole = {i: [math.floor(256 * x) for x in vector] for i, vector in usable.items()}
-    found = top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, **sizes)
+    found = index.top_k(vectors.where("vec_id % 10 = 0"), 5, block_values)
     assert_same_rows(found, by_brute_force(whole, [i for i in whole if i % 10 == 0], 5))
 
 
+def test_covering_radii_keep_queries_away_from_most_subtrees(spark):
+    circle = vectors_of(spark, [(n, [math.sin(n / 100), math.cos(n / 100)]) for n in range(628)])
+    index = build_index(circle, subtree_values=500)
+    visits = index.visits(circle.selectExpr("*", f"{250**2}L AS floor"), at_home=False)
+    assert 0 < visits.count() < 628 * index.root.subtree_offsets[-1] / 5
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_places(spark, count):
     vectors = vectors_of(spark, [(n, [n - 1.0]) for n in range(count)])
     expected = by_brute_force({n: [256 * (n - 1)] for n in range(count)}, range(count), 5)
-    assert_same_rows(top_k(vectors, vectors, 5), expected)
+    assert_same_rows(build_index(vectors).top_k(vectors, 5), expected)
