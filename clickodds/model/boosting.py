@@ -48,7 +48,7 @@ class BoostingSettings:
     """How trees are grown. A depth of 5 allows 32 leaves; `input_share` is drawn at each split.
 
     `stop_on_holdout` makes the scoring jobs cut their final model at the holdout's best round.
-    `parallelism` is the number of tasks to train in, unless the rows are too few or too many for it.
+    `parallelism` is the number of tasks to train in, unless there are too few or too many rows.
     MLlib samples its bin edges per task, so this setting shapes the model; the cluster does not.
     """
 
@@ -105,7 +105,7 @@ class ConversionModel:
         return [loss / 2 for loss in whole.evaluateEachIteration(examples)[1:]]
 
     def importances(self) -> dict[str, float]:
-        """Each input's share of the gain made by all splits, so that late trees count for little."""
+        """Each input's share of the gain made by all splits, in which late trees count for little."""
         shares = self.trees.featureImportances.toArray()
         shares = np.pad(shares, (0, len(self.inputs) - len(shares)))
         return dict(zip(self.inputs, shares.tolist(), strict=True))
@@ -285,7 +285,8 @@ def _ensemble(
     for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
         java_trees[place], java_weights[place] = tree._java_obj, weight
     model = ml.classification.GBTClassificationModel(uid, java_trees, java_weights)
-    for param, column in {"featuresCol": _INPUTS, "labelCol": _OUTCOME, "weightCol": _WEIGHT}.items():
+    columns = {"featuresCol": _INPUTS, "labelCol": _OUTCOME, "weightCol": _WEIGHT}
+    for param, column in columns.items():
         model.set(model.getParam(param), column)
     return GBTClassificationModel(model)
 

@@ -17,7 +17,7 @@ _SUMS = (*_COUNTS, "score_sum", "loss_sum")
 
 
 def grade_scores(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Coverage, log loss and exact AUC of `scores` on the labelled `outcomes`, in all and by `hour`.
+    """Coverage, log loss and exact AUC of `scores` on labelled `outcomes`, in all and by hour.
 
     An outcome is graded if its id has exactly one distinct score, missing if it has none, and
     conflicting otherwise. Scores without an outcome are ignored. Both sides are reduced per id
@@ -57,7 +57,7 @@ def grade_scores(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _add_up(parts: DataFrame, group: Sequence[str], ascending: str) -> DataFrame:
-    """Merge parts of ascending scores. Each conversion wins against the misses of all lower parts."""
+    """Merge parts of ascending scores. A conversion wins against the misses of all lower parts."""
     lower = Window.partitionBy(*group).orderBy(ascending).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.zeroifnull(F.sum(F.expr("double(graded_rows - conversions)")).over(lower))
     ranked = parts.withColumn("wins", F.col("wins") + F.col("conversions") * beaten)

@@ -63,8 +63,8 @@ def score_delivery(
     features = write_features(spark, snapshot_path, f"{output_path}/features", spec)
 
     _, unlabelled = split_by_label(features)
-    order = [FILE_NAME, LINE_NO]
-    answers = checkpoint(align_scores(requests.select(*order, ID), model.score(unlabelled), carried))
+    order, scores = [FILE_NAME, LINE_NO], model.score(unlabelled)
+    answers = checkpoint(align_scores(requests.select(*order, ID), scores, carried))
     write_score_file(answers, f"{output_path}/scores", order)
     return answers
 

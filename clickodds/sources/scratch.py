@@ -29,6 +29,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clickodds/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` that is removed again when the application ends."""
+    folder = new_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once. Every later read sees the same partitions in the same order."""
     shared_folder(rows.sparkSession)

@@ -86,11 +86,12 @@ class StoredOutput:
         self._commit(**{**self._manifest, "marks": {**self.marks, **marks}})
 
     def superseded(self) -> list[str]:
-        """Folders in neither the current nor a pinned version, those of a running write included."""
+        """Folders in neither the current nor a pinned version, a running write's included."""
         live = set(self._live_names())
         if PINNED_BY in self.marks:
             reader, mark = self._pinned_by()
-            live.update(StoredOutput(self.spark, self.path, reader.marks.get(mark, 0))._live_names())
+            pinned = StoredOutput(self.spark, self.path, reader.marks.get(mark, 0))
+            live.update(pinned._live_names())
         above_live = {str(parent) for name in live for parent in PurePosixPath(name).parents}
         unused, pending = [], self._root.names("data")
         while pending:
@@ -259,8 +260,8 @@ class StoredTable(StoredOutput):
         return {"key": list(key), "folders": [], "rows": 0, "table_rows": self.read().count()}
 
     def _read_changes(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema.add(_VERSION, "integer").add(_REMOVES, "boolean"))
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in names))
+        schema = self.schema.add(_VERSION, "integer").add(_REMOVES, "boolean")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{n}" for n in names))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write `rows` into a new folder, and name the partition folders that this made."""

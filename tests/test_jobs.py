@@ -102,12 +102,12 @@ def test_every_option_reaches_a_score_file_and_the_best_is_published(
     everything = "history_stats+extra_day+class_balanced"
     options = "--rounds 2 --depth 2 --learning-rate 0.3 --min-leaf-rows 3 --holdout-hour 9".split()
     run("prepare", *logs, tmp_path / "in")
-    run("publish-best", tmp_path / "in", logs[2], tmp_path, *options, "--setups", everything, "base")
+    options += ["--setups", everything, "base"]
+    run("publish-best", tmp_path / "in", logs[2], tmp_path, *options)
 
     log = run_sql(f"FROM {LOG} WHERE is_trade IS NOT NULL", messy_tables).to_pandas()
-    early, late, extra = (
-        len(log.query(rows)) for rows in ("day == 7 and hour < 9", "day == 7 and hour >= 9", "day == 4")
-    )
+    parts = ("day == 7 and hour < 9", "day == 7 and hour >= 9", "day == 4")
+    early, late, extra = (len(log.query(part)) for part in parts)
     weight = 1 / log.query("day in (4, 7)").is_trade.mean() - 1
     comparison = read_table(spark, f"{tmp_path}/comparison")
     assert_same_rows(
@@ -138,7 +138,7 @@ def test_grading_a_plain_score_file(spark, tmp_path):
     measures = (1, 0.6, loss_by_rows([(1, 0.8), (0, 0.2), (0, 0.8)]), 0.75)
     assert_same_rows(
         read_table(spark, f"{tmp_path}/report"),
-        [("all", 3, 2, 1, *measures), ("0", 3, 0, 0, *measures), ("1", 0, 2, 1, 0, None, None, None)],
+        [("all", 3, 2, 1, *measures), ("0", 3, 0, 0, *measures), ("1", 0, 2, 1, 0, *[None] * 3)],
     )
 
 

@@ -176,7 +176,7 @@ def test_a_large_batch_with_few_distinct_keys_still_thins_its_tables(spark, larg
 
 
 def test_an_id_with_few_rows_but_many_pairs_is_split(spark):
-    copies = spark.range(300, numPartitions=1).selectExpr("7L AS instance_id", "id AS predicted_score")
+    copies = spark.range(0, 300, 1, 1).selectExpr("7L AS instance_id", "id AS predicted_score")
     assert largest_share(align_scores(copies.select("instance_id"), copies)) < FAIR_SHARE
 
 
