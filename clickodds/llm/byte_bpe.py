@@ -23,7 +23,7 @@ WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 
 def read_definition(path: str | os.PathLike) -> str:
-    """The JSON of a tokenizer, which must split texts as GPT-2 does and not otherwise alter them."""
+    """The JSON of a tokenizer, which must split texts as GPT-2 does without altering them."""
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
@@ -83,6 +83,7 @@ class ByteBpe:
         ids = []
         for start in range(0, len(words), WORDS_PER_CALL):
             some = words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            ids += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(lengths))

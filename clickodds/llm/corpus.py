@@ -43,7 +43,8 @@ def with_text(rows: DataFrame, new_text: Column) -> DataFrame:
 
 def first_row_per(rows: DataFrame, key: str) -> DataFrame:
     """Unpack `whole_rows`, one per `key`: that with the greatest text, then the greatest rest."""
-    order = Window.partitionBy(key).orderBy(F.desc("row.text"), F.to_json("row").desc())
+    rest = F.to_json(F.col("row").dropFields("text"))
+    order = Window.partitionBy(key).orderBy(F.desc("row.text"), rest.desc())
     return rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
 
 

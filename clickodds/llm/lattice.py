@@ -7,7 +7,6 @@ score, and for a BPE model the piece that merging the word's prefix would end wi
 """
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,24 +93,25 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
 def _forward(edges: Column, rule: type[BestTotal | LastMerge]) -> Column:
     """The best edge into every position. Edges come by end, the single character first."""
 
-    def state(nodes: Column, edge: Column, memo: Column) -> Column:
+    def as_node(edge: Column, memo: Column) -> Column:
         fields = (edge[name].alias(name) for name in ("end", "length", "id"))
-        return F.struct(nodes.alias("nodes"), F.struct(*fields, memo.alias("memo")).alias("open"))
+        return F.struct(*fields, memo.alias("memo"))
+
+    def state(nodes: Column, edge: Column, memo: Column) -> Column:
+        return F.struct(nodes.alias("nodes"), as_node(edge, memo).alias("open"))
 
     def closed(so_far: Column) -> Column:
         return F.concat(so_far.nodes, F.array(so_far.open))
 
     def relax(so_far: Column, edge: Column) -> Column:
         node, nodes = so_far.open, so_far.nodes
-        return (
-            F.when(edge.length == 1, state(closed(so_far), edge, rule.of_character(edge, node)))
-            .when(rule.wins(edge, node, nodes), state(nodes, edge, rule.of_winner(edge, node, nodes)))
-            .otherwise(so_far)
-        )
-
-    origin = partial(state, edge=F.expr("struct(0 AS end, 0 AS length, 0 AS id)"), memo=rule.empty())
-    no_nodes = F.array_repeat(origin(F.array()).open, 0)
-    return F.aggregate(edges, origin(no_nodes), relax, closed)
+        opened = state(closed(so_far), edge, rule.of_character(edge, node))
+        improved = state(nodes, edge, rule.of_winner(edge, node, nodes))
+        wins = rule.wins(edge, node, nodes)
+        return F.when(edge.length == 1, opened).when(wins, improved).otherwise(so_far)
+
+    origin = as_node(F.expr("struct(0 AS end, 0 AS length, 0 AS id)"), rule.empty())
+    return F.aggregate(edges, state(F.array_repeat(origin, 0), origin, origin.memo), relax, closed)
 
 
 def _trace_back(nodes: Column, model: PieceModel) -> Column:

@@ -16,7 +16,7 @@ GIVEN_NAMES = {
         "Mohammed Nicolas Omar Pablo Paul Peter Pierre Richard Robert Stefan Thomas William"
     ).split(),
     (CYRILLIC, FEMALE): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    (CYRILLIC, MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
+    (CYRILLIC, MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     (GREEK, FEMALE): "Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     (GREEK, MALE): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }

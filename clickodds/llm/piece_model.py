@@ -19,7 +19,7 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 # The fold's time grows with the square of a word's length, so an unbroken run is cut at this size.
-MAX_WORD_BYTES = 8192
+MAX_WORD_BYTES = 4096
 
 PIECE_SCHEMA = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float64()})
 

@@ -138,7 +138,8 @@ class SegmentIndex:
         given = allocate(equal_cost, self._lengths[whole + 1] + shorter_cost, cut)
         deleting = given[cut.slots] == 2
         lists = np.concatenate([whole[given > 0], whole[given == 2] + 1, shortened[deleting]])
-        askers = np.concatenate([holder[given > 0], holder[given == 2], holder[cut.slots[deleting]]])
+        slots = [np.flatnonzero(given > 0), np.flatnonzero(given == 2), cut.slots[deleting]]
+        askers = holder[np.concatenate(slots)]
         order = np.argsort(askers, kind="stable")
         self._probes, self._askers = lists[order], askers[order]
 
@@ -150,7 +151,7 @@ class SegmentIndex:
 
 
 def allocate(equal_cost: np.ndarray, neighbour_cost: np.ndarray, cut: Segments) -> np.ndarray:
-    """Each segment's allowance: a placement takes its cheapest steps from 0 to 1 and from 1 to 2."""
+    """Each segment's allowance: a placement takes its cheapest steps from 0 to 1 and on to 2."""
     costs = np.column_stack([equal_cost, np.maximum(equal_cost, neighbour_cost)]).ravel()
     order = np.argsort(blocks.owners(2 * cut.offsets) << 40 | costs, kind="stable")
     taken = order[blocks.ranges(2 * cut.offsets[:-1], cut.allowance)]

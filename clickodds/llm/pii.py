@@ -4,7 +4,8 @@ Surrogates are assigned over the whole corpus: all mentions of an entity get the
 entities share one, and none is a real value that occurs elsewhere in the corpus. Given names are
 the exception to the last rule: they are shuffled among the names of their script and gender.
 
-The tables that map entities to surrogates lie in the shared folder, and are as sensitive as the key.
+While the application runs, the tables that map entities to surrogates lie in the shared folder.
+They are as sensitive as the key.
 """
 
 import itertools
@@ -86,13 +87,13 @@ def _proposal(key: bytes, attempt: int) -> Column:
 def _detect(batches: Batches) -> Batches:
     for batch in batches:
         suspects = batch.filter(pc.match_substring_regex(batch["text"], CLUE))
-        found = [
-            [(start, end, entity_of(kind, text[start:end])) for start, end, kind in find_mentions(text)]
-            for text in map(str, suspects["text"])
-        ]
-        lists = pa.array(found, pa.list_(MENTION))
-        identities = suspects["identity"].take(lists.value_parent_indices())
-        yield pa.RecordBatch.from_struct_array(lists.flatten()).add_column(0, "identity", identities)
+        lists = pa.array(map(_entities_in, suspects["text"].to_pylist()), pa.list_(MENTION))
+        owners = suspects["identity"].take(lists.value_parent_indices())
+        yield pa.RecordBatch.from_struct_array(lists.flatten()).add_column(0, "identity", owners)
+
+
+def _entities_in(text: str) -> list[tuple[int, int, str]]:
+    return [(m.start, m.end, entity_of(m.kind, text[m.start : m.end])) for m in find_mentions(text)]
 
 
 def _rewrite(batches: Batches) -> Batches:

@@ -56,7 +56,8 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     rows and rows without an id get a score each, and an empty corpus gives no rows.
     """
     blocks.limit_batches(docs.sparkSession)
-    return docs.select(corpus.doc_id(), _judge(model).alias("verdict")).select("doc_id", "verdict.*")
+    judged = docs.select(corpus.doc_id(), _judge(model).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_low_quality(

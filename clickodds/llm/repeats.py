@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickodds.llm import blocks
 from clickodds.llm.blocks import Batches, map_batches
@@ -26,10 +27,11 @@ MIN_MERGE_SIZE = 1 << 21
 RUN_SCHEMA = pa.schema(
     {"bucket": pa.int32(), "settled": pa.bool_(), "values": pa.binary(), "docs": pa.binary()}
 )
+REPEATS_SCHEMA = "doc_id long, repeats array<long>"
 
 
 class Fingerprints(NamedTuple):
-    """Hashes, with the row of the text that has each. `routes` is a second hash of the same item."""
+    """Two hashes per item, to compare it by and to route it by, and the row of its text."""
 
     values: np.ndarray
     routes: np.ndarray
@@ -48,17 +50,11 @@ def with_repeats(texts: DataFrame, fingerprint: Fingerprinter, spare_first: bool
     named = texts.where(F.col("doc_id").isNotNull())
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), size // TEXT_BYTES_PER_BUCKET + 1)
-    runs = map_batches(
-        named,
-        _scatter,
-        "bucket int, settled boolean, values binary, docs binary",
-        fingerprint=fingerprint,
-        buckets=buckets,
-        spare_first=spare_first,
-    )
+    settings = {"fingerprint": fingerprint, "buckets": buckets, "spare_first": spare_first}
+    runs = map_batches(named, _scatter, from_arrow_schema(RUN_SCHEMA), **settings)
     repeats = (
         runs.repartitionById(buckets, "bucket")
-        .transform(map_batches, _gather, "doc_id long, repeats array<long>", spare_first=spare_first)
+        .transform(map_batches, _gather, REPEATS_SCHEMA, spare_first=spare_first)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("repeats")).alias("repeats"))

@@ -20,9 +20,8 @@ from clickodds.llm.piece_model import PieceModel
 from clickodds.llm.tables import materialize
 from clickodds.operators.skew import shuffle_partitions
 
-# Together these bound the broadcast at about 45 MB.
-COMMON_WORDS = 1 << 18
-MAX_COMMON_WORD_BYTES = 32
+COMMON_BYTES = 16 << 20
+ROW_OVERHEAD_BYTES = 32
 
 WORD_BYTES_PER_TASK = 1 << 19
 
@@ -30,7 +29,7 @@ CODED_SCHEMA = f"{corpus.IDENTITY_FIELD}, codes binary, rare array<string>"
 
 
 def encode_documents(
-    docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS
+    docs: DataFrame, model: PieceModel, common_bytes: int = COMMON_BYTES
 ) -> DataFrame:
     """Each row's `doc_id`, `text_hash` (xxhash64 of its text) and piece `ids`.
 
@@ -39,11 +38,12 @@ def encode_documents(
     in parts, which still decode to the same text.
 
     A null or empty text has no ids. Repeated rows and rows without an id get a result each, other
-    columns are ignored, and an empty corpus gives no rows. `common_words` never changes the result.
+    columns are ignored, and an empty corpus gives no rows. `common_bytes` bounds the broadcast,
+    and never changes the result.
     """
     texts = docs.select(corpus.identity(), corpus.text())
     lexicon = build_lexicon(texts, model)
-    common = _commonest(lexicon, common_words).toArrow().sort_by("word").combine_chunks()
+    common = _commonest(lexicon, common_bytes).toArrow().sort_by("word").combine_chunks()
     shared = {"model": model, "common": docs.sparkSession.sparkContext.broadcast(common)}
     # Reading the texts for each side of the join costs less than storing them in this form.
     coded = map_batches(texts, _code_words, CODED_SCHEMA, **shared)
@@ -101,16 +101,16 @@ def build_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
     return materialize(segment_words(words, model), "lexicon")
 
 
-def _commonest(lexicon: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` words, chosen by a small histogram of their counts instead of a sort."""
-    short = lexicon.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+def _commonest(lexicon: DataFrame, max_bytes: int) -> DataFrame:
+    """As many words as fit, chosen by a small histogram of their counts instead of a sort."""
     level = F.floor(4 * F.log2("count"))
+    row_bytes = F.octet_length("word") + 4 * F.size("ids") + ROW_OVERHEAD_BYTES
     levels = []
-    for value, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        limit -= words
-        if limit >= 0:
+    for value, size in sorted(lexicon.groupBy(level).agg(F.sum(row_bytes)).collect(), reverse=True):
+        max_bytes -= size
+        if max_bytes >= 0:
             levels.append(value)
-    return short.where(level.isin(levels)).select("word", "ids")
+    return lexicon.where(level.isin(levels)).select("word", "ids")
 
 
 def _count_words(batches: Batches, model: PieceModel) -> Batches:

@@ -96,14 +96,15 @@ def _cut_out(batches: Batches, width: int) -> Batches:
         kept = np.ones(len(words.values), bool)
         kept[blocks.ranges(start, end - start)] = False
         kept_offsets = blocks.offsets_of(kept)[words.offsets]
-        first_word = words.offsets[row]
-        removed = pa.StructArray.from_arrays([start - first_word, end - first_word], ["start", "end"])
+        kept_words = blocks.as_lists(words.values.filter(kept), kept_offsets)
+        first = words.offsets[row]
+        removed = pa.StructArray.from_arrays([start - first, end - first], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_words": np.diff(words.offsets),
                 "n_removed": np.diff(words.offsets - kept_offsets),
                 "removed": blocks.as_lists(removed, np.searchsorted(row, range(len(block) + 1))),
-                "text": pc.binary_join(blocks.as_lists(words.values.filter(kept), kept_offsets), " "),
+                "text": pc.binary_join(kept_words, " "),
             }
         )

@@ -28,7 +28,7 @@ ATTEMPTS_PER_LENGTH = 4
 
 
 class Dice:
-    """Choices that follow from a secret key and a subject, and cannot be foreseen without the key."""
+    """Choices that follow from a secret key and a subject, and cannot be foreseen without it."""
 
     def __init__(self, key: bytes, subject: str):
         self._key, self._subject, self._throws = key, subject, 0
@@ -144,5 +144,5 @@ def _peers(character: str) -> Sequence[str]:
 
 
 def _script(character: str) -> tuple[str, str, bool]:
-    keeps_case = character.upper().lower() == character
-    return unicodedata.name(character, "").split(" ")[0], unicodedata.category(character), keeps_case
+    script = unicodedata.name(character, "").partition(" ")[0]
+    return script, unicodedata.category(character), character.upper().lower() == character

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.operators.skew import shuffle_partitions
-from clickodds.sources.scratch import new_folder
+from clickodds.sources.scratch import temporary_folder
 
 RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,9 +30,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the cluster's shared folder and read them back.
 
     The table outlives any executor, so Spark may drop the shuffle files that led to it at once.
+    It is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{temporary_folder(spark, purpose)}/rows"
     with _releasing_shuffles(spark):
         rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -155,7 +155,7 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, count: int, out_of: int) -> np.ndarray:
-    """The `count` vectors with the least hashed ids. A generous cut spares most of them the sort."""
+    """The `count` vectors with the least hashed ids. A generous cut spares the rest the sort."""
     draw = F.xxhash64("vec_id", F.lit("routing")) / 2.0**64 + 0.5
     likely = vectors.where(draw <= (2 * count + 100) / out_of)
     return _matrix(likely.orderBy(draw, "vec_id").limit(count).toArrow()["vector"])
@@ -194,8 +194,10 @@ def _route(batches: Batches, root: RootPage, at_home: bool) -> Batches:
         if not at_home:
             limit = ruler.radius(batch["floor"].to_numpy())
             region, row = np.nonzero(distances - root.radius[:, None] <= limit)
-            row, others = np.repeat(row, counts[region]), blocks.ranges(first[region], counts[region])
-            row, subtree = row[others != subtree[row]], others[others != subtree[row]]
+            row = np.repeat(row, counts[region])
+            reached = blocks.ranges(first[region], counts[region])
+            away = reached != subtree[row]
+            row, subtree = row[away], reached[away]
         step = max(BLOCK_VALUES // (queries.shape[1] + ROW_OVERHEAD_VALUES), 1)
         for start in range(0, len(row), step):
             part = slice(start, start + step)
@@ -225,7 +227,8 @@ def _search_subtree(queries: pa.Table, entries: pa.Table, *, k: int) -> pa.Table
         return pa.table([np.empty(0, np.int64)] * len(names), names)
     entries = entries.sort_by("page")
     stored = {n: entries[n].to_numpy() for n in ("page", "radius", "parent_distance", "child")}
-    tree = mtree.MTree(ids=entries["vec_id"].to_numpy(), vectors=_matrix(entries["vector"]), **stored)
+    vectors = _matrix(entries["vector"])
+    tree = mtree.MTree(ids=entries["vec_id"].to_numpy(), vectors=vectors, **stored)
     ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
     best = mtree.search(tree, ids, _matrix(queries["vector"]), k, floors)
     found = (best.scores != mtree.NO_SCORE) & (best.scores >= floors[:, None])

@@ -81,7 +81,7 @@ def _parse(pages: DataFrame) -> DataFrame:
         return F.regexp_extract(url, r"(?s)://([^/?#]*)([^?#]*)(.*)", group)
 
     host = F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase)
-    parts = pages.select("page_id", host.alias("host"), part(2).alias("path"), part(3).alias("rest"))
+    parts = pages.select("page_id", host, part(2), part(3)).toDF("page_id", "host", "path", "rest")
     page = F.struct("page_id", F.concat("host", "path", "rest").alias("address"))
     return parts.select(page.alias("page"), "host", "path")
 

@@ -1,9 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, mask secrets and pack.
 
 Every stage takes the documents that the one before kept. `sf_dir` holds `documents.parquet` and
-`labels.parquet`.
+`labels.parquet`. As a command: ``python corpus_pipeline.py <sf_dir> <output>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.llm.exact_dedup import drop_exact_duplicates
@@ -13,6 +15,7 @@ from clickodds.llm.quality import drop_low_quality, fit_quality_model
 from clickodds.llm.queries import BYTE_BPE_FILE, read_table, tokenizer_file
 from clickodds.llm.secret_scan import mask_live_secrets
 from clickodds.llm.tables import materialize
+from clickodds.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +53,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result as Parquet in the shared folder."""
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("sf_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, one subfolder per length")
+    args = parser.parse_args()
+    sequences = run(build_session("corpus pipeline"), args.sf_dir)
+    sequences.write.partitionBy("length").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

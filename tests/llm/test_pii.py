@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from itertools import product
 
 import pytest
 
@@ -64,7 +65,8 @@ def test_relatives_keep_one_family_name_with_their_own_endings():
 
 
 @pytest.mark.parametrize(
-    "text", ["Version 2.0.1 of 2024-01-31, 3.14159265358979323", "1.2.3.4.5", "Maria went home. Ana Ana"]
+    "text",
+    ["Version 2.0.1 of 2024-01-31, 3.14159265358979323", "1.2.3.4.5", "Maria went home. Ana Ana"],
 )
 def test_clean_texts_have_no_mentions(text):
     assert find_mentions(text) == []
@@ -78,7 +80,7 @@ def test_every_spelling_of_an_entity_gets_one_surrogate_across_the_corpus(spark)
     assert_same_rows([row[:2] for row in result if not row.spans], odd_documents())
     assert sum(bool(row.spans) for row in result) == len(rows)
 
-    found = {row.doc_id: [row.text[s.start : s.end] for s in row.spans] for row in result if row.spans}
+    found = {i: [text[s.start : s.end] for s in spans] for i, text, spans in result if spans}
     given, family, email, phone, *again = found[0]
     assert again == [given, family] and found[None] == found[0]
     assert found[299][:3] == [family, email.lower(), f"{phone[4:7]}-{phone[9:]}"]
@@ -88,7 +90,7 @@ def test_every_spelling_of_an_entity_gets_one_surrogate_across_the_corpus(spark)
 
 
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_nobodys(spark):
-    real = [f"ipv4:{a}.{b}.{c}.{d}" for a in "12" for b in "12345" for c in "12345" for d in "12345678"]
+    real = ["ipv4:" + ".".join(octets) for octets in product("12", "12345", "12345", "12345678")]
     assigned = assign_surrogates(small_table(spark, zip(real), "entity string"), KEY).collect()
     surrogates = {row.surrogate for row in assigned}
     assert len(assigned) == len(surrogates) == len(real) and surrogates.isdisjoint(real)

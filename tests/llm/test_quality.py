@@ -55,7 +55,7 @@ def test_odd_rows_get_a_score_each(spark, model):
 
 @pytest.mark.parametrize(
     ("labelled", "bound", "score"),
-    [(0, {}, 1 / 2), (8, {}, 9 / 10), (8, {"max_documents": 2}, 3 / 4), (8, {"max_bytes": 4}, 2 / 3)],
+    [(0, {}, 0.5), (8, {}, 0.9), (8, {"max_documents": 2}, 0.75), (8, {"max_bytes": 4}, 2 / 3)],
 )
 def test_one_class_gives_its_smoothed_share_of_the_bounded_sample(spark, labelled, bound, score):
     docs = documents(spark, [(n, "text") for n in range(8)])

@@ -27,7 +27,8 @@ def test_a_query_matches_its_sql(spark, sample_tables, query):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_tables}/{name}.parquet'")
         expected = connection.sql(SQL_OF_QUERY[query]).to_arrow_table()
     actual = query(spark, sample_tables).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

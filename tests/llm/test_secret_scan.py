@@ -10,7 +10,8 @@ from tests.llm.helpers import documents, odd_documents
 PLAIN_RULES = [
     (
         "assign",
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         12,
     ),
@@ -18,7 +19,8 @@ PLAIN_RULES = [
     ("hex", r"[0-9a-f]+", 0, 16),
 ]
 
-FRAGMENTS = [*"token= Api_Key': \"passwd:short AKIA ABCDEFG 01234567 abcdef ſecret= 😀é".split(), " ", "\n"]
+FRAGMENTS = "token= Api_Key': \"passwd:short AKIA ABCDEFG 01234567 abcdef ſecret= 😀é".split()
+FRAGMENTS += [" ", "\n"]
 TUTORIAL_KEY = "AKIA" + "TUTORIAL" * 2
 OPAQUE = "made_Up4Tests_made_Up4Tests"
 

@@ -38,7 +38,7 @@ def test_a_tiny_vocabulary_across_many_blocks_and_merges(spark, monkeypatch, wid
 
 def test_fifty_word_windows_among_odd_rows_and_a_hot_passage(spark):
     passage = prose(80, seed=0)
-    rows = [(n, f"{prose(n, seed=n)}\n\t{passage} {prose(20, seed=-n - 999)}") for n in range(1, 90)]
+    rows = [(n, f"{prose(n, seed=n)}\n\t{passage} {prose(20, n + 999)}") for n in range(1, 90)]
     rows += [*odd_documents(), (950, "same " * 500), (951, "same " * 49), (952, "same " * 51)]
     result = remove_repeated_passages(documents(spark, rows))
     assert_same_rows(result.drop("removed"), by_brute_force(rows, 50))

@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows
 from tests.llm.helpers import lower_ascii, with_clashing_columns
 
 HOSTS = "com xcom example.com WWW.Example.com a.www.example.com notexample.com é.net É.NET a.net:80"
-TAILS = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/es/", "/es/#a", "?/fr/", "#x", "/fr/\nhttp://com/"]
+TAILS = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/es/", "/es/#a", "?/fr/", "#x"]
+TAILS += ["/fr/\nhttp://com/"]
 
 
 def pages(spark, rows):
