@@ -6,8 +6,6 @@ Sequences of one length form a bucket, from which a trainer draws batches of a f
 """
 
 import os
-from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickodds.llm import corpus
-from clickodds.llm.blocks import as_strings, offsets_of, text_blocks
+from clickodds.llm.blocks import Batches, as_strings, map_batches, offsets_of, text_blocks
 from clickodds.llm.byte_bpe import ByteBpe, read_definition
 from clickodds.llm.tables import materialize
 from clickodds.operators.joins import broadcast_if_small
@@ -50,8 +48,8 @@ def pack_documents(
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
     texts = corpus.one_row_per_id(docs.select(corpus.doc_id(), corpus.text()))
-    cut = partial(_cut_documents, definition=definition, max_length=max_length, end_id=end_id)
-    pieces = materialize(texts.mapInArrow(cut, PIECE_SCHEMA), "pieces")
+    settings = {"definition": definition, "max_length": max_length, "end_id": end_id}
+    pieces = materialize(map_batches(texts, _cut, PIECE_SCHEMA, **settings), "pieces")
     return pieces.join(broadcast_if_small(_first_ids(pieces)), ["length", "task"]).select(
         "doc_id",
         "start",
@@ -72,9 +70,7 @@ def decompose(token_counts: np.ndarray, max_length: int) -> tuple[np.ndarray, np
     return document, lengths[bucket]
 
 
-def _cut_documents(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, max_length: int, end_id: int
-) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Batches, definition: Broadcast, max_length: int, end_id: int) -> Batches:
     """The task's pieces, each with its `place` among the task's pieces of that length."""
     tokenizer = ByteBpe(definition.value)
     task = TaskContext.get().partitionId()
