@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ class ConversionModel:
             raise ValueError(f"round {round_no} is not between 1 and {self.rounds}")
         if round_no == self.rounds:
             return self
-        trees, weights = self.trees.trees[:round_no], self.trees.treeWeights[:round_no]
+        trees, weights = _trees_of(self.trees)[:round_no], self.trees.treeWeights[:round_no]
         return replace(self, trees=_ensemble(self.trees.uid, trees, weights))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -98,14 +99,14 @@ class ConversionModel:
         # The intercept goes first, as one more tree. MLlib halves log-odds and doubles losses.
         whole = _ensemble(
             self.trees.uid,
-            [_tree_of_one(labelled.sparkSession), *self.trees.trees],
+            [_tree_of_one(labelled.sparkSession), *_trees_of(self.trees)],
             [self.intercept / 2, *self.trees.treeWeights],
         )
         examples = _as_examples(labelled, self.inputs, positive_weight)
         return [loss / 2 for loss in whole.evaluateEachIteration(examples)[1:]]
 
     def importances(self) -> dict[str, float]:
-        """Each input's share of the gain made by all splits, in which late trees count for little."""
+        """Each input's share of the gain made by all splits; late trees add little to it."""
         shares = self.trees.featureImportances.toArray()
         shares = np.pad(shares, (0, len(self.inputs) - len(shares)))
         return dict(zip(self.inputs, shares.tolist(), strict=True))
@@ -274,8 +275,12 @@ def _intercept(scored: DataFrame) -> float:
     return log_odds(observed) - log_odds(predicted)
 
 
+def _trees_of(model: GBTClassificationModel) -> list[JavaObject]:
+    return list(model._java_obj.trees())
+
+
 def _ensemble(
-    uid: str, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+    uid: str, trees: Sequence[JavaObject], weights: Sequence[float]
 ) -> GBTClassificationModel:
     """MLlib's public constructor for a model of given trees, which PySpark does not wrap."""
     gateway = SparkContext._gateway
@@ -283,7 +288,7 @@ def _ensemble(
     java_trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
     java_weights = gateway.new_array(gateway.jvm.double, len(trees))
     for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        java_trees[place], java_weights[place] = tree._java_obj, weight
+        java_trees[place], java_weights[place] = tree, weight
     model = ml.classification.GBTClassificationModel(uid, java_trees, java_weights)
     columns = {"featuresCol": _INPUTS, "labelCol": _OUTCOME, "weightCol": _WEIGHT}
     for param, column in columns.items():
@@ -291,8 +296,8 @@ def _ensemble(
     return GBTClassificationModel(model)
 
 
-def _tree_of_one(spark: SparkSession) -> DecisionTreeRegressionModel:
+def _tree_of_one(spark: SparkSession) -> JavaObject:
     """A tree that always predicts 1."""
     one = F.lit(1.0)
     row = spark.range(0, 1, 1, 1).select(array_to_vector(F.array(one)), one)
-    return DecisionTreeRegressor(maxDepth=0).fit(row.toDF("features", "label"))
+    return DecisionTreeRegressor(maxDepth=0).fit(row.toDF("features", "label"))._java_obj
