@@ -15,7 +15,7 @@ from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +97,10 @@ class ConversionModel:
         if labelled.isEmpty():
             return []
         # The intercept goes first, as one more tree. MLlib halves log-odds and doubles losses.
+        constant = _tree_of_one(labelled.sparkSession)
         whole = _ensemble(
             self.trees.uid,
-            [_tree_of_one(labelled.sparkSession), *_trees_of(self.trees)],
+            [constant._java_obj, *_trees_of(self.trees)],
             [self.intercept / 2, *self.trees.treeWeights],
         )
         examples = _as_examples(labelled, self.inputs, positive_weight)
@@ -296,8 +297,8 @@ def _ensemble(
     return GBTClassificationModel(model)
 
 
-def _tree_of_one(spark: SparkSession) -> JavaObject:
+def _tree_of_one(spark: SparkSession) -> DecisionTreeRegressionModel:
     """A tree that always predicts 1."""
     one = F.lit(1.0)
     row = spark.range(0, 1, 1, 1).select(array_to_vector(F.array(one)), one)
-    return DecisionTreeRegressor(maxDepth=0).fit(row.toDF("features", "label"))._java_obj
+    return DecisionTreeRegressor(maxDepth=0).fit(row.toDF("features", "label"))
