@@ -27,7 +27,6 @@ MIN_MERGE_SIZE = 1 << 21
 RUN_SCHEMA = pa.schema(
     {"bucket": pa.int32(), "settled": pa.bool_(), "values": pa.binary(), "docs": pa.binary()}
 )
-REPEATS_SCHEMA = "doc_id long, repeats array<long>"
 
 
 class Fingerprints(NamedTuple):
@@ -50,14 +49,13 @@ def with_repeats(texts: DataFrame, fingerprint: Fingerprinter, spare_first: bool
     named = texts.where(F.col("doc_id").isNotNull())
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), size // TEXT_BYTES_PER_BUCKET + 1)
-    settings = {"fingerprint": fingerprint, "buckets": buckets, "spare_first": spare_first}
-    runs = map_batches(named, _scatter, from_arrow_schema(RUN_SCHEMA), **settings)
+    schema, settings = from_arrow_schema(RUN_SCHEMA), {"buckets": buckets, "spare": spare_first}
     repeats = (
-        runs.repartitionById(buckets, "bucket")
-        .transform(map_batches, _gather, REPEATS_SCHEMA, spare_first=spare_first)
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
+        map_batches(named, _scatter, schema, fingerprint=fingerprint, **settings)
+        .repartitionById(buckets, "bucket")
+        .transform(map_batches, _settle, schema, **settings)
+        .repartitionById(buckets, "bucket")
+        .transform(map_batches, _by_document, "doc_id long, repeats array<long>")
     )
     return texts.join(repeats, "doc_id", "left")
 
@@ -87,16 +85,49 @@ def _alone(run_starts: np.ndarray) -> np.ndarray:
     return run_starts & np.roll(run_starts, -1)
 
 
-def _scatter(
-    batches: Batches, fingerprint: Fingerprinter, buckets: int, spare_first: bool
-) -> Batches:
+def _scatter(batches: Batches, fingerprint: Fingerprinter, buckets: int, spare: bool) -> Batches:
     for block in blocks.text_blocks(batches):
         values, routes, rows = fingerprint(block["text"])
         docs = block["doc_id"].to_numpy()[rows]
-        held, repeated = _classify(values, docs, spare_first)
+        held, repeated = _classify(values, docs, spare)
         yield _pack(values[held], docs[held], routes[held], buckets, settled=False)
-        by_doc = blocks.mix(docs[repeated])
-        yield _pack(values[repeated], docs[repeated], by_doc, buckets, settled=True)
+        yield _pack_repeats(values[repeated], docs[repeated], buckets)
+
+
+def _settle(batches: Batches, buckets: int, spare: bool) -> Batches:
+    """Find one bucket's repeats. Between merges only each fingerprint's first holder is kept."""
+    runs: list[Run] = []
+
+    def merge() -> pa.RecordBatch:
+        values, docs = map(np.concatenate, zip(*runs, strict=True))
+        runs.clear()
+        held, repeated = _classify(values, docs, spare)
+        runs.append((values[held], docs[held]))
+        return _pack_repeats(values[repeated], docs[repeated], buckets)
+
+    for batch in batches:
+        yield batch.filter(batch["settled"]).cast(RUN_SCHEMA)
+        runs.append(_unpack(batch.filter(pc.invert(batch["settled"]))))
+        if sum(len(docs) for _, docs in runs[1:]) > max(len(runs[0][1]), MIN_MERGE_SIZE):
+            yield merge()
+    if runs:
+        yield merge()
+
+
+def _by_document(batches: Batches) -> Batches:
+    """One row per document of a bucket that has repeats."""
+    if runs := list(map(_unpack, batches)):
+        values, docs = map(np.concatenate, zip(*runs, strict=True))
+        order = np.argsort(docs)
+        starts = np.flatnonzero(blocks.run_starts(docs[order]))
+        repeats = blocks.as_lists(values[order].view(np.int64), np.append(starts, len(docs)))
+        yield pa.record_batch({"doc_id": docs[order[starts]], "repeats": repeats})
+
+
+def _pack_repeats(values: np.ndarray, docs: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Runs that are bound for their documents, not for their fingerprints' buckets."""
+    order = np.argsort(docs)
+    return _pack(values[order], docs[order], blocks.mix(docs[order]), buckets, settled=True)
 
 
 def _pack(
@@ -121,30 +152,3 @@ def _unpack(batch: pa.RecordBatch) -> Run:
     values = np.frombuffer(b"".join(batch["values"].to_pylist()), np.uint64)
     docs = [blocks.unpack_numbers(run, np.int64).cumsum() for run in batch["docs"].to_pylist()]
     return values, np.concatenate([np.empty(0, np.int64), *docs])
-
-
-def _gather(batches: Batches, spare_first: bool) -> Batches:
-    """Report one bucket's repeats. Between merges only each fingerprint's first holder is kept."""
-    runs: list[Run] = []
-
-    def merge() -> pa.RecordBatch:
-        values, docs = map(np.concatenate, zip(*runs, strict=True))
-        runs.clear()
-        held, repeated = _classify(values, docs, spare_first)
-        runs.append((values[held], docs[held]))
-        return _by_document(values[repeated], docs[repeated])
-
-    for batch in batches:
-        yield _by_document(*_unpack(batch.filter(batch["settled"])))
-        runs.append(_unpack(batch.filter(pc.invert(batch["settled"]))))
-        if sum(len(docs) for _, docs in runs[1:]) > max(len(runs[0][1]), MIN_MERGE_SIZE):
-            yield merge()
-    if runs:
-        yield merge()
-
-
-def _by_document(values: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs)
-    starts = np.flatnonzero(blocks.run_starts(docs[order]))
-    repeats = blocks.as_lists(values[order].view(np.int64), np.append(starts, len(docs)))
-    return pa.record_batch({"doc_id": docs[order[starts]], "repeats": repeats})
