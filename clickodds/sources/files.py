@@ -39,14 +39,15 @@ class Folder:
     def hidden_entry(self) -> str | None:
         """A file with content, here or below, that Spark's readers would pass over in silence.
 
-        Files are only looked at one by one if those that Spark sees lack some of the bytes.
+        Files are only looked at one by one if Spark sees fewer than there are.
         """
         if not self.exists():
             return None
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        seen = reader.load(self.literal_path()).selectExpr("sum(length)").first()[0] or 0
-        if seen == self._fs.getContentSummary(self._resolve("")).getLength():
-            return None
+        if self._fs.getFileStatus(self._resolve("")).isDirectory():
+            seen = self.spark.read.text(self.literal_path(), recursiveFileLookup=True)
+            present = self._fs.getContentSummary(self._resolve("")).getFileCount()
+            if len(seen._jdf.inputFiles()) + self.exists("_SUCCESS") == present:
+                return None
         files, depth = self._fs.listFiles(self._resolve(""), True), self.depth
         while files.hasNext():
             file = files.next()
