@@ -18,6 +18,7 @@ from clickodds.llm.blocks import Batches, as_strings, map_batches, offsets_of, t
 from clickodds.llm.byte_bpe import ByteBpe, read_definition
 from clickodds.llm.tables import materialize
 from clickodds.operators.joins import broadcast_if_small
+from clickodds.sources.literals import small_table
 
 MAX_LENGTH = 2048
 END_OF_DOCUMENT = 1
@@ -101,7 +102,10 @@ def _cut(batches: Batches, definition: Broadcast, max_length: int, end_id: int)
 
 def _first_ids(pieces: DataFrame) -> DataFrame:
     """The first sequence id of each task's share of each bucket: one row per task and length."""
-    so_far = Window.orderBy(F.desc("length"), "task")
-    first_id = (F.sum("count").over(so_far) - F.col("count")).alias("first_id")
-    shares = pieces.groupBy("length", "task").count()
-    return materialize(shares.select("length", "task", first_id), "bucket-shares")
+    shares = materialize(pieces.groupBy("length", "task").count(), "bucket-shares")
+    sizes = sorted(shares.groupBy("length").sum("count").collect(), reverse=True)
+    starts = zip((length for length, _ in sizes), offsets_of([size for _, size in sizes]))
+    buckets = small_table(pieces.sparkSession, starts, "length long, bucket_start long")
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    first_id = (F.col("bucket_start") + earlier).alias("first_id")
+    return shares.join(F.broadcast(buckets), "length").select("length", "task", first_id)
