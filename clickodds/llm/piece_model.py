@@ -18,7 +18,7 @@ SPACE_MARK = "▁"
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# The fold's time grows with the square of a word's length, so an unbroken run is cut at this size.
+# The fold's time grows with the square of a word's length, so longer runs are cut near this size.
 MAX_WORD_BYTES = 4096
 
 PIECE_SCHEMA = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float64()})
@@ -38,9 +38,11 @@ class PieceModel(NamedTuple):
     adds_space: bool
     # The model file, if its normalizer does more than add that space.
     normalizer: bytes | None
+    # The model file without any normalizer.
+    verbatim: bytes
 
     def words(self, texts: pa.Array) -> blocks.Words:
-        """Normalize texts and cut them between any two bytes that are neighbours in no piece."""
+        """Normalize texts and cut them where no piece of their segmentation can lie across."""
         return blocks.cut_words(self._normalize(texts), self._cut_before)
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
@@ -55,12 +57,23 @@ class PieceModel(NamedTuple):
         cuts = starts | blocks.look_up_pairs(data, self.separable)
         bounds = np.append(np.flatnonzero(cuts), len(data))
         for run in np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES):
-            for cut in range(bounds[run] + MAX_WORD_BYTES, bounds[run + 1], MAX_WORD_BYTES):
-                while data[cut] & 0xC0 == 0x80:
-                    cut -= 1
-                cuts[cut] = True
+            safe = self._piece_starts(data[bounds[run] : bounds[run + 1]])
+            cuts[bounds[run] + safe[blocks.run_starts(safe // MAX_WORD_BYTES)]] = True
         return cuts
 
+    def _piece_starts(self, run: np.ndarray) -> np.ndarray:
+        """Where an unbroken run can be cut so that its parts have the pieces of the whole.
+
+        That may depend on any byte of the run, so the library is asked for these positions.
+        """
+        processor, text = SentencePieceProcessor(model_proto=self.verbatim), run.tobytes().decode()
+        spelled = pc.replace_substring(processor.encode(text, out_type=str), SPACE_MARK, " ")
+        ids = np.array(processor.encode(text))
+        lengths = np.where(np.isin(ids, self.byte_ids), 1, pc.binary_length(spelled))
+        safe = np.repeat(ids == self.unknown_id, lengths)
+        safe[blocks.offsets_of(lengths)[:-1]] = True
+        return np.flatnonzero(safe & (run & 0xC0 != 0x80))
+
 
 def read_piece_model(path: str | os.PathLike) -> PieceModel:
     """Read a unigram or BPE model without user-defined symbols."""
@@ -92,6 +105,9 @@ def read_piece_model(path: str | os.PathLike) -> PieceModel:
     spelled = np.frombuffer(b"\xff".join(surfaces[piece["id"]] for piece in pieces), np.uint8)
     separable[spelled[:-1], spelled[1:]] = False
     rewrites = normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces
+    adds_space = normalizer.add_dummy_prefix
+    normalizer.precompiled_charsmap = b""
+    normalizer.add_dummy_prefix = normalizer.remove_extra_whitespaces = False
     return PieceModel(
         is_bpe=trainer.model_type == TrainerSpec.BPE,
         pieces=pa.Table.from_pylist(pieces, PIECE_SCHEMA),
@@ -100,6 +116,7 @@ def read_piece_model(path: str | os.PathLike) -> PieceModel:
         unknown_score=min(piece["score"] for piece in pieces) - UNKNOWN_PENALTY,
         byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
         separable=separable,
-        adds_space=normalizer.add_dummy_prefix,
+        adds_space=adds_space,
         normalizer=serialized if rewrites else None,
+        verbatim=proto.SerializeToString(),
     )

@@ -33,9 +33,8 @@ def encode_documents(
 ) -> DataFrame:
     """Each row's `doc_id`, `text_hash` (xxhash64 of its text) and piece `ids`.
 
-    The ids are those of the SentencePiece library, with its choice among ties. The one exception is
-    a run of over `MAX_WORD_BYTES` in which any two neighbours could share a piece: it is segmented
-    in parts, which still decode to the same text.
+    The ids are those of the SentencePiece library, with its choice among ties, for texts and
+    unbroken runs of any length.
 
     A null or empty text has no ids. Repeated rows and rows without an id get a result each, other
     columns are ignored, and an empty corpus gives no rows. `common_bytes` bounds the broadcast,
@@ -119,9 +118,7 @@ def _count_words(batches: Batches, model: PieceModel) -> Batches:
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
-def _code_words(
-    batches: Batches, model: PieceModel, common: Broadcast
-) -> Batches:
+def _code_words(batches: Batches, model: PieceModel, common: Broadcast) -> Batches:
     """Write each word as its number among the common words, from 1, or as 0 and into `rare`."""
     for block in blocks.text_blocks(batches):
         words = model.words(block["text"])
@@ -132,9 +129,7 @@ def _code_words(
         yield pa.record_batch({"identity": block["identity"], "codes": packed, "rare": rare})
 
 
-def _assemble(
-    batches: Batches, model: PieceModel, common: Broadcast
-) -> Batches:
+def _assemble(batches: Batches, model: PieceModel, common: Broadcast) -> Batches:
     common_ids = common.value["ids"].combine_chunks()
     for block in blocks.text_blocks(batches, "codes"):
         each = [blocks.unpack_numbers(packed, np.int32) for packed in block["codes"].to_pylist()]
