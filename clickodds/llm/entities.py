@@ -3,15 +3,24 @@
 import re
 from typing import NamedTuple
 
-from clickodds.llm.names import GIVEN_NAMES, TITLES
+from clickodds.llm.names import GIVEN_NAMES, INTRODUCTIONS, TITLES
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEXTET = r"[0-9A-Fa-f]{1,4}"
+# Global and local IPv6 addresses start like this, which tells them from scoped names in code.
+_NETWORK = r"(?:[23][0-9A-Fa-f]|[Ff][C-Ec-e])[0-9A-Fa-f]{2}"
+_STREET = "Avenue|Boulevard|Drive|Lane|Road|Street"
 
 # Where two kinds start at one place, the first wins.
 PATTERNS = {
     "email": r"(?<![.%+-])[\w.%+-]++@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}",
     "ipv4": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
-    "ipv6": r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}",
+    "ipv6": (
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|{_NETWORK}(?!(?::+{_HEXTET}){{7}})(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+    ),
+    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [0-9]{1,4})",
+    "street": rf"[1-9][0-9]{{0,4}} (?:[A-Z][a-z]{{1,30}} ){{1,3}}(?:{_STREET})",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "card": r"[0-9]{14,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "phone": (
@@ -24,12 +33,16 @@ _KINDS = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()
 _FORMATTED = re.compile(rf"(?<!\w)(?<![0-9]\.)(?:{_KINDS})(?!\w|\.[0-9])")
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = "|".join(TITLES)
+_INTRODUCTION = "|".join(INTRODUCTIONS)
+_ANNOUNCEMENT = rf"(?:{'|'.join(TITLES)})\.?|(?i:{_INTRODUCTION})"
 _WORD = r"[^\W\d_]++(?:-[^\W\d_]++|'(?!s\b)[^\W\d_]++)*+"
-_NAME = re.compile(rf"\b(?:(?P<given>{_GIVEN})(?: [A-Z]\.)?|(?:{_TITLE})\.?) (?=(?P<next>{_WORD}))")
+_NAME = re.compile(
+    rf"\b(?:(?P<given>{_GIVEN})(?: [A-Z]\.)?|{_ANNOUNCEMENT}) "
+    rf"(?=(?P<next>{_WORD})(?: (?P<after>{_WORD}))?)"
+)
 
 # Every text with a mention matches this, which is quick to test on whole columns.
-CLUE = rf"[0-9@]|[A-Fa-f]:[A-Fa-f]|{_GIVEN}|(?:{_TITLE})\.? "
+CLUE = rf"[0-9@]|[A-Fa-f]:[:A-Fa-f]|{_GIVEN}|(?:{_ANNOUNCEMENT}) "
 
 
 class Mention(NamedTuple):
@@ -42,7 +55,11 @@ class Mention(NamedTuple):
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in order, without overlaps."""
-    formatted = [Mention(*match.span(), match.lastgroup) for match in _FORMATTED.finditer(text)]
+    formatted = [
+        Mention(*match.span(), match.lastgroup)
+        for match in _FORMATTED.finditer(text)
+        if match.lastgroup != "iban" or iban_remainder(match[0]) == 1
+    ]
     mentions = []
     for mention in sorted(formatted + _find_names(text), key=lambda m: (m.start, -m.end)):
         if not mentions or mention.start >= mentions[-1].end:
@@ -50,13 +67,21 @@ def find_mentions(text: str) -> list[Mention]:
     return mentions
 
 
+def iban_remainder(account: str) -> int:
+    """The ISO 13616 checksum of an account number, which is 1 if its check digits are right."""
+    rotated = (account[4:] + account[:4]).replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in rotated)) % 97
+
+
 def _find_names(text: str) -> list[Mention]:
-    """A capitalized word after a title or a known given name is a name. So is every other use of
-    that word or that given name in the text."""
+    """A capitalized word after a known given name is a name, as are up to two after a title or an
+    introduction. So is every other use of those words or that given name in the text."""
     kind_of = {}
     for match in _NAME.finditer(text):
-        given, word = match["given"], match["next"]
-        if word[0].isupper() and len(word) > 1 and word != given and word not in TITLES:
+        given = match["given"]
+        for word in filter(None, [match["next"], not given and match["after"]]):
+            if not word[0].isupper() or len(word) == 1 or word == given or word in TITLES:
+                break
             kind_of[word] = "given_name" if re.fullmatch(_GIVEN, word) else "family_name"
             if given:
                 kind_of[given] = "given_name"

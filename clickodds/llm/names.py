@@ -24,6 +24,9 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = ("My name is", "Mein Name ist", "Ich heiße", "Je m'appelle", "Me llamo")
+
 # Endings of family names that show gender, as (masculine, feminine).
 GENDERED_ENDINGS = (
     ("ski", "ska"),

@@ -31,10 +31,10 @@ RESULT_SCHEMA = "doc_id long, text string, spans array<struct<start: int, end: i
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Each row's `doc_id`, its `text` with surrogates, and their `spans` in that new text.
 
-    Replaced are e-mail and IP addresses, phone, card and social security numbers, and names. A
-    surrogate keeps the format, script and gender of what it replaces, and grows longer only where
-    the corpus leaves too few values of that format free. If two entities draw the same surrogate,
-    the smaller keeps it. The same key and corpus always give the same result.
+    Replaced are e-mail, IP and street addresses, phone, card, bank account and social security
+    numbers, and names. A surrogate keeps the format, script and gender of what it replaces, and
+    grows longer only where the corpus leaves too few values of that format free. If two entities
+    draw the same surrogate, the smaller keeps it. One key and corpus always give the same result.
 
     Texts without personal data, null and empty ones among them, stay as they are; long ones are
     searched whole. Repeated rows and rows without an id get a result each, other columns are

@@ -9,7 +9,9 @@ import hmac
 import string
 import unicodedata
 from collections.abc import Sequence
+from ipaddress import IPv6Address
 
+from clickodds.llm.entities import iban_remainder
 from clickodds.llm.names import GENDERED_ENDINGS, GIVEN_NAMES
 
 # A character is replaced by another of its own group, which keeps words pronounceable.
@@ -52,6 +54,11 @@ def entity_of(kind: str, spelling: str) -> str:
             value = "1" * national + _digits(spelling)
         case "ipv4":
             value = ".".join(str(int(octet)) for octet in spelling.split("."))
+        case "ipv6":
+            groups = IPv6Address(spelling).exploded.split(":")
+            value = ":".join(f"{int(group, 16):x}" for group in groups)
+        case "iban":
+            value = spelling.replace(" ", "").lower()
         case "given_name":
             value = spelling
         case "family_name":
@@ -83,13 +90,24 @@ def propose(key: bytes, entity: str, attempt: int) -> str:
             # The network's digit stays, and so does whether the checksum is right.
             body = value[0] + dice.disguise(value[1:-1] + "0" * extra)
             surrogate = body + str((luhn_sum(value) - luhn_sum(body + "0")) % 10)
+        case "iban":
+            country, account = value[:2], dice.disguise(value[4:] + "0" * extra)
+            surrogate = f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
+        case "street":
+            # Neighbours stay in one street.
+            number, *name, street_type = value.split()
+            new_name = Dice(key, f"street:{name}").disguise(" ".join(name))
+            new_number = dice.choose("123456789") + dice.disguise(number[1:] + "0" * extra)
+            surrogate = f"{new_number} {new_name} {street_type}"
         case "ipv4" if extra < 3:
             by_width = (range(1, 10), range(10, 100), range(100, 256))
             spaces = [range(256) if extra else by_width[len(n) - 1] for n in value.split(".")]
             surrogate = ".".join(str(dice.choose(space)) for space in spaces)
         case "ipv4" | "ipv6":
-            shape = value if kind == "ipv6" and not extra else ":".join(["0000"] * 8)
-            surrogate = "".join(c if c == ":" else dice.choose("0123456789abcdef") for c in shape)
+            # The first group, which tells the kind of address, stays, and so do groups of zero.
+            network, *groups = value.split(":") if kind == "ipv6" and not extra else ["fd00"] * 8
+            spaces = [range(16 ** (len(g) - 1), 16 ** len(g)) if g != "0" else [0] for g in groups]
+            surrogate = ":".join([network, *(f"{dice.choose(space):x}" for space in spaces)])
         case _:
             surrogate = dice.disguise(value + "0" * extra)
     return f"{kind}:{surrogate}"
@@ -105,6 +123,11 @@ def spell(surrogate: str, like: str) -> str:
             implied = len(entity_of(kind, like).partition(":")[2]) - len(_digits(like))
             digits = iter(value[implied:])
             return "".join(next(digits) if c.isdigit() else c for c in like) + "".join(digits)
+        case "iban":
+            characters = iter(value.upper())
+            return "".join(c if c == " " else next(characters) for c in like) + "".join(characters)
+        case "ipv6":
+            return _spell_ipv6(value.split(":"), like)
         case "family_name":
             value += _gendered_ending(like)
     cases = like.ljust(len(value), like[-1])
@@ -116,6 +139,19 @@ def luhn_sum(digits: str) -> int:
     return sum(number // 10 + number % 10 for number in doubled)
 
 
+def _spell_ipv6(groups: list[str], like: str) -> str:
+    """Pad the groups as the mention does, and leave out those that it does if they are zero."""
+    head, _, tail = (part.split(":") for part in like.partition("::"))
+    if "::" not in like:
+        parts = [zip(groups, head)]
+    elif set(groups[len(head) : -len(tail)]) == {"0"}:
+        parts = [zip(groups, head), zip(groups[-len(tail) :], tail)]
+    else:
+        parts = [zip(groups, groups)]
+    spelled = "::".join(":".join(new.zfill(len(old)) for new, old in part) for part in parts)
+    return spelled.upper() if like.isupper() else spelled
+
+
 def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 

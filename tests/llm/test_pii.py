@@ -2,9 +2,12 @@
 
 import re
 import unicodedata
+from ipaddress import IPv6Address
 from itertools import product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clickodds.llm.entities import CLUE, find_mentions
 from clickodds.llm.names import GIVEN_NAMES
@@ -37,6 +40,9 @@ MENTIONS = [
     ("phone", "+1 (212) 555-0100"),
     ("phone", "212.555.0100"),
     ("phone", "+44 20 7946 0000"),
+    ("iban", "GB82 WEST 1234 5698 7654 32"),
+    ("iban", "GB82WEST12345698765432"),
+    ("street", "221 Made Up Street"),
 ]
 
 
@@ -53,6 +59,37 @@ def test_a_card_keeps_its_checksum():
     assert luhn_sum(stand_in("card", "4000000000000002")) % 10 == 0
 
 
+def test_an_ipv6_address_is_one_entity_however_it_is_abbreviated():
+    spellings = ["2001:db8::a:1", "2001:DB8:0:0::A:1", "2001:0db8:0000:0000:0000:0000:000a:0001"]
+    new = [stand_in("ipv6", spelling) for spelling in spellings]
+    assert len(set(map(IPv6Address, new))) == 1 and IPv6Address(new[0]) != IPv6Address(spellings[0])
+    for written, spelling in zip(new, spellings):
+        assert re.sub(r"\w", "x", written) == re.sub(r"\w", "x", spelling)
+        assert find_mentions(written) == find_mentions(spelling) == [(0, len(spelling), "ipv6")]
+
+
+def test_neighbours_stay_in_one_street():
+    one, other = (stand_in("street", f"{number} Made Up Road") for number in (120, 122))
+    assert one != other and one[3:] == other[3:] != " Made Up Road"
+
+
+@pytest.mark.parametrize("opening", ["Prof. Dr.", "Hi, my name is", "Je m'appelle"])
+def test_names_that_are_in_no_list_are_found_where_they_are_announced(opening):
+    text = f"{opening} Zorblat Exampleton and I write. Yours, Zorblat"
+    found = [text[mention.start : mention.end] for mention in find_mentions(text)]
+    assert found == ["Zorblat", "Exampleton", "Zorblat"] and re.search(CLUE, text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["2001", "fe80", ":", "::", ":0", ":aB", " ", "Mr ", "Éa", "7"])))
+def test_whatever_is_found_can_be_replaced(fragments):
+    text = "".join(fragments)
+    for start, end, kind in find_mentions(text):
+        assert re.search(CLUE, text)
+        for attempt in (0, 12):
+            assert spell(propose(KEY, entity_of(kind, text[start:end]), attempt), text[start:end])
+
+
 def test_given_names_keep_script_and_gender_and_stay_distinct():
     for names in GIVEN_NAMES.values():
         new = [stand_in("given_name", name) for name in names]
@@ -66,7 +103,12 @@ def test_relatives_keep_one_family_name_with_their_own_endings():
 
 @pytest.mark.parametrize(
     "text",
-    ["Version 2.0.1 of 2024-01-31, 3.14159265358979323", "1.2.3.4.5", "Maria went home. Ana Ana"],
+    [
+        "Version 2.0.1 of 2024-01-31, 3.14159265358979323",
+        "1.2.3.4.5",
+        "Maria went home. Ana Ana",
+        "Face::add at 12:30, part GB00WEST12345698765432, 3 miles of Road",
+    ],
 )
 def test_clean_texts_have_no_mentions(text):
     assert find_mentions(text) == []
@@ -81,12 +123,12 @@ def test_every_spelling_of_an_entity_gets_one_surrogate_across_the_corpus(spark)
     assert sum(bool(row.spans) for row in result) == len(rows)
 
     found = {i: [text[s.start : s.end] for s in spans] for i, text, spans in result if spans}
-    given, family, email, phone, *again = found[0]
-    assert again == [given, family] and found[None] == found[0]
+    name, family, email, phone, *again = found[0]
+    assert again == [name, family] and found[None] == found[0]
     assert found[299][:3] == [family, email.lower(), f"{phone[4:7]}-{phone[9:]}"]
     assert not any(new in first + second for new in found[0] + found[1])
     [text] = {row.text for row in result if row.doc_id == 0}
-    assert text == f"{given} {family}, {email}, {phone}; ask {given} or {family}'s aide"
+    assert text == f"{name} {family}, {email}, {phone}; ask {name} or {family}'s aide"
 
 
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_nobodys(spark):
