@@ -4,7 +4,7 @@ Lists of lists are held flat, with `offsets` that give each list's start and, la
 """
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +58,16 @@ def text_blocks(batches: Batches, column: str = "text") -> Batches:
                 yield batch.slice(start, end - start)
 
 
+def sorted_groups(batches: Batches, column: str) -> Iterable[Batches]:
+    """For rows sorted by `column`, the slices of each of its values, read as they are asked for."""
+    slices = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_offsets(run_starts(batch[column].to_numpy())))
+    )
+    return (group for _, group in groupby(slices, lambda rows: rows[column][0].as_py()))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
@@ -82,6 +92,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_offsets(starts: np.ndarray) -> np.ndarray:
+    """The offsets of the runs that a mask of `starts` opens."""
+    return np.append(np.flatnonzero(starts), len(starts))
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[run_starts(values)]
@@ -152,6 +167,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit numbers at seven bits a byte, and their offsets. A high bit says that more follow."""
+    numbers = numbers.view(np.uint64)
+    limits = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+    lengths = np.searchsorted(limits, numbers, "right") + 1
+    offsets = offsets_of(lengths)
+    shifts = 7 * ranges(0, lengths).view(np.uint64)
+    data = (np.repeat(numbers, lengths) >> shifts).astype(np.uint8) | 0x80
+    data[offsets[1:] - 1] &= 0x7F
+    return data, offsets
+
+
+def from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets of `to_varints`."""
+    offsets = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    digits = (data & 0x7F).astype(np.int64) << 7 * ranges(0, np.diff(offsets))
+    return np.diff(offsets_of(digits)[offsets]), offsets
+
+
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress small numbers. Their bytes are regrouped by position, so the high zeros vanish."""
     return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)

@@ -6,7 +6,7 @@ and sends each fingerprint once, which keeps a passage that is everywhere from f
 """
 
 from collections.abc import Callable
-from itertools import pairwise
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickodds.llm import blocks
 from clickodds.llm.blocks import Batches, map_batches
 from clickodds.operators.skew import shuffle_partitions
 
-# One task holds the distinct fingerprints of this much text.
+# A task holds one bucket at a time: the distinct fingerprints of this much text. Beyond `MAX_TASKS`
+# the shuffle grows no wider. Each task then takes several buckets from a sort that can spill.
 TEXT_BYTES_PER_BUCKET = 12 << 20
+MAX_TASKS = 50_000
 MIN_MERGE_SIZE = 1 << 21
 
 RUN_SCHEMA = pa.schema(
@@ -45,17 +48,18 @@ def with_repeats(texts: DataFrame, fingerprint: Fingerprinter, spare_first: bool
     """Add `repeats` to (`doc_id`, `text`): its fingerprints that another id has too, or null.
 
     With `spare_first`, a fingerprint does not count as repeated in the smallest id that has it.
+    The list is in no order and may name a fingerprint more than once.
     """
     named = texts.where(F.col("doc_id").isNotNull())
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), size // TEXT_BYTES_PER_BUCKET + 1)
+    partitions = shuffle_partitions(texts.sparkSession)
+    buckets = max(partitions, size // TEXT_BYTES_PER_BUCKET + 1)
+    tasks = max(partitions, min(buckets, MAX_TASKS))
     schema, settings = from_arrow_schema(RUN_SCHEMA), {"buckets": buckets, "spare": spare_first}
     repeats = (
         map_batches(named, _scatter, schema, fingerprint=fingerprint, **settings)
-        .repartitionById(buckets, "bucket")
-        .transform(map_batches, _settle, schema, **settings)
-        .repartitionById(buckets, "bucket")
-        .transform(map_batches, _by_document, "doc_id long, repeats array<long>")
+        .transform(_map_buckets, tasks, partial(_settle, **settings), schema)
+        .transform(_map_buckets, tasks, _by_document, "doc_id long, repeats array<long>")
     )
     return texts.join(repeats, "doc_id", "left")
 
@@ -68,6 +72,19 @@ def is_repeated(values: np.ndarray, rows: np.ndarray, repeats: pa.ListArray) ->
     return found.to_numpy(zero_copy_only=False)
 
 
+def _map_buckets(
+    runs: DataFrame, tasks: int, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Deal the buckets out to `tasks` in turn, and stream each one's runs through `function`."""
+
+    def each_bucket(batches: Batches) -> Batches:
+        for bucket in blocks.sorted_groups(batches, "bucket"):
+            yield from function(bucket)
+
+    dealt = runs.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+    return map_batches(dealt, each_bucket, schema)
+
+
 def _classify(values: np.ndarray, docs: np.ndarray, spare_first: bool) -> Run:
     """The positions of each fingerprint's first holder, and those of the repeats."""
     order = np.argsort(values)
@@ -87,6 +104,7 @@ def _alone(run_starts: np.ndarray) -> np.ndarray:
 
 def _scatter(batches: Batches, fingerprint: Fingerprinter, buckets: int, spare: bool) -> Batches:
     for block in blocks.text_blocks(batches):
+        block = block.sort_by("doc_id")
         values, routes, rows = fingerprint(block["text"])
         docs = block["doc_id"].to_numpy()[rows]
         held, repeated = _classify(values, docs, spare)
@@ -110,18 +128,16 @@ def _settle(batches: Batches, buckets: int, spare: bool) -> Batches:
         runs.append(_unpack(batch.filter(pc.invert(batch["settled"]))))
         if sum(len(docs) for _, docs in runs[1:]) > max(len(runs[0][1]), MIN_MERGE_SIZE):
             yield merge()
-    if runs:
-        yield merge()
+    yield merge()
 
 
 def _by_document(batches: Batches) -> Batches:
     """One row per document of a bucket that has repeats."""
-    if runs := list(map(_unpack, batches)):
-        values, docs = map(np.concatenate, zip(*runs, strict=True))
-        order = np.argsort(docs)
-        starts = np.flatnonzero(blocks.run_starts(docs[order]))
-        repeats = blocks.as_lists(values[order].view(np.int64), np.append(starts, len(docs)))
-        yield pa.record_batch({"doc_id": docs[order[starts]], "repeats": repeats})
+    values, docs = map(np.concatenate, zip(*map(_unpack, batches), strict=True))
+    order = np.argsort(docs)
+    offsets = blocks.run_offsets(blocks.run_starts(docs[order]))
+    repeats = blocks.as_lists(values[order].view(np.int64), offsets)
+    yield pa.record_batch({"doc_id": docs[order[offsets[:-1]]], "repeats": repeats})
 
 
 def _pack_repeats(values: np.ndarray, docs: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -133,22 +149,30 @@ def _pack_repeats(values: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Reco
 def _pack(
     values: np.ndarray, docs: np.ndarray, routes: np.ndarray, buckets: int, settled: bool
 ) -> pa.RecordBatch:
+    """One row per bucket. Its `docs` give each id as a step from the last, and its count."""
     bucket = (((routes >> 32) * np.uint64(buckets)) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     bucket, values, docs = bucket[order], values[order], docs[order]
-    runs = [
-        {
-            "bucket": int(bucket[start]),
-            "settled": settled,
-            "values": values[start:end].tobytes(),
-            "docs": blocks.pack_numbers(np.diff(docs[start:end], prepend=0)),
-        }
-        for start, end in pairwise([*np.flatnonzero(blocks.run_starts(bucket)), len(bucket)])
-    ]
-    return pa.RecordBatch.from_pylist(runs, RUN_SCHEMA)
+    holders = blocks.run_offsets(blocks.run_starts(bucket) | blocks.run_starts(docs))
+    ids, bucket = docs[holders[:-1]], bucket[holders[:-1]]
+    opens = blocks.run_starts(bucket)
+    runs = blocks.run_offsets(opens)
+    steps = np.where(opens, ids, np.diff(ids, prepend=0))
+    data, bounds = blocks.to_varints(np.column_stack([steps, np.diff(holders)]).ravel())
+    columns = {
+        "bucket": bucket[opens].astype(np.int32),
+        "settled": np.full(len(runs) - 1, settled),
+        "values": blocks.as_strings(values, holders[runs] * values.itemsize, pa.binary()),
+        "docs": blocks.as_strings(data, bounds[2 * runs], pa.binary()),
+    }
+    return pa.record_batch(columns, schema=RUN_SCHEMA)
 
 
 def _unpack(batch: pa.RecordBatch) -> Run:
-    values = np.frombuffer(b"".join(batch["values"].to_pylist()), np.uint64)
-    docs = [blocks.unpack_numbers(run, np.int64).cumsum() for run in batch["docs"].to_pylist()]
-    return values, np.concatenate([np.empty(0, np.int64), *docs])
+    data, bounds = blocks.text_bytes(batch["docs"])
+    numbers, offsets = blocks.from_varints(data)
+    runs = np.searchsorted(offsets, bounds) // 2
+    walked = blocks.offsets_of(numbers[::2])
+    ids = walked[1:] - np.repeat(walked[runs[:-1]], np.diff(runs))
+    values, _ = blocks.text_bytes(batch["values"])
+    return values.view(np.uint64), np.repeat(ids, numbers[1::2])
