@@ -93,3 +93,77 @@ SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+URL_VERDICTS = r"""
+WITH sites(verdict, domain, prefix) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+           ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), patterns(pattern, regex) AS (
+    SELECT '||' || label || '^', '^([^/?#]*\.)?' || label || '([^a-z0-9]|$)'
+    FROM unnest(['ads', 'adserver', 'tracker', 'adult', 'spam']) AS labels(label)
+    UNION ALL
+    SELECT '^' || word || '^', '(^|[^a-z0-9])' || word || '([^a-z0-9]|$)'
+    FROM unnest(['casino', 'free-bets', 'porn', 'xxx', 'cheap-pills']) AS words(word)
+    UNION ALL
+    VALUES ('/wp-admin/', '/wp-admin/'), ('/wp-login.php^', '/wp-login\.php([^a-z0-9]|$)'),
+           ('^add-to-cart=', '(^|[^a-z0-9])add-to-cart='), ('.exe|', '\.exe$'), ('.apk|', '\.apk$')
+), parts AS (
+    SELECT page_id, unnest(regexp_extract(
+        coalesce(url, ''), '(?s)://([^/?#]*)([^?#]*)(.*)', ['host', 'path', 'rest']))
+    FROM pages
+), urls AS (
+    SELECT page_id, path, lower(host || path || rest) AS address,
+           translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM parts
+), judged AS (
+    SELECT page_id, host, path,
+           (SELECT arg_max(sites, length(domain || prefix)) FROM sites
+            WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS site,
+           (SELECT min(pattern) FROM patterns WHERE regexp_matches(address, regex)) AS unwanted
+    FROM urls
+)
+SELECT page_id, host, path, site.domain || site.prefix AS rule,
+       coalesce(site.verdict, if(unwanted IS NULL, 'allow', 'block')) AS verdict,
+       if(site IS NULL, unwanted, NULL) AS pattern
+FROM judged
+"""
+
+SECRET_SPANS = r"""
+WITH kinds(kind_order, kind, pattern, min_length) AS (
+    VALUES (0, 'assign', '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?'
+                         || '([A-Za-z0-9+/_.=-]+)', 12),
+           (1, 'access', '(AKIA[A-Z0-9]+)', 18),
+           (2, 'hex', '([0-9a-f]{16,})', 16),
+           (3, 'opaque', '([\w+-]{20,})', 20)
+), matches AS (
+    SELECT doc_id, split_part(source, '/', 1) AS owner, kind_order, kind, pattern, min_length,
+           unnest(found) AS match, generate_subscripts(found, 1) AS place,
+           unnest(regexp_split_to_array(text, pattern)[:len(found)]) AS gap
+    FROM (SELECT *, regexp_extract_all(text, pattern) AS found FROM documents, kinds)
+), candidates AS (
+    SELECT doc_id, owner, kind_order, kind, regexp_extract(match, pattern, 1) AS secret,
+           sum(length(gap || match)) OVER (PARTITION BY doc_id, kind ORDER BY place) AS stop,
+           stop - length(secret) AS start
+    FROM matches
+    QUALIFY length(secret) >= min_length
+        AND (kind <> 'opaque' OR regexp_matches(secret, '\d')
+             AND secret NOT IN (lower(secret), upper(secret)))
+), secrets AS (
+    SELECT doc_id, kind_order, kind, start, concat_ws(':', kind, start, stop) AS span,
+           count(DISTINCT [owner]) OVER (PARTITION BY secret) < 3 AS live,
+           max(if(kind = 'opaque', 0, stop)) OVER (PARTITION BY doc_id ORDER BY start) AS covered
+    FROM candidates
+    QUALIFY kind <> 'opaque' OR live AND stop > covered
+)
+SELECT doc_id,
+       count(*) FILTER (kind = 'assign') AS n_assign,
+       count(*) FILTER (kind = 'access') AS n_access,
+       count(*) FILTER (kind = 'hex') AS n_hex,
+       sha256(coalesce(string_agg(span ORDER BY start, kind_order) FILTER (kind <> 'opaque'), ''))
+           AS base_sha256,
+       coalesce(string_agg(span ORDER BY start, kind_order), '') AS spans,
+       coalesce(string_agg(span ORDER BY start, kind_order) FILTER (live), '') AS live_spans,
+       count(*) FILTER (NOT live) AS n_examples
+FROM documents LEFT JOIN secrets USING (doc_id)
+GROUP BY doc_id
+"""

@@ -15,6 +15,8 @@ from tests.llm.helpers import documents, odd_documents
 SQL_OF_QUERY = {
     queries.top_k_search: queries_sql.HIGHEST_INNER_PRODUCTS,
     queries.exact_dedup: queries_sql.EXACT_DUPLICATES,
+    queries.url_filter: queries_sql.URL_VERDICTS,
+    queries.secret_scan: queries_sql.SECRET_SPANS,
     queries.substring_dedup: queries_sql.WORDS_OUTSIDE_REPEATED_WINDOWS,
     queries.jaccard_join: queries_sql.JACCARD_COMPONENTS,
 }
@@ -23,7 +25,7 @@ SQL_OF_QUERY = {
 @pytest.mark.parametrize("query", SQL_OF_QUERY)
 def test_a_query_matches_its_sql(spark, sample_tables, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_tables}/{name}.parquet'")
         expected = connection.sql(SQL_OF_QUERY[query]).to_arrow_table()
     actual = query(spark, sample_tables).toArrow()
