@@ -1,5 +1,7 @@
 """Local time from epoch seconds at a fixed UTC offset, whatever the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,22 @@ def local_date(epoch: Column | str, utc_offset_hours: float = UTC_OFFSET_HOURS)
     return F.date_from_unix_date(days.try_cast("int"))
 
 
+def epoch_day(day: date) -> int:
+    """The number of days since 1970."""
+    return (day - date(1970, 1, 1)).days
+
+
+def within_dates(
+    epoch: str, first: int, last: int, utc_offset_hours: float = UTC_OFFSET_HOURS
+) -> Column:
+    """True on the local dates from `first` to `last`, each given as an `epoch_day`.
+
+    The bare column is compared with constants, so a scan can skip the files of other dates.
+    """
+    offset = int(utc_offset_hours * HOUR_SECONDS)
+    return F.col(epoch).between(first * DAY_SECONDS - offset, (last + 1) * DAY_SECONDS - offset - 1)
+
+
 def local_day(epoch: Column | str, utc_offset_hours: float = UTC_OFFSET_HOURS) -> Column:
     """The local day of the month, 1 to 31."""
     return F.dayofmonth(local_date(epoch, utc_offset_hours))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.concurrency import run_together
+from clickodds.functions.local_time import epoch_day, within_dates
 from clickodds.model.setups import BASE_SETUP, Setup
 from clickodds.operators.days import number_days
 from clickodds.operators.encoding import build_dictionaries, encode_ids
@@ -17,7 +18,7 @@ from clickodds.operators.features import add_features, add_features_and_statisti
 from clickodds.operators.prepare import add_local_date, clean_clicks
 from clickodds.plans.snapshot import Snapshot
 from clickodds.presets import STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
-from clickodds.schema import LOCAL_DATE
+from clickodds.schema import LOCAL_DATE, TIME
 from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredTable
 
@@ -101,14 +102,16 @@ def backfill(
         count = undated.replace(dated.where(F.isnull(LOCAL_DATE)).select(log.columns)).count()
         logger.warning("%d clicks have no calendar date; they are in %s", count, undated.path)
     unfinished = {(day, name) for day, name in in_log if name and not table.has_partition([name])}
-    pending = sorted(unfinished | {((day - date(1970, 1, 1)).days, str(day)) for day in redo})
+    pending = sorted(unfinished | {(epoch_day(day), str(day)) for day in redo})
 
     passes = list(batched(pending, dates_per_pass))
     if not passes and not table.exists:
         # An empty log still leaves a table with the right columns.
         passes = [()]
     for dates in passes:
-        of_pass = replace(spec, target_days=tuple(day for day, _ in dates))
-        features = add_features(dated, of_pass, _EPOCH_DAY).drop(_EPOCH_DAY)
-        table.replace_partitions(features, [[name] for _, name in dates], marks)
+        days = tuple(day for day, _ in dates)
+        first, last = min(days, default=0) - max(spec.lookbacks), max(days, default=0)
+        needed = dated.where(within_dates(TIME, first, last, utc_offset_hours))
+        features = add_features(needed, replace(spec, target_days=days), _EPOCH_DAY)
+        table.replace_partitions(features.drop(_EPOCH_DAY), [[name] for _, name in dates], marks)
     return table.read()

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickodds.functions.local_time import epoch_day, within_dates
 from clickodds.operators.days import number_days
 from clickodds.operators.key_sets import KEY_SET
 from clickodds.operators.key_totals import (
@@ -21,7 +22,7 @@ from clickodds.operators.prepare import add_local_date
 from clickodds.operators.sketches import summarise_audiences
 from clickodds.plans.late_rows import TrainingLog
 from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, UTC_OFFSET_HOURS, FeatureSpec
-from clickodds.schema import DAY, LOCAL_DATE, KeySet
+from clickodds.schema import DAY, LOCAL_DATE, TIME, KeySet
 from clickodds.sources.scratch import checkpoint
 from clickodds.sources.stored import StoredTable
 
@@ -37,6 +38,9 @@ def write_daily_counts(
 
     `log` must hold every click of those dates. Other stored dates stay. Returns the stored table.
     """
+    if dates:
+        first, last = epoch_day(min(dates)), epoch_day(max(dates))
+        log = log.where(within_dates(TIME, first, last, utc_offset_hours))
     dated, partitions = add_local_date(log, utc_offset_hours), None
     if dates is not None:
         dated, partitions = dated.where(F.col(LOCAL_DATE).isin(*dates)), [[day] for day in dates]

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from clickodds.functions.levels import decode_level
 from clickodds.functions.local_time import (
     day_number,
+    epoch_day,
     local_date,
     local_day,
     local_hour,
     local_timestamp,
+    within_dates,
 )
 from clickodds.functions.outcomes import log_loss
 from clickodds.sources.literals import small_table
-from tests.helpers import session_settings
+from tests.helpers import executed_plan, session_settings
 
 
 def evaluate(spark, expression, values, data_type):
@@ -48,6 +50,18 @@ def test_the_offset_may_be_negative_or_fractional(spark):
     assert evaluate(spark, local_hour("x", -3.5), [0, 1800], "long") == [20, 21]
 
 
+@pytest.mark.parametrize("offset", [8, -3.5])
+def test_a_range_of_dates_ends_at_local_midnight_and_reaches_the_scan(spark, tmp_path, offset):
+    spark.range(-300_000, 300_000).toDF("x").write.parquet(f"{tmp_path}/times")
+    times = spark.read.parquet(f"{tmp_path}/times")
+    first, last = date(1969, 12, 31), date(1970, 1, 2)
+    pushed = times.where(within_dates("x", epoch_day(first), epoch_day(last), offset))
+    computed = times.where(local_date("x", offset).between(first, last))
+    extent = [F.min("x"), F.max("x"), F.count("x")]
+    assert pushed.agg(*extent).first() == computed.agg(*extent).first()
+    assert "PushedFilters: [IsNotNull(x), GreaterThanOrEqual(x," in executed_plan(pushed)
+
+
 def test_a_time_without_a_date_does_not_stop_the_job(spark):
     assert evaluate(spark, local_day("x"), [2**63 - 1, 10**17], "long") == [None, None]
 
