@@ -107,7 +107,7 @@ def _profile(batches: Batches, scheme: Partitioning) -> Batches:
                 "n_shingles": np.diff(sets.offsets),
                 "bytes": pc.add(pc.binary_length(block["text"]), ROW_OVERHEAD_BYTES),
                 "novelty": pa.array(novelty, mask=open_counts == 0),
-                "text": pc.if_else(open_counts > 0, block["text"], None),
+                "text": block["text"].take(pa.array(np.arange(len(block)), mask=open_counts == 0)),
                 "placements": blocks.as_lists(placements, blocks.offsets_of(open_counts)),
             }
         )

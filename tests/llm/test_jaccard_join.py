@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickodds.llm import jaccard_join
+from clickodds.llm import blocks, jaccard_join
 from clickodds.llm.components import connected_components
 from clickodds.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from clickodds.llm.pigeonhole import Partitioning, SegmentIndex, Segments, allocate
@@ -77,6 +77,8 @@ def test_a_crowded_segment_is_skipped_by_paying_for_a_deletion_elsewhere():
 @pytest.mark.parametrize(("width", "threshold", "cell_bytes"), [(4, 0.85, 1 << 20), (2, 0.8, 3000)])
 def test_groups_match_brute_force(spark, monkeypatch, width, threshold, cell_bytes):
     monkeypatch.setattr(jaccard_join, "CELL_BYTES", cell_bytes)
+    # Small blocks are slices of a batch, as they are wherever a text is very long.
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", cell_bytes)
     edge = prose(23, seed=-1).split()
     rows = [*drifting_families(500, seed=0), *odd_documents(), (600, "É A"), (601, "é a")]
     rows += [(602, "É a"), (603, " ".join(edge)), (604, " ".join(edge[:20]))]
