@@ -3,7 +3,8 @@
 Lists of lists are held flat, with `offsets` that give each list's start and, last, the total.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -15,7 +16,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 2 << 20
+# Arrays with an entry per word or shingle take some fifty times the memory of their texts.
+BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
@@ -29,8 +32,19 @@ class Words(NamedTuple):
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have the session send Python one block at a time, which bounds the memory on both sides."""
-    spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+    """Have the session send Python small batches, which bounds the memory on both sides."""
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give what a task has freed back to the system, since its worker lives on for later stages."""
+    # Arrow's own allocator would keep a second reserve beside that of NumPy.
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
 
 
 def map_batches(
@@ -39,20 +53,19 @@ def map_batches(
     """``mapInArrow`` of ``function(batches, **arguments)``, in little memory."""
 
     def run(batches: Batches) -> Batches:
-        # Arrow's own allocator holds on to what it has freed.
-        pa.set_memory_pool(pa.system_memory_pool())
-        return function(batches, **arguments)
+        with returning_memory():
+            yield from function(batches, **arguments)
 
     limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def text_blocks(batches: Batches, column: str = "text") -> Batches:
-    """Slices with about `BLOCK_BYTES` in their `column`. A longer text stays whole."""
+def text_blocks(batches: Batches, column: str = "text", size: int | None = None) -> Batches:
+    """Slices with about `size` or `BLOCK_BYTES` in their `column`. A longer text stays whole."""
     for batch in batches:
         if len(batch):
             offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
-            count = round(offsets[-1] / BLOCK_BYTES)
+            count = round(offsets[-1] / (size or BLOCK_BYTES))
             cuts = np.flatnonzero(run_starts(offsets[:-1] * count // (offsets[-1] + 1)))
             for start, end in pairwise([*cuts, len(batch)]):
                 yield batch.slice(start, end - start)

@@ -13,7 +13,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickodds.llm import corpus
+from clickodds.llm import blocks, corpus
 from clickodds.llm.blocks import Batches, as_strings, map_batches, offsets_of, text_blocks
 from clickodds.llm.byte_bpe import ByteBpe, read_definition
 from clickodds.llm.tables import materialize
@@ -76,7 +76,7 @@ def _cut(batches: Batches, definition: Broadcast, max_length: int, end_id: int)
     tokenizer = ByteBpe(definition.value)
     task = TaskContext.get().partitionId()
     filled = {max_length >> bucket: 0 for bucket in range(max_length.bit_length())}
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, size=blocks.BATCH_BYTES):
         ids, offsets = tokenizer.encode(block["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         token_counts = np.diff(offsets) + 1

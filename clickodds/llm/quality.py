@@ -4,6 +4,8 @@ Spark describes the passages of a bounded sample of labelled documents, the smal
 `attention` is fitted to them, and Spark then scores the whole corpus in one pass without a shuffle.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -97,7 +99,6 @@ def _describe(batches: Batches) -> Batches:
 
 
 def _judge(model: AttentionModel) -> Column:
-    @F.arrow_udf("struct<score: double, attention: array<double>>")
     def judge(texts: pa.Array) -> pa.Array:
         verdicts = []
         for block in blocks.text_blocks([pa.record_batch({"text": texts})]):
@@ -107,4 +108,9 @@ def _judge(model: AttentionModel) -> Column:
             verdicts.append(pa.StructArray.from_arrays(columns, ["score", "attention"]))
         return pa.concat_arrays(verdicts)
 
-    return judge(corpus.text())
+    @F.arrow_udf("struct<score: double, attention: array<double>>")
+    def judge_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with blocks.returning_memory():
+            yield from map(judge, batches)
+
+    return judge_all(corpus.text())

@@ -113,14 +113,14 @@ def _commonest(lexicon: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _count_words(batches: Batches, model: PieceModel) -> Batches:
-    for block in blocks.text_blocks(batches):
+    for block in blocks.text_blocks(batches, size=blocks.BATCH_BYTES):
         counted = pc.value_counts(model.words(block["text"]).values)
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
 def _code_words(batches: Batches, model: PieceModel, common: Broadcast) -> Batches:
     """Write each word as its number among the common words, from 1, or as 0 and into `rare`."""
-    for block in blocks.text_blocks(batches):
+    for block in blocks.text_blocks(batches, size=blocks.BATCH_BYTES):
         words = model.words(block["text"])
         codes = pc.index_in(words.values, common.value["word"]).fill_null(-1).to_numpy() + 1
         packed = [blocks.pack_numbers(codes[start:end]) for start, end in pairwise(words.offsets)]
