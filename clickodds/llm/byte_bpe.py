@@ -46,6 +46,8 @@ class ByteBpe:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        # The library's own word cache outlives its tokenizer, so a worker would gain one per task.
+        self._tokenizer.model._resize_cache(0)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 

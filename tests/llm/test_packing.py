@@ -1,5 +1,8 @@
+import mmap
+import sys
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickodds.llm import byte_bpe
+from clickodds.llm import blocks, byte_bpe
 from clickodds.llm.byte_bpe import ByteBpe, read_definition
 from clickodds.llm.packing import pack_documents
 from clickodds.llm.queries import BYTE_BPE_FILE, tokenizer_file
@@ -38,6 +41,20 @@ def test_tokenizing_word_by_word_changes_no_id(library, cached, texts, cache_byt
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the resident size from /proc")
+def test_a_worker_does_not_grow_with_the_tasks_that_it_has_run():
+    definition = read_definition(tokenizer_file(BYTE_BPE_FILE))
+    texts = pa.array([prose(60_000, seed=0, vocabulary=10**6)])
+
+    def resident_after_task() -> int:
+        with blocks.returning_memory():
+            ByteBpe(definition).encode(texts)
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    sizes = [resident_after_task() for _ in range(9)]
+    assert sizes[-1] - sizes[2] < 40 << 20
+
+
 @pytest.mark.parametrize("max_length", [2048, 16])
 def test_pieces_are_powers_of_two_and_add_up_to_their_documents(spark, library, max_length):
     rows = [*odd_documents(), *((n, prose(3 * n, seed=n)) for n in range(60))]
