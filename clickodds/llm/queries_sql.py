@@ -130,7 +130,8 @@ FROM judged
 
 SECRET_SPANS = r"""
 WITH kinds(kind_order, kind, pattern, min_length) AS (
-    VALUES (0, 'assign', '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?'
+    VALUES (0, 'assign', '(?:[Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]'
+                         || '|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["'']? *[:=] *["'']?'
                          || '([A-Za-z0-9+/_.=-]+)', 12),
            (1, 'access', '(AKIA[A-Z0-9]+)', 18),
            (2, 'hex', '([0-9a-f]{16,})', 16),
@@ -143,7 +144,7 @@ WITH kinds(kind_order, kind, pattern, min_length) AS (
 ), candidates AS (
     SELECT doc_id, owner, kind_order, kind, regexp_extract(match, pattern, 1) AS secret,
            sum(length(gap || match)) OVER (PARTITION BY doc_id, kind ORDER BY place) AS stop,
-           stop - length(secret) AS start
+           stop - length(match) AS start, stop - length(secret) AS secret_start
     FROM matches
     QUALIFY length(secret) >= min_length
         AND (kind <> 'opaque' OR regexp_matches(secret, '\d')
@@ -151,7 +152,8 @@ WITH kinds(kind_order, kind, pattern, min_length) AS (
 ), secrets AS (
     SELECT doc_id, kind_order, kind, start, concat_ws(':', kind, start, stop) AS span,
            count(DISTINCT [owner]) OVER (PARTITION BY secret) < 3 AS live,
-           max(if(kind = 'opaque', 0, stop)) OVER (PARTITION BY doc_id ORDER BY start) AS covered
+           max(if(kind = 'opaque', 0, stop)) OVER (PARTITION BY doc_id ORDER BY secret_start)
+               AS covered
     FROM candidates
     QUALIFY kind <> 'opaque' OR live AND stop > covered
 )

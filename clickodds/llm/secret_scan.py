@@ -60,6 +60,7 @@ def scan_secrets(
 
     A secret has its `kind`, `start` and `end` in code points, the `repositories` and `owners` that
     hold its value, whether its kind is `certain`, and `live`: fewer than `example_owners` owners.
+    Its whole match begins at `match_start`, which for an assignment is at the name, not the value.
     The `repository` column reads "owner/name"; without a slash it is its own owner, and all nulls
     count as one.
 
@@ -70,7 +71,7 @@ def scan_secrets(
     found = (
         _findings(docs, repository, example_owners)
         .groupBy("identity")
-        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("secrets"))
+        .agg(F.sort_array(F.collect_set(F.struct(*fields, "match_start"))).alias("secrets"))
     )
     rows = docs.select(corpus.identity()).join(found, "identity", "left")
     return rows.select("identity.doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
@@ -128,8 +129,9 @@ def find_candidates(docs: DataFrame, repository: str) -> DataFrame:
         .distinct()
         .withColumn("end", F.sum("advance").over(so_far).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where("long_enough")
-        .drop("pos", "advance", "length", "long_enough")
+        .drop("pos", "advance", "length", "match_length", "long_enough")
     )
 
 
@@ -166,6 +168,7 @@ def _steps(order: int, kind: Kind) -> Column:
             F.lit(kind.certain).alias("certain"),
             (F.length(gap) + F.length(match)).alias("advance"),
             F.length(value).alias("length"),
+            F.length(match).alias("match_length"),
             (F.length(value) >= kind.min_length).alias("long_enough"),
             F.sha2(value, 256).alias("secret_hash"),
         )

@@ -1,8 +1,13 @@
 """All credentials here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
+import duckdb
+
+from clickodds.llm.queries import secret_scan
+from clickodds.llm.queries_sql import SECRET_SPANS
 from clickodds.llm.secret_scan import mask_live_secrets, scan_secrets
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import documents, odd_documents
@@ -46,6 +51,32 @@ def test_spans_match_python_on_tangled_texts(spark):
     assert_same_rows(found, [(doc_id, spans_by_python(text)) for doc_id, text in rows])
 
 
+def report_by_python(text: str | None) -> tuple:
+    found = sorted(
+        (match.start(), order, kind, match.end())
+        for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    )
+    spans = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+    counts = (sum(span[2] == kind for span in found) for kind, *_ in PLAIN_RULES)
+    return (*counts, hashlib.sha256(spans.encode()).hexdigest())
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    draw = random.Random(1)
+    texts = [f"😀 Token = '{'ab12' * 4}'", f"{'0' * 15}api_key={'Z' * 12}", None, ""]
+    texts += ["".join(draw.choices(FRAGMENTS, k=60)) for _ in range(300)]
+    table = f"{tmp_path}/documents.parquet"
+    documents(spark, list(enumerate(texts))).select("doc_id", "text", "source").write.parquet(table)
+    report = sorted(secret_scan(spark, str(tmp_path)).collect())
+    assert report[0].spans == "assign:2:27,hex:11:27"
+    assert [row[1:5] for row in report] == [report_by_python(text) for text in texts]
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{table}/*.parquet'")
+        assert_same_rows(report, connection.sql(SECRET_SPANS).fetchall())
+
+
 def test_many_owners_make_an_example_but_many_repositories_do_not(spark):
     rows = [(n, f"{TUTORIAL_KEY} x{OPAQUE}", f"owner{n % 3}/repo{n % 6}") for n in range(300)]
     rows += [(300 + n, f"{OPAQUE} secret={OPAQUE}", f"leaky/repo{n}") for n in range(5)]
