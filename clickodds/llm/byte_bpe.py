@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickodds.llm.blocks import as_lists, cut_words, flat, look_up_pairs, offsets_of
+from clickodds.llm.blocks import as_lists, cut_words, flat, look_up_pairs, offsets_of, run_offsets
 from clickodds.llm.corpus import WHITE_SPACE
 
 # The words met first are mostly the common ones, so the cache simply stops growing at this size.
@@ -21,6 +21,11 @@ WORDS_PER_CALL = 4096
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# A word with a space in front and no other white space, and how the vocabulary spells that space.
+SPACED_WORD = r"^ [^\pZ\pC]+$"
+SPACE_SYMBOL = "\u0120"
+WORDS_PER_TEXT = 256
+
 
 def read_definition(path: str | os.PathLike) -> str:
     """The JSON of a tokenizer, which must split texts as GPT-2 does without altering them."""
@@ -60,6 +65,9 @@ class ByteBpe:
             spelled = list(token.content.encode())
             self._ends_word[spelled[:-1], spelled[1:]] = False
 
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._openers = np.array([n for t, n in vocabulary.items() if t.startswith(SPACE_SYMBOL)])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
         words = cut_words(texts, self._cut_before)
@@ -82,9 +90,24 @@ class ByteBpe:
         return ids.take(slots)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        """The library spends more on starting a text than on one word, so words share texts.
+
+        It splits spaced words apart again, and the token with the space opens each one's ids.
+        """
+        spaced = pc.match_substring_regex(words, SPACED_WORD).to_numpy(zero_copy_only=False)
+        spaced = spaced & (len(self._openers) > 0)
+        count = np.count_nonzero(spaced)
+        groups = as_lists(words.filter(spaced), np.r_[0:count:WORDS_PER_TEXT, count])
+        ids, _ = flat(self._ask(pc.binary_join(groups, ""), WORDS_PER_CALL // WORDS_PER_TEXT))
+        together = as_lists(ids, run_offsets(np.isin(ids, self._openers)))
+        alone = self._ask(words.filter(~spaced), WORDS_PER_CALL)
+        slots = np.where(spaced, np.cumsum(spaced), count + np.cumsum(~spaced)) - 1
+        return pa.concat_arrays([together, alone]).take(slots)
+
+    def _ask(self, texts: pa.Array, per_call: int) -> pa.ListArray:
         ids = []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), per_call):
+            some = texts[start : start + per_call].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))

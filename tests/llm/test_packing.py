@@ -1,8 +1,9 @@
 import mmap
 import sys
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,23 @@ def test_tokenizing_word_by_word_changes_no_id(library, cached, texts, cache_byt
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_new_words_share_the_texts_that_the_library_is_asked_for(library):
+    tokenizer = ByteBpe(read_definition(tokenizer_file(BYTE_BPE_FILE)))
+    tokenizer._tokenizer = watched = Mock(wraps=tokenizer._tokenizer)
+    text = " ".join(map("".join, product("abcdéñßжxy", repeat=4)))
+    ids, _ = tokenizer.encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 100
+
+
+def test_no_mix_of_white_space_and_words_changes_an_id(library, cached):
+    parts = [*"\n\r\t \xa0\x1c.aé", "'s", "<|endoftext|>"]
+    texts = list(map("".join, product(parts, repeat=4)))
+    ids, offsets = cached.encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
 @pytest.mark.skipif(sys.platform != "linux", reason="reads the resident size from /proc")
 def test_a_worker_does_not_grow_with_the_tasks_that_it_has_run():
     definition = read_definition(tokenizer_file(BYTE_BPE_FILE))
