Read a raw log's target day once for its features

Symptom: training_matrix scanned the whole log six times, four of them only to pick out the target day again.
Evidence: On 1.2 million clicks (0.11 GB) it read 7,722,536 rows. The hot-key count, the sampling and the slicing of a hot user, and the sequence windows each had a scan of their own.
Fix: The standard feature table of a raw log checkpoints the target day, and those four passes read that. Snapshots, which already prune by day, are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2044 -> 1533 s, shuffle 5.41 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.74 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 357 -> 357 MB; at 6 GB of input CPU 6864 -> 6687 s, shuffle 36.22 -> 31.89 GB, spill 0.00 -> 0.00 GB, read 18.92 -> 10.68 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2024 -> 1921 s, shuffle 5.86 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.74 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 549 -> 587 MB.

@@ -21,14 +21,22 @@ def feature_columns(spec: FeatureSpec = STANDARD_FEATURES) -> list[str]:
 
 
 def add_features(
-    log: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, day_column: str = DAY
+    log: DataFrame,
+    spec: FeatureSpec = STANDARD_FEATURES,
+    day_column: str = DAY,
+    checkpoint_targets: bool = False,
 ) -> DataFrame:
     """The clicks of the target days, with all their columns and every feature of `spec`.
 
     `day_column` is an integer that counts days. Sequences never cross from one day to the next, and
     history comes from earlier days only, so no feature depends on a label of the click's own day.
+
+    Sequences take several passes over the target days. Set `checkpoint_targets` for a log that is
+    not stored by day, where each of those passes would scan all the other days too.
     """
     rows = log.where(F.col(day_column).isin(*spec.target_days))
+    if checkpoint_targets:
+        rows = checkpoint(rows)
     if spec.sequence_keys:
         # Settling ties by content makes the table independent of row order. The label comes last,
         # where it can only choose between rows that are otherwise the same.

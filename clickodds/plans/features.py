@@ -49,8 +49,12 @@ def snapshot_features(
     return (add_features_and_statistics if setup.history_stats else add_features)(log, spec)
 
 
+def _standard_features(log: DataFrame) -> DataFrame:
+    return add_features(log, checkpoint_targets=True)
+
+
 def raw_log_features(
-    raw_log: DataFrame, build: Callable[[DataFrame], DataFrame] = add_features
+    raw_log: DataFrame, build: Callable[[DataFrame], DataFrame] = _standard_features
 ) -> DataFrame:
     """What `build` would make of the log's snapshot, without storing one.
 

@@ -29,3 +29,20 @@ def clicks(spark):
         "7 AS day",
         "0 AS is_trade",
     )
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plan of every collect, count and checkpoint that the test sets off."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "count", "checkpoint"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    return plans
