Shuffle clicks before they become a row per key set

Symptom: daily_key_counts shuffled 2.26 times its input.
Evidence: On 1.2 million clicks (0.11 GB) it wrote and read 240 MB of shuffle: 37 MB to deal the clicks out at random, then 203 MB for 7.2 million partial counts of the nine key sets.
Fix: The five user key sets are counted within one shuffle of the clicks by user and date. The other four, and those of hot users, are summed from item, shop and brand cells that are combined before their shuffle. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 610 s, shuffle 2.99 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.86 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 176 MB; at 6 GB of input CPU 2408 -> 2134 s, shuffle 18.94 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.26 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 590 -> 558 s, shuffle 2.84 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.83 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 302 -> 243 MB.

@@ -23,7 +23,7 @@ from clickodds.operators.history import (
 )
 from clickodds.operators.joins import Lookup, lookup_each, with_keys
 from clickodds.operators.key_sets import KEY_SET, explode_key_sets
-from clickodds.operators.skew import shuffle_by, tasks_for, usual_tasks
+from clickodds.operators.skew import count_with_heavy_keys, shuffle_by, tasks_for, usual_tasks
 from clickodds.presets import HISTORY_KEYS, STANDARD_FEATURES, FeatureSpec
 from clickodds.schema import DAY, LOCAL_DATE, KeySet
 from clickodds.sources.scratch import checkpoint
@@ -33,19 +33,68 @@ CONVERSION_COUNT = f"{CONVERSIONS}_count"
 
 
 def daily_counts(log: DataFrame, key_sets: Sequence[KeySet] = HISTORY_KEYS) -> DataFrame:
-    """Clicks and conversions per key set, key and `local_date`. Keys with a null are left out."""
-    clicks = log.select(*key_columns(key_sets), LOCAL_DATE, converted().alias("converted"))
-    # A click becomes a row per key set, so one split of a file can be too much for a task.
-    tasks = tasks_for(log.sparkSession, clicks.count() * len(key_sets) * len(clicks.columns))
-    if tasks > usual_tasks(log.sparkSession):
-        clicks = clicks.repartition(tasks)
+    """Clicks and conversions per key set, key and `local_date`. Keys with a null are left out.
+
+    Clicks are shuffled before they become a row per key set. The sets that have the first key
+    column, by default the user, are all counted within one shuffle by it. The others are summed
+    from *cells*, one per date and combination of their keys, which are far fewer than the clicks.
+    A hot user's sets are summed from the cells too, so no task gathers those clicks.
+    """
+    spark, columns = log.sparkSession, key_columns(key_sets)
+    lead = columns[0]
+    with_lead = [keys for keys in key_sets if lead in keys]
+    clicks = log.select(*columns, LOCAL_DATE, converted().alias("converted"))
+    count, heavy = count_with_heavy_keys(clicks, [(lead, LOCAL_DATE)])
+    is_hot = heavy[lead, LOCAL_DATE].contains if heavy else F.lit(False)
+
+    if len(with_lead) == len(key_sets):
+        for_cells = clicks.where(is_hot)
+    else:
+        # A null there keeps an ordinary click out of the sets that have the first column.
+        for_cells = clicks.withColumn(lead, F.when(is_hot, F.col(lead)))
+    # Spark bounds the splits that it makes of files. Fewer, larger ones can be too much for a task.
+    tasks = tasks_for(spark, count * len(key_sets) * len(clicks.columns))
+    if tasks > usual_tasks(spark) > clicks.rdd.getNumPartitions():
+        for_cells = for_cells.repartition(tasks)
+    ordinary = clicks.where(F.isnotnull(lead) & ~is_hot)
+    return _count_through_cells(for_cells, key_sets).unionByName(
+        _count_in_one_shuffle(ordinary, with_lead, lead, count), allowMissingColumns=True
+    )
+
+
+def _count_in_one_shuffle(
+    clicks: DataFrame, key_sets: Sequence[KeySet], shared: str, count: int
+) -> DataFrame:
+    """Daily counts of up to `count` clicks, for key sets that all have the `shared` column."""
+    spark, group = clicks.sparkSession, [KEY_SET, *key_columns(key_sets), LOCAL_DATE]
+    # Both halves of the aggregate run in the same task, which so holds every group twice.
+    tasks = tasks_for(spark, 2 * count * len(key_sets) * (len(group) + len(TALLIES)))
+    gathered = clicks.repartition(max(tasks, usual_tasks(spark)), shared, LOCAL_DATE)
+    # The long form derives its key columns anew, which would hide the partitioning from Spark.
+    carried = [F.col(shared).alias("shared"), LOCAL_DATE, "converted"]
     return (
-        explode_key_sets(clicks, key_sets, [LOCAL_DATE, "converted"])
-        .groupBy(KEY_SET, *key_columns(key_sets), LOCAL_DATE)
-        .agg(F.count("*").alias(CLICK_COUNT), F.count_if("converted").alias(CONVERSION_COUNT))
+        explode_key_sets(gathered, key_sets, carried)
+        .withColumn(shared, F.col("shared"))
+        .groupBy(group)
+        .agg(*_click_counts())
     )
 
 
+def _count_through_cells(clicks: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
+    """Daily counts of any key sets. Both steps sum before they shuffle, so keys may be hot."""
+    cell, counts = [*key_columns(key_sets), LOCAL_DATE], [CLICK_COUNT, CONVERSION_COUNT]
+    cells = clicks.groupBy(cell).agg(*_click_counts())
+    return (
+        explode_key_sets(cells, key_sets, [LOCAL_DATE, *counts])
+        .groupBy(KEY_SET, *cell)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+
+def _click_counts() -> list[Column]:
+    return [F.count("*").alias(CLICK_COUNT), F.count_if("converted").alias(CONVERSION_COUNT)]
+
+
 def totals_from_daily_counts(
     daily: DataFrame, target_date: date, spec: FeatureSpec = STANDARD_FEATURES
 ) -> DataFrame:

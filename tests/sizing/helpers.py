@@ -6,3 +6,18 @@ def largest_task(result: DataFrame) -> int:
     """The rows of the fullest task in the last stage."""
     sizes = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
     return max(sizes.field("counts").to_pylist())
+
+
+def shuffles(result: DataFrame) -> list[tuple[list[str], int]]:
+    """Run `result`, and give the columns and the number of rows of each shuffle in its plan."""
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), rows))
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return found

@@ -1,13 +1,25 @@
 """What one task holds while daily counts are made and summed."""
 
+from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickodds.functions.keys import key_columns
 from clickodds.operators.key_totals import daily_counts, totals_from_daily_counts
-from clickodds.presets import FeatureSpec
-from tests.helpers import executed_plan
-from tests.sizing.helpers import largest_task
+from clickodds.operators.prepare import add_local_date
+from clickodds.operators.skew import MIN_HEAVY_ROWS_SETTING
+from clickodds.presets import HISTORY_KEYS, SEQUENCE_KEYS, FeatureSpec
+from tests.helpers import (
+    assert_same_rows,
+    click,
+    executed_plan,
+    frame,
+    messy_clicks,
+    session_settings,
+)
+from tests.sizing.helpers import largest_task, shuffles
 
 
 def test_counts_and_totals_are_summed_in_bounded_tasks(clicks, small_tasks):
@@ -22,3 +34,39 @@ def test_counts_and_totals_are_summed_in_bounded_tasks(clicks, small_tasks):
 def test_one_large_split_is_dealt_out_before_it_is_counted(clicks, small_tasks):
     daily = daily_counts(clicks.withColumn("local_date", F.lit(date(2024, 2, 7))))
     assert "RoundRobinPartitioning(54)" in executed_plan(daily)
+
+
+def test_clicks_are_not_shuffled_once_per_key_set(clicks):
+    catalogue = {"shop_id": F.col("item_id") % 211, "item_brand_id": F.col("item_id") % 101}
+    dated = add_local_date(clicks.withColumns(catalogue), utc_offset_hours=0)
+    assert sum(rows for _, rows in shuffles(daily_counts(dated))) < 15_000
+
+
+def test_a_hot_users_counts_are_spread_over_the_tasks(spark, clicks, split_hot_keys):
+    crawler = F.when(F.col("instance_id") % 2 == 0, 7).otherwise(F.col("user_id"))
+    dated = add_local_date(clicks.repartition(4).withColumn("user_id", crawler), utc_offset_hours=0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        daily = daily_counts(dated).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.task for row in daily if row.user_id == 7)
+    assert max(sizes.values()) < sizes.total() / 4
+
+
+@pytest.mark.parametrize("min_heavy_rows", [2, 1000])
+@pytest.mark.parametrize(
+    "key_sets",
+    [HISTORY_KEYS, SEQUENCE_KEYS, (("shop_id",), ("item_id", "shop_id"), ("user_id", "item_id"))],
+)
+def test_null_keys_repeats_and_undated_clicks_count_as_in_a_loop(spark, key_sets, min_heavy_rows):
+    odd = [click(1, context_timestamp=2**62), *[click(2, user_id=None), click(3, user_id=9)] * 60]
+    log = add_local_date(frame(spark, [*messy_clicks(300, seed=7), *odd]))
+    seen, bought = Counter(), Counter()
+    for row in log.collect():
+        for keys in key_sets:
+            if all(row[name] is not None for name in keys):
+                ids = (row[name] if name in keys else None for name in key_columns(key_sets))
+                group = ("+".join(keys), *ids, row.local_date)
+                seen[group] += 1
+                bought[group] += row.is_trade == 1
+    with session_settings(spark, {MIN_HEAVY_ROWS_SETTING: min_heavy_rows}):
+        assert_same_rows(daily_counts(log, key_sets), [(*g, n, bought[g]) for g, n in seen.items()])
+        assert daily_counts(log.limit(0), key_sets).isEmpty()
