@@ -1,9 +1,15 @@
 """What one task holds while look-back features are built."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from clickodds.operators.group_stats import Statistic, add_history_stats
 from clickodds.operators.history import add_history_counts
-from clickodds.presets import FeatureSpec
-from tests.helpers import executed_plan
+from clickodds.operators.skew import MIN_HEAVY_ROWS_SETTING
+from clickodds.presets import HISTORY_KEYS, ITEM_SIDE_KEYS, FeatureSpec
+from clickodds.queries.inputs import read_keyed_log
+from tests.helpers import assert_same_rows, executed_plan, session_settings
+from tests.sizing.helpers import shuffles
 
 
 def test_distinct_values_do_not_carry_the_state_of_the_means(clicks):
@@ -17,3 +23,58 @@ def test_distinct_values_do_not_carry_the_state_of_the_means(clicks):
 def test_history_windows_get_more_tasks_as_the_log_grows(clicks, small_tasks):
     spec = FeatureSpec(history_keys=(("user_id",), ("user_id", "item_id")))
     assert ", 13), REPARTITION_BY_NUM" in executed_plan(add_history_counts(clicks, clicks, spec))
+
+
+def test_the_log_and_the_target_clicks_are_each_shuffled_once(
+    spark, messy_tables, no_automatic_broadcasts, plans_run
+):
+    log = read_keyed_log(spark, messy_tables)
+    counted = add_history_counts(log.where("day = 7"), log)
+    assert "hashpartitioning(user_id" not in "".join(plans_run)
+    shuffled = [set(columns) for columns, _ in shuffles(counted)]
+    assert sum({"user_id", "query"} <= columns for columns in shuffled) == 1
+    assert sum("instance_id" in columns for columns in shuffled) == 1
+
+
+def test_the_users_of_a_hot_product_are_salted(clicks, no_automatic_broadcasts, split_hot_keys):
+    is_hot = F.col("instance_id") % 3 == 0
+    product = ("item_id", "shop_id", "item_brand_id")
+    log = clicks.withColumns({name: F.when(is_hot, 7).otherwise(F.col(name)) for name in product})
+    spec = FeatureSpec(history_keys=(("user_id",), product))
+    shuffled = [set(columns) for columns, _ in shuffles(add_history_counts(log, log, spec))]
+    assert any({"user_id_7_query", "_salt"} <= columns for columns in shuffled)
+
+
+def history_by_looping(click, log, spec):
+    for days in spec.lookbacks:
+        for keys in spec.history_keys:
+            seen = [
+                row.is_trade == 1
+                for row in log
+                if 1 <= click.day - row.day <= days
+                and all(click[name] is not None and row[name] == click[name] for name in keys)
+            ]
+            yield from (len(seen), sum(seen)) if seen else (None, None)
+
+
+@pytest.mark.parametrize(
+    ("tables", "key_sets", "min_heavy_rows"),
+    [
+        ("messy_tables", HISTORY_KEYS, 1000),
+        ("messy_tables", HISTORY_KEYS, 2),
+        ("messy_tables", HISTORY_KEYS[::-1], 1000),
+        ("messy_tables", ITEM_SIDE_KEYS, 1000),
+        ("messy_tables", (("shop_id",), ("item_id", "user_id"), ("user_id",)), 2),
+        ("messy_tables", (), 1000),
+        ("empty_tables", HISTORY_KEYS, 2),
+    ],
+)
+def test_a_null_in_one_key_leaves_the_history_of_the_others(
+    spark, request, tables, key_sets, min_heavy_rows
+):
+    log = read_keyed_log(spark, request.getfixturevalue(tables))
+    spec = FeatureSpec((5, 7), history_keys=key_sets)
+    targets, rows = log.where("day IN (5, 7)"), log.collect()
+    expected = [(*click, *history_by_looping(click, rows, spec)) for click in targets.collect()]
+    with session_settings(spark, {MIN_HEAVY_ROWS_SETTING: min_heavy_rows}):
+        assert_same_rows(add_history_counts(targets, log, spec), expected)
